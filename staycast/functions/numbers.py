@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import quoted
 
 
-def is_finite(name: str) -> Column:
-    """True where the named column is a finite number, else false. Spark sorts NaN above infinity."""
-    return F.expr(f"(abs(CAST({quoted(name)} AS DOUBLE)) < CAST('inf' AS DOUBLE)) IS TRUE")
+def is_finite(*names: str) -> Column:
+    """True where all the named columns are finite numbers, else false."""
+    return F.expr(f"({' AND '.join(['true', *map(_below_infinity, names)])}) IS TRUE")
 
 
 def finite(name: str) -> Column:
     """The named column as a double, with null in place of NaN and the infinities."""
-    return F.when(is_finite(name), F.expr(f"CAST({quoted(name)} AS DOUBLE)"))
+    return F.expr(f"IF({_below_infinity(name)}, double({quoted(name)}), NULL)")
 
 
 def without_nan(name: str) -> Column:
@@ -31,3 +31,8 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 def round_share(share: Column) -> Column:
     """A share to four decimals, half to even on the scaled double, the way NumPy rounds."""
     return F.rint(share * 10_000) / 10_000
+
+
+def _below_infinity(name: str) -> str:
+    """Spark sorts NaN above infinity, so this rules out both."""
+    return f"abs(double({quoted(name)})) < double('inf')"

@@ -9,6 +9,7 @@ from staycast.functions.columns import quoted
 
 # The 29 characters that Python takes for white space. Spark's trim knows only the space.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
 
 # Spark's own cast is too lenient: it also reads '88d', '0x1p4' and 'nan'.
 NUMBER_TEXT = "(?i)^[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$"
@@ -18,13 +19,12 @@ INTEGER_TEXT = "^[+-]?[0-9]{1,18}$"
 def strip(name: str) -> Column:
     """The named text column without white space at either end.
 
-    Most values begin and end with visible ASCII. Testing for that first is several times faster
-    than searching the white space characters for both ends of every value.
+    Trimming takes time in proportion to the characters that it looks for, so ASCII text, where
+    every character is one byte, is only searched for the ten that it can hold.
     """
     text = quoted(name)
-    last_byte = f"substring(CAST({text} AS BINARY), -1)"
-    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.expr(f"IF({unpadded}, {text}, btrim({text}, '{WHITESPACE}'))")
+    is_ascii = f"length({text}) = octet_length({text})"
+    return F.expr(f"btrim({text}, IF({is_ascii}, '{ASCII_WHITESPACE}', '{WHITESPACE}'))")
 
 
 def is_blank(stripped: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staycast.model.blocks import Block, Blocks
 from staycast.model.churn_model import ChurnModel
 from staycast.model.network import Inputs
+from staycast.model.validation import evaluate_variants
 from staycast.operators.cleaning import LABEL
 from staycast.operators.metrics import summarize, valid_scores, weighted_loss
 from staycast.operators.reshape import stack_rows
@@ -64,9 +65,9 @@ def permutation_importance(usable: DataFrame, model: ChurnModel, seed: int = SEE
 
     drawn = stage(with_draws(usable.select(*names, LABEL), seed))
     with Blocks(drawn, model.features, drawn.count()) as blocks:
-        aucs = dict(blocks.summarize(variants, len(names) + 1).select("variant", "auc").collect())
+        base, *scrambled = evaluate_variants(blocks, variants, len(names) + 1)
     return small_frame(
         usable.sparkSession,
-        [(name, aucs.get(0), aucs.get(variant)) for variant, name in enumerate(names, 1)],
+        [(name, base.auc, result.auc) for name, result in zip(names, scrambled)],
         "feature string, base_auc double, scrambled_auc double",
     ).withColumn("auc_drop", F.col("base_auc") - F.col("scrambled_auc"))

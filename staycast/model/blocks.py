@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, ByteType, DoubleType, IntegerType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from staycast.model.network import Inputs
 from staycast.operators.cleaning import LABEL
 from staycast.operators.features import FeatureState
-from staycast.operators.metrics import summarize
-from staycast.operators.ranking import cut_points, range_count
 from staycast.operators.splits import DRAW
 from staycast.session import parallelism
 
@@ -30,7 +29,6 @@ MAX_SUM_BYTES = 32 * 2**20
 
 _PACKED = "block int, dense binary, hot binary, labels binary"
 _VECTOR = StructType().add("vector", BinaryType())
-_SCORES = StructType().add("variant", IntegerType()).add(LABEL, ByteType()).add("logit", DoubleType())
 
 
 class Block(NamedTuple):
@@ -56,16 +54,17 @@ class Blocks:
     """
 
     def __init__(self, drawn: DataFrame, features: FeatureState, n_rows: int):
+        self.spark = drawn.sparkSession
         self.width, self.n_rows, self.n_blocks = features.width, n_rows, block_count(n_rows)
         self._n_tasks = max(
-            min(self.n_blocks, parallelism(drawn.sparkSession)),
+            min(self.n_blocks, parallelism(self.spark)),
             math.ceil(self.n_blocks / MAX_BLOCKS_PER_TASK),
         )
         encoded = drawn.select(
             F.pmod(DRAW, F.lit(self.n_blocks)).cast("int").alias("block"),
             DRAW,
-            features.dense().alias("dense"),
-            features.hot().alias("hot"),
+            features.dense.alias("dense"),
+            features.hot.alias("hot"),
             F.col(LABEL).cast("tinyint").alias(LABEL),
         )
         self._packed = (
@@ -94,27 +93,20 @@ class Blocks:
             sums = sums.repartition(n_sums).mapInArrow(_add_up_sums, _VECTOR)
         return sum((np.frombuffer(row.vector) for row in sums.collect()), np.zeros(length))
 
-    def summarize(
-        self, score: Callable[[Block], Iterable[np.ndarray]], n_variants: int = 1
+    def map(
+        self,
+        compute: Callable[[Block], Iterable[pa.RecordBatch]],
+        schema: pa.Schema,
+        only_block: int | None = None,
     ) -> DataFrame:
-        """Exact metrics for each ``variant``: each of the logit arrays that ``score`` gives a block.
+        """The rows that ``compute`` makes from each block, or from just one."""
 
-        Any one block is a fair sample, so the first one's logits place the cuts for ranking.
-        """
-
-        def scored(batches):
+        def from_each(batches):
             for block in _unpack(batches):
-                for variant, logits in enumerate(score(block)):
-                    if not np.isfinite(logits).all():
-                        raise ValueError("The network has diverged: its logits are not all finite")
-                    numbers = np.full(len(logits), variant, np.int32)
-                    yield pa.record_batch({"variant": numbers, LABEL: block.labels, "logit": logits})
-
-        n_scores, cuts = self.n_rows * n_variants, []
-        if range_count(n_scores) > 1:
-            sample = self._packed.where("block = 0").mapInArrow(scored, _SCORES)
-            cuts = cut_points(sample, "logit", n_scores // self.n_blocks, range_count(n_scores))
-        return summarize(self._packed.mapInArrow(scored, _SCORES), ["variant"], cuts)
+                yield from compute(block)
+
+        packed = self._packed if only_block is None else self._packed.where(f"block = {only_block}")
+        return packed.mapInArrow(from_each, from_arrow_schema(schema))
 
 
 def list_matrix(lists: pa.Array) -> np.ndarray:

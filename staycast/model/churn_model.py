@@ -112,7 +112,7 @@ class ChurnModel:
 
         # It is deterministic, but Spark would otherwise run it a second time for a filter on it.
         scorer = F.arrow_udf(logit, DoubleType()).asNondeterministic()
-        return scorer(self.features.dense(), self.features.hot())
+        return scorer(self.features.dense, self.features.hot)
 
     def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Add ``model_id``, ``logit``, ``probability`` and ``prediction`` to cleaned rows."""

@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from staycast.model.blocks import Block, Blocks
 from staycast.model.descent import Learner, UpdateRule, descend
 from staycast.model.network import Network
-from staycast.operators.metrics import weighted_loss
+from staycast.model.validation import Evaluation, evaluate
 from staycast.operators.splits import SEED
+from staycast.session import background
 
 log = logging.getLogger(__name__)
 
@@ -47,31 +50,20 @@ class Settings:
     seed: int = SEED
 
 
-class Evaluation(NamedTuple):
-    """A network's quality on some rows. The AUC of a single class is None, as is all of no rows."""
-
-    loss: float | None = None
-    auc: float | None = None
-    f1: float | None = None
-
-    @classmethod
-    def of(cls, summary: DataFrame, pos_weight: float) -> Evaluation:
-        """Compute and fetch the summary of one group of scores."""
-        found = summary.select(weighted_loss(pos_weight), "auc", "f1").collect()
-        return cls(*found[0]) if found else cls()
-
-
 class Epoch(NamedTuple):
-    """A line of the training log. ``start_no`` counts how often the job had been started."""
+    """A line of the training log.
+
+    ``start_no`` counts how often the job had been started. The rate is that after any halving.
+    """
 
     epoch_no: int
     start_no: int
     n_train: int
-    train_loss: float | None
-    val_loss: float | None
-    val_auc: float | None
-    val_f1: float | None
-    learning_rate: float
+    train_loss: float | None = None
+    val_loss: float | None = None
+    val_auc: float | None = None
+    val_f1: float | None = None
+    learning_rate: float | None = None
 
 
 EPOCH_FIELDS = (
@@ -108,8 +100,21 @@ class Progress:
         waited = self.epoch_no - self.best.epoch_no if self.history else 0
         return self.epoch_no >= settings.epochs or waited >= settings.patience
 
-    def after(self, epoch: Epoch, learner: Learner) -> Progress:
-        """The progress once that epoch has led to that learner."""
+    def learning_rate(self, settings: Settings) -> float:
+        """The rate of the next epoch."""
+        return self.history[-1].learning_rate if self.history else settings.rule.learning_rate
+
+    def after(
+        self, epoch: Epoch, learner: Learner, quality: Evaluation, settings: Settings
+    ) -> Progress:
+        """The progress once an epoch has led to that learner, with that validation."""
+        losses = [*(earlier.val_loss for earlier in self.history), quality.loss]
+        epoch = epoch._replace(
+            val_loss=quality.loss,
+            val_auc=quality.auc,
+            val_f1=quality.f1,
+            learning_rate=learning_rate_after(losses, settings),
+        )
         history = (*self.history, epoch)
         kept = learner.network if best_epoch(history) is epoch else self.best_network
         return Progress(learner, kept, history)
@@ -152,47 +157,49 @@ def run_epoch(
     return Learner.from_vector(rows.width, totals[:-2] / n_seen), int(n_seen), loss / n_seen
 
 
-def evaluate(rows: Blocks, network: Network, pos_weight: float) -> Evaluation:
-    """The class-weighted loss, exact AUC and F1 of a network over all the rows."""
-    return Evaluation.of(rows.summarize(lambda block: [network.logits(block.inputs)]), pos_weight)
-
-
 def fit(rows: Blocks, pos_weight: float, settings: Settings) -> Network:
     """Train fresh weights for exactly ``settings.epochs`` at one rate, without validation."""
     learner = Learner.of(Network.fresh(rows.width, settings.seed))
     for epoch_no in range(1, settings.epochs + 1):
-        learner, _, _ = run_epoch(rows, learner, settings.rule, pos_weight, (settings.seed, epoch_no))
+        seed = (settings.seed, epoch_no)
+        learner, _, _ = run_epoch(rows, learner, settings.rule, pos_weight, seed)
     return learner.network
 
 
 def train(
-    rows: Blocks, val: Blocks, pos_weight: float, settings: Settings, progress: Progress | None = None
+    rows: Blocks, val: Blocks, pos_weight: float, settings: Settings, start: Progress | None = None
 ) -> Iterator[Progress]:
     """Train with validation, rate halving and early stopping, yielding after every epoch.
 
-    Given the ``progress`` of a stopped run, it goes on exactly as that run would have.
+    Given the progress of a stopped run, it goes on exactly as that run would have. Whenever even
+    the worst validation could neither halve the rate nor end the run, the next epoch starts without
+    waiting for it.
     """
-    progress = progress or Progress.starting_from(Network.fresh(rows.width, settings.seed))
+    progress = start or Progress.starting_from(Network.fresh(rows.width, settings.seed))
     start_no = progress.history[-1].start_no + 1 if progress.epoch_no else 1
-    while not progress.is_finished(settings):
-        epoch_no = progress.epoch_no + 1
-        losses = [epoch.val_loss for epoch in progress.history]
-        rule = replace(settings.rule, learning_rate=learning_rate_after(losses, settings))
-        learner, n_seen, loss = run_epoch(
-            rows, progress.learner, rule, pos_weight, (settings.seed, epoch_no)
-        )
-        quality = evaluate(val, learner.network, pos_weight)
-        next_rate = learning_rate_after([*losses, quality.loss], settings)
-        epoch = Epoch(epoch_no, start_no, n_seen, loss, *quality, next_rate)
-        log.info("%s", epoch)
-        progress = progress.after(epoch, learner)
-        yield progress
+
+    def next_epoch(done: Progress) -> tuple[Learner, int, float]:
+        rule = replace(settings.rule, learning_rate=done.learning_rate(settings))
+        return run_epoch(rows, done.learner, rule, pos_weight, (settings.seed, done.epoch_no + 1))
+
+    with background(rows.spark) as submit:
+        under_way = None
+        while not progress.is_finished(settings):
+            learner, n_seen, loss = under_way.result() if under_way else next_epoch(progress)
+            line = Epoch(progress.epoch_no + 1, start_no, n_seen, loss)
+            at_worst = progress.after(line, learner, Evaluation(), settings)
+            same_rate = at_worst.learning_rate(settings) == progress.learning_rate(settings)
+            is_certain = same_rate and not at_worst.is_finished(settings)
+            under_way = submit(partial(next_epoch, at_worst)) if is_certain else None
+
+            quality = evaluate(val, learner.network, pos_weight)
+            progress = progress.after(line, learner, quality, settings)
+            log.info("%s", progress.history[-1])
+            yield progress
 
 
 def train_to_end(
-    rows: Blocks, val: Blocks, pos_weight: float, settings: Settings, progress: Progress | None = None
+    rows: Blocks, val: Blocks, pos_weight: float, settings: Settings, start: Progress | None = None
 ) -> Progress:
     """The last progress of ``train``."""
-    for progress in train(rows, val, pos_weight, settings, progress):
-        pass
-    return progress
+    return deque(chain([start], train(rows, val, pos_weight, settings, start)), maxlen=1).pop()

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import all_of, constant, how_many
+from staycast.functions.columns import constant, how_many
 from staycast.functions.numbers import is_finite, without_nan
 from staycast.functions.text import is_blank, strip, to_number
+from staycast.operators.reshape import keep_rows
 from staycast.spec import Rule, TableSpec
 
 LABEL = "label"
@@ -78,7 +79,7 @@ def clean(table: DataFrame, spec: TableSpec, leave: Sequence[str] = ()) -> DataF
 
 def is_complete(spec: TableSpec) -> Column:
     """True for a cleaned row that can be scored: its amounts and flags are all finite."""
-    return all_of(map(is_finite, spec.numeric + spec.binary))
+    return is_finite(*spec.numeric, *spec.binary)
 
 
 def is_usable(spec: TableSpec) -> Column:
@@ -89,14 +90,14 @@ def is_usable(spec: TableSpec) -> Column:
 def usable_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
     """The cleaned rows of a raw, labelled table that can be learned from."""
     spec.check(table)
-    return clean(table, spec).where(is_usable(spec))
+    return keep_rows(clean(table, spec), is_usable(spec))
 
 
 def unusable_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that ``usable_rows`` leaves out, as they came."""
     spec.check(table)
     cleaned = clean(table.withColumn("_raw", F.struct("*")), spec)
-    return cleaned.where(~is_usable(spec)).select("_raw.*")
+    return keep_rows(cleaned, ~is_usable(spec)).select("_raw.*")
 
 
 def falls_under(rule: Rule) -> Column:

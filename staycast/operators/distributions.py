@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import finite
 from staycast.operators.ranking import Ranged
-from staycast.operators.reshape import melt, stack_rows
-from staycast.sources.tables import stage
+from staycast.operators.reshape import count_cells, stack_rows
 
 QUARTILES = {"p25": 0.25, "p75": 0.75}
 TAILS = {"p01": 0.01, "p99": 0.99}
@@ -31,24 +30,19 @@ class Moments(NamedTuple):
     stddev: float | None
 
 
-def finite_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``feature`` and ``value`` for each finite value in the columns."""
-    values = melt(table, {name: finite(name) for name in columns}, "value", keep)
-    return values.where(F.isnotnull("value"))
-
-
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Ranged:
-    """How often (``count``) each ``value`` occurs per group and ``feature``, ready for ranking."""
-    counts = finite_values(table, columns, by).groupBy(*by, "feature", "value").count()
-    return Ranged.of(counts, [*by, "feature"], "value")
+    """``n_rows`` for each ``value`` of each ``feature`` in each group, ready for ranking."""
+    counts = _count_values(table, columns, by)
+    return Ranged.of(counts, [*by, "feature"], "value", few_groups=not by)
 
 
 def value_counts_with_total(table: DataFrame, columns: Sequence[str], group: str) -> Ranged:
     """Like ``value_counts``, per group and for the whole table; ``scope`` is the group or 'all'."""
-    grouped = stage(finite_values(table, columns, [group]).groupBy(group, "feature", "value").count())
-    overall = grouped.groupBy("feature", "value").agg(F.sum("count").alias("count"))
-    both = grouped.withColumn("scope", F.lit(group)).unionByName(
-        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
+    scope = F.when(F.grouping(group) == 1, "all").otherwise(group).alias("scope")
+    both = (
+        _count_values(table, columns, [group])
+        .groupingSets([[group, "feature", "value"], ["feature", "value"]], group, "feature", "value")
+        .agg(scope, F.sum("n_rows").alias("n_rows"))
     )
     return Ranged.of(both, ["scope", group, "feature"], "value")
 
@@ -61,7 +55,7 @@ def quantiles(counts: Ranged, fractions: Mapping[str, float]) -> DataFrame:
         ranks |= {f"{name}_below": F.floor(position), f"{name}_above": F.ceil(position)}
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         interpolated.append((below + (above - below) * (position % 1)).alias(name))
-    neighbours = counts.keys_at(ranks, F.col("count"))
+    neighbours = counts.keys_at(ranks, F.col("n_rows"))
     return neighbours.select(*counts.by, F.col("n_total").alias("n_values"), *interpolated)
 
 
@@ -83,7 +77,7 @@ def box_summary(counts: Ranged, also: Mapping[str, float] | None = None) -> Data
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("n_rows"))).alias("n_outliers"),
         )
     )
 
@@ -95,7 +89,7 @@ def iqr_outliers(table: DataFrame, columns: Sequence[str], keep: Sequence[str])
     side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
     # The broadcast has one row per column.
     return (
-        finite_values(table, columns, keep)
+        stack_rows(table, ["feature", "value"], [(name, finite(name)) for name in columns], keep)
         .join(F.broadcast(limits), "feature")
         .select(*keep, "feature", "value", "lower_fence", "upper_fence", side.alias("side"))
         .where(F.isnotnull("side"))
@@ -163,3 +157,7 @@ def clipped_to_tails(training: DataFrame, columns: Sequence[str]) -> dict[str, C
         value = clipped[name]
         clipped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
     return clipped
+
+
+def _count_values(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return count_cells(table, {name: finite(name) for name in columns}, "value", by, skip_null=True)

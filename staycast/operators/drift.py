@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import how_many
 from staycast.functions.numbers import is_finite
 from staycast.operators.distributions import value_counts
-from staycast.operators.reshape import melt
+from staycast.operators.profiles import tally
 from staycast.spec import TableSpec
 
 # Shares are raised to this before their logarithm is taken.
@@ -23,17 +23,22 @@ def feature_drift(
     Both tables are cleaned. Amounts are bucketed at the baseline's exact deciles, all other
     features by value. If either table is empty there are no rows.
     """
-    bucket_of = {name: F.col(name) for name in spec.features}
-    for name, cuts in _cuts(baseline, spec, buckets).items():
-        bucket_of[name] = F.when(is_finite(name), how_many(F.col(name) > cut for cut in cuts))
     both = baseline.select(*spec.features, F.lit(0).alias("is_current")).unionByName(
         current.select(*spec.features, F.lit(1).alias("is_current"))
     )
-    as_text = {name: bucket.cast("string") for name, bucket in bucket_of.items()}
+    bucketed = both.withColumns(
+        {
+            name: F.when(is_finite(name), how_many(F.col(name) > cut for cut in cuts))
+            for name, cuts in _cuts(baseline, spec, buckets).items()
+        }
+    )
     counts = (
-        melt(both, as_text, "bucket", ["is_current"])
-        .groupBy("feature", "bucket")
-        .agg(F.expr("sum(1 - is_current) AS n_before"), F.expr("sum(is_current) AS n_now"))
+        tally(bucketed, spec.features, ["is_current"])
+        .groupBy("feature", "category")
+        .agg(
+            F.expr("sum(n_rows * (1 - is_current)) AS n_before"),
+            F.expr("sum(n_rows * is_current) AS n_now"),
+        )
     )
     n_baseline, n_current = baseline.count(), current.count()
     expected = F.greatest(F.try_divide("n_before", F.lit(n_baseline)), F.lit(LEAST_SHARE))
@@ -52,6 +57,6 @@ def _cuts(baseline: DataFrame, spec: TableSpec, buckets: int) -> dict[str, list[
     cuts = {name: [] for name in spec.numeric}
     if spec.numeric:
         ranks = {f"cut_{k}": F.expr(f"({k} * n_total - 1) div {buckets}") for k in range(1, buckets)}
-        found = value_counts(baseline, spec.numeric).keys_at(ranks, F.col("count")).collect()
+        found = value_counts(baseline, spec.numeric).keys_at(ranks, F.col("n_rows")).collect()
         cuts |= {row.feature: [row[name] for name in ranks] for row in found}
     return cuts

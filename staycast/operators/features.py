@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import all_of, constant
+from staycast.functions.columns import constant
 from staycast.functions.numbers import finite, is_finite
 from staycast.operators.distributions import moments
 from staycast.operators.joins import look_up
@@ -103,6 +104,7 @@ class FeatureState:
         names = (slot.feature for slot in self.slots if slot.kind in (kinds or KINDS))
         return list(dict.fromkeys(names))
 
+    @cached_property
     def dense(self) -> Column:
         """A cleaned row's numeric and binary slots as 32-bit floats."""
         values = [
@@ -112,6 +114,7 @@ class FeatureState:
         ]
         return F.array(*values).cast("array<float>")
 
+    @cached_property
     def hot(self) -> Column:
         """For each categorical feature the number of the row's slot, or -1 for an unseen value."""
         features = [slot.feature for slot in self.slots]
@@ -121,14 +124,16 @@ class FeatureState:
         ]
         return F.array(*numbers).cast("array<smallint>")
 
+    @cached_property
     def vector(self) -> Column:
         """A cleaned row's whole feature vector; null unless its amounts and flags are finite."""
-        parts, zero, one = [self.dense()], F.expr("0F"), F.expr("1F")
+        parts = [self.dense]
         for name in self.features(CATEGORICAL):
+            # A feature's slots are a window on a single 1 between zeros, moved by the value's place.
             size = len(self._categories(name))
-            marked = F.array_insert(F.array_repeat(zero, size - 1), self._place(name), one)
-            parts.append(F.coalesce(marked, F.array_repeat(zero, size)))
-        return F.when(all_of(map(is_finite, self.features(NUMERIC, BINARY))), F.concat(*parts))
+            pattern = constant([0] * (size - 1) + [1] + [0] * size, "array<float>")
+            parts.append(F.slice(pattern, size + 1 - F.zeroifnull(self._place(name)), size))
+        return F.when(is_finite(*self.features(NUMERIC, BINARY)), F.concat(*parts))
 
     def _categories(self, name: str) -> list[str | None]:
         return [slot.category for slot in self.slots if slot.feature == name]
@@ -160,7 +165,7 @@ def one_hot(training: DataFrame, rows: DataFrame, columns: Sequence[str]) -> tup
     """
     slots = _category_slots(training, columns)
     if slots:
-        return rows.withColumn("hot", FeatureState(tuple(slots)).hot()), len(slots)
+        return rows.withColumn("hot", FeatureState(tuple(slots)).hot), len(slots)
     order = [F.array_position(F.lit(list(columns)), F.col("feature")), F.asc_nulls_last("category")]
     numbered, width = number_rows(tally(training, columns), order, "slot")
     for name in columns:

@@ -175,10 +175,11 @@ def confusion_counts() -> list[Column]:
     ]
 
 
-def class_report(scored: DataFrame, by: Sequence[str], class_names: Sequence[str]) -> DataFrame:
-    """Five rows per group: each class's precision, recall and F1, the accuracy and two averages.
+def class_report(confusion: DataFrame, by: Sequence[str], class_names: Sequence[str]) -> DataFrame:
+    """Each class's precision, recall and F1, the accuracy and two averages.
 
-    The accuracy stands in the ``f1`` column. A zero denominator gives 0.
+    These are five rows for each group's row of ``confusion_counts``. The accuracy stands in the
+    ``f1`` column. A zero denominator gives 0.
     """
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     n_negative, n_positive, n_rows = tn + fp, tp + fn, tp + fp + fn + tn
@@ -200,8 +201,7 @@ def class_report(scored: DataFrame, by: Sequence[str], class_names: Sequence[str
             n_rows,
         ),
     ]
-    counts = scored.groupBy(*by).agg(*confusion_counts())
-    return stack_rows(counts, ["row_name", "precision", "recall", "f1", "support"], rows, by)
+    return stack_rows(confusion, ["row_name", "precision", "recall", "f1", "support"], rows, by)
 
 
 def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:

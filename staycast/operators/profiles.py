@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import quoted
 from staycast.functions.numbers import round_share
 from staycast.operators.cleaning import is_positive, text_columns
-from staycast.operators.reshape import melt, stack_rows
+from staycast.operators.reshape import count_cells, stack_rows
 from staycast.spec import TableSpec
 
 MAX_CATEGORIES = 20
@@ -27,8 +28,8 @@ def descriptive_text(table: DataFrame, spec: TableSpec) -> list[str]:
 
 def tally(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for each ``feature``, its ``category`` as text and any further columns."""
-    cells = melt(table, {name: F.col(name).cast("string") for name in columns}, "category", by)
-    return cells.groupBy("feature", "category", *by).agg(F.count("*").alias("n_rows"))
+    cells = {name: F.expr(f"string({quoted(name)})") for name in columns}
+    return count_cells(table, cells, "category", by)
 
 
 def cardinality(

@@ -14,7 +14,7 @@ from staycast.functions.columns import fingerprint
 from staycast.functions.numbers import without_nan
 from staycast.functions.text import NUMBER_TEXT, is_blank, strip
 from staycast.operators.cleaning import broken_cells, falls_under, is_positive
-from staycast.operators.reshape import melt, stack_rows
+from staycast.operators.reshape import count_cells, stack_rows
 from staycast.spec import Rule, TableSpec
 
 
@@ -156,10 +156,8 @@ def domain_violations(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     offending |= {name: F.when(F.col(name) < 0, "negative") for name in spec.numeric}
     n_table_rows = parsed.agg(F.count("*")).scalar()
     return (
-        melt(parsed, offending, "bad_value")
-        .where(F.isnotnull("bad_value"))
-        .groupBy(F.col("feature").alias("column_name"), "bad_value")
-        .agg(F.count("*").alias("n_rows"))
+        count_cells(parsed, offending, "bad_value", skip_null=True)
+        .withColumnRenamed("feature", "column_name")
         .withColumn("share", F.col("n_rows") / n_table_rows)
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -26,15 +26,17 @@ RANGE = "_range"
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 20
+MIN_HASH_BITS = 8
 
 
-def range_count(n_rows: int) -> int:
-    """Into how many ranges so many rows are cut."""
+def _range_count(n_rows: int) -> int:
     return min(max(math.ceil(n_rows / ROWS_PER_RANGE), 1), MAX_RANGES)
 
 
-def cut_points(rows: DataFrame, key: str, n_rows: int, n_ranges: int) -> list[float]:
-    """Keys that cut about ``n_rows`` rows into even ranges, from a bounded sample of them."""
+def _cut_points(rows: DataFrame, key: str) -> list[float]:
+    """Keys that cut the rows into even ranges, from a sample of a few keys per range."""
+    n_rows = rows.count()
+    n_ranges = _range_count(n_rows)
     if n_ranges == 1:
         return []
     fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows)
@@ -48,19 +50,20 @@ class Ranged:
     """Rows in groups ``by``, ordered by ``key``, with a range number that never falls as it grows.
 
     Equal keys share a range, so a group's ties should be counted into one row beforehand.
+    ``few_groups`` says that their number has a small, known bound, such as one for each column.
     """
 
     rows: DataFrame
     by: Sequence[str]
     key: str
     n_ranges: int
+    few_groups: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], key: str) -> Ranged:
+    def of(cls, rows: DataFrame, by: Sequence[str], key: str, few_groups: bool = False) -> Ranged:
         """Compute the rows once and cut them evenly, however their finite keys are spread."""
         rows = stage(rows)
-        n_rows = rows.count()
-        return cls.at(rows, by, key, cut_points(rows, key, n_rows, range_count(n_rows)))
+        return replace(cls.at(rows, by, key, _cut_points(rows, key)), few_groups=few_groups)
 
     @classmethod
     def at(cls, rows: DataFrame, by: Sequence[str], key: str, cuts: Sequence[float]) -> Ranged:
@@ -73,23 +76,24 @@ class Ranged:
 
     @classmethod
     def of_hashes(cls, rows: DataFrame, by: Sequence[str], key: str, n_rows: int) -> Ranged:
-        """Cut rows by the leading bits of a key that is a 64-bit hash, and so is spread evenly."""
-        bits = (range_count(n_rows) - 1).bit_length()
-        number = F.shiftright(key, 64 - bits) if bits else F.lit(0)
-        return cls(rows.withColumn(RANGE, number), by, key, 2**bits)
+        """Cut a few groups by the leading bits of a key that is a 64-bit hash, and so is even."""
+        n_ranges = _range_count(n_rows)
+        if n_ranges == 1:
+            return cls.at(rows, by, key, [])
+        bits = max(n_ranges.bit_length(), MIN_HASH_BITS)
+        return cls(rows.withColumn(RANGE, F.shiftright(key, 64 - bits)), by, key, 2**bits, True)
 
     def join(self, per_group: DataFrame) -> DataFrame:
         """The rows with the columns of a table that has one row per group."""
-        join = join_on if self.n_ranges == 1 else look_up
-        return join(self.rows, per_group, self.by).drop(RANGE)
+        return self._join_few_per_group(per_group, self.by).drop(RANGE)
 
     def running_totals(
         self, terms: Mapping[str, Column], descending: bool = False, only: Column | None = None
     ) -> DataFrame:
         """Add each term's sum up to and including the row, and its group's sum as ``<name>_total``.
 
-        ``only`` names the ranges whose rows are needed, in terms of ``<name>_before``,
-        ``<name>_inside`` and ``<name>_total``; the others may then be left out, and are not sorted.
+        ``only`` picks the few ranges of each group whose rows are needed, in terms of
+        ``<name>_before``, ``<name>_inside`` and ``<name>_total``. The others need not be sorted.
         """
         direction = F.desc if descending else F.asc
         in_range = Window.partitionBy(*self.by, RANGE)
@@ -112,11 +116,13 @@ class Ranged:
                     f"{name}_total": inside.over(in_group),
                 }
             )
-        return (
-            look_up(self.rows, ranges if only is None else ranges.where(only), [*self.by, RANGE])
-            .withColumns({name: F.col(f"{name}_before") + running[name] for name in terms})
-            .drop(RANGE, *[f"{name}_{part}" for name in terms for part in ("before", "inside")])
-        )
+        if only is None:
+            rows = look_up(self.rows, ranges, [*self.by, RANGE])
+        else:
+            rows = self._join_few_per_group(ranges.where(only), [*self.by, RANGE])
+        rows = rows.withColumns({name: F.col(f"{name}_before") + running[name] for name in terms})
+        helpers = [f"{name}_{part}" for name in terms for part in ("before", "inside")]
+        return rows.drop(RANGE, *helpers)
 
     def keys_at(self, ranks: Mapping[str, Column], weight: Column) -> DataFrame:
         """One row per group: its size ``n_total``, and the key at each zero-based rank.
@@ -133,6 +139,11 @@ class Ranged:
             *[F.min(F.when(so_far > rank, key)).alias(name) for name, rank in ranks.items()],
         )
 
+    def _join_few_per_group(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
+        if self.few_groups:
+            return join_on(self.rows, F.broadcast(table), on)
+        return (join_on if self.n_ranges == 1 else look_up)(self.rows, table, on)
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in any order, and count them.

@@ -1,4 +1,4 @@
-"""From many columns to many rows, so that one scan answers a question about all of them."""
+"""Changing the number of rows: from many columns to many rows, and filters on derived columns."""
 
 from __future__ import annotations
 
@@ -7,11 +7,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import constant
+
+
+def keep_rows(table: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to derive and needed afterwards.
+
+    Spark pushes a filter below a projection by copying the expressions, and so would derive those
+    columns twice. Giving each row one copy or none has the same effect and stays where it is.
+    """
+    once_or_never = F.when(condition, F.array(F.lit(True)))
+    return table.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
+
 
 def stack_rows(
     table: DataFrame,
     names: Sequence[str],
-    rows: Sequence[Sequence[Column | str | float]],
+    rows: Sequence[Sequence[Column | str | float | None]],
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Turn each input row into the given rows, whose cells are expressions or plain values.
@@ -22,8 +34,21 @@ def stack_rows(
     return table.select(*keep, F.stack(F.lit(len(rows)), *cells).alias(*names))
 
 
-def melt(
-    table: DataFrame, values: Mapping[str, Column], name: str, keep: Sequence[str] = ()
+def count_cells(
+    table: DataFrame,
+    cells: Mapping[str, Column],
+    name: str,
+    by: Sequence[str] = (),
+    skip_null: bool = False,
 ) -> DataFrame:
-    """One row per input row and entry of ``values``: its key in ``feature``, its value in ``name``."""
-    return stack_rows(table, ["feature", name], list(values.items()), keep)
+    """Count the values of several expressions of one type, all in the same scan and shuffle.
+
+    Each group ``by`` gets ``n_rows`` for every key of ``cells``, as ``feature``, and every value
+    that it takes, as ``name``.
+    """
+    found = table.select(*by, F.posexplode(F.array(*cells.values())).alias("_place", name))
+    if skip_null:
+        found = found.where(F.isnotnull(name))
+    counts = found.groupBy(*by, "_place", name).agg(F.expr("count(*) AS n_rows"))
+    feature = F.get(constant(list(cells), "array<string>"), "_place").alias("feature")
+    return counts.select(feature, name, *by, "n_rows")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +45,7 @@ def merge_monthly(spark: SparkSession, accounts: Source, updates: Source, output
     """
     table, updates = AccountTable(Folder(spark, output)), read_source(spark, updates)
     table.start_from(read_source(spark, accounts))
-    for month, n_updates in sorted(updates.groupBy(F.trunc("sent_at", "month")).count().collect()):
-        table.merge(_sent_in(updates, month), f"{month:%Y%m}x{n_updates}")
+    sent_in = F.trunc("sent_at", "month")
+    for month, n_updates in sorted(updates.groupBy(sent_in).count().collect()):
+        table.merge(updates.where(sent_in == month), f"{month:%Y%m}x{n_updates}")
     return table.open_accounts()
-
-
-def _sent_in(updates: DataFrame, month: date) -> DataFrame:
-    """A range filter, which lets the scan skip the files and row groups of other months."""
-    start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-    return updates.where((F.col("sent_at") >= start) & (F.col("sent_at") < end))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.model.blocks import Blocks
-from staycast.model.churn_model import ChurnModel
-from staycast.operators.cleaning import LABEL, clean, unusable_rows, usable_rows
+from staycast.model.datasets import Datasets
+from staycast.operators.cleaning import LABEL, clean, unusable_rows
 from staycast.operators.features import FeatureState
-from staycast.operators.metrics import valid_scores
-from staycast.operators.splits import SEED, TRAIN, Part, Split, stratified_split
+from staycast.operators.splits import SEED
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
@@ -23,53 +21,12 @@ from staycast.subscribers import SUBSCRIBERS
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Datasets:
-    """Split usable rows, the parts of them that are learned from, and their feature state."""
+class Prepared(NamedTuple):
+    """The written keys, labels, set names and vectors, their state, and the rows set aside."""
 
-    split: Split
+    rows: DataFrame
     features: FeatureState
-    train_parts: tuple[Part, ...] = (TRAIN,)
-
-    @classmethod
-    def fit(cls, split: Split, spec: TableSpec, train_parts: tuple[Part, ...] = (TRAIN,)) -> Datasets:
-        """Fit the features on the training parts, so that nothing leaks from the others."""
-        return cls(split, FeatureState.fit(split.part(*train_parts), spec), train_parts)
-
-    @classmethod
-    def of_export(cls, export: DataFrame, spec: TableSpec, seed: int = SEED) -> Datasets:
-        """Split a raw export's usable rows 60/20/20 and fit the features."""
-        return cls.fit(stratified_split(usable_rows(export, spec), LABEL, seed=seed), spec)
-
-    @property
-    def n_train(self) -> int:
-        """The number of rows that are learned from."""
-        return self.split.size(*self.train_parts)
-
-    @property
-    def pos_weight(self) -> float:
-        """The loss weight of positives, from the training rows."""
-        return balancing_weight(*[self.split.class_size(k, *self.train_parts) for k in (0, 1)])
-
-    def blocks(self, *parts: Part) -> Blocks:
-        """The given parts, by default the training ones, packed for repeated passes."""
-        parts = parts or self.train_parts
-        return Blocks(self.split.part(*parts), self.features, self.split.size(*parts))
-
-    def scores(self, model: ChurnModel, part: Part) -> DataFrame:
-        """The part's name, the label and a model's logit for each row of a part."""
-        rows = self.split.part(part)
-        return valid_scores(rows.select(self.split.column, LABEL, model.logit().alias("logit")))
-
-
-def balancing_weight(n_negative: int, n_positive: int) -> float:
-    """The weight that gives the positives as much say in the loss as the negatives have."""
-    if not n_negative or not n_positive:
-        raise ValueError(
-            f"Training needs both classes, but there are {n_negative} usable negative "
-            f"and {n_positive} usable positive rows to learn from"
-        )
-    return n_negative / n_positive
+    n_unusable: int
 
 
 def set_aside_unusable(export: DataFrame, spec: TableSpec, table: Table) -> int:
@@ -81,25 +38,22 @@ def set_aside_unusable(export: DataFrame, spec: TableSpec, table: Table) -> int:
 
 def prepare_datasets(
     spark: SparkSession, source: Source, output: str, spec: TableSpec = SUBSCRIBERS, seed: int = SEED
-) -> tuple[DataFrame, FeatureState, int]:
-    """Write ``datasets``, partitioned by set, with ``feature_state`` and ``unusable_rows``.
-
-    Returns the written keys, labels and vectors, the feature state and the number of unusable rows.
-    """
+) -> Prepared:
+    """Write ``datasets``, partitioned by set, with ``feature_state`` and ``unusable_rows``."""
     export, folder = read_source(spark, source), Folder(spark, output)
     data, n_unusable = concurrently(
         spark,
         lambda: Datasets.of_export(export, spec, seed),
         lambda: set_aside_unusable(export, spec, Table(folder / "unusable_rows")),
     )
-    vector = data.features.vector().alias("features")
+    vector = data.features.vector.alias("features")
     encoded = data.split.rows.select(*spec.key, LABEL, "split_name", vector)
     written, _ = concurrently(
         spark,
         lambda: Table(folder / "datasets").write(encoded, partition_by=["split_name"]),
         lambda: data.features.save(folder / "feature_state"),
     )
-    return written, data.features, n_unusable
+    return Prepared(written, data.features, n_unusable)
 
 
 def encode_rows(
@@ -111,5 +65,5 @@ def encode_rows(
 ) -> DataFrame:
     """Write each raw row's key and its vector under a saved state; null for an incomplete row."""
     cleaned = clean(read_source(spark, source), spec, leave=spec.key)
-    vectors = cleaned.select(*spec.key, features.vector().alias("features"))
+    vectors = cleaned.select(*spec.key, features.vector.alias("features"))
     return Table(Folder(spark, output)).write(vectors)

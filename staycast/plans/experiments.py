@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.model import training
 from staycast.model.baseline import fit_logistic
 from staycast.model.blocks import Blocks
-from staycast.model.churn_model import ChurnModel
+from staycast.model.datasets import Datasets, balancing_weight
 from staycast.model.training import Settings
 from staycast.operators.cleaning import LABEL, usable_rows
 from staycast.operators.features import FeatureState
 from staycast.operators.splits import TEST, VAL, stratified_folds, with_draws
-from staycast.plans.datasets import Datasets, balancing_weight
-from staycast.plans.training import best_model, evaluate_scores
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
@@ -41,7 +39,7 @@ def fit_and_score(
 ) -> DataFrame:
     """Train on the train rows for a set number of epochs, and score the rows of all three sets."""
     data = Datasets.of_export(export, spec, settings.seed)
-    scored = _fit(data, settings).score_cleaned(data.split.rows)
+    scored = data.train_fixed(settings).score_cleaned(data.split.rows)
     return scored.select(*spec.key, LABEL, "split_name", "probability", "prediction")
 
 
@@ -69,8 +67,8 @@ def search_settings(
         results = concurrently(spark, *[partial(run, trial) for trial in trials])
 
     chosen = max(range(len(trials)), key=lambda i: training.auc_rank(results[i].best.val_auc))
-    model = best_model(data, results[chosen], trials[chosen])
-    test_auc = evaluate_scores(data.scores(model, TEST), data).auc
+    model = data.best_model(results[chosen], trials[chosen])
+    test_auc = data.evaluate(model, TEST).auc
     folder = Folder(spark, output)
     replace(model, test_auc=test_auc).save(folder / "model")
 
@@ -90,7 +88,7 @@ def cross_validate(
 
     def hold_out(fold: int) -> tuple:
         data = Datasets.fit(split, spec, tuple(other for other in split.sizes if other != fold))
-        quality = evaluate_scores(data.scores(_fit(data, settings), fold), data)
+        quality = data.evaluate(data.train_fixed(settings), fold)
         sizes = (data.n_train, split.size(fold), split.class_size(1, fold))
         return (fold, *sizes, quality.auc, quality.f1)
 
@@ -116,9 +114,3 @@ def baseline_odds(export: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame
         [(-1, "intercept", None, intercept), *lines],
         "slot int, feature string, category string, odds_ratio double",
     )
-
-
-def _fit(data: Datasets, settings: Settings) -> ChurnModel:
-    with data.blocks() as rows:
-        network = training.fit(rows, data.pos_weight, settings)
-    return ChurnModel.trained(data.features, network, settings.rule.dropout)

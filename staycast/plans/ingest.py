@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from staycast.functions.columns import any_of
 from staycast.operators.cleaning import LABEL, broken_cells, clean, is_complete, text_amounts, tidy
 from staycast.operators.quality import lacks_number
-from staycast.operators.reshape import stack_rows
+from staycast.operators.reshape import keep_rows, stack_rows
 from staycast.session import concurrently
 from staycast.sources.csv import ACCEPTED, REJECTED, parse_lines, parsed_schema, read_lines
 from staycast.sources.folders import Folder
@@ -68,10 +68,12 @@ def validate_export(
     export, folder = read_source(spark, source), Folder(spark, output)
     judged, verdicts = _with_verdicts(export, spec)
     sound = F.col("verdict") == ACCEPTED
+    passed = keep_rows(judged, sound).drop("_raw", "verdict")
+    stopped = keep_rows(judged, ~sound).select("_raw.*", "verdict")
     accepted, quarantine = concurrently(
         spark,
-        lambda: Table(folder / "accepted").write(judged.where(sound).drop("_raw", "verdict")),
-        lambda: Table(folder / "quarantine").write(judged.where(~sound).select("_raw.*", "verdict")),
+        lambda: Table(folder / "accepted").write(passed),
+        lambda: Table(folder / "quarantine").write(stopped),
     )
     written = quarantine.select("verdict").union(accepted.select(F.lit(ACCEPTED)))
     counts = [(verdict, F.count_if(F.col("verdict") == verdict)) for verdict in verdicts]

@@ -8,15 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.model import training
 from staycast.model.assessment import compare_models
 from staycast.model.churn_model import ChurnModel
-from staycast.model.training import Evaluation, Settings
+from staycast.model.datasets import Datasets
+from staycast.model.training import Settings
+from staycast.model.validation import Evaluation
 from staycast.operators.changes import dated_outcomes
-from staycast.operators.cleaning import LABEL, usable_rows
-from staycast.operators.splits import VAL, stratified_split
-from staycast.plans.datasets import Datasets
-from staycast.plans.training import best_model
+from staycast.operators.cleaning import usable_rows
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
 from staycast.sources.tables import KeyedTable, Table, small_frame, stage
@@ -39,7 +37,7 @@ def retrain_and_promote(
     spark: SparkSession,
     export: Source,
     updates: Source,
-    first_model: ChurnModel | Source,
+    model: ChurnModel | Source,
     output: str,
     settings: Settings = RETRAINING,
     min_auc_gain: float = MIN_AUC_GAIN,
@@ -49,14 +47,14 @@ def retrain_and_promote(
     The outcomes of the last four weeks are held back. A new model learns from the export and the
     earlier outcomes, and then both it and the live model are tested on the held-back ones, which
     neither has seen. The new model becomes ``live`` only if its AUC is higher by ``min_auc_gain``
-    on at least ``MIN_TEST_ROWS`` rows. ``live`` starts as ``first_model`` and keeps its earlier
+    on at least ``MIN_TEST_ROWS`` rows. ``live`` starts as ``model`` and keeps its earlier
     versions; every trained model is kept in ``candidate``, and every decision in ``decisions``.
     """
     folder = Folder(spark, output)
     live, candidate = Table(folder / "live"), Table(folder / "candidate")
     decisions = KeyedTable(folder / "decisions", ["n_outcomes"])
     if not live.exists():
-        ChurnModel.load(spark, first_model).save(live.folder)
+        ChurnModel.load(spark, model).save(live.folder)
     if not decisions.exists():
         decisions.write(small_frame(spark, [], DECISION_FIELDS))
     _serve_last_decision(decisions, candidate, live)
@@ -90,12 +88,9 @@ def retrain_and_promote(
 
 def _retrain(known: DataFrame, outcomes: DataFrame, settings: Settings) -> tuple[ChurnModel, int]:
     """Fresh weights and fresh features, so that categories new to the live model get slots."""
-    columns = [*SUBSCRIBERS.features, LABEL]
-    rows = known.select(*columns).unionByName(outcomes.select(*columns))
-    data = Datasets.fit(stratified_split(rows, LABEL, test=0, seed=settings.seed), SUBSCRIBERS)
-    with data.blocks() as train, data.blocks(VAL) as val:
-        progress = training.train_to_end(train, val, data.pos_weight, settings)
-    return best_model(data, progress, settings), data.n_train
+    rows = known.unionByName(outcomes.select(*known.columns))
+    data = Datasets.without_test(rows, SUBSCRIBERS, settings.seed)
+    return data.train_validated(settings), data.n_train
 
 
 def _contest(

@@ -5,16 +5,19 @@ from __future__ import annotations
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.model import training
 from staycast.model.churn_model import ChurnModel
+from staycast.model.datasets import Datasets
 from staycast.model.saves import load_progress, save_progress
-from staycast.model.training import EPOCH_FIELDS, Epoch, Evaluation, Progress, Settings
-from staycast.operators import metrics
+from staycast.model.training import EPOCH_FIELDS, Epoch, Progress, Settings
+from staycast.model.validation import evaluate
 from staycast.operators.cleaning import LABEL, usable_rows
 from staycast.operators.features import FeatureState
+from staycast.operators.metrics import class_report
 from staycast.operators.splits import TEST, VAL, split_drawn, stratified_split, with_draws
-from staycast.plans.datasets import Datasets, set_aside_unusable
+from staycast.plans.datasets import set_aside_unusable
 from staycast.plans.runs import claim
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
@@ -70,20 +73,21 @@ def train_model(
         lambda: _stored_datasets(run, export, spec, settings.seed),
         lambda: _stored_unusable_count(run, export, spec),
     )
-    progress, pos_weight = load_progress(run.saves), data.pos_weight
+    progress = load_progress(run.saves)
+    this_slot = replace(settings, epochs=min(pause_after or settings.epochs, settings.epochs))
     with data.blocks() as rows, data.blocks(VAL) as val:
-        for progress in training.train(rows, val, pos_weight, settings, progress):
+        epochs = training.train(rows, val, data.pos_weight, this_slot, start=progress)
+        for progress in epochs:
             save_progress(run.saves, progress)
-            if progress.epoch_no == pause_after and not progress.is_finished(settings):
-                return run
-    _test_and_save(run, data, progress, settings, n_unusable)
+    if progress.is_finished(settings):
+        _test_and_save(run, data, progress, settings, n_unusable)
     return run
 
 
 def fine_tune(
     spark: SparkSession,
     source: Source,
-    base: ChurnModel | Source,
+    model: ChurnModel | Source,
     output: str,
     settings: Settings = Settings(epochs=3),
     spec: TableSpec = SUBSCRIBERS,
@@ -93,35 +97,24 @@ def fine_tune(
     Epoch 0 is the model as it was, and is kept if no epoch beats it. Writes the best weights as a
     new ``model`` and the log as ``history``, and returns the log. The old model is only read.
     """
-    base, folder = ChurnModel.load(spark, base), Folder(spark, output)
+    base, folder = ChurnModel.load(spark, model), Folder(spark, output)
     settings = replace(settings, rule=replace(settings.rule, dropout=base.dropout))
     usable = usable_rows(read_source(spark, source), spec)
     data = Datasets(stratified_split(usable, LABEL, seed=settings.seed), base.features)
     with data.blocks() as rows, data.blocks(VAL) as val:
-        unchanged = training.evaluate(val, base.network, data.pos_weight)
+        unchanged = evaluate(val, base.network, data.pos_weight)
         start = Progress.starting_from(base.network)
-        start = start.after(
-            Epoch(0, 1, data.n_train, None, *unchanged, settings.rule.learning_rate), start.learner
-        )
+        start = start.after(Epoch(0, 1, data.n_train), start.learner, unchanged, settings)
         progress = training.train_to_end(rows, val, data.pos_weight, settings, start)
 
-    model = best_model(data, progress, settings)
-    test = evaluate_scores(data.scores(model, TEST), data)
-    replace(model, test_auc=test.auc).save(folder / "model")
-    about = f"{base.model_id}L AS base_model_id", f"{base.features.width} AS input_dim"
-    log = history_frame(spark, progress).selectExpr("*", *about, f"{data.split.size(VAL)}L AS n_val")
-    return Table(folder / "history").write(log)
-
-
-def best_model(data: Datasets, progress: Progress, settings: Settings) -> ChurnModel:
-    """The weights of a run's best epoch, as a model that has not been tested yet."""
-    dropout = settings.rule.dropout
-    return ChurnModel.trained(data.features, progress.best_network, dropout, progress.best.val_auc)
-
-
-def evaluate_scores(scores: DataFrame, data: Datasets) -> Evaluation:
-    """The loss, AUC and F1 of one part's scores."""
-    return Evaluation.of(metrics.summarize(scores, [data.split.column]), data.pos_weight)
+    tuned = data.best_model(progress, settings)
+    replace(tuned, test_auc=data.evaluate(tuned, TEST).auc).save(folder / "model")
+    about = {
+        "base_model_id": F.lit(base.model_id).cast("bigint"),
+        "input_dim": F.lit(base.features.width),
+        "n_val": F.lit(data.split.size(VAL)).cast("bigint"),
+    }
+    return Table(folder / "history").write(history_frame(spark, progress).withColumns(about))
 
 
 def history_frame(spark: SparkSession, progress: Progress) -> DataFrame:
@@ -155,16 +148,18 @@ def _test_and_save(
     run: TrainingRun, data: Datasets, progress: Progress, settings: Settings, n_unusable: int
 ) -> None:
     """Score the test rows, which have influenced no choice, and write the run's results."""
-    spark, model = run.folder.spark, best_model(data, progress, settings)
-    scores = stage(data.scores(model, TEST))
-    test, *_ = concurrently(
+    spark, model = run.folder.spark, data.best_model(progress, settings)
+    test = data.evaluate(model, TEST)
+    confusion = small_frame(spark, [test.confusion], "tp bigint, fp bigint, fn bigint, tn bigint")
+    concurrently(
         spark,
-        lambda: evaluate_scores(scores, data),
-        lambda: run.class_report.write(metrics.class_report(scores, [], CLASS_NAMES)),
+        lambda: replace(model, test_auc=test.auc).save(run.model),
+        lambda: run.class_report.write(class_report(confusion, [], CLASS_NAMES)),
         lambda: run.history.write(history_frame(spark, progress)),
     )
-    replace(model, test_auc=test.auc).save(run.model)
-    sizes = (data.n_train, data.split.size(VAL), data.split.size(TEST), n_unusable)
-    epochs = (progress.epoch_no, progress.best.epoch_no)
-    summary = (*sizes, data.pos_weight, data.features.width, *epochs, model.val_auc, test.auc, test.f1)
+    summary = (
+        *(data.n_train, data.split.size(VAL), data.split.size(TEST), n_unusable),
+        *(data.pos_weight, data.features.width, progress.epoch_no, progress.best.epoch_no),
+        *(model.val_auc, test.auc, test.f1),
+    )
     run.metrics.write(small_frame(spark, [summary], METRIC_FIELDS))

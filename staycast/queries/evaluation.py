@@ -15,7 +15,7 @@ from staycast.operators.joins import look_up
 from staycast.operators.splits import TEST, VAL
 from staycast.plans.evaluation import EVALUATION, evaluate_runs
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load
+from staycast.sources.tables import load, load_spread
 from staycast.subscribers import CLASS_NAMES, SUBSCRIBERS
 
 RUN = ["run_id"]
@@ -45,7 +45,8 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class, with accuracy and averages, on each run's test set."""
-    return metrics.class_report(_scores(spark, data_dir, TEST), RUN, CLASS_NAMES)
+    confusion = _scores(spark, data_dir, TEST).groupBy(*RUN).agg(*metrics.confusion_counts())
+    return metrics.class_report(confusion, RUN, CLASS_NAMES)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +88,14 @@ def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's loss, AUC and F1 on the labelled export, best first."""
-    usable = usable_rows(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    usable = usable_rows(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
     models = ChurnModel.load_each(load(spark, data_dir, "saved_models"))
     return assessment.compare_models(usable, models)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the newest model's AUC on the export falls when each feature is scrambled."""
-    usable = usable_rows(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    usable = usable_rows(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
     model = ChurnModel.load(spark, load(spark, data_dir, "saved_models"))
     return assessment.permutation_importance(usable, model)
 

@@ -12,7 +12,7 @@ from staycast.operators.distributions import clipped_to_tails
 from staycast.operators.features import FeatureState
 from staycast.plans import datasets
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load
+from staycast.sources.tables import load, load_spread
 from staycast.subscribers import SUBSCRIBERS
 
 SHORT_NAMES = {"tenure": "tenure", "monthly_charges": "monthly", "total_charges": "total"}
@@ -39,7 +39,7 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole feature job and return the three written sets, with their vectors spelled out."""
     written, state, _ = datasets.prepare_datasets(
-        spark, load(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "datasets").path
+        spark, load_spread(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "datasets").path
     )
     width = F.lit(state.width).alias("input_dim")
     return written.select("customer_id", LABEL, "split_name", *_spelled_out(state), width)
@@ -48,14 +48,14 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open accounts' vectors under the newest model's feature state, spelled out."""
     state = ChurnModel.load(spark, load(spark, data_dir, "saved_models")).features
-    accounts = load(spark, data_dir, "active_subscribers")
+    accounts = load_spread(spark, data_dir, "active_subscribers")
     written = datasets.encode_rows(spark, accounts, state, Folder.scratch(spark, "vectors").path)
     return written.select("customer_id", F.lit(state.width).alias("input_dim"), *_spelled_out(state))
 
 
 def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature state of all usable rows, as loaded again after saving it."""
-    usable = usable_rows(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    usable = usable_rows(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
     folder = Folder.scratch(spark, "features")
     FeatureState.fit(usable, SUBSCRIBERS).save(folder)
     return FeatureState.load(folder).to_frame(spark)

@@ -9,7 +9,7 @@ from staycast.operators import risk
 from staycast.operators.changes import has_left
 from staycast.plans import scoring
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load
+from staycast.sources.tables import load, load_spread
 from staycast.subscribers import SUBSCRIBERS
 
 CALL_LIST_SIZE = 100
@@ -19,7 +19,7 @@ def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open account's probability of leaving."""
     return scoring.score_accounts(
         spark,
-        load(spark, data_dir, "active_subscribers"),
+        load_spread(spark, data_dir, "active_subscribers"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "scores").path,
     )
@@ -29,7 +29,7 @@ def rescore_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores after the feed of changes, with only the changed accounts scored again."""
     return scoring.rescore_changed(
         spark,
-        load(spark, data_dir, "active_subscribers"),
+        load_spread(spark, data_dir, "active_subscribers"),
         load(spark, data_dir, "subscriber_updates"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "scores").path,
@@ -56,4 +56,4 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ChurnModel.load(spark, load(spark, data_dir, "saved_models"))
-    return model.score(load(spark, data_dir, "active_subscribers"), SUBSCRIBERS)
+    return model.score(load_spread(spark, data_dir, "active_subscribers"), SUBSCRIBERS)

@@ -13,26 +13,26 @@ from staycast.plans import experiments, promotion
 from staycast.plans.training import fine_tune, train_model
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load
+from staycast.sources.tables import load, load_spread
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job and return its saved sizes and test metrics."""
-    export = load(spark, data_dir, "subscribers_raw")
+    export = load_spread(spark, data_dir, "subscribers_raw")
     run = train_model(spark, export, Folder.scratch(spark, "training").path)
     return run.metrics.read().drop("n_unusable")
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job and return its saved log, one row per epoch."""
-    export = load(spark, data_dir, "subscribers_raw")
+    export = load_spread(spark, data_dir, "subscribers_raw")
     run = train_model(spark, export, Folder.scratch(spark, "training").path)
     return run.history.read().drop("start_no", "n_train", "best_epoch")
 
 
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the logs of six epochs run straight through, and paused after the third."""
-    export, folder = load(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "resume")
+    export, folder = load_spread(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "resume")
 
     def attempt(name: str, *pauses: int) -> DataFrame:
         for pause in (*pauses, None):
@@ -49,30 +49,30 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train for five epochs and score the rows of all three sets."""
-    return experiments.fit_and_score(load(spark, data_dir, "subscribers_raw"))
+    return experiments.fit_and_score(load_spread(spark, data_dir, "subscribers_raw"))
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try two learning rates with two dropouts, and test the best by validation AUC."""
-    export = load(spark, data_dir, "subscribers_raw")
+    export = load_spread(spark, data_dir, "subscribers_raw")
     return experiments.search_settings(spark, export, Folder.scratch(spark, "search").path)
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the network's quality is over five stratified folds."""
-    return experiments.cross_validate(load(spark, data_dir, "subscribers_raw"))
+    return experiments.cross_validate(load_spread(spark, data_dir, "subscribers_raw"))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's effect on the odds of leaving under the linear baseline."""
-    return experiments.baseline_odds(load(spark, data_dir, "subscribers_raw"))
+    return experiments.baseline_odds(load_spread(spark, data_dir, "subscribers_raw"))
 
 
 def fine_tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the newest saved model for three epochs, and return how it did after each."""
     log = fine_tune(
         spark,
-        load(spark, data_dir, "subscribers_raw"),
+        load_spread(spark, data_dir, "subscribers_raw"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "tuning").path,
     )
@@ -86,7 +86,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the feed's outcomes and decide whether to replace the newest saved model."""
     return promotion.retrain_and_promote(
         spark,
-        load(spark, data_dir, "subscribers_raw"),
+        load_spread(spark, data_dir, "subscribers_raw"),
         load(spark, data_dir, "subscriber_updates"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "promotion").path,

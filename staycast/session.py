@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,8 +34,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent jobs together, so that one fills the cores that another leaves idle."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a job beside the caller's. All have ended when the context does."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs together, so that one fills the cores that another leaves idle."""
+    with background(spark) as submit:
+        return [running.result() for running in list(map(submit, jobs))]

@@ -40,7 +40,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     )
     known = {_plain(name): name for name in (schema.names if schema else [])}
     text = text.select(
-        *[_value(quoted(name)).alias(known.get(_plain(name), name)) for name in text.columns]
+        *[_unless_missing(F.col(quoted(name))).alias(known.get(_plain(name), name)) for name in text.columns]
     )
     fields = [field for field in schema or _infer_schema(text) if field.name in text.columns]
     return text.withColumns({field.name: _typed(field) for field in fields})
@@ -88,7 +88,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     typed = [field for field in schema if not isinstance(field.dataType, StringType)]
     text = lines.withColumn("_fields", split_fields(F.col("raw_line"))).withColumns(
-        {name: _value(f"get(_fields, {place})") for place, name in enumerate(schema.names)}
+        {name: F.expr(f"get(_fields, {place})") for place, name in enumerate(schema.names)}
     )
     parsed = text.withColumns(
         {f"_had_{field.name}": F.isnotnull(field.name) for field in typed}
@@ -128,7 +128,7 @@ def infer_types_by_file(lines: DataFrame, names: list[str]) -> DataFrame:
     cells = (
         lines.withColumn("_fields", split_fields(F.col("raw_line")))
         .select("file_name", F.posexplode(F.when(F.size(fields) == len(names), fields)))
-        .withColumn("value", _value("col"))
+        .withColumnRenamed("col", "value")
     )
     columns = cells.groupBy("file_name", "pos").agg(
         _widest_type("value").alias("inferred_type"),
@@ -140,7 +140,7 @@ def infer_types_by_file(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 def split_fields(line: Column) -> Column:
-    """A line's comma-separated fields, however many there are.
+    """A line's comma-separated fields, however many there are, with null for a missing marker.
 
     A field may be double-quoted, with inner quotes doubled. Backslashes and quotes inside an
     unquoted field are literal, and an unclosed quote runs to the end of the line.
@@ -153,12 +153,12 @@ def split_fields(line: Column) -> Column:
 
     pattern = F.lit(f',((?:"{_QUOTED_TEXT})?[^,]*+)')
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), pattern), unquote)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.transform(fields, _unless_missing)
 
 
-def _value(field_sql: str) -> Column:
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"IF({field_sql} IN ({markers}), NULL, {field_sql})")
+def _unless_missing(field: Column) -> Column:
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def _typed(field: StructField) -> Column:

@@ -44,6 +44,12 @@ class Folder:
         files, path = self._resolve()
         return files.getContentSummary(path).getLength()
 
+    def row_group_sizes(self) -> list[int]:
+        """The rows in each row group of the Parquet file at this path, from its footer."""
+        files, path = self._resolve()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return [group.getRowCount() for group in reader.readFooter(files.getConf(), path).getBlocks()]
+
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         files, path = (self / name)._resolve()

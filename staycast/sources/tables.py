@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from staycast.sources.folders import Folder
 
 CHANGES_PER_SNAPSHOT = 16
+MIN_ROWS_TO_SPREAD = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +29,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for jobs that do much work on every row.
+
+    Spark cannot share a Parquet row group among tasks. A table with too few of them to occupy half
+    of the cores is dealt out over all. A large table has plenty, and is not shuffled.
+    """
+    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = table.inputFiles()
+    if 2 * len(files) < cores:
+        sizes = [size for file in files for size in Folder(spark, unquote(file)).row_group_sizes()]
+        if 2 * len(sizes) < cores and sum(sizes) >= MIN_ROWS_TO_SPREAD:
+            return table.repartition(cores, "_metadata.row_index")
+    return table
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staycast.model.blocks import Blocks
+from staycast.model.blocks import Block, Blocks
 from staycast.model.churn_model import ChurnModel
 from staycast.model.descent import Learner, UpdateRule
 from staycast.model.training import run_epoch
+from staycast.model.validation import evaluate_variants
 from staycast.operators.cleaning import LABEL, usable_rows
-from staycast.operators.metrics import weighted_loss
 from staycast.operators.splits import SEED, with_draws
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
+from staycast.sources.inputs import Source
 from staycast.sources.tables import KeyedTable, Table, small_frame
 from staycast.streaming.feed import Pace, batch_tag, once_each, read_updates
 from staycast.subscribers import SUBSCRIBERS
@@ -43,10 +44,14 @@ class OnlineTraining:
     """
 
     def __init__(
-        self, spark: SparkSession, base: ChurnModel, output: str, rule: UpdateRule = ONLINE_RULE
+        self,
+        spark: SparkSession,
+        model: ChurnModel | Source,
+        output: str,
+        rule: UpdateRule = ONLINE_RULE,
     ):
-        self.spark, self.base = spark, base
-        self.rule = replace(rule, dropout=base.dropout)
+        self.spark, self.base = spark, ChurnModel.load(spark, model)
+        self.rule = replace(rule, dropout=self.base.dropout)
         self.folder = Folder(spark, output)
         self.log = KeyedTable(self.folder / "log", ["batch_no"])
         self.state = Table(self.folder / "state")
@@ -79,10 +84,13 @@ class OnlineTraining:
         n_seen, positives_seen = rows_before + blocks.n_rows, positives_before + n_positive
         pos_weight = max(n_seen - positives_seen, 1) / max(positives_seen, 1)
         networks = (self.base.network, learner.network)
-        tests = blocks.summarize(lambda block: [n.logits(block.inputs) for n in networks], 2)
-        tested, (learner, _, train_loss) = concurrently(
+
+        def score(block: Block) -> list[np.ndarray]:
+            return [network.logits(block.inputs) for network in networks]
+
+        (base, online), (learner, _, train_loss) = concurrently(
             self.spark,
-            tests.select("variant", weighted_loss(pos_weight), "auc").collect,
+            lambda: evaluate_variants(blocks, score, len(networks), pos_weight),
             lambda: run_epoch(blocks, learner, self.rule, pos_weight, (SEED, batch_id)),
         )
 
@@ -90,7 +98,7 @@ class OnlineTraining:
         model = ChurnModel.trained(self.base.features, learner.network, self.base.dropout)
         line = (
             *(batch_id, blocks.n_rows, n_positive, n_seen, pos_weight),
-            *[figure for _, *figures in sorted(tested) for figure in figures],
+            *(base.loss, base.auc, online.loss, online.auc),
             *(train_loss, self.base.model_id, model.model_id),
         )
         concurrently(

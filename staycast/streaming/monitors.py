@@ -22,7 +22,7 @@ from staycast.operators.cleaning import LABEL, tidy
 from staycast.operators.metrics import confusion_counts, valid_scores
 from staycast.operators.profiles import churn_rates
 from staycast.operators.quality import lacks_number, mismatch_totals
-from staycast.operators.reshape import melt
+from staycast.operators.reshape import stack_rows
 from staycast.sources.folders import Folder
 from staycast.sources.tables import KeyedTable
 from staycast.streaming.feed import Pace, once_each, read_updates, upserting
@@ -73,8 +73,8 @@ def monthly_profiles(updates: DataFrame) -> DataFrame:
     target, profiled = SUBSCRIBERS.target, SUBSCRIBERS.profiled
     month = F.trunc("changed_at", "month").alias("month")
     outcomes = once_each(tidy(dated_outcomes(updates).select("update_id", month, target, *profiled)))
-    categories = {name: F.col(name).cast("string") for name in profiled}
-    cells = melt(outcomes, categories, "category", ["month", target])
+    categories = [(name, F.col(name).cast("string")) for name in profiled]
+    cells = stack_rows(outcomes, ["feature", "category"], categories, ["month", target])
     counts = churn_rates(cells, SUBSCRIBERS, "month", "feature", "category")
     return counts.withColumnRenamed("n_rows", "n_updates")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staycast.model.churn_model import ChurnModel
 from staycast.operators.changes import ACCOUNT, ORDER, latest_updates, placeable
 from staycast.sources.folders import Folder
+from staycast.sources.inputs import Source
 from staycast.sources.tables import KeyedTable
 from staycast.streaming.feed import Pace, batch_tag, once_each, read_updates
 from staycast.subscribers import SUBSCRIBERS
@@ -19,10 +20,10 @@ SCORE_FIELDS = (
 
 
 def start_scoring(
-    spark: SparkSession, feed: str, model: ChurnModel, output: str, pace: Pace = Pace()
+    spark: SparkSession, feed: str, model: ChurnModel | Source, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append one score per update to ``scores``, exactly once. An incomplete update's is null."""
-    folder = Folder(spark, output)
+    model, folder = ChurnModel.load(spark, model), Folder(spark, output)
     scored = model.score(read_updates(spark, feed, pace), SUBSCRIBERS)
     # Scoring the few repeats too is cheaper than shuffling every update with all its columns.
     scores = once_each(scored.select("update_id", ACCOUNT, "model_id", "probability", "prediction"))
@@ -36,14 +37,14 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_risk_tracking(
-    spark: SparkSession, feed: str, model: ChurnModel, output: str, pace: Pace = Pace()
+    spark: SparkSession, feed: str, model: ChurnModel | Source, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each account's last two scored updates in the table ``risk``.
 
     Taking the last two distinct updates gives the same for any order or repetition of them, so the
     table is all the state there is, and it does not grow with the length of the feed.
     """
-    folder = Folder(spark, output)
+    model, folder = ChurnModel.load(spark, model), Folder(spark, output)
     table = _risk_table(folder)
     scored = model.score(placeable(read_updates(spark, feed, pace)), SUBSCRIBERS)
     scores = scored.where(F.isnotnull("probability")).select(ACCOUNT, *ORDER, "probability")
