@@ -22,11 +22,6 @@ def constant(value: list | dict[str, Any], sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition is, and so where there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition is."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -9,7 +9,7 @@ from staycast.functions.columns import quoted
 
 # The 29 characters that Python takes for white space. Spark's trim knows only the space.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
+N_ASCII_SPACES = sum(map(str.isascii, WHITESPACE))
 
 # Spark's own cast is too lenient: it also reads '88d', '0x1p4' and 'nan'.
 NUMBER_TEXT = "(?i)^[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$"
@@ -20,11 +20,12 @@ def strip(name: str) -> Column:
     """The named text column without white space at either end.
 
     Trimming takes time in proportion to the characters that it looks for, so ASCII text, where
-    every character is one byte, is only searched for the ten that it can hold.
+    every character is one byte, is only searched for the first ten. They are written as bytes to
+    keep line breaks out of query plans.
     """
-    text = quoted(name)
-    is_ascii = f"length({text}) = octet_length({text})"
-    return F.expr(f"btrim({text}, IF({is_ascii}, '{ASCII_WHITESPACE}', '{WHITESPACE}'))")
+    text, spaces = quoted(name), WHITESPACE.encode()
+    n_bytes = f"IF(length({text}) = octet_length({text}), {N_ASCII_SPACES}, {len(spaces)})"
+    return F.expr(f"btrim({text}, string(substring(X'{spaces.hex()}', 1, {n_bytes})))")
 
 
 def is_blank(stripped: Column) -> Column:

@@ -40,7 +40,7 @@ class Block(NamedTuple):
 
 
 def block_count(n_rows: int) -> int:
-    """How many blocks hold so many rows. The cluster plays no part, so neither does it in results."""
+    """How many blocks hold so many rows. It ignores the cluster's size, and so do the results."""
     if n_rows < BLOCKS_AT_ONCE * MIN_BLOCK_ROWS:
         return max(n_rows // MIN_BLOCK_ROWS, 1)
     return BLOCKS_AT_ONCE * math.ceil(n_rows / (BLOCKS_AT_ONCE * MAX_BLOCK_ROWS))

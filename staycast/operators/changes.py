@@ -65,5 +65,5 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def as_unchanged(accounts: DataFrame) -> DataFrame:
     """Open accounts in the shape of updates, which any real update supersedes."""
     absent = [field for field in UPDATE_SCHEMA if field.name not in accounts.columns]
-    padded = accounts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return padded.select(*UPDATE_SCHEMA.names)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return accounts.withColumns(nulls).select(*UPDATE_SCHEMA.names)

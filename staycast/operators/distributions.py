@@ -39,9 +39,10 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 def value_counts_with_total(table: DataFrame, columns: Sequence[str], group: str) -> Ranged:
     """Like ``value_counts``, per group and for the whole table; ``scope`` is the group or 'all'."""
     scope = F.when(F.grouping(group) == 1, "all").otherwise(group).alias("scope")
+    overall = ["feature", "value"]
     both = (
         _count_values(table, columns, [group])
-        .groupingSets([[group, "feature", "value"], ["feature", "value"]], group, "feature", "value")
+        .groupingSets([[group, *overall], overall], group, *overall)
         .agg(scope, F.sum("n_rows").alias("n_rows"))
     )
     return Ranged.of(both, ["scope", group, "feature"], "value")

@@ -54,9 +54,9 @@ def feature_drift(
 
 def _cuts(baseline: DataFrame, spec: TableSpec, buckets: int) -> dict[str, list[float]]:
     """Each amount's values at the one-based ranks ``ceil(k * n / buckets)``."""
-    cuts = {name: [] for name in spec.numeric}
-    if spec.numeric:
-        ranks = {f"cut_{k}": F.expr(f"({k} * n_total - 1) div {buckets}") for k in range(1, buckets)}
-        found = value_counts(baseline, spec.numeric).keys_at(ranks, F.col("n_rows")).collect()
-        cuts |= {row.feature: [row[name] for name in ranks] for row in found}
-    return cuts
+    if not spec.numeric:
+        return {}
+    ranks = {f"cut_{k}": F.expr(f"({k} * n_total - 1) div {buckets}") for k in range(1, buckets)}
+    found = value_counts(baseline, spec.numeric).keys_at(ranks, F.col("n_rows")).collect()
+    cuts = {row.feature: [row[name] for name in ranks] for row in found}
+    return {name: cuts.get(name, []) for name in spec.numeric}

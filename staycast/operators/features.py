@@ -129,7 +129,7 @@ class FeatureState:
         """A cleaned row's whole feature vector; null unless its amounts and flags are finite."""
         parts = [self.dense]
         for name in self.features(CATEGORICAL):
-            # A feature's slots are a window on a single 1 between zeros, moved by the value's place.
+            # A feature's slots are a window on a 1 between zeros, moved by the value's place.
             size = len(self._categories(name))
             pattern = constant([0] * (size - 1) + [1] + [0] * size, "array<float>")
             parts.append(F.slice(pattern, size + 1 - F.zeroifnull(self._place(name)), size))

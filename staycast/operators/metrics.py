@@ -47,14 +47,14 @@ def summarize(
     ``auc`` is the share of positive-negative pairs that are ranked rightly, ties counting half,
     and null for a single class. If range ``cuts`` are known, the result is one lazy plan.
     """
-    return summarize_counts(score_counts(scored, by), by, cuts)
+    counts = score_counts(scored, by)
+    if cuts is None:
+        return _summarize(Ranged.of(counts, by, "logit"))
+    return _summarize(Ranged.at(counts, by, "logit", cuts))
 
 
-def summarize_counts(
-    counts: DataFrame, by: Sequence[str], cuts: Sequence[float] | None = None
-) -> DataFrame:
-    """``summarize`` for rows that ``score_counts`` has already counted."""
-    ranged = Ranged.of(counts, by, "logit") if cuts is None else Ranged.at(counts, by, "logit", cuts)
+def _summarize(ranged: Ranged) -> DataFrame:
+    by = ranged.by
     pos, neg, logit = F.col("pos"), F.col("neg"), F.col("logit")
 
     def negatives_below(order: str, *partition: str) -> Column:
@@ -110,7 +110,7 @@ def summarize_by_segment(
     counts = placed.groupBy(*by, segment, "logit").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    return summarize_counts(counts, [*by, segment])
+    return _summarize(Ranged.of(counts, [*by, segment], "logit"))
 
 
 def curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:

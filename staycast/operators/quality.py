@@ -84,7 +84,7 @@ def repeated_keys(tidied: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def repeated_payloads(tidied: DataFrame, spec: TableSpec, shown: Sequence[str]) -> DataFrame:
-    """Groups of rows that are equal apart from the key, with their least key and ``shown`` values."""
+    """Groups of rows that differ only in the key, with their least key and ``shown`` values."""
     key = F.col(spec.key[0]) if len(spec.key) == 1 else F.struct(*spec.key)
     return (
         _versions(tidied, spec, shown)
@@ -136,7 +136,7 @@ def missing_by_age(tidied: DataFrame, amount: str, age: str) -> DataFrame:
 
 
 def rule_violations(tidied: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per dependent column, and per rule with a ``total_name``, the cells and rows that break it."""
+    """The breaking cells and rows per dependent column, and per rule with a ``total_name``."""
     rows = []
     for rule in rules:
         broken = {name: broken_cells(rule, name) for name in rule.dependents}

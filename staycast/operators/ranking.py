@@ -128,7 +128,7 @@ class Ranged:
         """One row per group: its size ``n_total``, and the key at each zero-based rank.
 
         A row stands for ``weight`` equal keys. Ranks may refer to ``n_total`` and to the group's
-        columns; one beyond the group's last gives null.
+        columns. One beyond the group's last gives null, and a group with no other may have no row.
         """
         start, end = F.col("n_before"), F.col("n_before") + F.col("n_inside")
         holds_a_rank = any_of((rank >= start) & (rank < end) for rank in ranks.values())

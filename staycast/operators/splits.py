@@ -120,8 +120,9 @@ def deal(drawn: DataFrame, label: str, quotas: Quotas, column: str) -> Split:
     }
     draws = drawn.select(class_no.alias("class_no"), DRAW)
     ranged = Ranged.of_hashes(draws, ["class_no"], DRAW, sum(class_sizes))
-    found = sorted(ranged.keys_at(ranks, F.lit(1)).collect())
-    starts = (constant([row[name] for row in found], "array<bigint>") for name in ranks)
+    found = {row.class_no: row.asDict() for row in ranged.keys_at(ranks, F.lit(1)).collect()}
+    per_class = [found.get(number, {}) for number in range(len(labels))]
+    starts = [constant([keys.get(name) for keys in per_class], "array<bigint>") for name in ranks]
     part_no = how_many((F.col(DRAW) >= F.get(start, class_no)).eqNullSafe(True) for start in starts)
     return Split(
         drawn.withColumn(column, F.get(F.lit(list(sizes)), part_no)),

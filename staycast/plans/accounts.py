@@ -34,7 +34,7 @@ class AccountTable:
             self.table.upsert(changes.newer_than_stored(latest, self.table.read_unmerged()), name)
 
     def open_accounts(self) -> DataFrame:
-        """All columns of the accounts that have not left; ``update_id`` is null if never changed."""
+        """The accounts that have not left. ``update_id`` is null for those that never changed."""
         return self.table.read().where(~changes.has_left())
 
 

@@ -17,10 +17,10 @@ from staycast.sources.tables import Table
 from staycast.subscribers import SUBSCRIBERS
 
 AUDIT_TABLES = {
-    "report": lambda export: audit_report(export, SUBSCRIBERS, outcome_section="churn"),
-    "class_balance": lambda export: class_balance(tidy(export), SUBSCRIBERS.target),
-    "charges_histogram": lambda export: histogram(export, "monthly_charges"),
-    "contract_churn_rates": lambda export: ranked_churn_rates(tidy(export), SUBSCRIBERS, "contract"),
+    "report": lambda raw: audit_report(raw, SUBSCRIBERS, outcome_section="churn"),
+    "class_balance": lambda raw: class_balance(tidy(raw), SUBSCRIBERS.target),
+    "charges_histogram": lambda raw: histogram(raw, "monthly_charges"),
+    "contract_churn_rates": lambda raw: ranked_churn_rates(tidy(raw), SUBSCRIBERS, "contract"),
 }
 
 

@@ -37,7 +37,11 @@ def set_aside_unusable(export: DataFrame, spec: TableSpec, table: Table) -> int:
 
 
 def prepare_datasets(
-    spark: SparkSession, source: Source, output: str, spec: TableSpec = SUBSCRIBERS, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    spec: TableSpec = SUBSCRIBERS,
+    seed: int = SEED,
 ) -> Prepared:
     """Write ``datasets``, partitioned by set, with ``feature_state`` and ``unusable_rows``."""
     export, folder = read_source(spark, source), Folder(spark, output)

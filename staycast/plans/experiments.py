@@ -31,7 +31,9 @@ TRIAL_FIELDS = (
     "trial_no int, learning_rate double, dropout double, n_train bigint, n_val bigint, "
     "best_epoch int, val_auc double, is_chosen boolean, test_auc double"
 )
-FOLD_FIELDS = "fold int, n_train bigint, n_held_out bigint, n_positive bigint, auc double, f1 double"
+FOLD_FIELDS = (
+    "fold int, n_train bigint, n_held_out bigint, n_positive bigint, auc double, f1 double"
+)
 
 
 def fit_and_score(
@@ -97,7 +99,7 @@ def cross_validate(
 
 
 def baseline_odds(export: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """Fit the logistic baseline on all usable rows: each slot's odds ratio; slot -1 is the intercept."""
+    """Each slot's odds ratio under a logistic fit to all usable rows. Slot -1 is the intercept."""
     spark = export.sparkSession
     drawn = stage(with_draws(usable_rows(export, spec).select(*spec.features, LABEL)))
     features, sizes = concurrently(

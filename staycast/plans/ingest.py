@@ -81,7 +81,7 @@ def validate_export(
 
 
 def _with_verdicts(export: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[str]]:
-    """Cleaned rows with their ``_raw`` form and the first ``verdict`` that applies, and all these."""
+    """Cleaned rows with their ``_raw`` form and first ``verdict``, and all possible verdicts."""
     spec.check(export)
     raw_faults = _faults_that_cleaning_hides(export, spec)
     flagged = tidy(export.withColumn("_raw", F.struct("*"))).withColumns(raw_faults)

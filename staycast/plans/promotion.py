@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staycast.model.assessment import compare_models
 from staycast.model.churn_model import ChurnModel
 from staycast.model.datasets import Datasets
-from staycast.model.training import Settings
+from staycast.model.training import Settings, auc_rank
 from staycast.model.validation import Evaluation
 from staycast.operators.changes import dated_outcomes
 from staycast.operators.cleaning import usable_rows
@@ -70,7 +70,7 @@ def retrain_and_promote(
         new, n_train = _retrain(known, outcomes.where(~held_back), settings)
         old = ChurnModel.load(spark, live.read())
         n_test, before, after = _contest(outcomes.where(held_back), old, new)
-        gain = training.auc_rank(after.auc) - training.auc_rank(before.auc)
+        gain = auc_rank(after.auc) - auc_rank(before.auc)
         is_promoted = n_test >= MIN_TEST_ROWS and gain > min_auc_gain
 
         replace(new, test_auc=after.auc).save(candidate.folder, cycle)

@@ -85,12 +85,14 @@ def tail_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact tails and quartiles of the amounts, overall and for each contract type."""
     export = _parsed(spark, data_dir)
     counts = distributions.value_counts_with_total(export, SUBSCRIBERS.numeric, "contract")
-    return distributions.quantiles(counts, {f"p{percent:02d}": percent / 100 for percent in PERCENTS})
+    fractions = {f"p{percent:02d}": percent / 100 for percent in PERCENTS}
+    return distributions.quantiles(counts, fractions)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount outside the interquartile fences, with its customer, for review."""
-    return distributions.iqr_outliers(_parsed(spark, data_dir), SUBSCRIBERS.numeric, SUBSCRIBERS.key)
+    export = _parsed(spark, data_dir)
+    return distributions.iqr_outliers(export, SUBSCRIBERS.numeric, SUBSCRIBERS.key)
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,8 @@ _NUMBER_CELLS = "SELECT '{0}', CASE WHEN NOT isnan({0}::DOUBLE) THEN '0' END FRO
 MISSING_COUNTS = f"""
     WITH cells AS (
         SELECT *, {strip("cell")} AS text, true AS present
-        FROM ({stacked(_TEXT_CELLS, TEXT_COLUMNS)} UNION ALL {stacked(_NUMBER_CELLS, NUMBER_TYPES)}))
+        FROM ({stacked(_TEXT_CELLS, TEXT_COLUMNS)}
+              UNION ALL {stacked(_NUMBER_CELLS, NUMBER_TYPES)}))
     SELECT column_name, count(present) AS n_rows, {count("present AND cell IS NULL")} AS n_null,
            {count("text = ''")} AS n_blank, {count("text <> cell")} AS n_padded,
            count(*) FILTER (WHERE column_name = 'total_charges' AND text <> ''
@@ -291,7 +292,8 @@ CHURN_RATE_BY_CONTRACT = f"""
 
 CHURN_BY_TENURE_GROUP = f"""
     SELECT tenure_from, tenure_from + 11 AS tenure_to, {_RATE}
-    FROM (SELECT churn, CASE WHEN tenure >= 0 THEN tenure // 12 * 12 END AS tenure_from FROM {EXPORT})
+    FROM (SELECT churn, CASE WHEN tenure >= 0 THEN tenure // 12 * 12 END AS tenure_from
+          FROM {EXPORT})
     GROUP BY tenure_from"""
 
 RISK_SIGNAL_COMBINATIONS = f"""

@@ -9,7 +9,10 @@ from staycast.subscribers import ADD_ONS, COLUMNS, NUMBER_TYPES, SUBSCRIBERS
 TEXT_COLUMNS = [name for name in COLUMNS if name not in NUMBER_TYPES]
 TEXT_FEATURES = TEXT_COLUMNS[1:-1]
 
-SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SPACE = (
+    r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
 
 
@@ -99,14 +102,17 @@ INTERNET_MISMATCHES = f"({listed(ADD_ON_MISMATCH, ADD_ONS, ' + ')})"
 
 IS_LATEST_UPDATE = """
     WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
 """
 
+_CATEGORY_SLOT = "WHEN '{0}' THEN ({0} IS NOT DISTINCT FROM s.category)::INT"
+
 FEATURE_VECTOR = f"""
     list_transform(slots, lambda s: CASE s.feature
         {listed("WHEN '{0}' THEN ({0} - s.mean) / s.scale", SUBSCRIBERS.numeric, " ")}
         {listed("WHEN '{0}' THEN {0}", SUBSCRIBERS.binary, " ")}
-        {listed("WHEN '{0}' THEN ({0} IS NOT DISTINCT FROM s.category)::INT", SUBSCRIBERS.categorical, " ")}
+        {listed(_CATEGORY_SLOT, SUBSCRIBERS.categorical, " ")}
     END::FLOAT)"""
 
 F1 = f"""coalesce(2 * {count("label = 1 AND logit >= 0")}

@@ -37,10 +37,10 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole feature job and return the three written sets, with their vectors spelled out."""
-    written, state, _ = datasets.prepare_datasets(
-        spark, load_spread(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "datasets").path
-    )
+    """Run the whole feature job and return the written sets, with their vectors spelled out."""
+    export = load_spread(spark, data_dir, "subscribers_raw")
+    output = Folder.scratch(spark, "datasets").path
+    written, state, _ = datasets.prepare_datasets(spark, export, output)
     width = F.lit(state.width).alias("input_dim")
     return written.select("customer_id", LABEL, "split_name", *_spelled_out(state), width)
 
@@ -50,7 +50,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     state = ChurnModel.load(spark, load(spark, data_dir, "saved_models")).features
     accounts = load_spread(spark, data_dir, "active_subscribers")
     written = datasets.encode_rows(spark, accounts, state, Folder.scratch(spark, "vectors").path)
-    return written.select("customer_id", F.lit(state.width).alias("input_dim"), *_spelled_out(state))
+    width = F.lit(state.width).alias("input_dim")
+    return written.select("customer_id", width, *_spelled_out(state))
 
 
 def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

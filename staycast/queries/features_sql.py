@@ -48,8 +48,8 @@ _NUMERIC_SLOT = """
 
 FEATURE_STATE_ROUNDTRIP = f"""
     WITH usable AS MATERIALIZED {USABLE_EXPORT}
-    SELECT row_number() OVER (ORDER BY list_position({_FEATURES}, feature), category NULLS LAST)::INT
-               - 1 AS slot, *
+    SELECT row_number() OVER (
+        ORDER BY list_position({_FEATURES}, feature), category NULLS LAST)::INT - 1 AS slot, *
     FROM (
         {stacked(_NUMERIC_SLOT, SUBSCRIBERS.numeric)}
         UNION ALL SELECT 'binary', unnest({list(SUBSCRIBERS.binary)}), NULL, NULL, NULL
@@ -67,7 +67,8 @@ def _scaled(name: str) -> str:
 STANDARD_SCALE = f"""
     WITH training AS MATERIALIZED {CLEANED_EXPORT}
     SELECT customer_id, {_scaled("tenure")} AS tenure_scaled,
-           {_scaled("monthly_charges")} AS monthly_scaled, {_scaled("total_charges")} AS total_scaled
+           {_scaled("monthly_charges")} AS monthly_scaled,
+           {_scaled("total_charges")} AS total_scaled
     FROM {CLEANED_ACCOUNTS} AS a"""
 
 ONE_HOT = f"""

@@ -16,7 +16,8 @@ from staycast.subscribers import SCHEMA
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types, to spot numbers that arrive as text."""
-    return infer_types_by_file(blank_headers(load_spread(spark, data_dir, "export_lines")), SCHEMA.names)
+    lines = blank_headers(load_spread(spark, data_dir, "export_lines"))
+    return infer_types_by_file(lines, SCHEMA.names)
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +45,6 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "subscriber_updates"),
         Folder.scratch(spark, "accounts").path,
     )
-    charges = without_nan("monthly_charges").alias("monthly_charges")
-    return accounts.select("customer_id", "update_id", "tenure", "contract", "payment_method", charges)
+    return accounts.withColumn("monthly_charges", without_nan("monthly_charges")).select(
+        "customer_id", "update_id", "tenure", "contract", "payment_method", "monthly_charges"
+    )

@@ -21,7 +21,8 @@ from staycast.subscribers import COLUMNS, NUMBER_TYPES
 _FIELD = """',(?:"((?:[^"]|"")*)"?)?([^,]*)'"""
 
 _SPLIT_LINES = f"""(
-    SELECT file_name, list_transform(texts, lambda t: CASE WHEN t NOT IN {MISSING_MARKERS} THEN t END)
+    SELECT file_name,
+           list_transform(texts, lambda t: CASE WHEN t NOT IN {MISSING_MARKERS} THEN t END)
            AS fields
     FROM (
         SELECT file_name, list_transform(

@@ -43,7 +43,7 @@ def top_risk_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted churn, and the monthly revenue it puts at risk, by contract and internet service."""
+    """Predicted churn and the monthly revenue at risk, by contract and internet service."""
     segments = ["contract", "internet_service"]
     return risk.risk_by_segment(_scored(spark, data_dir), segments, "monthly_charges")
 

@@ -20,7 +20,8 @@ _SCORED = scored(CLEANED_UPDATES)
 STREAM_QUALITY_COUNTS = f"""
     SELECT changed_at::DATE AS "day", count(*) AS n_updates,
            {count("sent_at > changed_at + INTERVAL 24 HOURS")} AS n_late,
-           {count("total_charges = ''")} AS blank_totals, {count("total IS NULL")} AS missing_totals,
+           {count("total_charges = ''")} AS blank_totals,
+           {count("total IS NULL")} AS missing_totals,
            sum({PHONE_MISMATCH})::BIGINT AS phone_mismatches,
            sum({INTERNET_MISMATCHES})::BIGINT AS internet_mismatches
     FROM {UPDATES} GROUP BY ALL"""

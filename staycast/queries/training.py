@@ -32,7 +32,8 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the logs of six epochs run straight through, and paused after the third."""
-    export, folder = load_spread(spark, data_dir, "subscribers_raw"), Folder.scratch(spark, "resume")
+    export = load_spread(spark, data_dir, "subscribers_raw")
+    folder = Folder.scratch(spark, "resume")
 
     def attempt(name: str, *pauses: int) -> DataFrame:
         for pause in (*pauses, None):

@@ -16,7 +16,7 @@ MAX_JOBS_AT_ONCE = 5
 def build_session(
     name: str = "staycast", local_cores: int | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the library's jobs: on ``local_cores`` threads, or as spark-submit set it up."""
+    """A session on ``local_cores`` threads, or on whatever spark-submit has set up."""
     settings = {
         "spark.ui.enabled": "false",
         # Recording the Python call site of each expression triples the time to build a wide plan.
@@ -36,7 +36,7 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
-    """Gives a function that starts a job beside the caller's. All have ended when the context does."""
+    """Gives a function that starts a job beside the caller's. The context waits for all of them."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
 

@@ -39,9 +39,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         Folder(spark, path).require().path, header=True, escape='"', enforceSchema=False
     )
     known = {_plain(name): name for name in (schema.names if schema else [])}
-    text = text.select(
-        *[_unless_missing(F.col(quoted(name))).alias(known.get(_plain(name), name)) for name in text.columns]
-    )
+    values = [_unless_missing(F.col(quoted(name))) for name in text.columns]
+    text = text.select(*values).toDF(*[known.get(_plain(name), name) for name in text.columns])
     fields = [field for field in schema or _infer_schema(text) if field.name in text.columns]
     return text.withColumns({field.name: _typed(field) for field in fields})
 
@@ -57,9 +56,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> Da
         folder.require().path,
         schema="raw_line string",
         header=True,
-        sep="￿￾",
-        quote="﷐",
-        escape="﷐",
+        sep="\uffff\ufffe",
+        quote="\ufdd0",
+        escape="\ufdd0",
         lineSep="\n",
         recursiveFileLookup=True,
     )

@@ -48,7 +48,8 @@ class Folder:
         """The rows in each row group of the Parquet file at this path, from its footer."""
         files, path = self._resolve()
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return [group.getRowCount() for group in reader.readFooter(files.getConf(), path).getBlocks()]
+        footer = reader.readFooter(files.getConf(), path)
+        return [group.getRowCount() for group in footer.getBlocks()]
 
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""

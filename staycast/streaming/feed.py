@@ -46,14 +46,13 @@ class Pace:
     def start(self, writer: DataStreamWriter, output: Folder) -> StreamingQuery:
         """Start a stream whose offsets and state live in ``checkpoint`` in its output folder."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", (output / "checkpoint").path)
         conf = output.spark.conf
         unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
         try:
             # A stream copies the session's settings as it starts.
             for key in unset:
                 conf.set(key, STATE_SETTINGS[key])
-            return writer.start()
+            return writer.trigger(**trigger).start(checkpointLocation=(output / "checkpoint").path)
         finally:
             for key in unset:
                 conf.unset(key)

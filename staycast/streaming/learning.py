@@ -110,7 +110,7 @@ class OnlineTraining:
         self.state.write(small_frame(self.spark, [state], STATE_FIELDS), tag)
 
     def _restore(self) -> tuple[Learner, int, int]:
-        """The learner after the last finished batch, and the rows and positives that it has seen."""
+        """The learner after the last finished batch, and the rows and positives it has seen."""
         if not self.state.exists():
             return Learner.of(self.base.network), 0, 0
         saved = self.state.read().first()

@@ -72,7 +72,8 @@ def monthly_profiles(updates: DataFrame) -> DataFrame:
     """Per month of the change, the churn rate of each category of the profiled columns."""
     target, profiled = SUBSCRIBERS.target, SUBSCRIBERS.profiled
     month = F.trunc("changed_at", "month").alias("month")
-    outcomes = once_each(tidy(dated_outcomes(updates).select("update_id", month, target, *profiled)))
+    needed = dated_outcomes(updates).select("update_id", month, target, *profiled)
+    outcomes = once_each(tidy(needed))
     categories = [(name, F.col(name).cast("string")) for name in profiled]
     cells = stack_rows(outcomes, ["feature", "category"], categories, ["month", target])
     counts = churn_rates(cells, SUBSCRIBERS, "month", "feature", "category")

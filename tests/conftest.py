@@ -68,3 +68,17 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_SUM_BYTES", 0)
     monkeypatch.setattr(validation, "SCORES_PER_RANGE", 30)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change a session setting for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

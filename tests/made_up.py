@@ -1,4 +1,4 @@
-"""Subscribers, changes and scores that are made up for the tests, many of them broken on purpose."""
+"""Subscribers, changes and scores made up for the tests, many of them broken on purpose."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from staycast.subscribers import COLUMNS, SCHEMA, SUBSCRIBERS
 
 NEW_YEAR = datetime(2025, 1, 1)
 
-ODD_TEXT = [None, "", " ", "yes", "No​", "\xa0No\x85", " Yes　", "Ünknown", "😀", "～"]
+ODD_TEXT = [None, "", " ", "yes", "No\u200b", "\xa0No\x85", " Yes\u3000", "Ünknown", "😀", "～"]
 ODD_VALUES = {
     "customer_id": [None, "", " ", "hot", " HOT", "HOT\t", "x" * 300],
     "senior_citizen": [None, 2, -1],
@@ -136,7 +136,7 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         quoting = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
         lines = [csv_line(odd_subscriber(rng), rng.choice(quoting)) for _ in range(size)]
         lines = [rng.choice(damage)(line) if rng.random() < 0.3 else line for line in lines]
-        numbered = enumerate(["﻿" + header, *lines, *lines[:5]], 1)
+        numbered = enumerate(["\ufeff" + header, *lines, *lines[:5]], 1)
         rows += [{"file_name": name, "line_no": no, "raw_line": line} for no, line in numbered]
     return rows + [{"file_name": "all_bad.csv", "line_no": 2, "raw_line": "x,y"}]
 
