@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -15,6 +17,8 @@ BETA_1, BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-8
 # on subnormal floats, so values this small are set to zero every few steps.
 NEGLIGIBLE_WEIGHT, NEGLIGIBLE_MOMENT, FLUSH_EVERY = 1e-12, 1e-30, 32
 
+BATCHES_EXPANDED_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class UpdateRule:
@@ -64,11 +68,8 @@ def descend(
     gradient = Network(network.input_dim)
     weights, slope = network.values[: network.n_trained], gradient.values[: network.n_trained]
     moments, steps, loss = learner.moments.copy(), learner.steps, 0.0
-    for rows in batches(rng.permutation(len(inputs)), rule.batch_size):
-        features = inputs.matrix(rows, network.input_dim)
-        loss += batch_gradient(
-            network, gradient, features, labels[rows], pos_weight, rule.dropout, rng
-        )
+    for features, targets in batches(inputs, labels, network.input_dim, rule.batch_size, rng):
+        loss += batch_gradient(network, gradient, features, targets, pos_weight, rule.dropout, rng)
         steps += 1
         _adam_step(weights, slope, moments, steps, rule)
         if steps % FLUSH_EVERY == 0:
@@ -77,9 +78,22 @@ def descend(
     return Learner(network, moments, steps), loss
 
 
-def batches(order: np.ndarray, size: int) -> list[np.ndarray]:
-    """Cut rows into batches. A single last row joins the batch before it: it has no variance."""
-    return np.split(order, range(size, len(order) - 1, size))
+def batches(
+    inputs: Inputs, labels: np.ndarray, width: int, size: int, rng: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature vectors and labels in random batches.
+
+    A single last row joins the batch before it, since on its own it has no variance to norm by.
+    """
+
+    def spans(n_rows: int, step: int) -> Iterator[slice]:
+        return starmap(slice, pairwise([0, *range(step, n_rows - 1, step), n_rows]))
+
+    order = rng.permutation(len(inputs))
+    for chunk in spans(len(order), size * BATCHES_EXPANDED_AT_ONCE):
+        features, targets = inputs.matrix(order[chunk], width), labels[order[chunk]]
+        for rows in spans(len(targets), size):
+            yield features[rows], targets[rows]
 
 
 def batch_gradient(
@@ -100,16 +114,19 @@ def batch_gradient(
     signal, trail = features, []
     for dense in ("dense1", "dense2", "dense3"):
         weight, bias = network.layer(dense)
-        out, normal, stretch = signal @ weight.T + bias, None, None
+        out, normal, stretch = signal @ weight.T, None, None
+        out += bias
         if norm := NORM_AFTER.get(dense):
             gain, shift = network.layer(norm)
             normal, spread = _normalize(out, ones, *network.running(norm))
-            out, stretch = normal * gain + shift, gain / spread
+            out, stretch = normal * gain, gain / spread
+            out += shift
             gate = ((out > 0) & _kept(out.shape, dropout, rng)) * dtype.type(1 / (1 - dropout))
         else:
-            gate = out > 0
+            gate = (out > 0).astype(dtype)
         trail.append((dense, signal, gate, normal, stretch))
-        signal = out * gate
+        out *= gate
+        signal = out
 
     weight, bias = network.layer("dense4")
     sign = 1.0 - 2.0 * labels

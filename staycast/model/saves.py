@@ -1,10 +1,11 @@
-"""Numbered saves of training state, from which a stopped job goes on."""
+"""Saves of the training state after each epoch, from which a stopped job goes on."""
 
 from __future__ import annotations
 
 import io
 import json
 import logging
+import uuid
 import zipfile
 
 import numpy as np
@@ -27,9 +28,7 @@ def save_progress(folder: Folder, progress: Progress) -> None:
         best=progress.best_network.values,
         history=json.dumps(progress.history),
     )
-    earlier = folder.find("*.npz")
-    number = int(earlier[-1].removesuffix(".npz")) + 1 if earlier else 1
-    folder.write_bytes(f"{number:06d}.npz", content.getvalue())
+    folder.write_bytes(f"{progress.epoch_no:06d}-{uuid.uuid4().hex[:8]}.npz", content.getvalue())
 
 
 def load_progress(folder: Folder) -> Progress | None:

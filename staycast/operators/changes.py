@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from staycast.functions.text import strip
+from staycast.sources.tables import REMOVED
 from staycast.subscribers import SCHEMA, SUBSCRIBERS
 
 ACCOUNT = "customer_id"
@@ -31,6 +32,11 @@ def has_left() -> Column:
     return strip(SUBSCRIBERS.target).eqNullSafe(SUBSCRIBERS.positive)
 
 
+def marking_leavers(updates: DataFrame) -> DataFrame:
+    """Raw updates with the flag that removes a leaver from a keyed table."""
+    return updates.withColumn(REMOVED, has_left())
+
+
 def placeable(updates: DataFrame) -> DataFrame:
     """The updates that name their account and their time."""
     return updates.where(F.isnotnull(ACCOUNT) & F.isnotnull("changed_at"))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import constant
+from staycast.functions.columns import constant, quoted
 from staycast.functions.numbers import finite, is_finite
 from staycast.operators.distributions import moments
 from staycast.operators.joins import look_up
@@ -117,33 +117,28 @@ class FeatureState:
     @cached_property
     def hot(self) -> Column:
         """For each categorical feature the number of the row's slot, or -1 for an unseen value."""
-        features = [slot.feature for slot in self.slots]
-        numbers = [
-            F.coalesce(self._place(name) + (features.index(name) - 1), F.lit(-1))
-            for name in self.features(CATEGORICAL)
-        ]
+        numbers = [_slot_of(name, slots) for name, slots in self._category_numbers().items()]
         return F.array(*numbers).cast("array<smallint>")
 
     @cached_property
     def vector(self) -> Column:
         """A cleaned row's whole feature vector; null unless its amounts and flags are finite."""
-        parts = [self.dense]
-        for name in self.features(CATEGORICAL):
-            # A feature's slots are a window on a 1 between zeros, moved by the value's place.
-            size = len(self._categories(name))
-            pattern = constant([0] * (size - 1) + [1] + [0] * size, "array<float>")
-            parts.append(F.slice(pattern, size + 1 - F.zeroifnull(self._place(name)), size))
-        return F.when(is_finite(*self.features(NUMERIC, BINARY)), F.concat(*parts))
 
-    def _categories(self, name: str) -> list[str | None]:
-        return [slot.category for slot in self.slots if slot.feature == name]
+        def marks(hot: Column, own_slots: Column) -> Column:
+            return F.transform(own_slots, lambda slot: (slot == hot).cast("float"))
+
+        numbers = [list(slots.values()) for slots in self._category_numbers().values()]
+        one_hots = F.zip_with(self.hot, constant(numbers, "array<array<smallint>>"), marks)
+        is_complete = is_finite(*self.features(NUMERIC, BINARY))
+        return F.when(is_complete, F.concat(self.dense, F.flatten(one_hots)))
 
-    def _place(self, name: str) -> Column:
-        """A value's place among its feature's categories, from 1; null if it has none."""
-        places = {category: place for place, category in enumerate(self._categories(name), 1)}
-        null_place = places.pop(None, None)
-        place = F.try_element_at(constant(places, "map<string, int>"), name)
-        return F.when(F.isnull(name), null_place).otherwise(place) if null_place else place
+    def _category_numbers(self) -> dict[str, dict[str | None, int]]:
+        """For each categorical feature, the slot number of each of its categories."""
+        numbers = {name: {} for name in self.features(CATEGORICAL)}
+        for number, slot in enumerate(self.slots):
+            if slot.kind == CATEGORICAL:
+                numbers[slot.feature][slot.category] = number
+        return numbers
 
 
 def standardized(training: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -186,6 +181,12 @@ def with_billing_features(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _slot_of(name: str, numbers: dict[str | None, int]) -> Column:
+    texts = {text: number for text, number in numbers.items() if text is not None}
+    found = F.try_element_at(constant(texts, "map<string, int>"), name)
+    return F.coalesce(found, F.expr(f"IF({quoted(name)} IS NULL, {numbers.get(None, -1)}, -1)"))
+
+
 def _category_slots(rows: DataFrame, columns: Sequence[str]) -> list[Slot] | None:
     """The slots of the columns' categories, or None if there are more than ``MAX_SLOTS``."""
     found = tally(rows, columns).limit(MAX_SLOTS + 1).collect() if columns else []

@@ -1,7 +1,6 @@
 """How categories are distributed, and how the outcome varies among them.
 
-The operators take a tidied table. Null is a category like any other. Windows only ever run over
-counts, one row per category, never over the table's rows.
+The operators take a tidied table. Null is a category like any other.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import quoted
 from staycast.functions.numbers import round_share
 from staycast.operators.cleaning import is_positive, text_columns
+from staycast.operators.ranking import with_position
 from staycast.operators.reshape import count_cells, stack_rows
 from staycast.spec import TableSpec
 
@@ -87,14 +87,10 @@ def positive_shares(tidied: DataFrame, spec: TableSpec) -> DataFrame:
 
 def class_balance(tidied: DataFrame, target: str) -> DataFrame:
     """Each outcome's rows and share, with its ``position`` in sorted order."""
-    in_order = Window.orderBy(F.asc_nulls_last(target))
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        tidied.groupBy(target)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(everything))
-        .withColumn("position", F.row_number().over(in_order))
-    )
+    counts = tidied.groupBy(target).agg(F.count("*").alias("n_rows"))
+    counts = with_position(counts, F.asc_nulls_last(target))
+    share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
+    return counts.select(target, "n_rows", share.alias("share"), "position")
 
 
 def churn_rates(tidied: DataFrame, spec: TableSpec, *segments: Column | str) -> DataFrame:
@@ -107,9 +103,8 @@ def churn_rates(tidied: DataFrame, spec: TableSpec, *segments: Column | str) ->
 
 def ranked_churn_rates(tidied: DataFrame, spec: TableSpec, segment: str) -> DataFrame:
     """``churn_rates`` with each segment's ``position``, highest rate first."""
-    highest_first = Window.orderBy(F.desc("churn_rate"), F.asc_nulls_last(segment))
     rates = churn_rates(tidied, spec, segment)
-    return rates.withColumn("position", F.row_number().over(highest_first))
+    return with_position(rates, F.desc("churn_rate"), F.asc_nulls_last(segment))
 
 
 def churn_rates_by_band(tidied: DataFrame, spec: TableSpec, column: str, width: int) -> DataFrame:

@@ -23,7 +23,7 @@ from staycast.operators.joins import join_on, look_up
 from staycast.sources.tables import stage
 
 RANGE = "_range"
-ROWS_PER_RANGE = 100_000
+ROWS_PER_RANGE = 250_000
 MAX_RANGES = 2**16
 SAMPLES_PER_RANGE = 20
 MIN_HASH_BITS = 8
@@ -148,14 +148,26 @@ class Ranged:
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in any order, and count them.
 
-    Spark sorts the rows into ordered partitions, which are written with each row's place in its
-    partition. Only the partitions' sizes are collected, to become offsets.
+    If they are too many for one range, Spark sorts them into ordered partitions, which are written
+    with each row's place in its partition. Only the partitions' sizes are collected, as offsets.
     """
-    in_order = stage(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stage(rows)
+    n_rows = rows.count()
+    if _range_count(n_rows) == 1:
+        place = F.row_number().over(Window.orderBy(*order)) - 1
+        return rows.withColumn(name, place.cast("bigint")), n_rows
+
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(in_order.withColumn(name, F.monotonically_increasing_id()))
     # Those ids hold the partition in their upper 31 bits and the place in the lower 33.
     partition, place = F.shiftright(name, 33).cast("int"), F.col(name).bitwiseAND(2**33 - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
-    ends = accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    ends = accumulate(sizes.get(number, 0) for number in range(max(sizes)))
     offset = F.get(constant([0, *ends], "array<bigint>"), partition)
-    return placed.withColumn(name, offset + place), sum(sizes.values())
+    return placed.withColumn(name, offset + place), n_rows
+
+
+def with_position(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add each row's ``position`` in the order, from 1."""
+    numbered, _ = number_rows(rows, order, "position")
+    return numbered.withColumn("position", F.expr("int(position + 1)"))

@@ -14,9 +14,9 @@ from staycast.sources.tables import KeyedTable
 class AccountTable:
     """Every account's latest state.
 
-    A merge writes only the accounts that it changes, and shows only once it has finished. Leavers
-    stay behind as closed rows, so that a late, older update cannot revive them. The outcome is
-    therefore the same for any order or repetition of deliveries.
+    A merge writes only the accounts that it changes, and shows only once it has finished. The table
+    remembers when a leaver was removed, so that a late, older update cannot revive it. The outcome
+    is therefore the same for any order or repetition of deliveries.
     """
 
     def __init__(self, folder: Folder):
@@ -25,17 +25,18 @@ class AccountTable:
     def start_from(self, accounts: DataFrame) -> None:
         """Fill a new table with the open accounts. An existing one is left as it is."""
         if not self.table.exists():
-            self.table.write(changes.as_unchanged(accounts))
+            self.table.write(changes.marking_leavers(changes.as_unchanged(accounts)))
 
     def merge(self, delivery: DataFrame, name: str) -> None:
-        """Insert, update and close accounts, unless a delivery of this name was merged before."""
+        """Insert, update and remove accounts, unless a delivery of this name was merged before."""
         if not self.table.has(name):
             latest = changes.latest_updates(delivery.select(*changes.UPDATE_SCHEMA.names))
-            self.table.upsert(changes.newer_than_stored(latest, self.table.read_unmerged()), name)
+            winners = changes.newer_than_stored(latest, self.table.read_unmerged())
+            self.table.upsert(changes.marking_leavers(winners), name)
 
     def open_accounts(self) -> DataFrame:
         """The accounts that have not left. ``update_id`` is null for those that never changed."""
-        return self.table.read().where(~changes.has_left())
+        return self.table.read()
 
 
 def merge_monthly(spark: SparkSession, accounts: Source, updates: Source, output: str) -> DataFrame:

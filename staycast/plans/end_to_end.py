@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from staycast.model.training import Settings
 from staycast.plans.audit import audit_export, finished_report
-from staycast.plans.ingest import accepted_rows, ingest_csv, ingested_table, quarantined_lines
+from staycast.plans.ingest import ingest_csv, ingested_table
 from staycast.plans.runs import claim
 from staycast.plans.training import train_model
 from staycast.session import concurrently
+from staycast.sources.csv import accepted_rows, quarantined_lines
 from staycast.sources.folders import Folder
 
 

@@ -11,7 +11,7 @@ from staycast.operators.cleaning import LABEL, broken_cells, clean, is_complete,
 from staycast.operators.quality import lacks_number
 from staycast.operators.reshape import keep_rows, stack_rows
 from staycast.session import concurrently
-from staycast.sources.csv import ACCEPTED, REJECTED, parse_lines, parsed_schema, read_lines
+from staycast.sources.csv import ACCEPTED, parse_lines, parsed_schema, read_lines
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
 from staycast.sources.tables import Table
@@ -39,16 +39,6 @@ def ingested_table(spark: SparkSession, output: str, schema: StructType = SCHEMA
     return Table(Folder(spark, output), parsed_schema(schema))
 
 
-def accepted_rows(ingested: DataFrame) -> DataFrame:
-    """The typed rows, each with the name of its file."""
-    return ingested.where(F.col("status") == ACCEPTED).drop("raw_line", "reason", "status")
-
-
-def quarantined_lines(ingested: DataFrame) -> DataFrame:
-    """The rejected lines as they were delivered, each with its file and the reason."""
-    return ingested.where(F.col("status") == REJECTED).select("file_name", "raw_line", "reason")
-
-
 def clean_export(
     spark: SparkSession, source: Source, output: str, spec: TableSpec = SUBSCRIBERS
 ) -> DataFrame:

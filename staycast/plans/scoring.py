@@ -10,7 +10,7 @@ from staycast.operators import changes
 from staycast.operators.changes import ACCOUNT, ORDER
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
-from staycast.sources.tables import KeyedTable, Table, stage
+from staycast.sources.tables import REMOVED, KeyedTable, Table, stage
 from staycast.spec import TableSpec
 from staycast.subscribers import SUBSCRIBERS
 
@@ -37,15 +37,15 @@ def rescore_changed(
     """Bring a table of scores up to date by scoring only updates that it has not seen.
 
     The table starts from the scores of ``accounts``, and starts over when the model is another
-    one. Leavers stay in it as closed rows, so that a late, older update cannot bring them back.
+    one. It remembers its removed leavers, so that a late, older update cannot bring them back.
     Returns the open accounts, with their starting score as ``old_probability``.
     """
     model, table = ChurnModel.load(spark, model), KeyedTable(Folder(spark, output), [ACCOUNT])
     tag = f"model{model.model_id}"
 
     def scores_of(states: DataFrame) -> DataFrame:
-        scored = model.score(states.withColumn("is_closed", changes.has_left()), SUBSCRIBERS)
-        return scored.select(ACCOUNT, *ORDER, "is_closed", "probability", "prediction")
+        scored = model.score(changes.marking_leavers(states), SUBSCRIBERS)
+        return scored.select(ACCOUNT, *ORDER, REMOVED, "probability", "prediction")
 
     if not table.exists() or table.versions()[-1].tag != tag:
         starting = scores_of(changes.as_unchanged(read_source(spark, accounts)))
@@ -54,7 +54,6 @@ def rescore_changed(
     latest = changes.latest_updates(read_source(spark, updates))
     unseen = stage(changes.newer_than_stored(latest, table.read_unmerged()))
     if not unseen.isEmpty():
-        old_scores = table.read().select(ACCOUNT, "old_probability")
+        old_scores = table.read_with_removed().select(ACCOUNT, "old_probability")
         table.upsert(scores_of(unseen).join(old_scores, ACCOUNT, "left"), tag)
-    current = table.read().where(~F.col("is_closed"))
-    return current.select(ACCOUNT, "update_id", "old_probability", "probability", "prediction")
+    return table.read().select(ACCOUNT, "update_id", "old_probability", "probability", "prediction")

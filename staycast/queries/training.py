@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.model.churn_model import ChurnModel, describe_tensors
+from staycast.model.churn_model import MODEL_FIELDS, ChurnModel, describe_tensors
 from staycast.model.training import Settings
 from staycast.plans import experiments, promotion
 from staycast.plans.training import fine_tune, train_model
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread
+from staycast.sources.tables import load, load_spread, small_frame
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,12 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each saved model to a folder of its own, load it from there and list its tensors."""
     models, folder = load(spark, data_dir, "saved_models"), Folder.scratch(spark, "models")
-    tensors = describe_tensors(models.limit(0))
-    for model in ChurnModel.load_each(models):
+
+    def reloaded(model: ChurnModel) -> DataFrame:
         own = folder / str(model.model_id)
         model.save(own)
-        tensors = tensors.union(describe_tensors(ChurnModel.load(spark, own.path).to_frame(spark)))
-    return tensors
+        return ChurnModel.load(spark, own.path).to_frame(spark)
+
+    none = small_frame(spark, [], MODEL_FIELDS)
+    copies = map(reloaded, ChurnModel.load_each(models))
+    return describe_tensors(reduce(DataFrame.unionByName, copies, none))

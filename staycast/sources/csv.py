@@ -121,6 +121,16 @@ def parsed_schema(schema: StructType) -> StructType:
     return StructType([first, *schema, *last])
 
 
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows, each with the name of its file."""
+    return parsed.where(F.col("status") == ACCEPTED).drop("raw_line", "reason", "status")
+
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """The rejected lines as they were delivered, each with its file and the reason."""
+    return parsed.where(F.col("status") == REJECTED).select("file_name", "raw_line", "reason")
+
+
 def infer_types_by_file(lines: DataFrame, names: list[str]) -> DataFrame:
     """Each file's column types, from all of its lines that have one field per name."""
     fields = F.col("_fields")

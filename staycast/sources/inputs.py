@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.sources.csv import scan_csv
+from staycast.sources.csv import accepted_rows, parsed_schema, scan_csv
 from staycast.sources.folders import Folder
-from staycast.sources.tables import Table
+from staycast.sources.tables import open_table
 from staycast.subscribers import SCHEMA
 
 Source = DataFrame | str
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """A DataFrame as it is, or the rows at a path: CSV, Parquet or another job's output table."""
+    """A DataFrame as it is, or the rows at a path: CSV, Parquet or another job's output table.
+
+    Of a table that CSV files were loaded into, these are the accepted rows.
+    """
     if isinstance(source, DataFrame):
         return source
     folder = Folder(spark, source).require()
     if source.lower().endswith((".csv", ".csv.gz")) or folder.find("*.{csv,csv.gz}"):
         return scan_csv(spark, source, SCHEMA)
-    table = Table(folder)
-    return table.read() if table.exists() else spark.read.parquet(source)
+    table = open_table(folder)
+    rows = table.read() if table.exists() else spark.read.parquet(source)
+    is_ingested = rows.columns == parsed_schema(SCHEMA).names
+    return accepted_rows(rows).drop("file_name") if is_ingested else rows

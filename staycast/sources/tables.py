@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -15,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from staycast.sources.folders import Folder
 
-CHANGES_PER_SNAPSHOT = 16
 MIN_ROWS_TO_SPREAD = 100_000
+CHANGES_PER_SNAPSHOT = 16
+KEY_FILE = "key.json"
+REMOVED = "_removed"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -101,7 +104,7 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished, so that a restarted job can skip it."""
-        return bool(self.folder.find(f"v*-{{full,changes}}-{tag}/_SUCCESS"))
+        return any(version.tag == tag for version in self.versions())
 
     def write(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows, and return them as read back from the files."""
@@ -138,8 +141,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key that takes changed rows without rewriting the others.
 
-    An upsert writes only its own rows. Every ``CHANGES_PER_SNAPSHOT`` upserts the table is written
-    out in full, which bounds what a reader has to merge.
+    An upsert writes only its own rows. After ``CHANGES_PER_SNAPSHOT`` of them the table is written
+    out in full, which bounds what a reader has to merge. If the rows have the column ``REMOVED``,
+    those where it is true are kept as a record of the removal but hidden from readers.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str]):
@@ -148,34 +152,41 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
         """Add rows, replacing stored ones with the same key. Null keys match each other."""
-        if not self.exists():
-            self._commit(changes, "full", tag)
-        elif len(self._current()) > CHANGES_PER_SNAPSHOT:
-            self._commit(self._overlay(self.read(), stage(changes)), "full", tag)
-        else:
-            self._commit(changes, "changes", tag)
+        if not (self.folder / KEY_FILE).exists():
+            self.folder.write_bytes(KEY_FILE, json.dumps(self.key).encode())
+        self._commit(changes, "changes" if self.exists() else "full", tag)
+        if len(self._current()) > CHANGES_PER_SNAPSHOT:
+            self._commit(self.read_with_removed(), "full", tag)
 
     def read(self) -> DataFrame:
+        """The current row of every key that has not been removed."""
+        rows = self.read_with_removed()
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
+
+    def read_with_removed(self) -> DataFrame:
         """The current row of every key."""
         snapshot, *changes = self._current()
         if not changes:
             return self._scan([snapshot])
+        old, new = self._scan([snapshot]), self._scan(changes)
         folder = F.substring_index("_metadata.file_path", "/", -2)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         newest = (
-            self._scan(changes)
-            .withColumn("_version", F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint"))
+            new.withColumn("_version", F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint"))
             .withColumn("_place", F.row_number().over(newest_first))
             .where("_place = 1")
             .drop("_version", "_place")
         )
-        return self._overlay(self._scan([snapshot]), newest, self._scan(changes))
+        same_key = [old[name].eqNullSafe(new[name]) for name in self.key]
+        return old.join(new, same_key, "left_anti").unionByName(newest)
 
     def read_unmerged(self) -> DataFrame:
         """The current rows among some that they replaced: a plain scan, without a shuffle."""
         return self._scan(self._current())
 
-    def _overlay(self, old: DataFrame, new: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        keys = (new if keys is None else keys).select(*self.key).alias("new")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return old.alias("old").join(keys, same_key, "left_anti").unionByName(new)
+
+def open_table(folder: Folder) -> Table:
+    """The table in a folder, of whichever kind it is."""
+    if (folder / KEY_FILE).exists():
+        return KeyedTable(folder, json.loads(folder.read_bytes(KEY_FILE)))
+    return Table(folder)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -67,8 +70,18 @@ def read_updates(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
 
 
 def once_each(updates: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of an update, however far apart they come."""
-    return updates.dropDuplicates(["update_id"])
+    """Drop repeated deliveries of an update, however far apart they come.
+
+    A stream's own deduplication sends all copies of an update to one task. So each task first drops
+    those within its record batches, lest a sender stuck on one update overload that task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, places = np.unique(batch["update_id"].to_numpy(), return_index=True)
+            yield batch.take(places)
+
+    return updates.mapInArrow(first_copies, updates.schema).dropDuplicates(["update_id"])
 
 
 def batch_tag(batch_id: int) -> str:

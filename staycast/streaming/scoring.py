@@ -39,10 +39,10 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
 def start_risk_tracking(
     spark: SparkSession, feed: str, model: ChurnModel | Source, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each account's last two scored updates in the table ``risk``.
+    """Keep each account's current risk, and whether it has just passed 0.5, in the table ``risk``.
 
-    Taking the last two distinct updates gives the same for any order or repetition of them, so the
-    table is all the state there is, and it does not grow with the length of the feed.
+    A row also holds the account's last two scored updates. Those are the same for any order or
+    repetition of the feed, so the table is all the state there is, and does not grow with the feed.
     """
     model, folder = ChurnModel.load(spark, model), Folder(spark, output)
     table = _risk_table(folder)
@@ -56,29 +56,30 @@ def start_risk_tracking(
         accounts = latest_updates(batch.distinct(), per_account=2).groupBy(ACCOUNT).agg(arrived)
         known = F.col("last_two")
         if table.exists():
-            stored = table.read().withColumnRenamed("last_two", "stored")
+            stored = table.read().select(ACCOUNT, F.col("last_two").alias("stored"))
             accounts = accounts.join(stored, ACCOUNT, "left")
             known = F.coalesce(F.array_union(known, "stored"), known)
         last_two = F.slice(F.sort_array(known, asc=False), 1, 2).alias("last_two")
-        table.upsert(accounts.select(ACCOUNT, last_two), batch_tag(batch_id))
+        table.upsert(_with_risk(accounts.select(ACCOUNT, last_two)), batch_tag(batch_id))
 
     return pace.start(scores.writeStream.foreachBatch(merge), folder)
 
 
 def read_current_risk(spark: SparkSession, output: str) -> DataFrame:
     """Each account's latest and previous probability, and whether it has just passed 0.5."""
+    return _risk_table(Folder(spark, output)).read().drop("last_two")
+
+
+def _with_risk(accounts: DataFrame) -> DataFrame:
     latest, previous = F.get("last_two", 0), F.get("last_two", 1)
     crossed = (latest["probability"] >= 0.5) & (previous["probability"] < 0.5)
-    return (
-        _risk_table(Folder(spark, output))
-        .read()
-        .select(
-            ACCOUNT,
-            latest["update_id"].alias("update_id"),
-            latest["probability"].alias("probability"),
-            previous["probability"].alias("previous_probability"),
-            crossed.eqNullSafe(True).alias("newly_at_risk"),
-        )
+    return accounts.withColumns(
+        {
+            "update_id": latest["update_id"],
+            "probability": latest["probability"],
+            "previous_probability": previous["probability"],
+            "newly_at_risk": crossed.eqNullSafe(True),
+        }
     )
 
 

@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.plans.ingest import accepted_rows, ingest_csv, ingested_table, quarantined_lines
-from staycast.sources.csv import scan_csv, split_fields
+from staycast.plans.ingest import ingest_csv, ingested_table
+from staycast.sources.csv import accepted_rows, quarantined_lines, scan_csv, split_fields
 from staycast.sources.inputs import read_source
 from staycast.sources.tables import Table, small_frame
 from staycast.subscribers import COLUMNS, SCHEMA
@@ -60,6 +60,7 @@ def test_ingest_accepts_or_quarantines_every_line_once(spark, tmp_path, output):
     ]
     rejected = sorted(quarantined_lines(ingested).collect())
     assert rejected == sorted(("a 1+%.csv", line, reason) for line, reason in bad.items())
+    assert read_source(spark, output.path).toPandas().shape == (len(good), len(COLUMNS))
 
 
 def test_an_export_in_parts_keeps_one_name(spark, tmp_path, output):

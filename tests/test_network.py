@@ -72,9 +72,13 @@ def test_running_statistics_move_a_tenth_with_the_unbiased_variance():
     assert variance == approx(0.9 + 0.1 * first.var(axis=0, ddof=1))
 
 
-@pytest.mark.parametrize("rows, sizes", [(4225, [64] * 65 + [65]), (66, [64, 2]), (1, [1])])
+@pytest.mark.parametrize(
+    "rows, sizes", [(4225, [64] * 65 + [65]), (1025, [64] * 15 + [65]), (66, [64, 2]), (1, [1])]
+)
 def test_no_batch_is_left_with_one_row(rows, sizes):
-    assert [len(batch) for batch in batches(np.arange(rows), 64)] == sizes
+    dealt = [batch for _, batch in batches(some_rows(rows)[0], np.arange(rows), WIDTH, 64, rng())]
+    assert [len(batch) for batch in dealt] == sizes
+    assert sorted(np.concatenate(dealt)) == list(range(rows))
 
 
 def test_it_learns_what_no_linear_model_can():

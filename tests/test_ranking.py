@@ -48,7 +48,7 @@ def test_running_totals_agree_with_a_plain_sum(spark, as_if_large, descending):
         assert row.sum_total == sum(weight for _, weight in own)
 
 
-def test_rows_are_numbered_across_partitions(spark, setting):
+def test_rows_are_numbered_across_partitions(spark, as_if_large, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(number % 3, f"{number * 7919 % 1000}é") for number in range(1000)]
     order = [F.desc("a"), F.asc("b")]

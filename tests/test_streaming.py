@@ -12,8 +12,8 @@ from staycast.model.churn_model import ChurnModel
 from staycast.model.descent import UpdateRule
 from staycast.model.network import Network
 from staycast.operators.cleaning import usable_rows
-from staycast.plans.ingest import quarantined_lines
 from staycast.queries import streams_sql
+from staycast.sources.csv import quarantined_lines
 from staycast.sources.tables import Table, load
 from staycast.streaming import monitors, scoring
 from staycast.streaming.feed import STATE_SETTINGS, Pace

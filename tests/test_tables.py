@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.sources.folders import Folder
-from staycast.sources.tables import KeyedTable, Table, small_frame, stage
+from staycast.sources.tables import KeyedTable, Table, open_table, small_frame, stage
 
 
 def test_a_write_replaces_the_rows_and_a_failed_one_does_not(spark, output):
@@ -30,10 +30,10 @@ def test_upserts_agree_with_a_dictionary_across_snapshots(spark, output, as_if_l
         changes = {key: step for key in rng.sample([None, *range(6)], 3)}
         KeyedTable(output, ["key"]).upsert(small_frame(spark, changes.items(), "key int, step int"))
         expected |= changes
-        rows = KeyedTable(output, ["key"]).read().collect()
+        rows = open_table(output).read().collect()
         assert len(rows) == len(expected) and dict(rows) == expected
     kinds = [version.kind for version in Table(output).versions()]
-    assert kinds == ["full", "changes", "changes"] * 2
+    assert kinds == ["full", "changes", "changes"] * 2 + ["full", "changes"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

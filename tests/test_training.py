@@ -60,6 +60,15 @@ def test_an_epoch_is_the_weighted_mean_of_its_blocks(data, as_if_large):
     assert learner.to_vector()[:-1] == approx(np.average(states, 0, sizes)[:-1], abs=1e-5)
 
 
+def test_lost_blocks_are_rebuilt_exactly(spark, data, as_if_large):
+    start = Learner.of(Network.fresh(data.features.width, 0))
+    with data.blocks() as blocks:
+        cached, _, _ = training.run_epoch(blocks, start, UpdateRule(), 2.0, (0, 1))
+        spark.catalog.clearCache()
+        rebuilt, _, _ = training.run_epoch(blocks, start, UpdateRule(), 2.0, (0, 1))
+    assert cached.to_vector().tolist() == rebuilt.to_vector().tolist()
+
+
 def test_validation_over_many_ranges_agrees_with_brute_force(data, as_if_large):
     network, rows = Network.fresh(data.features.width, 0), collected(data, "val")
     logits, labels = forward(network.tensors, rows["vector"]), rows["label"]

@@ -72,7 +72,8 @@ def test_a_restart_keeps_its_split_and_ignores_a_half_written_save(spark, export
     settings = Settings(epochs=3)
     run = train_model(spark, export, output.path, settings, pause_after=2)
     assert not run.metrics.exists()
-    run.saves.write_bytes("000003.npz", run.saves.read_bytes("000002.npz")[:5000])
+    last_save = run.saves.read_bytes(run.saves.find("*.npz")[-1])
+    run.saves.write_bytes("000003-cut-off.npz", last_save[:5000])
 
     with pytest.raises(ValueError, match="holds another run"):
         train_model(spark, export, output.path, replace(settings, seed=1))
