@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.columns import how_many
+from staycast.functions.columns import constant
 from staycast.functions.numbers import is_finite
 from staycast.operators.distributions import value_counts
 from staycast.operators.profiles import tally
@@ -27,10 +27,7 @@ def feature_drift(
         current.select(*spec.features, F.lit(1).alias("is_current"))
     )
     bucketed = both.withColumns(
-        {
-            name: F.when(is_finite(name), how_many(F.col(name) > cut for cut in cuts))
-            for name, cuts in _cuts(baseline, spec, buckets).items()
-        }
+        {name: _cuts_below(name, cuts) for name, cuts in _cuts(baseline, spec, buckets).items()}
     )
     counts = (
         tally(bucketed, spec.features, ["is_current"])
@@ -52,6 +49,11 @@ def feature_drift(
     return drift.where(F.lit(n_baseline > 0 and n_current > 0))
 
 
+def _cuts_below(name: str, cuts: list[float]) -> Column:
+    below = F.filter(constant(cuts, "array<double>"), lambda cut: cut < F.col(name))
+    return F.when(is_finite(name), F.size(below))
+
+
 def _cuts(baseline: DataFrame, spec: TableSpec, buckets: int) -> dict[str, list[float]]:
     """Each amount's values at the one-based ranks ``ceil(k * n / buckets)``."""
     if not spec.numeric:

@@ -5,7 +5,7 @@ Except for ``missing_counts``, which looks at padding, they take a tidied table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from staycast.operators.cleaning import broken_cells, falls_under, is_positive
 from staycast.operators.reshape import count_cells, stack_rows
 from staycast.spec import Rule, TableSpec
 
+DUPLICATES = ("duplicate_rows", "duplicate_ids", "duplicate_payloads")
+
 
 def total(term: Column) -> Column:
     """A sum that is 0, not null, over no rows."""
@@ -33,37 +35,33 @@ def mismatch_totals(rules: Sequence[Rule]) -> list[Column]:
     return [total(broken_cells(rule)).alias(f"{rule.name}_mismatches") for rule in rules]
 
 
-def surplus_copies(
-    tidied: DataFrame, subjects: Mapping[str, Sequence[str]], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group, a column for each subject: the rows that repeat an earlier one in its columns.
-
-    Three equal rows count as two, and null equals null. All subjects share one scan and shuffle.
-    """
-    prints = [(number, *fingerprint(columns)) for number, columns in enumerate(subjects.values())]
-    names = ["_subject", "_high", "_low"]
-    copies = stack_rows(tidied, names, prints, by).groupBy(*by, *names).count()
-    return copies.groupBy(*by).agg(
-        *[
-            total(F.when(F.col("_subject") == number, F.col("count") - 1)).alias(name)
-            for number, name in enumerate(subjects)
-        ]
-    )
-
-
 def payload_columns(table: DataFrame, spec: TableSpec) -> list[str]:
     """All columns but the key."""
     return [name for name in table.columns if name not in spec.key]
 
 
-def duplicate_counts(tidied: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row with the surplus copies of whole rows, of keys and of rows without their key."""
-    subjects = {
-        "duplicate_rows": tidied.columns,
-        "duplicate_ids": spec.key,
-        "duplicate_payloads": payload_columns(tidied, spec),
+def duplicate_counts(
+    tidied: DataFrame, spec: TableSpec, by: Sequence[str] = (), kinds: Sequence[str] = DUPLICATES
+) -> DataFrame:
+    """Per group, the surplus copies of whole rows, of keys and of rows without their key.
+
+    Three equal rows count as two, and null equals null. All kinds share one scan and one shuffle.
+    """
+    key, payload = ("_key_high", "_key_low"), ("_payload_high", "_payload_low")
+    hashes = (*fingerprint(spec.key), *fingerprint(payload_columns(tidied, spec)))
+    printed = tidied.select(*by, *hashes).toDF(*by, *key, *payload)
+    prints = {
+        "duplicate_rows": map(F.xxhash64, key, payload),
+        "duplicate_ids": map(F.col, key),
+        "duplicate_payloads": map(F.col, payload),
     }
-    return surplus_copies(tidied, subjects)
+    rows = [(number, *prints[kind]) for number, kind in enumerate(kinds)]
+    names = ["_kind", "_high", "_low"]
+    copies = stack_rows(printed, names, rows, by).groupBy(*by, *names).count()
+    surplus = F.col("count") - 1
+    return copies.groupBy(*by).agg(
+        *[total(F.when(F.col("_kind") == i, surplus)).alias(kind) for i, kind in enumerate(kinds)]
+    )
 
 
 def repeated_keys(tidied: DataFrame, spec: TableSpec) -> DataFrame:

@@ -70,7 +70,7 @@ def quality_by_file(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == ACCEPTED).alias("n_accepted"),
         F.count_if(F.col("status") == REJECTED).alias("n_rejected"),
     )
-    subjects = {"duplicate_rows": SCHEMA.names, "duplicate_ids": SUBSCRIBERS.key}
+    kinds = ("duplicate_rows", "duplicate_ids")
     checks = accepted.groupBy(*by).agg(
         F.count_if(quality.lacks_number("total_charges")).alias("missing_totals"),
         *quality.mismatch_totals(SUBSCRIBERS.rules),
@@ -78,7 +78,7 @@ def quality_by_file(lines: DataFrame) -> DataFrame:
     )
     outliers = box_summary(value_counts(accepted, ["monthly_charges"], by))
     report = (
-        files.join(quality.surplus_copies(accepted, subjects, by), by, "left")
+        files.join(quality.duplicate_counts(accepted, SUBSCRIBERS, by, kinds), by, "left")
         .join(checks, by, "left")
         .join(outliers.select(*by, F.col("n_outliers").alias("charge_outliers")), by, "left")
     )

@@ -12,6 +12,9 @@ from staycast.session import build_session
 from staycast.sources import tables
 from staycast.sources.folders import Folder
 
+# Thousands of tiny jobs end sooner without the optimizing compiler and the concurrent collector.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         conf={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -58,6 +62,10 @@ def output(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
+    shrink_limits(monkeypatch)
+
+
+def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink the size limits, so that a few rows take the paths that large tables take."""
     monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

@@ -7,8 +7,10 @@ from importlib import import_module
 import pytest
 
 from staycast.queries import features
+from staycast.session import background
 from tests import made_up
 from tests.comparison import connect, differences
+from tests.conftest import shrink_limits
 
 TOPICS = ("audit", "loading", "features", "training", "evaluation", "scoring", "streams")
 
@@ -25,39 +27,35 @@ def stated_queries() -> list:
     return pairs
 
 
-each_query = pytest.mark.parametrize("query, sql", stated_queries())
+@pytest.fixture(scope="module", params=["usual", "odd", "empty"])
+def data_dir(request, tmp_path_factory, tiny_dir):
+    """The odd tables run with shrunken limits, and so on the paths that large tables take."""
+    if request.param == "usual":
+        yield tiny_dir
+        return
+    tables = made_up.odd_tables()
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        if request.param == "odd":
+            shrink_limits(monkeypatch)
+        else:
+            tables = dict.fromkeys(tables, [])
+        yield made_up.write_tables(tmp_path_factory.mktemp(request.param), tables, tiny_dir)
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory, tiny_dir) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables(), tiny_dir)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, tiny_dir) -> str:
-    tables = dict.fromkeys(made_up.odd_tables(), [])
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables, tiny_dir)
-
-
-def assert_agree(spark, query, sql, data_dir):
-    expected = connect(data_dir).sql(sql).to_arrow_table()
-    assert differences(query(spark, data_dir).toArrow(), expected) == []
-
-
-@each_query
-def test_usual_tables(spark, tiny_dir, query, sql):
-    assert_agree(spark, query, sql, tiny_dir)
-
-
-@each_query
-def test_odd_tables_on_the_paths_for_large_ones(spark, odd_dir, as_if_large, query, sql):
-    assert_agree(spark, query, sql, odd_dir)
-
-
-@each_query
-def test_empty_tables(spark, empty_dir, query, sql):
-    if query is features.feature_state_roundtrip:
+def answers(request, spark, data_dir):
+    """The selected queries' results. They run side by side, since each leaves most cores idle."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+    with background(spark) as submit:
+        yield {q: submit(lambda query=q: query(spark, data_dir).toArrow()) for q in queries}
+
+
+@pytest.mark.parametrize("query, sql", stated_queries())
+def test_query_agrees_with_sql(data_dir, answers, query, sql):
+    database = connect(data_dir)
+    if query is features.feature_state_roundtrip and not len(database.sql("FROM subscribers_raw")):
         with pytest.raises(ValueError, match="no usable rows"):
-            query(spark, empty_dir)
+            answers[query].result()
     else:
-        assert_agree(spark, query, sql, empty_dir)
+        assert differences(answers[query].result(), database.sql(sql).to_arrow_table()) == []

@@ -8,7 +8,8 @@ import pytest
 
 from staycast import SUBSCRIBERS
 from staycast.operators.changes import latest_updates
-from staycast.operators.cleaning import usable_rows
+from staycast.operators.cleaning import tidy, usable_rows
+from staycast.operators.profiles import churn_rates
 from staycast.operators.splits import with_draws
 from staycast.queries import audit, evaluation, features, scoring
 from staycast.sources.csv import blank_headers, parse_lines
@@ -28,8 +29,8 @@ def explain(capsys):
     return explained
 
 
-def test_only_the_needed_columns_are_read(spark, tiny_dir, explain):
-    plan = explain(audit.churn_rate_by_contract(spark, tiny_dir))
+def test_only_the_needed_columns_are_read(export, explain):
+    plan = explain(churn_rates(tidy(export), SUBSCRIBERS, "contract"))
     assert "ReadSchema: struct<contract:string,churn:string>" in plan
 
 
