@@ -64,5 +64,5 @@ def _derivatives(
             curvature += design.T @ design
         return np.concatenate([[loss], slope, curvature.ravel()])
 
-    means = rows.sum(of_block, 1 + size + size**2) / rows.n_rows
+    means = rows.add_up(of_block, 1 + size + size**2) / rows.n_rows
     return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)

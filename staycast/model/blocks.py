@@ -80,7 +80,7 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
-    def sum(self, compute: Callable[[Block], np.ndarray], length: int) -> np.ndarray:
+    def add_up(self, compute: Callable[[Block], np.ndarray], length: int) -> np.ndarray:
         """Add up a vector of doubles over all blocks: within each task first, then in a tree."""
 
         def first_level(batches):
@@ -93,7 +93,7 @@ class Blocks:
             sums = sums.repartition(n_sums).mapInArrow(_add_up_sums, _VECTOR)
         return sum((np.frombuffer(row.vector) for row in sums.collect()), np.zeros(length))
 
-    def map(
+    def to_rows(
         self,
         compute: Callable[[Block], Iterable[pa.RecordBatch]],
         schema: pa.Schema,

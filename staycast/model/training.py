@@ -152,7 +152,7 @@ def run_epoch(
         local, loss = descend(learner, block.inputs, block.labels, rule, pos_weight, rng)
         return np.append(local.to_vector() * len(block.labels), [len(block.labels), loss])
 
-    totals = rows.sum(learn, len(learner.to_vector()) + 2)
+    totals = rows.add_up(learn, len(learner.to_vector()) + 2)
     n_seen, loss = totals[-2:].tolist()
     return Learner.from_vector(rows.width, totals[:-2] / n_seen), int(n_seen), loss / n_seen
 

@@ -61,7 +61,7 @@ def evaluate_variants(
         for variant, logits in enumerate(score(block)):
             yield _slice_by_range(variant, logits, block.labels, cuts)
 
-    ranges = rows.map(slices, _SLICES).groupBy("variant", "range")
+    ranges = rows.to_rows(slices, _SLICES).groupBy("variant", "range")
     totals = ranges.applyInArrow(_range_totals, from_arrow_schema(_TOTALS)).collect()
     table = np.array(sorted(totals)).reshape(-1, len(_TOTALS))
     return [_combine(table[table[:, 0] == i, 2:], pos_weight) for i in range(n_variants)]
@@ -77,7 +77,7 @@ def _cut_points(rows: Blocks, score: Scorer) -> np.ndarray:
         logits = next(iter(score(block)))
         yield pa.record_batch({"cut": np.quantile(logits, np.arange(1, n_ranges) / n_ranges)})
 
-    cuts = rows.map(quantiles, pa.schema({"cut": pa.float64()}), only_block=0).toArrow()
+    cuts = rows.to_rows(quantiles, pa.schema({"cut": pa.float64()}), only_block=0).toArrow()
     return np.unique(cuts["cut"].to_numpy())
 
 

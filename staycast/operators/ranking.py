@@ -24,13 +24,14 @@ from staycast.sources.tables import stage
 
 RANGE = "_range"
 ROWS_PER_RANGE = 250_000
-MAX_RANGES = 2**16
+MIN_RANGES, MAX_RANGES = 2**6, 2**16
 SAMPLES_PER_RANGE = 20
-MIN_HASH_BITS = 8
 
 
 def _range_count(n_rows: int) -> int:
-    return min(max(math.ceil(n_rows / ROWS_PER_RANGE), 1), MAX_RANGES)
+    """One range if the rows fit in it; otherwise at least enough to share the work out evenly."""
+    needed = math.ceil(n_rows / ROWS_PER_RANGE)
+    return 1 if needed <= 1 else min(max(needed, MIN_RANGES), MAX_RANGES)
 
 
 def _cut_points(rows: DataFrame, key: str) -> list[float]:
@@ -80,7 +81,7 @@ class Ranged:
         n_ranges = _range_count(n_rows)
         if n_ranges == 1:
             return cls.at(rows, by, key, [])
-        bits = max(n_ranges.bit_length(), MIN_HASH_BITS)
+        bits = n_ranges.bit_length()
         return cls(rows.withColumn(RANGE, F.shiftright(key, 64 - bits)), by, key, 2**bits, True)
 
     def join(self, per_group: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def audit_export(spark: SparkSession, source: Source, output: str) -> DataFrame:
 
     Problems are counted, and no row is dropped for them. A rerun replaces all four tables.
     """
-    export, folder = read_source(spark, source), Folder(spark, output)
+    export, folder = read_source(spark, source, many_scans=True), Folder(spark, output)
     SUBSCRIBERS.check(export)
 
     def write(name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.model import training
 from staycast.model.baseline import fit_logistic
@@ -17,7 +18,7 @@ from staycast.model.datasets import Datasets, balancing_weight
 from staycast.model.training import Settings
 from staycast.operators.cleaning import LABEL, usable_rows
 from staycast.operators.features import FeatureState
-from staycast.operators.splits import TEST, VAL, stratified_folds, with_draws
+from staycast.operators.splits import DRAW, TEST, VAL, stratified_folds
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
@@ -101,7 +102,9 @@ def cross_validate(
 def baseline_odds(export: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """Each slot's odds ratio under a logistic fit to all usable rows. Slot -1 is the intercept."""
     spark = export.sparkSession
-    drawn = stage(with_draws(usable_rows(export, spec).select(*spec.features, LABEL)))
+    usable = usable_rows(export, spec).select(*spec.features, LABEL)
+    # The fit is the same for any dealing of rows into blocks, so these draws spare the shuffle.
+    drawn = stage(usable.withColumn(DRAW, F.xxhash64(F.monotonically_increasing_id())))
     features, sizes = concurrently(
         spark,
         lambda: FeatureState.fit(drawn, spec),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,11 @@ from staycast.model.assessment import compare_models
 from staycast.model.churn_model import ChurnModel
 from staycast.model.datasets import Datasets
 from staycast.model.training import Settings, auc_rank
-from staycast.model.validation import Evaluation
 from staycast.operators.changes import dated_outcomes
-from staycast.operators.cleaning import usable_rows
+from staycast.operators.cleaning import LABEL, usable_rows
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
-from staycast.sources.tables import KeyedTable, Table, small_frame, stage
+from staycast.sources.tables import Table, small_frame, stage
 from staycast.subscribers import SUBSCRIBERS
 
 RETRAINING = Settings(epochs=10, patience=3)
@@ -25,11 +25,27 @@ TEST_DAYS = 28
 MIN_TEST_ROWS = 100
 MIN_AUC_GAIN = 0.001
 
+
+class Decision(NamedTuple):
+    """One cycle: the outcomes known by then, both models' test results, and which one won."""
+
+    n_outcomes: int
+    test_from: date
+    n_train: int
+    n_test: int
+    live_model_id: int
+    live_auc: float | None
+    live_loss: float | None
+    new_model_id: int
+    new_auc: float | None
+    new_loss: float | None
+    is_promoted: bool
+
+
 DECISION_FIELDS = (
-    "n_outcomes bigint, test_from date, test_to date, n_train bigint, n_test bigint, "
+    "n_outcomes bigint, test_from date, n_train bigint, n_test bigint, "
     "live_model_id bigint, live_auc double, live_loss double, "
-    "new_model_id bigint, new_auc double, new_loss double, "
-    "is_promoted boolean, serving_model_id bigint"
+    "new_model_id bigint, new_auc double, new_loss double, is_promoted boolean"
 )
 
 
@@ -40,74 +56,68 @@ def retrain_and_promote(
     model: ChurnModel | Source,
     output: str,
     settings: Settings = RETRAINING,
-    min_auc_gain: float = MIN_AUC_GAIN,
 ) -> DataFrame:
     """Run one retraining cycle if outcomes have arrived since the last, and return all decisions.
 
     The outcomes of the last four weeks are held back. A new model learns from the export and the
     earlier outcomes, and then both it and the live model are tested on the held-back ones, which
-    neither has seen. The new model becomes ``live`` only if its AUC is higher by ``min_auc_gain``
-    on at least ``MIN_TEST_ROWS`` rows. ``live`` starts as ``model`` and keeps its earlier
-    versions; every trained model is kept in ``candidate``, and every decision in ``decisions``.
+    neither has seen. The new model becomes ``live`` only if its AUC is higher by ``MIN_AUC_GAIN``
+    on at least ``MIN_TEST_ROWS`` rows. ``live`` starts as ``model`` and keeps its earlier versions;
+    every trained model is kept in ``candidate``, and every decision in ``decisions``.
     """
     folder = Folder(spark, output)
-    live, candidate = Table(folder / "live"), Table(folder / "candidate")
-    decisions = KeyedTable(folder / "decisions", ["n_outcomes"])
+    live, candidate, log = (Table(folder / name) for name in ("live", "candidate", "decisions"))
     if not live.exists():
         ChurnModel.load(spark, model).save(live.folder)
-    if not decisions.exists():
-        decisions.write(small_frame(spark, [], DECISION_FIELDS))
-    _serve_last_decision(decisions, candidate, live)
+    decisions = sorted(Decision(*row) for row in log.read().collect()) if log.exists() else []
 
+    def carry_out_last_decision() -> None:
+        cycle = f"cycle{len(decisions)}"
+        if decisions and decisions[-1].is_promoted and not live.has(cycle):
+            live.write(candidate.read(), cycle)
+
+    # The last run may have been stopped between deciding and acting.
+    carry_out_last_decision()
     dated = dated_outcomes(read_source(spark, updates))
     outcomes = stage(usable_rows(dated, SUBSCRIBERS).distinct())
-    n_outcomes, last_day = outcomes.agg(F.count("*"), F.max(F.to_date("changed_at"))).first()
-    cycle = f"outcomes{n_outcomes}"
-    if n_outcomes and not decisions.has(cycle):
-        first_day = last_day - timedelta(days=TEST_DAYS - 1)
-        held_back = F.to_date("changed_at") >= first_day
+    if outcomes.count() > (decisions[-1].n_outcomes if decisions else 0):
         known = usable_rows(read_source(spark, export), SUBSCRIBERS)
-        new, n_train = _retrain(known, outcomes.where(~held_back), settings)
-        old = ChurnModel.load(spark, live.read())
-        n_test, before, after = _contest(outcomes.where(held_back), old, new)
-        gain = auc_rank(after.auc) - auc_rank(before.auc)
-        is_promoted = n_test >= MIN_TEST_ROWS and gain > min_auc_gain
-
-        replace(new, test_auc=after.auc).save(candidate.folder, cycle)
-        decision = (
-            *(n_outcomes, first_day, last_day, n_train, n_test),
-            *(old.model_id, before.auc, before.loss),
-            *(new.model_id, after.auc, after.loss),
-            *(is_promoted, (new if is_promoted else old).model_id),
-        )
-        decisions.upsert(small_frame(spark, [decision], DECISION_FIELDS), cycle)
-        if is_promoted:
-            live.write(candidate.read(), cycle)
-    return decisions.read()
-
-
-def _retrain(known: DataFrame, outcomes: DataFrame, settings: Settings) -> tuple[ChurnModel, int]:
-    """Fresh weights and fresh features, so that categories new to the live model get slots."""
-    rows = known.unionByName(outcomes.select(*known.columns))
-    data = Datasets.without_test(rows, SUBSCRIBERS, settings.seed)
-    return data.train_validated(settings), data.n_train
-
-
-def _contest(
-    held_back: DataFrame, old: ChurnModel, new: ChurnModel
-) -> tuple[int, Evaluation, Evaluation]:
-    """The number of test rows, and how the old and the new model do on them."""
-    entrants = [replace(old, model_id=0), replace(new, model_id=1)]
-    results = sorted(compare_models(held_back, entrants).collect())
-    if not results:
-        return 0, Evaluation(), Evaluation()
-    return results[0].n_rows, *[Evaluation(row.loss, row.auc, row.f1) for row in results]
-
-
-def _serve_last_decision(decisions: Table, candidate: Table, live: Table) -> None:
-    """Carry out a promotion that was decided just before the job was stopped."""
-    cycle = decisions.versions()[-1].tag
-    if cycle and not live.has(cycle):
-        decided = decisions.read().where(F.concat(F.lit("outcomes"), "n_outcomes") == cycle)
-        if decided.first().is_promoted:
-            live.write(candidate.read(), cycle)
+        new, decision = _challenge(ChurnModel.load(spark, live.read()), known, outcomes, settings)
+        new.save(candidate.folder)
+        decisions.append(decision)
+        log.write(small_frame(spark, decisions, DECISION_FIELDS))
+        carry_out_last_decision()
+    serving = F.expr("IF(is_promoted, new_model_id, live_model_id)")
+    return small_frame(spark, decisions, DECISION_FIELDS).withColumn("serving_model_id", serving)
+
+
+def _challenge(
+    live: ChurnModel, known: DataFrame, outcomes: DataFrame, settings: Settings
+) -> tuple[ChurnModel, Decision]:
+    """Train fresh weights on fresh features, so that new categories get slots, and test them."""
+    # A high percentile rather than the maximum, so that a stray date cannot move the test period.
+    recent_day = F.percentile_approx(F.to_date("changed_at"), 0.999)
+    n_outcomes, test_from = outcomes.agg(F.count("*"), recent_day - (TEST_DAYS - 1)).first()
+    held_back = F.to_date("changed_at") >= test_from
+
+    columns = [*SUBSCRIBERS.features, LABEL]
+    earlier = known.select(*columns).union(outcomes.where(~held_back).select(*columns))
+    data = Datasets.without_test(earlier, SUBSCRIBERS, settings.seed)
+    new = data.train_validated(settings)
+
+    entrants = [replace(live, model_id=0), replace(new, model_id=1)]
+    before, after = sorted(compare_models(outcomes.where(held_back), entrants).collect())
+    gain = auc_rank(after.auc) - auc_rank(before.auc)
+    return replace(new, test_auc=after.auc), Decision(
+        n_outcomes=n_outcomes,
+        test_from=test_from,
+        n_train=data.n_train,
+        n_test=after.n_rows,
+        live_model_id=live.model_id,
+        live_auc=before.auc,
+        live_loss=before.loss,
+        new_model_id=new.model_id,
+        new_auc=after.auc,
+        new_loss=after.loss,
+        is_promoted=after.n_rows >= MIN_TEST_ROWS and gain > MIN_AUC_GAIN,
+    )

@@ -54,6 +54,6 @@ def rescore_changed(
     latest = changes.latest_updates(read_source(spark, updates))
     unseen = stage(changes.newer_than_stored(latest, table.read_unmerged()))
     if not unseen.isEmpty():
-        old_scores = table.read_with_removed().select(ACCOUNT, "old_probability")
+        old_scores = table.read_keys(unseen).select(ACCOUNT, "old_probability")
         table.upsert(scores_of(unseen).join(old_scores, ACCOUNT, "left"), tag)
     return table.read().select(ACCOUNT, "update_id", "old_probability", "probability", "prediction")

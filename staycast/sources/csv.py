@@ -15,8 +15,8 @@ from staycast.sources.folders import Folder
 
 # What spreadsheets, databases and data frame tools write for a missing value.
 MISSING_MARKERS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
-    *("#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A",
+    "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -156,33 +156,45 @@ class KeyedTable(Table):
             self.folder.write_bytes(KEY_FILE, json.dumps(self.key).encode())
         self._commit(changes, "changes" if self.exists() else "full", tag)
         if len(self._current()) > CHANGES_PER_SNAPSHOT:
-            self._commit(self.read_with_removed(), "full", tag)
+            self._commit(self._merged(), "full", tag)
 
     def read(self) -> DataFrame:
         """The current row of every key that has not been removed."""
-        rows = self.read_with_removed()
+        rows = self._merged()
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
-    def read_with_removed(self) -> DataFrame:
-        """The current row of every key."""
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows, removed or not, of some keys.
+
+        If ``wanted`` is a stored table that Spark finds small, only their rows are shuffled.
+        """
+        rows = self._with_versions(self._current())
+        return self._newest(rows.join(wanted, self._same_key(rows, wanted), "left_semi"))
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows among some that they replaced: a plain scan, without a shuffle."""
+        return self._scan(self._current())
+
+    def _merged(self) -> DataFrame:
         snapshot, *changes = self._current()
         if not changes:
             return self._scan([snapshot])
         old, new = self._scan([snapshot]), self._scan(changes)
+        unchanged = old.join(new, self._same_key(old, new), "left_anti")
+        return unchanged.unionByName(self._newest(self._with_versions(changes)))
+
+    def _with_versions(self, versions: Sequence[Version]) -> DataFrame:
         folder = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint")
+        return self._scan(versions).withColumn("_version", number)
+
+    def _newest(self, versioned: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        newest = (
-            new.withColumn("_version", F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint"))
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where("_place = 1")
-            .drop("_version", "_place")
-        )
-        same_key = [old[name].eqNullSafe(new[name]) for name in self.key]
-        return old.join(new, same_key, "left_anti").unionByName(newest)
+        placed = versioned.withColumn("_place", F.row_number().over(newest_first))
+        return placed.where("_place = 1").drop("_version", "_place")
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows among some that they replaced: a plain scan, without a shuffle."""
-        return self._scan(self._current())
+    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
+        return [left[name].eqNullSafe(right[name]) for name in self.key]
 
 
 def open_table(folder: Folder) -> Table:

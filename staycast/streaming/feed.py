@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,16 +50,25 @@ class Pace:
     def start(self, writer: DataStreamWriter, output: Folder) -> StreamingQuery:
         """Start a stream whose offsets and state live in ``checkpoint`` in its output folder."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        conf = output.spark.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            # A stream copies the session's settings as it starts.
-            for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+        with _state_settings(output.spark):
             return writer.trigger(**trigger).start(checkpointLocation=(output / "checkpoint").path)
-        finally:
-            for key in unset:
-                conf.unset(key)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them as it starts."""
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition gets a database of its own; 200 of them would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def read_updates(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

@@ -23,9 +23,6 @@ from staycast.sources.tables import KeyedTable, Table, small_frame
 from staycast.streaming.feed import Pace, batch_tag, once_each, read_updates
 from staycast.subscribers import SUBSCRIBERS
 
-# A tenth of the usual rate: one batch should adjust a trained network, not retrain it.
-ONLINE_RULE = UpdateRule(learning_rate=1e-4)
-
 LOG_FIELDS = (
     "batch_no bigint, n_rows bigint, n_positive bigint, n_rows_so_far bigint, pos_weight double, "
     "base_loss double, base_auc double, online_loss double, online_auc double, "
@@ -48,7 +45,7 @@ class OnlineTraining:
         spark: SparkSession,
         model: ChurnModel | Source,
         output: str,
-        rule: UpdateRule = ONLINE_RULE,
+        rule: UpdateRule = UpdateRule(),
     ):
         self.spark, self.base = spark, ChurnModel.load(spark, model)
         self.rule = replace(rule, dropout=self.base.dropout)

@@ -10,7 +10,7 @@ from staycast.model.churn_model import ChurnModel
 from staycast.operators.changes import ACCOUNT, ORDER, latest_updates, placeable
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source
-from staycast.sources.tables import KeyedTable
+from staycast.sources.tables import KeyedTable, stage
 from staycast.streaming.feed import Pace, batch_tag, once_each, read_updates
 from staycast.subscribers import SUBSCRIBERS
 
@@ -56,7 +56,8 @@ def start_risk_tracking(
         accounts = latest_updates(batch.distinct(), per_account=2).groupBy(ACCOUNT).agg(arrived)
         known = F.col("last_two")
         if table.exists():
-            stored = table.read().select(ACCOUNT, F.col("last_two").alias("stored"))
+            accounts = stage(accounts)
+            stored = table.read_keys(accounts).select(ACCOUNT, F.col("last_two").alias("stored"))
             accounts = accounts.join(stored, ACCOUNT, "left")
             known = F.coalesce(F.array_union(known, "stored"), known)
         last_two = F.slice(F.sort_array(known, asc=False), 1, 2).alias("last_two")

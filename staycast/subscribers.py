@@ -76,6 +76,7 @@ SUBSCRIBERS = TableSpec(
         Rule("phone", "phone_service", "No", ("multiple_lines",), "No phone service"),
         Rule("internet", "internet_service", "No", ADD_ONS, "No internet service", "all_addons"),
     ),
+    # One case-sensitive map serves all flags, gender included.
     binary_codes={"Yes": 1, "No": 0, "Male": 1, "Female": 0},
     domains={
         "gender": ("Male", "Female"),

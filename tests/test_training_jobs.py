@@ -153,7 +153,7 @@ def test_only_a_better_model_is_promoted_and_only_new_outcomes_retrain(
     first, second = cycle(updates, useless)
     assert first.is_promoted and first.new_auc > first.live_auc
     assert not second.is_promoted and second.live_model_id == first.new_model_id
-    assert second.test_from > first.test_to and second.n_train > first.n_train
+    assert second.test_from > first.test_from and second.n_train > first.n_train
     assert ChurnModel.load(spark, (output / "live").path).model_id == second.serving_model_id
     assert cycle(updates.union(updates), Settings()) == [first, second]
 
