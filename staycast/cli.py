@@ -26,7 +26,10 @@ from staycast.plans import (
     scoring,
     training,
 )
+from staycast.queries import all_queries
 from staycast.session import build_session
+from staycast.sources.folders import Folder
+from staycast.sources.tables import Table
 from staycast.streaming import monitors
 from staycast.streaming.feed import Pace
 from staycast.streaming.ingest import start_ingest
@@ -35,7 +38,7 @@ from staycast.streaming.scoring import start_risk_tracking, start_scoring
 
 ROWS_SHOWN = 40
 
-PATH_HELP = {
+REQUIRED_OPTIONS = {
     "source": "subscriber rows: CSV with a header, Parquet, or another job's table",
     "export": "the labelled export: CSV with a header, Parquet, or another job's table",
     "accounts": "the open accounts",
@@ -45,10 +48,19 @@ PATH_HELP = {
     "model": "a saved model's folder, or a table of models of which the newest is taken",
     "logits": "the logits that training runs logged",
     "runs": "the settings of those runs",
+    "name": "the query; they are listed below",
+    "data": "the folder that holds the input tables as <table>.parquet",
     "output": "the folder to write to",
 }
 
 
+def _query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
+    """Answer one of the ready-made questions about a folder of tables."""
+    if name not in all_queries():
+        raise ValueError(f"There is no query {name}; --help lists them")
+    return Table(Folder(spark, output)).write(all_queries()[name](spark, data))
+
+
 def _prepare(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the encoded train, val and test sets, and their feature state."""
     return datasets.prepare_datasets(spark, source, output).rows
@@ -103,19 +115,27 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "stream-scores": start_scoring,
     "stream-risk": start_risk_tracking,
     "stream-train": _learn,
+    "query": _query,
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Each job's paths become required options, and its settings or pace optional ones."""
+    """Each job's inputs become required options, and its settings or pace optional ones."""
     parser = argparse.ArgumentParser("staycast", description="Subscriber churn jobs on Spark.")
     parser.add_argument("--cores", type=int, help="run on this machine, on so many cores")
+    parser.add_argument("--memory", help="with --cores, the memory for Spark, such as 8g")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for path in (parameter for parameter in parameters if parameter in PATH_HELP):
-            command.add_argument(f"--{path}", required=True, help=PATH_HELP[path])
+        about, parameters = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            epilog=_list_of_queries() if job is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for option in filter(REQUIRED_OPTIONS.get, parameters):
+            command.add_argument(f"--{option}", required=True, help=REQUIRED_OPTIONS[option])
         if "settings" in parameters:
             _add_settings(command, parameters["settings"].default)
         if "pace" in parameters:
@@ -128,7 +148,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staycast").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(local_cores=options.cores)
+    conf = {"spark.driver.memory": options.memory} if options.memory else {}
+    spark = SparkSession.getActiveSession() or build_session(local_cores=options.cores, conf=conf)
     try:
         result = COMMANDS[options.command](spark, **_job_arguments(options))
     except (FileNotFoundError, ValueError) as problem:
@@ -141,17 +162,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_of_queries() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(q)}" for name, q in all_queries().items())
+
+
 def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
     command.set_defaults(settings=defaults)
     for name, default in (vars(defaults) | vars(defaults.rule)).items():
         if name != "rule":
             option = "--" + name.replace("_", "-")
-            command.add_argument(option, type=type(default), default=default, help="%(default)s")
+            command.add_argument(
+                option, type=type(default), default=default, help="default: %(default)s"
+            )
 
 
 def _job_arguments(options: argparse.Namespace) -> dict:
     given = vars(options)
-    arguments = {name: value for name, value in given.items() if name in PATH_HELP}
+    arguments = {name: value for name, value in given.items() if name in REQUIRED_OPTIONS}
     if "settings" in given:
 
         def overridden(defaults):

@@ -109,15 +109,22 @@ class Blocks:
         return packed.mapInArrow(from_each, from_arrow_schema(schema))
 
 
-def list_matrix(lists: pa.Array) -> np.ndarray:
-    """A non-empty Arrow array of equally long lists as a matrix. Null elements become NaN."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def to_inputs(dense: pa.Array, hot: pa.Array) -> Inputs:
+    """Encoded rows from two Arrow arrays of lists.
+
+    Nulls become 0, and an amount too large for a 32-bit float becomes the largest there is.
+    """
+    values, slots = (
+        lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+        for lists in (dense, hot)
+    )
+    return Inputs(np.nan_to_num(values), slots)
 
 
 def _pack(rows: pa.Table) -> pa.Table:
     order = np.argsort(rows[DRAW].to_numpy())
-    buffers = {name: list_matrix(rows[name].combine_chunks()) for name in ("dense", "hot")}
-    buffers["labels"] = rows[LABEL].to_numpy()
+    inputs = to_inputs(rows["dense"].combine_chunks(), rows["hot"].combine_chunks())
+    buffers = {"dense": inputs.dense, "hot": inputs.hot, "labels": rows[LABEL].to_numpy()}
     packed = {name: [values[order].tobytes()] for name, values in buffers.items()}
     return pa.table({"block": rows["block"][:1], **packed})
 

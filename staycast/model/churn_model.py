@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from staycast.model.blocks import list_matrix
-from staycast.model.network import Inputs, Network
+from staycast.model.blocks import to_inputs
+from staycast.model.network import Network
 from staycast.operators.cleaning import clean
 from staycast.operators.features import SLOT_FIELDS, FeatureState, Slot
 from staycast.operators.metrics import with_predictions
@@ -104,15 +104,13 @@ class ChurnModel:
         """The network's output for a cleaned row; null unless its amounts and flags are finite."""
         network = self.network
 
-        def logit(dense: pa.Array, hot: pa.Array) -> pa.Array:
-            values = list_matrix(dense)
-            complete = np.isfinite(values).all(axis=1)
-            inputs = Inputs(np.where(complete[:, None], values, 0), list_matrix(hot))
-            return pa.array(network.logits(inputs), mask=~complete)
+        def logit(dense: pa.Array, hot: pa.Array, is_complete: pa.Array) -> pa.Array:
+            logits = network.logits(to_inputs(dense, hot))
+            return pa.array(logits, mask=~is_complete.to_numpy(zero_copy_only=False))
 
         # It is deterministic, but Spark would otherwise run it a second time for a filter on it.
         scorer = F.arrow_udf(logit, DoubleType()).asNondeterministic()
-        return scorer(self.features.dense, self.features.hot)
+        return scorer(self.features.dense, self.features.hot, self.features.is_complete)
 
     def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Add ``model_id``, ``logit``, ``probability`` and ``prediction`` to cleaned rows."""

@@ -29,6 +29,12 @@ class UpdateRule:
     batch_size: int = 64
     dropout: float = 0.3
 
+    def __post_init__(self):
+        if not 0 <= self.dropout < 1:
+            raise ValueError(f"The dropout must be from 0 to below 1, not {self.dropout}")
+        if self.batch_size < 2:
+            raise ValueError("Batch normalization needs batches of two rows or more")
+
 
 @dataclass(frozen=True)
 class Learner:

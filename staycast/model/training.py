@@ -49,6 +49,10 @@ class Settings:
     plateau_gain: float = 1e-4
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.epochs, self.patience) < 1:
+            raise ValueError("The epochs and the patience must both be at least 1")
+
 
 class Epoch(NamedTuple):
     """A line of the training log.
@@ -153,6 +157,8 @@ def run_epoch(
         return np.append(local.to_vector() * len(block.labels), [len(block.labels), loss])
 
     totals = rows.add_up(learn, len(learner.to_vector()) + 2)
+    if not np.isfinite(totals).all():
+        raise ValueError("The network has diverged: its weights are not all finite")
     n_seen, loss = totals[-2:].tolist()
     return Learner.from_vector(rows.width, totals[:-2] / n_seen), int(n_seen), loss / n_seen
 

@@ -104,6 +104,11 @@ class FeatureState:
         names = (slot.feature for slot in self.slots if slot.kind in (kinds or KINDS))
         return list(dict.fromkeys(names))
 
+    @cached_property
+    def is_complete(self) -> Column:
+        """True for a cleaned row whose amounts and flags are all finite."""
+        return is_finite(*self.features(NUMERIC, BINARY))
+
     @cached_property
     def dense(self) -> Column:
         """A cleaned row's numeric and binary slots as 32-bit floats."""
@@ -129,8 +134,7 @@ class FeatureState:
 
         numbers = [list(slots.values()) for slots in self._category_numbers().values()]
         one_hots = F.zip_with(self.hot, constant(numbers, "array<array<smallint>>"), marks)
-        is_complete = is_finite(*self.features(NUMERIC, BINARY))
-        return F.when(is_complete, F.concat(self.dense, F.flatten(one_hots)))
+        return F.when(self.is_complete, F.concat(self.dense, F.flatten(one_hots)))
 
     def _category_numbers(self) -> dict[str, dict[str | None, int]]:
         """For each categorical feature, the slot number of each of its categories."""

@@ -39,7 +39,8 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     of the cores is dealt out over all. A large table has plenty, and is not shuffled.
     """
     table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
+    # The list stays in the JVM, since a large table's would take minutes to fetch.
+    files = table._jdf.inputFiles()
     if 2 * len(files) < cores:
         sizes = [size for file in files for size in Folder(spark, unquote(file)).row_group_sizes()]
         if 2 * len(sizes) < cores and sum(sizes) >= MIN_ROWS_TO_SPREAD:
@@ -152,8 +153,6 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
         """Add rows, replacing stored ones with the same key. Null keys match each other."""
-        if not (self.folder / KEY_FILE).exists():
-            self.folder.write_bytes(KEY_FILE, json.dumps(self.key).encode())
         self._commit(changes, "changes" if self.exists() else "full", tag)
         if len(self._current()) > CHANGES_PER_SNAPSHOT:
             self._commit(self._merged(), "full", tag)
@@ -175,6 +174,13 @@ class KeyedTable(Table):
         """The current rows among some that they replaced: a plain scan, without a shuffle."""
         return self._scan(self._current())
 
+    def _commit(
+        self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
+    ) -> Version:
+        if not (self.folder / KEY_FILE).exists():
+            self.folder.write_bytes(KEY_FILE, json.dumps(self.key).encode())
+        return super()._commit(rows, kind, tag, partition_by)
+
     def _merged(self) -> DataFrame:
         snapshot, *changes = self._current()
         if not changes:

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from staycast.cli import COMMANDS, PATH_HELP, main
+from staycast.cli import COMMANDS, REQUIRED_OPTIONS, main
 from staycast.model.churn_model import ChurnModel
 from staycast.sources.tables import Table, load
 from staycast.streaming.scoring import read_scores
@@ -16,7 +16,7 @@ def test_every_job_has_help_and_an_option_for_all_it_needs(command, capsys):
         main([command, "--help"])
     assert "--output" in capsys.readouterr().out
     parameters = inspect.signature(COMMANDS[command]).parameters.values()
-    assert {p.name for p in parameters if p.default is p.empty} <= {"spark", *PATH_HELP}
+    assert {p.name for p in parameters if p.default is p.empty} <= {"spark", *REQUIRED_OPTIONS}
 
 
 def test_train_then_score_in_batch_and_as_a_stream(spark, tiny_dir, output):
@@ -34,6 +34,14 @@ def test_train_then_score_in_batch_and_as_a_stream(spark, tiny_dir, output):
     assert read_scores(spark, (output / "stream-scores").path).count() > 0
 
 
+def test_a_query_is_written_to_a_table(spark, tiny_dir, output):
+    options = ["--name=class_weight", f"--data={tiny_dir}", f"--output={output.path}"]
+    assert main(["query", *options]) == 0
+    assert Table(output).read().count() == 3
+
+
 def test_bad_input_ends_with_a_message(spark, output, capsys):
     assert main(["audit", f"--source={output.path}/absent.csv", f"--output={output.path}"]) == 1
     assert "Input not found" in capsys.readouterr().err
+    assert main(["train", "--source=any", "--dropout=1", f"--output={output.path}"]) == 1
+    assert "dropout must be" in capsys.readouterr().err

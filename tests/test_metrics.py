@@ -114,3 +114,10 @@ def test_estimated_cardinalities_are_within_three_percent(spark, small_dir):
     found = audit.approx_cardinality(spark, small_dir).collect()
     assert {row.n_rows for row in found} == {len(export)}
     assert {row.subject: row.distinct_estimate for row in found} == approx(exact, rel=0.03)
+
+
+def test_estimates_of_an_empty_table(export):
+    empty = export.limit(0)
+    assert sketches.approx_percentiles(empty, ["tenure"], [50]).first() == ("tenure", 50, 0, None)
+    found = sketches.approx_cardinality(empty, SUBSCRIBERS).collect()
+    assert [row[1:] for row in found] == [(0, 0)] * 23

@@ -60,12 +60,14 @@ def test_scoring_job_keeps_every_account_and_a_rerun_replaces(spark, model, expo
         subscriber(customer_id="b", total_charges="unbilled", contract=" Month-to-month\t"),
         subscriber(customer_id="c", total_charges="0", contract="month-to-month"),
         subscriber(customer_id="d", gender="Unknown"),
+        subscriber(customer_id="e", total_charges="1e300"),
     ]
     score_accounts(spark, export, model, output.path)
     score_accounts(spark, frame(spark, accounts).drop("churn"), model, output.path)
     found = {row.customer_id: row.probability for row in Table(output).read().collect()}
-    assert found.keys() == {" a", "b", "c", "d"}
+    assert found.keys() == {" a", "b", "c", "d", "e"}
     assert found[" a"] == found["b"] != found["c"] > 0 and found["d"] is None
+    assert 0 <= found["e"] <= 1
 
 
 def test_many_models_are_compared_in_several_passes(model, export, monkeypatch):

@@ -6,25 +6,20 @@ from importlib import import_module
 
 import pytest
 
-from staycast.queries import features
+from staycast.queries import all_queries, features
 from staycast.session import background
 from tests import made_up
 from tests.comparison import connect, differences
 from tests.conftest import shrink_limits
 
-TOPICS = ("audit", "loading", "features", "training", "evaluation", "scoring", "streams")
-
 
 def stated_queries() -> list:
     """Each query with the SQL constant of the same name in the module beside it."""
-    pairs = []
-    for topic in TOPICS:
-        queries = import_module(f"staycast.queries.{topic}")
-        for name, sql in vars(import_module(f"staycast.queries.{topic}_sql")).items():
-            query = getattr(queries, name.lower(), None)
-            if name[0].isupper() and callable(query):
-                pairs.append(pytest.param(query, sql, id=name.lower()))
-    return pairs
+    return [
+        pytest.param(query, sql, id=name)
+        for name, query in all_queries().items()
+        if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+    ]
 
 
 @pytest.fixture(scope="module", params=["usual", "odd", "empty"])

@@ -87,11 +87,20 @@ def test_validation_over_many_ranges_agrees_with_brute_force(data, as_if_large):
         assert sum(result.confusion) == len(labels)
 
 
+def test_a_held_out_amount_beyond_32_bits_is_still_evaluated(data):
+    rows = data.split.rows.withColumn("total_charges", F.lit(1e300))
+    with replace(data, split=replace(data.split, rows=rows)).blocks("val") as blocks:
+        assert np.isfinite(evaluate(blocks, Network.fresh(data.features.width, 0), 1.0).loss)
+
+
 def test_a_diverged_network_is_reported(data):
     network = Network.fresh(data.features.width, 0)
     network.tensors["dense4.bias"][:] = np.nan
-    with data.blocks("val") as blocks, pytest.raises(Exception, match="has diverged"):
-        evaluate(blocks, network, 1.0)
+    with data.blocks("val") as blocks:
+        with pytest.raises(Exception, match="has diverged"):
+            evaluate(blocks, network, 1.0)
+        with pytest.raises(ValueError, match="has diverged"):
+            training.run_epoch(blocks, Learner.of(network), UpdateRule(), 1.0, (0, 1))
 
 
 def test_the_rate_halves_on_the_sixth_epoch_without_improvement():

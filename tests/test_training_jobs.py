@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from staycast import SUBSCRIBERS
+from staycast import SUBSCRIBERS, TableSpec
 from staycast.model.baseline import fit_logistic
 from staycast.model.churn_model import ChurnModel
 from staycast.model.datasets import Datasets
@@ -100,6 +100,16 @@ def test_training_copes_with_odd_rows_and_with_very_few(spark, output):
     assert run.metrics.read().select("n_train", "best_epoch", "test_auc").first() == (2, 1, None)
 
 
+@pytest.mark.parametrize("roles", [{"numeric": ("amount",)}, {"categorical": ("size",)}])
+def test_any_labelled_table_can_be_trained_on(spark, output, roles):
+    orders = spark.range(600).selectExpr(
+        "id", "id AS amount", "string(id div 100) AS size", "IF(id < 200, 'back', 'kept') AS fate"
+    )
+    spec = TableSpec(key=("id",), target="fate", positive="back", **roles)
+    run = train_model(spark, orders, output.path, Settings(UpdateRule(0.01), epochs=2), spec)
+    assert run.metrics.read().first().test_auc > 0.99
+
+
 def test_search_keeps_the_best_trial_and_tests_only_that(spark, export, output):
     trials = search_settings(spark, export, output.path, (0.003, 1e-6), (0.2,), Settings(epochs=2))
     slow, fast = trials.sort("trial_no").collect()
