@@ -29,7 +29,7 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 
 
 def round_share(share: Column) -> Column:
-    """A share to four decimals, half to even on the scaled double, the way NumPy rounds."""
+    """A share to four decimals, half to even on the scaled double, as NumPy does it."""
     return F.rint(share * 10_000) / 10_000
 
 

@@ -1,4 +1,4 @@
-"""Judging saved models on labelled rows: against each other, and feature by feature."""
+"""Assessing saved models on labelled rows: against each other, and feature by feature."""
 
 from __future__ import annotations
 

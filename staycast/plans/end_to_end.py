@@ -24,7 +24,7 @@ def csv_to_model(
     Returns one row of key figures, read from the saved outputs.
     """
     folder = Folder(spark, output)
-    claim(folder, landing=landing, landing_bytes=Folder(spark, landing).require().size())
+    claim(folder, landing)
     ingest_path, audit_path = (folder / "ingested").path, (folder / "audit").path
 
     table = ingested_table(spark, ingest_path)

@@ -56,10 +56,10 @@ def validate_export(
     Returns the number of written rows for every possible verdict. A rerun replaces both tables.
     """
     export, folder = read_source(spark, source), Folder(spark, output)
-    judged, verdicts = _with_verdicts(export, spec)
+    checked, verdicts = _with_verdicts(export, spec)
     sound = F.col("verdict") == ACCEPTED
-    passed = keep_rows(judged, sound).drop("_raw", "verdict")
-    stopped = keep_rows(judged, ~sound).select("_raw.*", "verdict")
+    passed = keep_rows(checked, sound).drop("_raw", "verdict")
+    stopped = keep_rows(checked, ~sound).select("_raw.*", "verdict")
     accepted, quarantine = concurrently(
         spark,
         lambda: Table(folder / "accepted").write(passed),
@@ -82,8 +82,8 @@ def _with_verdicts(export: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[
         **{name: F.col(name) for name in raw_faults},
     }
     verdict = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()], F.lit(ACCEPTED))
-    judged = clean(flagged, spec, leave=export.columns).withColumn("verdict", verdict)
-    return judged.drop(*raw_faults), [*faults, ACCEPTED]
+    checked = clean(flagged, spec, leave=export.columns).withColumn("verdict", verdict)
+    return checked.drop(*raw_faults), [*faults, ACCEPTED]
 
 
 def _faults_that_cleaning_hides(export: DataFrame, spec: TableSpec) -> dict[str, Column]:

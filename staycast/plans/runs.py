@@ -5,12 +5,18 @@ from __future__ import annotations
 import json
 
 from staycast.sources.folders import Folder
+from staycast.sources.inputs import Source
 
 MANIFEST = "run.json"
 
 
-def claim(folder: Folder, **description) -> None:
-    """Record what a run is about in its folder, or check that a restart is about the same."""
+def claim(folder: Folder, source: Source, **description) -> None:
+    """Record what a run is about in its folder, or check that a restart is about the same.
+
+    An input at a path is known by that path and its size. A DataFrame cannot be told from another.
+    """
+    if isinstance(source, str):
+        description |= {"input": source, "bytes": Folder(folder.spark, source).require().size()}
     wanted = json.dumps(description, indent=2, sort_keys=True)
     if not (folder / MANIFEST).exists():
         folder.write_bytes(MANIFEST, wanted.encode())

@@ -63,8 +63,7 @@ def train_model(
     """
     export, run = read_source(spark, source), TrainingRun(Folder(spark, output))
     spec.check(export)
-    path = source if isinstance(source, str) else None
-    claim(run.folder, source=path, settings=asdict(settings), features=spec.features)
+    claim(run.folder, source, settings=asdict(settings), features=spec.features)
     if run.metrics.exists():
         return run
 

@@ -1,4 +1,4 @@
-"""Judging training runs by the logits that they logged, and saved models by the export."""
+"""Assessing training runs by the logits that they logged, and saved models by the export."""
 
 from __future__ import annotations
 

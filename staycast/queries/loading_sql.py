@@ -34,7 +34,7 @@ _SPLIT_LINES = f"""(
 _NAMED_FIELDS = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(COLUMNS, 1))
 _IS_WHOLE = "({0} IS NULL OR {0}_number = floor({0}_number) AND abs({0}_number) < 2 ** 63)"
 
-JUDGED_LINES = f"""(
+CHECKED_LINES = f"""(
     SELECT * REPLACE (
                TRY_CAST(senior_citizen_number AS BIGINT) AS senior_citizen,
                TRY_CAST(tenure_number AS BIGINT) AS tenure,
@@ -60,16 +60,16 @@ CSV_INFER_SCHEMA = f"""
     GROUP BY file_name, column_name"""
 
 QUALITY_BY_FILE = f"""
-    WITH judged AS MATERIALIZED {JUDGED_LINES},
+    WITH checked AS MATERIALIZED {CHECKED_LINES},
     fenced AS (
         SELECT *, quantile_cont(charge, 0.25) OVER per_file AS q1,
                quantile_cont(charge, 0.75) OVER per_file AS q3
         FROM (
             SELECT *, CASE WHEN isfinite(monthly_charges) THEN monthly_charges END AS charge
-            FROM {tidied("judged")} WHERE accepted)
+            FROM {tidied("checked")} WHERE accepted)
         WINDOW per_file AS (PARTITION BY file_name))
     SELECT file_name, count(accepted) AS n_accepted,
-           (SELECT count(*) FROM judged j WHERE j.file_name = files.file_name AND NOT j.accepted)
+           (SELECT count(*) FROM checked j WHERE j.file_name = files.file_name AND NOT j.accepted)
                AS n_rejected,
            count(accepted) - count(DISTINCT row({", ".join(COLUMNS)})) FILTER (WHERE accepted)
                AS duplicate_rows,
@@ -90,7 +90,7 @@ _RULED_EXPORT = f"""(
     FROM {EXPORT})"""
 
 VALIDATED_LOAD = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT true AS present,
                CASE WHEN coalesce(customer_id, '') = '' THEN 'no_id'
                     WHEN label IS NULL THEN 'bad_label'
@@ -103,7 +103,7 @@ VALIDATED_LOAD = f"""
     SELECT verdict, count(present) AS n_rows
     FROM (SELECT unnest(['no_id', 'bad_label', 'incomplete', 'missing_total', 'phone_rule',
                          'internet_rule', 'accepted']) AS verdict)
-    LEFT JOIN judged USING (verdict)
+    LEFT JOIN checked USING (verdict)
     GROUP BY verdict"""
 
 SUBSCRIBER_UPSERT = f"""

@@ -79,7 +79,7 @@ def blank_headers(numbered_lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Judge each line against a schema, whose columns it gains by position.
+    """Check each line against a schema, whose columns it gains by position.
 
     ``status`` is skipped for a blank line, and rejected, with a ``reason``, for a line with the
     wrong number of fields or a value that does not fit its type. Only rejected lines keep their

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from staycast.sources.folders import Folder
 
-MIN_ROWS_TO_SPREAD = 100_000
+MAX_FILES_TO_SPREAD = 16
+MIN_ROWS_PER_TASK = 15_000
 CHANGES_PER_SNAPSHOT = 16
 KEY_FILE = "key.json"
 REMOVED = "_removed"
@@ -35,16 +36,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table for jobs that do much work on every row.
 
-    Spark cannot share a Parquet row group among tasks. A table with too few of them to occupy half
-    of the cores is dealt out over all. A large table has plenty, and is not shuffled.
+    Spark cannot share a Parquet row group among tasks. A table of a few files with too few row
+    groups to occupy half of the cores is dealt out. A large table has plenty, and is not shuffled.
     """
     table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
     # The list stays in the JVM, since a large table's would take minutes to fetch.
     files = table._jdf.inputFiles()
-    if 2 * len(files) < cores:
+    if len(files) <= MAX_FILES_TO_SPREAD:
         sizes = [size for file in files for size in Folder(spark, unquote(file)).row_group_sizes()]
-        if 2 * len(sizes) < cores and sum(sizes) >= MIN_ROWS_TO_SPREAD:
-            return table.repartition(cores, "_metadata.row_index")
+        tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
+        if tasks > 2 * len(sizes):
+            return table.repartition(tasks, "_metadata.row_index")
     return table
 
 

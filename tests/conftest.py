@@ -71,7 +71,7 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(splits, "COPIES_PER_TASK", 7)
     monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
-    monkeypatch.setattr(tables, "MIN_ROWS_TO_SPREAD", 1)
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_TASK", 1)
     monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 20)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_SUM_BYTES", 0)

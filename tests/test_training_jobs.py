@@ -22,6 +22,7 @@ from staycast.plans.experiments import search_settings
 from staycast.plans.promotion import retrain_and_promote
 from staycast.plans.training import fine_tune, train_model
 from staycast.queries import training as queries
+from staycast.session import concurrently
 from staycast.sources.tables import load
 from staycast.subscribers import COLUMNS
 from tests.brute_force import pairwise_auc
@@ -61,6 +62,21 @@ def test_the_saved_model_reproduces_the_metrics(spark, export, output):
     assert leavers.precision == approx(test[test.prediction == 1].label.mean())
 
 
+def test_the_full_schedule_stops_early_and_repeats_exactly(spark, tiny_dir):
+    summary, log, trials = concurrently(
+        spark,
+        lambda: queries.train_churn_model(spark, tiny_dir).first(),
+        lambda: queries.training_history(spark, tiny_dir).sort("epoch_no").collect(),
+        lambda: queries.hyperparameter_search(spark, tiny_dir).sort("trial_no").collect(),
+    )
+    (best,) = [epoch for epoch in log if epoch.is_best]
+    assert (summary.best_epoch, summary.val_auc) == (best.epoch_no, best.val_auc)
+    assert summary.epochs_run == len(log) == best.epoch_no + 15
+    assert log[0].learning_rate == 0.001 > log[-1].learning_rate
+    assert trials[1][1:3] == (0.001, 0.3)
+    assert trials[1].val_auc == max(epoch.val_auc for epoch in log[:5])
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, tiny_dir):
     rows = queries.train_resume(spark, tiny_dir).sort("attempt", "epoch_no").collect()
     resumed, straight = rows[:6], rows[6:]
