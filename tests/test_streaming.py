@@ -90,6 +90,15 @@ def test_scoring(spark, tmp_path, output, whole_feed, model, as_if_large, start,
     assert_agree(read(spark, output.path), sql, whole_feed)
 
 
+def test_a_flood_of_one_update_is_thinned_before_the_shuffle(spark, tmp_path, output):
+    made_up.write_updates(tmp_path / "feed" / "0.parquet", [made_up.update(1, 0)] * 30_000)
+    stream = monitors.QUALITY_MONITOR.start(spark, str(tmp_path / "feed"), output.path)
+    stream.awaitTermination()
+    operators = {state.operatorName: state for state in stream.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert monitors.QUALITY_MONITOR.read(spark, output.path).first().n_updates == 1
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, output):
     landing, leaver = tmp_path / "landing", made_up.subscriber(churn=" Yes", total_charges=" ")
     landing.mkdir()

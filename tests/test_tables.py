@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.sources.folders import Folder
-from staycast.sources.tables import KeyedTable, Table, open_table, small_frame, stage
+from staycast.sources.tables import KeyedTable, Table, load_spread, open_table, small_frame, stage
 
 
 def test_a_write_replaces_the_rows_and_a_failed_one_does_not(spark, output):
@@ -36,6 +38,15 @@ def test_upserts_agree_with_a_dictionary_across_snapshots(spark, output, as_if_l
     assert kinds == ["full", "changes", "changes"] * 2 + ["full", "changes"]
 
 
+@pytest.mark.parametrize("row_groups, is_shuffled", [(1, True), (6, False)])
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path, row_groups, is_shuffled):
+    ids = pa.table({"id": range(60_000)})
+    pq.write_table(ids, tmp_path / "ids.parquet", row_group_size=len(ids) // row_groups)
+    rows = load_spread(spark, str(tmp_path), "ids")
+    assert rows.sort("id").toArrow() == ids
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_shuffled
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
