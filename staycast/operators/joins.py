@@ -26,13 +26,21 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table of plain values that has one row per key.
 
-    The table is measured first. A small one is broadcast, and the rows do not move. Otherwise the
-    rows of each frequent key are spread over many tasks, which all get a copy of its table row.
+    The table is measured first. A small one is broadcast, and the rows do not move.
     """
     table = stage(table)
     if _size_in_bytes(table) <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, which are read twice, to a table of any size that has few rows per key.
+
+    The rows of each frequent key are spread over many tasks, which all get its table rows.
+    """
     key, salts = row_hash(on, 0), parallelism(rows.sparkSession)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     spread = F.when(key.isin(hot_keys), salts).otherwise(1).cast("bigint")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -85,6 +87,18 @@ class Folder:
         files.deleteOnExit(path)
         return folder
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """A new scratch folder that is removed when the context ends."""
+        folder = cls.scratch(spark, purpose)
+        try:
+            yield folder
+        finally:
+            files, path = folder._resolve()
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
 
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,14 +51,29 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space, where they outlive any executor."""
+def stage(rows: DataFrame, within: Folder | None = None, **options: str) -> DataFrame:
+    """Compute rows once into shared scratch space, where they outlive any executor.
+
+    They last as long as the folder ``within``, or else as long as the session.
+    """
     spark = rows.sparkSession
-    path = (Folder.scratch(spark, "stage") / "rows").path
-    rows.write.parquet(path)
+    path = ((within or Folder.scratch(spark, "stage")) / f"rows-{uuid.uuid4().hex}").path
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """The rows, and a function that gives an aggregate of them once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, aggregate.alias("value")), lambda: observation.get["value"]
+
+
+def stage_counted(rows: DataFrame, within: Folder | None = None) -> tuple[DataFrame, int]:
+    """Stage rows and count them in the same pass."""
+    rows, count = measured(rows, F.count("*"))
+    return stage(rows, within), count()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few tuples, such as fitted state or metrics, as a DataFrame that is written as one file."""
     struct = StructType.fromDDL(schema)
