@@ -4,8 +4,8 @@ After Lee et al., "Deduplicating training data makes language models better" (20
 brings equal passages side by side. Sorting suffixes moves dozens of bytes for each byte of text, so
 the text is first reduced in two ways that cannot change the result:
 
-* Every window of the minimum length holds a probe, a shorter string picked by its content alone. If
-  a probe occurs once in the corpus, no window around it repeats. What is left are the pieces.
+* Every window of the minimum length picks a probe, a shorter string in it, by its content alone. If
+  a probe is picked in one place only, its windows cannot repeat. What is left are the pieces.
 * Identical pieces are repeated as a whole, and enter the suffix array once.
 """
 
@@ -163,45 +163,51 @@ def _blocks(texts: DataFrame, limit: int, work: Folder) -> tuple[DataFrame, int]
 
 
 def _pieces(blocks: DataFrame, size: int, length: int, probe: int, id_type: str) -> DataFrame:
-    """The stretches of text whose windows hold no probe that is unique in the corpus."""
-    choices = length - probe + 1
-    shards = math.ceil(2 * size / (choices + 1) / PROBES_PER_SHARD)
+    """The stretches of text whose windows pick no probe that is unique in the corpus."""
+    shards = math.ceil(2 * size / (length - probe + 2) / PROBES_PER_SHARD)
 
     def ask(block: int, cell: bytes) -> Iterator[Cell]:
-        _, numbers, keys = _probes(*unpack(cell), length, probe)
-        return deal(block, shard_of(keys, shards), keys, np.bincount(numbers).clip(0, 2))
+        probes = _Probes(*unpack(cell), length, probe)
+        counts = np.bincount(probes.numbers).clip(0, 2)
+        return deal(block, shard_of(probes.keys, shards), probes.keys, counts)
 
     def answer(shard: int, sources, keys, counts) -> Iterator[Cell]:
         return deal(shard, sources, totals_by_key(keys, counts)[0] == 1)
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        data, lengths = unpack(block["cell"][0].as_py())
-        places, numbers, _ = _probes(data, lengths, length, probe)
-        unique = np.zeros(len(data) + choices - 1, bool)
-        unique[places] = received(replies)[1][numbers]
-        possible = np.zeros(len(data), bool)
-        possible[window_starts(lengths, length)] = True
-        return _covered(block, possible & ~sliding(np.maximum, unique, choices), length)
+        probes = _Probes(*unpack(block["cell"][0].as_py()), length, probe)
+        return _covered(block, probes.windows_left(received(replies)[1] > 0), length)
 
     answers = relay(send(blocks.select("target", "cell"), ask), answer)
     together = blocks.groupBy("target").cogroup(answers.groupBy("target"))
     return together.applyInArrow(cut, f"id {id_type}, start long, stop long, bytes binary")
 
 
-def _probes(data: np.ndarray, lengths: np.ndarray, length: int, probe: int) -> tuple:
-    """The places of a block's probes, the number of each one's hash, and the sorted hashes.
+class _Probes:
+    """A block's probes: their ``places``, and the ``numbers`` of their hashes in sorted ``keys``.
 
     A window picks all its probes whose first bytes draw the lowest lot, so equal windows pick alike.
     """
-    choices = length - probe + 1
-    lots = (words_at_each_byte(data, probe) * np.uint64(0x9E3779B97F4A7C15) >> 33).astype(np.int32)
-    starts = window_starts(lengths, length)
-    lowest = np.full(len(data) + choices - 1, -1, np.int32)
-    lowest[starts + choices - 1] = sliding(np.minimum, lots, choices)[starts]
-    places = np.flatnonzero(sliding(np.maximum, lowest, choices) == lots)
-    keys = as_key(hash_windows(data, places, probe))
-    numbers, firsts = number_groups(keys)
-    return places, numbers, keys[firsts]
+
+    def __init__(self, data: np.ndarray, lengths: np.ndarray, length: int, probe: int):
+        self.choices = choices = length - probe + 1
+        mixed = words_at_each_byte(data, probe) * np.uint64(0x9E3779B97F4A7C15)
+        self.lots = (mixed >> 34).astype(np.int32)
+        starts = window_starts(lengths, length)
+        self.lowest = np.full(len(data), -1, np.int32)
+        self.lowest[starts] = sliding(np.minimum, self.lots, choices)[starts]
+        reach = np.pad(self.lowest, (choices - 1, 0), constant_values=-1)
+        self.places = np.flatnonzero(sliding(np.maximum, reach, choices) == self.lots)
+        keys = as_key(hash_windows(data, self.places, probe))
+        self.numbers, firsts = number_groups(keys)
+        self.keys = keys[firsts]
+
+    def windows_left(self, is_unique: np.ndarray) -> np.ndarray:
+        """For each position, whether a window starts there that picks none of the unique keys."""
+        unique = self.places[is_unique[self.numbers]]
+        lots = np.full(len(self.lots) + self.choices - 1, 2**30, np.int32)
+        lots[unique] = self.lots[unique]
+        return (self.lowest >= 0) & (sliding(np.minimum, lots, self.choices) != self.lowest)
 
 
 def _covered(block: pa.Table, windows: np.ndarray, length: int) -> pa.Table:
