@@ -13,7 +13,6 @@ MARKER = "▁"
 # The numbers that the model's protobuf schema gives to kinds of pieces and of models.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-NEVER_CHOSEN = -1e9
 
 
 @dataclass(frozen=True)
@@ -62,12 +61,16 @@ class PieceModel:
         if self.adds_prefix:
             steps.append(normalizers.Prepend(" "))
         tokenizer.normalizer = normalizers.Sequence(steps)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
-        if self.algorithm == BPE and (own := self._of_kind(USER_DEFINED)):
+        cuts = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        own = self._of_kind(USER_DEFINED)
+        if self.algorithm == BPE and own:
             longest_first = "|".join(map(re.escape, sorted(own, key=len, reverse=True)))
-            apart = pre_tokenizers.Split(Regex(longest_first), "isolated")
-            tokenizer.pre_tokenizer = pre_tokenizers.Sequence([tokenizer.pre_tokenizer, apart])
+            cuts.append(pre_tokenizers.Split(Regex(longest_first), "isolated"))
             tokenizer.model.ignore_merges = True
+        if self.byte_fallback and (self.algorithm == UNIGRAM or own):
+            # Where pieces are looked up whole, a text must not spell the name of a byte piece.
+            cuts.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
         return tokenizer
 
     def has_independent_words(self) -> bool:
@@ -88,15 +91,13 @@ class PieceModel:
         described = zip(self.pieces, self.scores, self.kinds)
         return {piece: score for piece, score, kind in described if kind == wanted}
 
-    def _unigram(self) -> models.Unigram:
+    def _names(self) -> list[str]:
         """No normalised text has a space, so a space in its name keeps a piece from matching."""
-        lowest = min(self._of_kind(NORMAL).values())
-        entries = []
-        for piece, score, kind in zip(self.pieces, self.scores, self.kinds):
-            if kind in (NORMAL, USER_DEFINED):
-                entries.append((piece, score))
-            else:
-                entries.append((piece, NEVER_CHOSEN) if kind == BYTE else (f" {piece}", lowest))
+        hidden = (UNKNOWN, CONTROL, UNUSED)
+        return [" " * (kind in hidden) + piece for piece, kind in zip(self.pieces, self.kinds)]
+
+    def _unigram(self) -> models.Unigram:
+        entries = list(zip(self._names(), self.scores))
         return models.Unigram(entries, self.kinds.index(UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
@@ -112,10 +113,11 @@ class PieceModel:
             for cut in range(1, len(piece))
             if piece[:cut] in scores and piece[cut:] in scores
         )
+        names = self._names()
         return models.BPE(
-            {piece: number for number, piece in enumerate(self.pieces)},
+            {name: number for number, name in enumerate(names)},
             [merge[2:] for merge in merges],
-            unk_token=self.pieces[self.kinds.index(UNKNOWN)],
+            unk_token=names[self.kinds.index(UNKNOWN)],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )
