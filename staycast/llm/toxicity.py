@@ -13,18 +13,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import quoted
 from staycast.llm.support.arrays import distinct, find, lists, owners
 from staycast.llm.support.frames import annotate, share, store_measured, sum_over, text_of
-from staycast.llm.support.words import chunks, folded_words
+from staycast.llm.support.words import Words, chunks, folded_words
 from staycast.sources.folders import Folder
 
 MAX_CANDIDATES = 200_000
-MIN_POSITIVES_PER_WORD = 3
-MIN_EVIDENCE = 3.0
+STEM_LETTERS = 5
+MIN_POSITIVES_PER_WORD = 2
+MIN_EVIDENCE = 2.0
 DOCS_PER_CLASSIFIER = 50_000
 STEPS = 400
 LEARNING_RATE = 0.1
@@ -33,7 +35,7 @@ SPARSITY = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the presence of words, which are known by their hashes."""
+    """A linear classifier over the presence of words and word stems, which are known by their hashes."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -62,15 +64,15 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_positives: int = 20_000,
-    max_words: int = 2_000,
+    max_words: int = 5_000,
 ) -> ToxicityModel:
     """Learn from the ids of ``confirmed`` toxic documents; ``prior`` is the toxic share of all.
 
     At most ``max_positives`` ids are used, chosen by hash; null and unknown ids are ignored, and
     equal positive texts count once. Every document serves as unlabelled text. The features are the
-    ``max_words`` words that the positives overuse most clearly. Each share of the corpus trains one
-    classifier against all positives, and the classifiers are averaged. Without any such word, as
-    for empty tables, every text scores the prior.
+    ``max_words`` words and stems that the positives overuse most clearly. Each share of the corpus
+    trains one classifier against all positives, and the classifiers are averaged. Without any such
+    word, as for empty tables, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
@@ -190,16 +192,31 @@ def _with_features(texts: DataFrame, words: np.ndarray) -> DataFrame:
 
 def _word_sets(texts: pa.Array) -> pa.Array:
     words = folded_words(texts)
-    text, word = np.divmod(distinct(owners(words.counts) << 32 | words.ids), 1 << 32)
-    return lists(np.bincount(text, minlength=len(texts)), words.hashes()[word])
+    forms = _forms(words)
+    known = distinct(np.concatenate(forms))
+    features = _present(words, forms, known)
+    return pa.ListArray.from_arrays(features.offsets, known[features.values.to_numpy()])
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> pa.Array:
     words = folded_words(texts)
-    features = find(known, words.hashes())[words.ids]
-    places = np.flatnonzero(features >= 0)
-    text, feature = np.divmod(distinct(words.text_at(places) << 32 | features[places]), 1 << 32)
-    return lists(np.bincount(text, minlength=len(texts)), feature)
+    return _present(words, _forms(words), known)
+
+
+def _forms(words: Words) -> list[np.ndarray]:
+    """The hashes of the distinct words and of their stems, which inflected forms share."""
+    stems = pc.utf8_slice_codeunits(words.vocabulary.cast(pa.large_string()), 0, STEM_LETTERS)
+    return [words.hashes(), words._replace(vocabulary=stems.cast(pa.large_binary())).hashes()]
+
+
+def _present(words: Words, forms: list[np.ndarray], known: np.ndarray) -> pa.Array:
+    """For each text, the sorted indices of the known words and stems that it has."""
+    text, entries = owners(words.counts), []
+    for hashes in forms:
+        features = find(known, hashes)[words.ids]
+        entries.append((text << 32 | features)[features >= 0])
+    entries = distinct(np.concatenate(entries))
+    return lists(np.bincount(entries >> 32, minlength=len(words.counts)), entries & (2**32 - 1))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
