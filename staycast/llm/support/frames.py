@@ -18,7 +18,7 @@ from staycast.functions.columns import quoted
 from staycast.llm.support.words import CHUNK_BYTES, chunks
 from staycast.operators.joins import salted_join
 from staycast.sources.folders import Folder
-from staycast.sources.tables import measured, stage
+from staycast.sources.tables import stage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so the size of a row group is checked after every row.
@@ -123,9 +123,9 @@ def store(rows: DataFrame, within: Folder | None = None) -> DataFrame:
 def store_measured(
     rows: DataFrame, aggregate: Column, within: Folder | None = None
 ) -> tuple[DataFrame, int]:
-    """Store rows and take a count, sum or maximum of them in the same pass; 0 if there are none."""
-    rows, value = measured(rows, aggregate)
-    return store(rows, within), value() or 0
+    """Store rows and take a count, sum or maximum of what was stored; 0 if there are none."""
+    stored = store(rows, within)
+    return stored, stored.agg(aggregate).first()[0] or 0
 
 
 def sum_over(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
