@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.columns import any_of, constant
 from staycast.operators.joins import join_on, look_up
-from staycast.sources.tables import stage
+from staycast.sources.tables import stage, stage_counted
 
 RANGE = "_range"
 ROWS_PER_RANGE = 250_000
@@ -34,9 +34,8 @@ def _range_count(n_rows: int) -> int:
     return 1 if needed <= 1 else min(max(needed, MIN_RANGES), MAX_RANGES)
 
 
-def _cut_points(rows: DataFrame, key: str) -> list[float]:
+def _cut_points(rows: DataFrame, key: str, n_rows: int) -> list[float]:
     """Keys that cut the rows into even ranges, from a sample of a few keys per range."""
-    n_rows = rows.count()
     n_ranges = _range_count(n_rows)
     if n_ranges == 1:
         return []
@@ -63,8 +62,8 @@ class Ranged:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], key: str, few_groups: bool = False) -> Ranged:
         """Compute the rows once and cut them evenly, however their finite keys are spread."""
-        rows = stage(rows)
-        return replace(cls.at(rows, by, key, _cut_points(rows, key)), few_groups=few_groups)
+        rows, n_rows = stage_counted(rows)
+        return replace(cls.at(rows, by, key, _cut_points(rows, key, n_rows)), few_groups=few_groups)
 
     @classmethod
     def at(cls, rows: DataFrame, by: Sequence[str], key: str, cuts: Sequence[float]) -> Ranged:
@@ -152,8 +151,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
     If they are too many for one range, Spark sorts them into ordered partitions, which are written
     with each row's place in its partition. Only the partitions' sizes are collected, as offsets.
     """
-    rows = stage(rows)
-    n_rows = rows.count()
+    rows, n_rows = stage_counted(rows)
     if _range_count(n_rows) == 1:
         place = F.row_number().over(Window.orderBy(*order)) - 1
         return rows.withColumn(name, place.cast("bigint")), n_rows

@@ -41,17 +41,10 @@ class Folder:
         found = [status.getPath().toString() for status in files.globStatus(path) or []]
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
-    def size(self) -> int:
-        """The bytes of all files in and below this folder."""
-        files, path = self._resolve()
-        return files.getContentSummary(path).getLength()
-
-    def row_group_sizes(self) -> list[int]:
-        """The rows in each row group of the Parquet file at this path, from its footer."""
-        files, path = self._resolve()
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(files.getConf(), path)
-        return [group.getRowCount() for group in footer.getBlocks()]
+    def matches(self, pattern: str) -> bool:
+        """Whether any path in this folder matches a glob pattern."""
+        files, path = (self / pattern)._resolve()
+        return bool(files.globStatus(path))
 
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""

@@ -5,23 +5,23 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staycast.functions.columns import row_hash
 from staycast.sources.folders import Folder
 
-MAX_FILES_TO_SPREAD = 16
-MIN_ROWS_PER_TASK = 15_000
 CHANGES_PER_SNAPSHOT = 16
 KEY_FILE = "key.json"
+LAYOUT_FILE = "layout.json"
 REMOVED = "_removed"
+PART = "key_part"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,23 +34,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for jobs that do much work on every row.
-
-    Spark cannot share a Parquet row group among tasks. A table of a few files with too few row
-    groups to occupy half of the cores is dealt out. A large table has plenty, and is not shuffled.
-    """
-    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    # The list stays in the JVM, since a large table's would take minutes to fetch.
-    files = table._jdf.inputFiles()
-    if len(files) <= MAX_FILES_TO_SPREAD:
-        sizes = [size for file in files for size in Folder(spark, unquote(file)).row_group_sizes()]
-        tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
-        if tasks > 2 * len(sizes):
-            return table.repartition(tasks, "_metadata.row_index")
-    return table
-
-
 def stage(rows: DataFrame, within: Folder | None = None, **options: str) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor.
 
@@ -62,16 +45,14 @@ def stage(rows: DataFrame, within: Folder | None = None, **options: str) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
-    """The rows, and a function that gives an aggregate of them once they have been written."""
-    observation = Observation()
-    return rows.observe(observation, aggregate.alias("value")), lambda: observation.get["value"]
-
-
 def stage_counted(rows: DataFrame, within: Folder | None = None) -> tuple[DataFrame, int]:
-    """Stage rows and count them in the same pass."""
-    rows, count = measured(rows, F.count("*"))
-    return stage(rows, within), count()
+    """Stage rows and count them, which reads only the files' footers.
+
+    Observing the write would save that job, but in Spark 4.1 a session that has observed anything
+    can no longer apply MLlib's logistic regression.
+    """
+    staged = stage(rows, within)
+    return staged, staged.count()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -112,10 +93,22 @@ class Table:
     def __init__(self, folder: Folder, schema: StructType | None = None):
         self.folder = folder
         self.schema = schema
+        self._finished: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        return Version.parse_all(self.folder.find("v*/_SUCCESS"))
+        """The finished writes, oldest first. Once some are known, only later ones are looked up."""
+        if not self._finished:
+            self._finished = Version.parse_all(self.folder.find("v*/_SUCCESS"))
+        else:
+            later = self._begun_later()
+            self._finished += [v for v in later if (self.folder / v.name / "_SUCCESS").exists()]
+        return list(self._finished)
+
+    def expired(self, keep: int = 1) -> list[str]:
+        """The folders that none of the last ``keep`` full copies needs. Their owner may drop them."""
+        versions = self.versions()
+        needed = [place for place, version in enumerate(versions) if version.kind == "full"][-keep:]
+        return [(self.folder / version.name).path for version in versions[: min(needed, default=0)]]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -141,10 +134,17 @@ class Table:
         start = max(place for place, version in enumerate(versions) if version.kind == "full")
         return versions[start:]
 
+    def _begun_later(self) -> list[Version]:
+        """The writes, finished or not, after the last known one. Their numbers have no gaps."""
+        begun, number = [], self._finished[-1].number if self._finished else 0
+        while found := Version.parse_all(self.folder.find(f"v{number + 1:06d}-*")):
+            begun, number = begun + found, number + 1
+        return begun
+
     def _commit(
         self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
     ) -> Version:
-        begun = Version.parse_all(self.folder.find("v*"))
+        begun = self.versions() + self._begun_later()
         version = Version(begun[-1].number + 1 if begun else 1, kind, tag)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet((self.folder / version.name).path, partitionBy=list(partition_by))
@@ -163,11 +163,19 @@ class KeyedTable(Table):
     An upsert writes only its own rows. After ``CHANGES_PER_SNAPSHOT`` of them the table is written
     out in full, which bounds what a reader has to merge. If the rows have the column ``REMOVED``,
     those where it is true are kept as a record of the removal but hidden from readers.
+
+    A new table may be divided into ``parts`` by a hash of the key, so that looking up a few keys
+    reads only their parts. It keeps that number for good.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str]):
+    def __init__(self, folder: Folder, key: Sequence[str], parts: int = 1):
         super().__init__(folder)
-        self.key = list(key)
+        self.key, self.parts = list(key), parts
+        if (folder / LAYOUT_FILE).exists():
+            layout = json.loads(folder.read_bytes(LAYOUT_FILE))
+            self.parts, self.schema = layout["parts"], StructType.fromJson(layout["schema"])
+        elif (folder / KEY_FILE).exists():
+            self.parts = 1
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
         """Add rows, replacing stored ones with the same key. Null keys match each other."""
@@ -183,9 +191,12 @@ class KeyedTable(Table):
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows, removed or not, of some keys.
 
-        If ``wanted`` is a stored table that Spark finds small, only their rows are shuffled.
+        ``wanted`` should be a stored table. If Spark finds it small, only its rows are shuffled.
         """
-        rows = self._with_versions(self._current())
+        touched = None
+        if self.parts > 1:
+            touched = [part for (part,) in wanted.select(self._part()).distinct().collect()]
+        rows = self._with_versions(self._current(), touched)
         return self._newest(rows.join(wanted, self._same_key(rows, wanted), "left_semi"))
 
     def read_unmerged(self) -> DataFrame:
@@ -195,9 +206,26 @@ class KeyedTable(Table):
     def _commit(
         self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
     ) -> Version:
+        schema = rows.schema
+        if self.parts > 1:
+            if not (self.folder / LAYOUT_FILE).exists():
+                layout = {"parts": self.parts, "schema": schema.jsonValue()}
+                self.folder.write_bytes(LAYOUT_FILE, json.dumps(layout).encode())
+            rows, partition_by = rows.withColumn(PART, self._part()).hint("rebalance", PART), [PART]
         if not (self.folder / KEY_FILE).exists():
             self.folder.write_bytes(KEY_FILE, json.dumps(self.key).encode())
-        return super()._commit(rows, kind, tag, partition_by)
+        version = super()._commit(rows, kind, tag, partition_by)
+        self.schema = schema
+        return version
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if self.parts == 1:
+            return super()._scan(versions)
+        paths = [(self.folder / version.name).path for version in versions]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _part(self) -> Column:
+        return F.pmod(row_hash(self.key, 0), F.lit(self.parts))
 
     def _merged(self) -> DataFrame:
         snapshot, *changes = self._current()
@@ -207,10 +235,15 @@ class KeyedTable(Table):
         unchanged = old.join(new, self._same_key(old, new), "left_anti")
         return unchanged.unionByName(self._newest(self._with_versions(changes)))
 
-    def _with_versions(self, versions: Sequence[Version]) -> DataFrame:
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint")
-        return self._scan(versions).withColumn("_version", number)
+    def _with_versions(
+        self, versions: Sequence[Version], parts: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Spark applies a filter on the path to the list of files, before it opens any."""
+        path, rows = F.col("_metadata.file_path"), self._scan(versions)
+        if parts is not None:
+            rows = rows.where(path.rlike(f"/{PART}=({'|'.join(map(str, parts))})/[^/]*$"))
+        folder = F.substring_index(path, "/", -3 if self.parts > 1 else -2)
+        return rows.withColumn("_version", F.regexp_extract(folder, "^v([0-9]+)", 1).cast("bigint"))
 
     def _newest(self, versioned: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))

@@ -37,15 +37,21 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_risk_tracking(
-    spark: SparkSession, feed: str, model: ChurnModel | Source, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    feed: str,
+    model: ChurnModel | Source,
+    output: str,
+    pace: Pace = Pace(),
+    parts: int = 16,
 ) -> StreamingQuery:
     """Keep each account's current risk, and whether it has just passed 0.5, in the table ``risk``.
 
     A row also holds the account's last two scored updates. Those are the same for any order or
     repetition of the feed, so the table is all the state there is, and does not grow with the feed.
+    A new table is divided into ``parts``, and a batch reads only those that hold its accounts.
     """
     model, folder = ChurnModel.load(spark, model), Folder(spark, output)
-    table = _risk_table(folder)
+    table = _risk_table(folder, parts)
     scored = model.score(placeable(read_updates(spark, feed, pace)), SUBSCRIBERS)
     scores = scored.where(F.isnotnull("probability")).select(ACCOUNT, *ORDER, "probability")
 
@@ -55,13 +61,14 @@ def start_risk_tracking(
         arrived = F.collect_list(F.struct(*ORDER, "probability")).alias("last_two")
         accounts = latest_updates(batch.distinct(), per_account=2).groupBy(ACCOUNT).agg(arrived)
         known = F.col("last_two")
-        if table.exists():
-            accounts = stage(accounts)
-            stored = table.read_keys(accounts).select(ACCOUNT, F.col("last_two").alias("stored"))
-            accounts = accounts.join(stored, ACCOUNT, "left")
-            known = F.coalesce(F.array_union(known, "stored"), known)
-        last_two = F.slice(F.sort_array(known, asc=False), 1, 2).alias("last_two")
-        table.upsert(_with_risk(accounts.select(ACCOUNT, last_two)), batch_tag(batch_id))
+        with Folder.temporary(spark, "batch") as work:
+            if table.exists():
+                accounts = stage(accounts, work)
+                stored = table.read_keys(accounts).select(ACCOUNT, known.alias("stored"))
+                accounts = accounts.join(stored, ACCOUNT, "left")
+                known = F.coalesce(F.array_union(known, "stored"), known)
+            last_two = F.slice(F.sort_array(known, asc=False), 1, 2).alias("last_two")
+            table.upsert(_with_risk(accounts.select(ACCOUNT, last_two)), batch_tag(batch_id))
 
     return pace.start(scores.writeStream.foreachBatch(merge), folder)
 
@@ -84,5 +91,5 @@ def _with_risk(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _risk_table(output: Folder) -> KeyedTable:
-    return KeyedTable(output / "risk", [ACCOUNT])
+def _risk_table(output: Folder, parts: int = 1) -> KeyedTable:
+    return KeyedTable(output / "risk", [ACCOUNT], parts)

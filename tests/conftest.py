@@ -36,13 +36,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,7 +78,6 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(splits, "COPIES_PER_TASK", 7)
     monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
-    monkeypatch.setattr(tables, "MIN_ROWS_PER_TASK", 1)
     monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 20)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_SUM_BYTES", 0)

@@ -6,6 +6,7 @@ import csv
 import io
 import math
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -51,6 +52,18 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType = SCHEMA) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The rows, and a function that tells how often they have been read so far."""
+    size, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), lambda: seen.value / size
+
+
 def write_updates(path: Path, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(UPDATE_SCHEMA)), path)

@@ -3,13 +3,12 @@ from __future__ import annotations
 import random
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.sources.folders import Folder
-from staycast.sources.tables import KeyedTable, Table, load_spread, open_table, small_frame, stage
+from staycast.sources.tables import KeyedTable, Table, open_table, small_frame, stage
 
 
 def test_a_write_replaces_the_rows_and_a_failed_one_does_not(spark, output):
@@ -38,13 +37,36 @@ def test_upserts_agree_with_a_dictionary_across_snapshots(spark, output, as_if_l
     assert kinds == ["full", "changes", "changes"] * 2 + ["full", "changes"]
 
 
-@pytest.mark.parametrize("row_groups, is_shuffled", [(1, True), (6, False)])
-def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path, row_groups, is_shuffled):
-    ids = pa.table({"id": range(60_000)})
-    pq.write_table(ids, tmp_path / "ids.parquet", row_group_size=len(ids) // row_groups)
-    rows = load_spread(spark, str(tmp_path), "ids")
-    assert rows.sort("id").toArrow() == ids
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_shuffled
+def test_looking_up_keys_opens_only_their_parts(spark, output, tmp_path):
+    table = KeyedTable(output, ["id"], parts=8)
+    table.upsert(spark.range(0).withColumn("step", F.lit(0)))
+    assert open_table(output).read().collect() == []
+    for step in (1, 2):
+        table.upsert(spark.range(0, 100, step).withColumn("step", F.lit(step)))
+    assert sorted(open_table(output).read().collect()) == [(n, 2 - n % 2) for n in range(100)]
+
+    # Made-up damage to every file that holds neither key.
+    for path in tmp_path.glob("output/v000002*/*/*.parquet"):
+        if not {7, 8} & set(pq.read_table(path)["id"].to_pylist()):
+            path.write_bytes(b"not Parquet")
+    wanted = stage(spark.range(7, 9))
+    assert sorted(KeyedTable(output, ["id"]).read_keys(wanted).collect()) == [(7, 1), (8, 2)]
+
+
+def test_known_versions_are_not_listed_again(spark, output, monkeypatch):
+    table, other = Table(output), Table(output)
+    for writer in (table, other, table):
+        writer.write(spark.range(1))
+    patterns, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda *call: patterns.append(call[1]) or find(*call))
+    assert [path[-12:] for path in table.expired(keep=2)] == ["v000001-full"]
+    assert patterns == ["v000003-*", "v000004-*"]
+
+
+def test_a_temporary_folder_goes_with_its_context(spark):
+    with Folder.temporary(spark, "test") as folder:
+        assert stage(spark.range(3), folder).count() == 3
+    assert not folder.exists()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
