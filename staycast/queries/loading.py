@@ -8,32 +8,39 @@ from staycast.functions.numbers import without_nan
 from staycast.operators import reports
 from staycast.plans.accounts import merge_monthly
 from staycast.plans.ingest import clean_export, validate_export
-from staycast.sources.csv import blank_headers, infer_types_by_file
+from staycast.sources.csv import MALFORMED, blank_headers, infer_types_by_file, scan_csv, write_csv
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread
+from staycast.sources.tables import load
 from staycast.subscribers import SCHEMA
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types, to spot numbers that arrive as text."""
-    lines = blank_headers(load_spread(spark, data_dir, "export_lines"))
+    lines = blank_headers(load(spark, data_dir, "export_lines"))
     return infer_types_by_file(lines, SCHEMA.names)
 
 
+def csv_multiline_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the export over as CSV files and read them back, line breaks in fields included."""
+    files = (Folder.scratch(spark, "handover") / "csv").path
+    write_csv(load(spark, data_dir, "subscribers_raw").select(*SCHEMA.names), files)
+    return scan_csv(spark, files, SCHEMA, line_breaks=True).drop(MALFORMED)
+
+
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of each delivered file on its own, to find the sources of dirty data."""
-    return reports.quality_by_file(blank_headers(load_spread(spark, data_dir, "export_lines")))
+    return reports.quality_by_file(blank_headers(load(spark, data_dir, "export_lines")))
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as the cleaned, encoded table that feature building starts from."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     return clean_export(spark, export, Folder.scratch(spark, "cleaned").path)
 
 
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the export's sound rows on, quarantine the rest, and count each verdict."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     return validate_export(spark, export, Folder.scratch(spark, "validated").path)
 
 

@@ -1,7 +1,8 @@
-"""CSV exports: a lenient scan by header names, and a strict line-by-line check by position."""
+"""CSV exports: a lenient scan by header names, a strict check by position, and a writer."""
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from staycast.functions.columns import constant, quoted
+from staycast.functions.numbers import without_nan
 from staycast.functions.text import INTEGER_TEXT, NUMBER_TEXT, strip, to_number, to_whole_number
 from staycast.sources.folders import Folder
+from staycast.sources.records import marking_headers, text_lines, whole_records
 
 # What spreadsheets, databases and data frame tools write for a missing value.
 MISSING_MARKERS = (
@@ -20,6 +23,7 @@ MISSING_MARKERS = (
 )
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+MALFORMED = "malformed_record"
 
 # From the narrowest to the widest; a column takes the widest type that one of its values needs.
 INFERRED_TYPES = ["bigint", "double", "string"]
@@ -28,47 +32,86 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _PARTS_FOLDER = "file_name="
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files with a header, keeping every row.
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """Read CSV files with a header, keeping one row for every record that is not blank.
 
-    Headers match the names of ``schema`` whatever their case and punctuation, so ``StreamingTV``
-    is ``streaming_tv``. Missing markers, and values that do not fit their column's type, become
-    null. Without a schema, the types are inferred from all values.
+    Headers match the names of ``schema``, and each other, whatever their case and punctuation, so
+    ``StreamingTV`` is ``streaming_tv``. A file with other columns stops the job. Missing markers,
+    and values that do not fit their column's type, become null. Without a schema, the types are
+    inferred from all values.
+
+    In a record with too few or too many fields, no value is known to stand in its own column. All
+    its values are null, and ``malformed_record`` holds it as delivered. With ``line_breaks``, a
+    quoted field may span lines; that costs another pass, and one cut-off quote spoils what follows.
     """
-    text = spark.read.csv(
-        Folder(spark, path).require().path, header=True, escape='"', enforceSchema=False
-    )
+    lines = text_lines(spark.read, Folder(spark, path))
+    filled = strip("line") != ""
+    records = whole_records(lines) if line_breaks else marking_headers(lines.where(filled))
+    records = records.withColumn("line", F.rtrim("line", F.lit("\r"))).where(filled)
+    first = records.where("is_header").first()
+    if first is None and schema is None:
+        raise ValueError(f"There is no CSV header in {path}")
+    header = next(csv.reader([first.line])) if first else schema.names
     known = {_plain(name): name for name in (schema.names if schema else [])}
-    values = [_unless_missing(F.col(quoted(name))) for name in text.columns]
-    text = text.select(*values).toDF(*[known.get(_plain(name), name) for name in text.columns])
-    fields = [field for field in schema or _infer_schema(text) if field.name in text.columns]
-    return text.withColumns({field.name: _typed(field) for field in fields})
+    names = [known.get(_plain(name), name) for name in header]
+
+    plain_line = F.lower(F.regexp_replace("line", r"[^\p{L}\p{N},]", ""))
+    expected = ",".join(map(_plain, ",".join(header).split(",")))
+    complaint = F.concat(F.lit(f"Expected the columns {names}, but found others in "), "file")
+    is_data = F.when(~F.col("is_header"), True).when(plain_line != expected, F.raise_error(complaint))
+    split = records.where(is_data).select("line", split_fields(F.col("line")).alias("fields"))
+    fits = f"size(fields) = {len(names)}"
+    values = [f"IF({fits}, fields[{place}], NULL)" for place in range(len(names))]
+    text = split.selectExpr(*values, f"IF({fits}, NULL, line)").toDF(*names, MALFORMED)
+    types = schema or _infer_schema(text.drop(MALFORMED))
+    return text.withColumns({field.name: _typed(field) for field in types if field.name in names})
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of UTF-8 files, each with a header, in which all text stays as it is.
+
+    A field with a comma, quote or line break is quoted. Null and NaN are the empty field. Spark's
+    own writer would trim padding and leave a lone carriage return unquoted.
+    """
+
+    def record(values: list[Column]) -> Column:
+        def field(text: Column) -> Column:
+            doubled = F.replace(text, F.lit('"'), F.lit('""'))
+            wrapped = F.concat(F.lit('"'), doubled, F.lit('"'))
+            return F.when(text.rlike(r'[",\r\n]'), wrapped).otherwise(text)
+
+        texts = F.array(*(value.cast("string") for value in values))
+        return F.array_join(F.transform(texts, field), ",", "")
+
+    header = record([F.lit(name) for name in rows.columns])
+    values = [
+        without_nan(name) if sql_type in ("float", "double") else F.col(quoted(name))
+        for name, sql_type in rows.dtypes
+    ]
+    # The lower 33 bits of these ids are a row's place in its task's file.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    text = rows.select(F.concat_ws("\n", F.when(opens_file, header), record(values)))
+    # The first task writes a file even without rows, so it gets a header alone.
+    alone = rows.sparkSession.range(0, 1, 1, 1).select(header)
+    alone.union(text).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The lines below the headers of a folder's CSV files, as ``file_name`` and ``raw_line``.
+    """Every line after line 1 of a folder's CSV files, as ``file_name`` and ``raw_line``.
 
-    Lines stay whole so that a quarantine can show them as delivered: the separator and the quote
-    are set to Unicode noncharacters. An export too large for one file may come as a subfolder
-    ``file_name=<name>`` of parts, each with a header.
+    Lines stay whole so that a quarantine can show them as delivered. An export too large for one
+    file may come as a subfolder ``file_name=<name>`` of parts, each with a header.
     """
-    lines = reader.csv(
-        folder.require().path,
-        schema="raw_line string",
-        header=True,
-        sep="\uffff\ufffe",
-        quote="\ufdd0",
-        escape="\ufdd0",
-        lineSep="\n",
-        recursiveFileLookup=True,
-    )
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    lines = marking_headers(text_lines(reader, folder)).where("NOT is_header")
+    parent = F.substring_index(F.substring_index("file", "/", -2), "/", 1)
     # The name is escaped twice: once as a partition value, and once as part of a URI.
     parts_name = _unescape(_unescape(F.substr(parent, F.lit(len(_PARTS_FOLDER) + 1))))
-    own_name = _unescape(F.col("_metadata.file_name"))
+    own_name = _unescape(F.substring_index("file", "/", -1))
     return lines.select(
         F.when(parent.startswith(_PARTS_FOLDER), parts_name).otherwise(own_name).alias("file_name"),
-        F.rtrim("raw_line", F.lit("\r")).alias("raw_line"),
+        F.rtrim("line", F.lit("\r")).alias("raw_line"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.sources.csv import accepted_rows, parsed_schema, scan_csv
+from staycast.sources.csv import MALFORMED, accepted_rows, parsed_schema, scan_csv
 from staycast.sources.folders import Folder
 from staycast.sources.tables import open_table, stage
 from staycast.subscribers import SCHEMA
@@ -15,14 +15,15 @@ Source = DataFrame | str
 def read_source(spark: SparkSession, source: Source, many_scans: bool = False) -> DataFrame:
     """A DataFrame as it is, or the rows at a path: CSV, Parquet or another job's output table.
 
-    Of a table that CSV files were loaded into, these are the accepted rows. For a job with
+    A CSV record with the wrong number of fields is a row of nulls, which no job scores or learns
+    from. Of a table that CSV files were loaded into, these are the accepted rows. For a job with
     ``many_scans``, CSV is parsed only once and kept as Parquet.
     """
     if isinstance(source, DataFrame):
         return source
     folder = Folder(spark, source).require()
     if source.lower().endswith((".csv", ".csv.gz")) or folder.find("*.{csv,csv.gz}"):
-        rows = scan_csv(spark, source, SCHEMA)
+        rows = scan_csv(spark, source, SCHEMA).drop(MALFORMED)
         return stage(rows) if many_scans else rows
     table = open_table(folder)
     rows = table.read() if table.exists() else spark.read.parquet(source)

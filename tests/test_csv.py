@@ -1,17 +1,31 @@
 from __future__ import annotations
 
 import csv
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.operators.reports import quality_by_file
 from staycast.plans.ingest import ingest_csv, ingested_table
-from staycast.sources.csv import accepted_rows, quarantined_lines, scan_csv, split_fields
+from staycast.plans.scoring import score_accounts
+from staycast.queries.loading import csv_multiline_roundtrip
+from staycast.sources.csv import (
+    MALFORMED,
+    accepted_rows,
+    blank_headers,
+    quarantined_lines,
+    scan_csv,
+    split_fields,
+    write_csv,
+)
 from staycast.sources.inputs import read_source
 from staycast.sources.tables import Table, small_frame
+from staycast.streaming.ingest import load_summary, read_ingested, start_ingest
 from staycast.subscribers import COLUMNS, SCHEMA
-from tests.made_up import csv_line, subscriber
+from tests.made_up import csv_line, subscriber, write_tables
 
 HEADER = ",".join(COLUMNS)
 
@@ -79,18 +93,93 @@ def test_a_missing_input_is_named(spark, tmp_path, output):
         read_source(spark, str(tmp_path / "nowhere"))
 
 
+def test_no_line_is_lost_to_control_characters_a_blank_header_or_splits(
+    spark, tmp_path, output, setting
+):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    # Made-up damage.
+    lines = [csv_line(subscriber()), "\x00\x00", "\x1a", " ", csv_line(subscriber())] * 4
+    files = {"plain.csv": [HEADER, *lines], "blank_header.csv": ["", *lines]}
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, own in files.items():
+        (landing / name).write_text("\n".join(own))
+
+    start_ingest(spark, str(landing), (output / "stream").path).awaitTermination()
+    numbered = [(name, no, line) for name, own in files.items() for no, line in enumerate(own, 1)]
+    table = small_frame(spark, numbered, "file_name string, line_no long, raw_line string")
+    for summary in (
+        load_summary(ingest_csv(spark, str(landing), (output / "batch").path)),
+        load_summary(read_ingested(spark, (output / "stream").path)),
+        quality_by_file(blank_headers(table)),
+    ):
+        assert sorted(row[:3] for row in summary.collect()) == [(n, 8, 8) for n in sorted(files)]
+
+
+@pytest.mark.parametrize("name", ["_under.csv", "north/.dot.csv"])
+def test_a_file_that_spark_would_hide_is_named(spark, tmp_path, output, name):
+    path = tmp_path / "landing" / name
+    path.parent.mkdir(parents=True)
+    path.write_text(HEADER)
+    for landing in (tmp_path / "landing", path):
+        with pytest.raises(ValueError, match=f"would not read .*{path.name}"):
+            ingest_csv(spark, str(landing), output.path)
+
+
 def test_scan_matches_headers_loosely_and_keeps_every_row(spark, tmp_path):
-    path = tmp_path / "export.csv"
-    path.write_text('\ufeffcustomerID,StreamingTV,tenure,Note\nA," Yes",3.0,x\nB,N/A,ten,\nC\n')
-    rows = scan_csv(spark, str(path), SCHEMA)
-    assert rows.columns == ["customer_id", "streaming_tv", "tenure", "Note"]
-    assert rows.collect() == [("A", " Yes", 3, "x"), ("B", *[None] * 3), ("C", *[None] * 3)]
+    first = '\ufeffcustomerID,StreamingTV,tenure,Note\nA," Yes",3.0,x\nB,N/A,ten,\nC\n'
+    (tmp_path / "a.csv").write_text(first)
+    (tmp_path / "b.csv").write_text("\ncustomer_id,streaming_tv,Tenure,Note\r\nD,No,4,y\r\n")
+    rows = scan_csv(spark, str(tmp_path), SCHEMA)
+    assert rows.columns == ["customer_id", "streaming_tv", "tenure", "Note", MALFORMED]
+    assert rows.sort("customer_id").collect() == [
+        (None, None, None, None, "C"),
+        ("A", " Yes", 3, "x", None),
+        ("B", None, None, None, None),
+        ("D", "No", 4, "y", None),
+    ]
+    (tmp_path / "c.csv").write_text("tenure,customer_id,streaming_tv,Note\n")
+    with pytest.raises(Exception, match="found others in .*c.csv"):
+        scan_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_an_account_with_a_decimal_comma_gets_no_score(spark, tmp_path, model, output):
+    sound = csv_line(subscriber(monthly_charges=29.85))
+    (tmp_path / "accounts.csv").write_text("\n".join([HEADER, sound, sound.replace(".85", ",85")]))
+    scores = score_accounts(spark, str(tmp_path / "accounts.csv"), model, output.path)
+    assert sorted(row.probability is None for row in scores.collect()) == [False, True]
+
+
+@pytest.mark.parametrize("split_bytes", [97, 2**20])
+def test_quoted_line_breaks_survive_any_splitting(spark, tmp_path, setting, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    rng = random.Random(1)
+    texts = ["".join(rng.choices('a ",\\é\r\n\n', k=rng.randrange(9))) or None for _ in range(240)]
+    rows = [*zip(texts[::2], texts[1::2]), (None, None), ("long\n" * 70, "x" * 300), ("a", "b")]
+    write_csv(small_frame(spark, rows, "a string, b string").repartition(2), str(tmp_path / "ours"))
+    with open(tmp_path / "theirs.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    for name in ("ours", "theirs.csv"):
+        found = scan_csv(spark, str(tmp_path / name), line_breaks=True).collect()
+        assert Counter(found) == Counter((*row, None) for row in rows)
+
+
+def test_an_export_comes_back_from_csv_as_it_was(spark, tmp_path, tiny_dir):
+    kept = [subscriber(tenure=2**63 - 1, monthly_charges=-math.inf, contract=' a,"\r\n')] * 2
+    kept += [subscriber(monthly_charges=1e-300, churn="No\r"), dict.fromkeys(COLUMNS)]
+    marked = subscriber(monthly_charges=math.nan, gender="NA", partner="")
+    folder = write_tables(tmp_path, {"subscribers_raw": [*kept, marked]}, tiny_dir)
+    kept.append(subscriber(monthly_charges=None, gender=None, partner=None))
+    found = csv_multiline_roundtrip(spark, folder)
+    assert found.schema == SCHEMA
+    assert Counter(found.collect()) == Counter(tuple(map(row.get, COLUMNS)) for row in kept)
 
 
 def test_scan_infers_types_from_all_values(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text("whole,real,blank,none\n1,1,1,NA\nNA,2.5, ,\n")
-    types = [sql_type for _, sql_type in scan_csv(spark, str(path)).dtypes]
+    types = [sql_type for _, sql_type in scan_csv(spark, str(path)).drop(MALFORMED).dtypes]
     assert types == ["bigint", "double", "string", "double"]
 
 
