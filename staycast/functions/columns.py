@@ -50,3 +50,9 @@ def fingerprint(names: Iterable[str]) -> tuple[Column, Column]:
     """
     names = list(names)
     return row_hash(names, 1), row_hash(names, 2)
+
+
+def digest(names: Iterable[str]) -> Column:
+    """An aggregate that names a set of rows by their content, in whatever order they come."""
+    total = F.sum(row_hash(names, 0).cast("decimal(28, 0)"))
+    return F.lower(F.hex(F.xxhash64(F.count("*"), total)))

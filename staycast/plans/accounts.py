@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import digest
 from staycast.operators import changes
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
-from staycast.sources.tables import KeyedTable
+from staycast.sources.tables import KeyedTable, stage
+
+MONTHS_MERGED_ALONE = 36
+OTHER_MONTHS = "others"
 
 
 class AccountTable:
@@ -42,11 +46,31 @@ class AccountTable:
 def merge_monthly(spark: SparkSession, accounts: Source, updates: Source, output: str) -> DataFrame:
     """Merge the updates of each calendar month of ``sent_at`` in turn; return the open accounts.
 
-    A restart goes on with the first month that is not merged, or that has grown since it was.
+    A delivery is known by its month and its update ids, so a restart merges just those that are new
+    or have changed. The feed is read twice. The largest ``MONTHS_MERGED_ALONE`` months get a merge
+    each, and any others, such as those of stray dates, share one.
     """
     table, updates = AccountTable(Folder(spark, output)), read_source(spark, updates)
     table.start_from(read_source(spark, accounts))
-    sent_in = F.trunc("sent_at", "month")
-    for month, n_updates in sorted(updates.groupBy(sent_in).count().collect()):
-        table.merge(updates.where(sent_in == month), f"{month:%Y%m}x{n_updates}")
+    month = F.coalesce(F.expr("string(year(sent_at) * 100 + month(sent_at))"), F.lit("undated"))
+    sizes = updates.groupBy(month).agg(F.count("*"), digest(["update_id"]))
+    with Folder.temporary(spark, "deliveries") as work:
+        names = _delivery_names(stage(sizes.toDF("month", "size", "ids"), work))
+        pending = sorted(key for key, name in names.items() if not table.table.has(name))
+        if pending:
+            delivery = F.when(month.isin(*names), month).otherwise(OTHER_MONTHS)
+            dealt = updates.withColumn("delivery", delivery).where(F.col("delivery").isin(pending))
+            dealt.write.parquet((work / "feed").path, partitionBy=["delivery"])
+        for key in pending:
+            path = (work / f"feed/delivery={key}").path
+            table.merge(spark.read.schema(updates.schema).parquet(path), names[key])
     return table.open_accounts()
+
+
+def _delivery_names(months: DataFrame) -> dict[str, str]:
+    largest = months.orderBy(F.desc("size"), "month").limit(MONTHS_MERGED_ALONE).collect()
+    ids = {row.month: row.ids for row in largest}
+    others = months.where(~F.col("month").isin(*ids))
+    if len(ids) == MONTHS_MERGED_ALONE and not others.isEmpty():
+        ids[OTHER_MONTHS] = others.agg(digest(["ids"])).first()[0]
+    return {key: f"{key}x{value}" for key, value in ids.items()}

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.columns import digest
 from staycast.model.assessment import compare_models
 from staycast.model.churn_model import ChurnModel
 from staycast.model.datasets import Datasets
@@ -20,15 +21,15 @@ from staycast.sources.inputs import Source, read_source
 from staycast.sources.tables import Table, small_frame, stage
 from staycast.subscribers import SUBSCRIBERS
 
-RETRAINING = Settings(epochs=10, patience=3)
 TEST_DAYS = 28
-MIN_TEST_ROWS = 100
 MIN_AUC_GAIN = 0.001
 
 
 class Decision(NamedTuple):
-    """One cycle: the outcomes known by then, both models' test results, and which one won."""
+    """One cycle: the outcomes that it saw, both models' test results, and which one won and why."""
 
+    cycle_no: int
+    outcomes_digest: str
     n_outcomes: int
     test_from: date
     n_train: int
@@ -40,12 +41,14 @@ class Decision(NamedTuple):
     new_auc: float | None
     new_loss: float | None
     is_promoted: bool
+    reason: str
 
 
 DECISION_FIELDS = (
+    "cycle_no int, outcomes_digest string, "
     "n_outcomes bigint, test_from date, n_train bigint, n_test bigint, "
     "live_model_id bigint, live_auc double, live_loss double, "
-    "new_model_id bigint, new_auc double, new_loss double, is_promoted boolean"
+    "new_model_id bigint, new_auc double, new_loss double, is_promoted boolean, reason string"
 )
 
 
@@ -55,14 +58,15 @@ def retrain_and_promote(
     updates: Source,
     model: ChurnModel | Source,
     output: str,
-    settings: Settings = RETRAINING,
+    settings: Settings = Settings(),
+    min_test_rows: int = 100,
 ) -> DataFrame:
-    """Run one retraining cycle if outcomes have arrived since the last, and return all decisions.
+    """Run one retraining cycle unless one has seen just these outcomes, and return all decisions.
 
     The outcomes of the last four weeks are held back. A new model learns from the export and the
     earlier outcomes, and then both it and the live model are tested on the held-back ones, which
     neither has seen. The new model becomes ``live`` only if its AUC is higher by ``MIN_AUC_GAIN``
-    on at least ``MIN_TEST_ROWS`` rows. ``live`` starts as ``model`` and keeps its earlier versions;
+    on at least ``min_test_rows`` rows. ``live`` starts as ``model`` and keeps its earlier versions;
     every trained model is kept in ``candidate``, and every decision in ``decisions``.
     """
     folder = Folder(spark, output)
@@ -80,36 +84,41 @@ def retrain_and_promote(
     carry_out_last_decision()
     dated = dated_outcomes(read_source(spark, updates))
     outcomes = stage(usable_rows(dated, SUBSCRIBERS).distinct())
-    if outcomes.count() > (decisions[-1].n_outcomes if decisions else 0):
+    n_outcomes, seen = outcomes.agg(F.count("*"), digest(["update_id"])).first()
+    if n_outcomes and all(earlier.outcomes_digest != seen for earlier in decisions):
         known = usable_rows(read_source(spark, export), SUBSCRIBERS)
-        new, decision = _challenge(ChurnModel.load(spark, live.read()), known, outcomes, settings)
+        serving = ChurnModel.load(spark, live.read())
+        new, results = _challenge(serving, known, outcomes, settings, min_test_rows)
+        decision = Decision(len(decisions) + 1, seen, n_outcomes, **results)
         new.save(candidate.folder)
         decisions.append(decision)
         log.write(small_frame(spark, decisions, DECISION_FIELDS))
         carry_out_last_decision()
-    serving = F.expr("IF(is_promoted, new_model_id, live_model_id)")
-    return small_frame(spark, decisions, DECISION_FIELDS).withColumn("serving_model_id", serving)
+    winner = F.expr("IF(is_promoted, new_model_id, live_model_id)")
+    return small_frame(spark, decisions, DECISION_FIELDS).withColumn("serving_model_id", winner)
 
 
 def _challenge(
-    live: ChurnModel, known: DataFrame, outcomes: DataFrame, settings: Settings
-) -> tuple[ChurnModel, Decision]:
+    live: ChurnModel, known: DataFrame, outcomes: DataFrame, settings: Settings, min_test_rows: int
+) -> tuple[ChurnModel, dict]:
     """Train fresh weights on fresh features, so that new categories get slots, and test them."""
     # A high percentile rather than the maximum, so that a stray date cannot move the test period.
     recent_day = F.percentile_approx(F.to_date("changed_at"), 0.999)
-    n_outcomes, test_from = outcomes.agg(F.count("*"), recent_day - (TEST_DAYS - 1)).first()
+    test_from = outcomes.agg(recent_day - (TEST_DAYS - 1)).first()[0]
     held_back = F.to_date("changed_at") >= test_from
 
     columns = [*SUBSCRIBERS.features, LABEL]
     earlier = known.select(*columns).union(outcomes.where(~held_back).select(*columns))
-    data = Datasets.without_test(earlier, SUBSCRIBERS, settings.seed)
+    data = Datasets.without_test(earlier, SUBSCRIBERS, settings)
     new = data.train_validated(settings)
 
     entrants = [replace(live, model_id=0), replace(new, model_id=1)]
     before, after = sorted(compare_models(outcomes.where(held_back), entrants).collect())
-    gain = auc_rank(after.auc) - auc_rank(before.auc)
-    return replace(new, test_auc=after.auc), Decision(
-        n_outcomes=n_outcomes,
+    is_better = auc_rank(after.auc) - auc_rank(before.auc) > MIN_AUC_GAIN
+    reason = "higher AUC" if is_better else "no higher AUC"
+    if after.n_rows < min_test_rows:
+        is_better, reason = False, f"fewer than {min_test_rows} test rows"
+    return replace(new, test_auc=after.auc), dict(
         test_from=test_from,
         n_train=data.n_train,
         n_test=after.n_rows,
@@ -119,5 +128,6 @@ def _challenge(
         new_model_id=new.model_id,
         new_auc=after.auc,
         new_loss=after.loss,
-        is_promoted=after.n_rows >= MIN_TEST_ROWS and gain > MIN_AUC_GAIN,
+        is_promoted=is_better,
+        reason=reason,
     )

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import SparkSession
+
+from staycast.functions.columns import digest
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source
 
@@ -11,12 +14,8 @@ MANIFEST = "run.json"
 
 
 def claim(folder: Folder, source: Source, **description) -> None:
-    """Record what a run is about in its folder, or check that a restart is about the same.
-
-    An input at a path is known by that path and its size. A DataFrame cannot be told from another.
-    """
-    if isinstance(source, str):
-        description |= {"input": source, "bytes": Folder(folder.spark, source).require().size()}
+    """Record what a run is about in its folder, or check that a restart is about the same."""
+    description["input"] = input_digest(folder.spark, source)
     wanted = json.dumps(description, indent=2, sort_keys=True)
     if not (folder / MANIFEST).exists():
         folder.write_bytes(MANIFEST, wanted.encode())
@@ -25,3 +24,11 @@ def claim(folder: Folder, source: Source, **description) -> None:
             f"{folder.path} holds another run, so choose a new output folder. "
             f"It has {found} where this run has {wanted}"
         )
+
+
+def input_digest(spark: SparkSession, source: Source) -> str:
+    """A DataFrame is known by its rows, and a path by the names, sizes and times of its files."""
+    if isinstance(source, str):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        source = files.load(Folder(spark, source).require().path).drop("content")
+    return source.agg(digest(source.columns)).first()[0]

@@ -9,7 +9,7 @@ from staycast.operators.changes import UPDATE_SCHEMA
 from staycast.plans.accounts import AccountTable, merge_monthly
 from staycast.plans.scoring import rescore_changed
 from staycast.sources.tables import Table
-from tests.made_up import frame, subscriber, update
+from tests.made_up import counting_scans, frame, subscriber, update
 
 JANUARY = [
     update(1, 5, customer_id="changes", tenure=1),
@@ -57,7 +57,25 @@ def test_a_restart_goes_on_with_the_unfinished_month(spark, accounts, output):
 
     both = frame(spark, JANUARY + FEBRUARY, UPDATE_SCHEMA)
     assert states(merge_monthly(spark, accounts, both, output.path)) == FINAL
-    assert [version.tag for version in Table(output).versions()] == ["", "202501x4", "202502x6"]
+    assert [version.tag[:6] for version in Table(output).versions()] == ["", "202501", "202502"]
+
+
+def test_deliveries_of_one_month_and_size_both_merge_but_only_once(spark, accounts, output):
+    first, second = ([update(n + k, 5, customer_id=f"new{n + k}") for k in (1, 2)] for n in (0, 2))
+    for delivery in (first, second, first[::-1]):
+        merged = merge_monthly(spark, accounts, frame(spark, delivery, UPDATE_SCHEMA), output.path)
+    assert {"new1", "new2", "new3", "new4"} <= states(merged).keys()
+    assert len(Table(output).versions()) == 3
+
+
+def test_stray_months_share_one_merge_and_the_feed_is_read_twice(
+    spark, accounts, output, monkeypatch
+):
+    monkeypatch.setattr("staycast.plans.accounts.MONTHS_MERGED_ALONE", 2)
+    strays = [update(20 + n, 1, sent_day=400 * n, customer_id="changes") for n in range(1, 6)]
+    feed, scans = counting_scans(frame(spark, JANUARY + FEBRUARY + strays, UPDATE_SCHEMA))
+    assert states(merge_monthly(spark, accounts, feed, output.path)) == FINAL
+    assert (len(Table(output).versions()), scans()) == (4, 2)
 
 
 def test_only_unseen_updates_are_scored_again(spark, accounts, model, output):
