@@ -129,20 +129,20 @@ def zscore_outliers(table: DataFrame, columns: Sequence[str], limit: float = 3.0
     return stack_rows(values, ["feature", "n_values", "mean", "stddev", "n_low", "n_high"], rows)
 
 
-def histogram(table: DataFrame, column: str, bins: int = 30) -> DataFrame:
+def histogram(table: DataFrame, column: str, bins: int = 30, weight: Column | int = 1) -> DataFrame:
     """Counts in equal-width bins from the least value to the greatest, empty bins included.
 
     A bin holds its lower edge, and the last one its upper edge too. A constant is binned from 0.5
     below it to 0.5 above. Values are compared with the edges themselves, since dividing by the
-    width puts some that lie on an edge into the wrong bin.
+    width puts some that lie on an edge into the wrong bin. A row counts ``weight`` times.
     """
-    values, value = table.select(finite(column).alias("value")), F.col("value")
+    values, value = table.select(finite(column), F.lit(weight)).toDF("value", "n"), F.col("value")
     n_values, low, high = values.agg(F.count(value), F.min(value), F.max(value)).first()
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
     step = (high - low) / bins
     edges = [low + place * step for place in range(bins)] + [high]
-    below = [F.count_if(value < edge) for edge in edges[:-1]] + [F.count(value)]
+    below = [F.sum((value < edge).cast("int") * F.col("n")) for edge in [*edges[:-1], math.inf]]
     rows = [(i, edges[i], edges[i + 1], below[i + 1] - below[i]) for i in range(bins)]
     counted = stack_rows(values, ["bin", "lower_edge", "upper_edge", "n_rows"], rows)
     return counted.where(F.lit(n_values > 0))

@@ -41,18 +41,33 @@ def cardinality(
     return counted.withColumn("is_categorical", F.col("n_distinct") <= max_categories)
 
 
+def least_distinct(name: str) -> Column:
+    """An aggregate that never exceeds a column's number of distinct values, and costs no shuffle.
+
+    Each value sets one of 64 bits. Free text sets nearly all, and so need not be counted.
+    """
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, int(xxhash64({quoted(name)}) & 63))))")
+
+
+def possibly_categorical(columns: Sequence[str], bounds: Sequence[int | None]) -> list[str]:
+    """The columns that their ``least_distinct`` does not rule out."""
+    return [name for name, least in zip(columns, bounds) if (least or 0) <= MAX_CATEGORIES]
+
+
 def category_shares(
-    tidied: DataFrame,
-    columns: Sequence[str],
-    rare_share: float = RARE_SHARE,
-    max_categories: int = MAX_CATEGORIES,
+    tidied: DataFrame, columns: Sequence[str], rare_share: float = RARE_SHARE
 ) -> DataFrame:
-    """The share of each category, in those columns that have at most ``max_categories``."""
-    counts = tally(tidied, columns)
+    """The share of each category, in those columns that have at most ``MAX_CATEGORIES``."""
+    bounds = tidied.agg(*map(least_distinct, columns)).first() if columns else []
+    return shares_of_tally(tally(tidied, possibly_categorical(columns, bounds)), rare_share)
+
+
+def shares_of_tally(counts: DataFrame, rare_share: float = RARE_SHARE) -> DataFrame:
+    """``category_shares`` from a ``tally``."""
     categorical = (
         counts.groupBy("feature")
         .agg(F.count("*").alias("n_distinct"), F.sum("n_rows").alias("n_table_rows"))
-        .where(F.col("n_distinct") <= max_categories)
+        .where(F.col("n_distinct") <= MAX_CATEGORIES)
     )
     share = F.col("n_rows") / F.col("n_table_rows")
     # The broadcast has at most one row per column.
@@ -65,18 +80,24 @@ def rare_categories(
     tidied: DataFrame, spec: TableSpec, rare_share: float = RARE_SHARE
 ) -> DataFrame:
     """Categories strictly under ``rare_share`` of the rows, with rounded shares, rarest first."""
-    return (
-        category_shares(tidied, descriptive_text(tidied, spec), rare_share)
-        .where("is_rare")
-        .select("feature", "category", round_share(F.col("share")).alias("share"))
-        .orderBy("feature", "share", F.asc_nulls_last("category"))
-    )
+    shares = category_shares(tidied, descriptive_text(tidied, spec), rare_share)
+    return only_rare(shares).orderBy("feature", "share", F.asc_nulls_last("category"))
+
+
+def only_rare(shares: DataFrame) -> DataFrame:
+    """The rare ones among ``category_shares``, with rounded shares."""
+    rounded = round_share(F.col("share")).alias("share")
+    return shares.where("is_rare").select("feature", "category", rounded)
 
 
 def target_shares(tidied: DataFrame, spec: TableSpec) -> DataFrame:
     """The rounded share of each observed outcome within each category of the profiled columns."""
+    return outcome_shares_of_tally(tally(tidied, spec.profiled, [spec.target]))
+
+
+def outcome_shares_of_tally(counts: DataFrame) -> DataFrame:
+    """``target_shares`` from a ``tally`` by outcome."""
     in_category = F.sum("n_rows").over(Window.partitionBy("feature", "category"))
-    counts = tally(tidied, spec.profiled, [spec.target])
     return counts.withColumn("share", round_share(F.col("n_rows") / in_category))
 
 
@@ -85,25 +106,30 @@ def positive_shares(tidied: DataFrame, spec: TableSpec) -> DataFrame:
     return target_shares(tidied, spec).where(is_positive(spec)).drop(spec.target)
 
 
-def class_balance(tidied: DataFrame, target: str) -> DataFrame:
-    """Each outcome's rows and share, with its ``position`` in sorted order."""
-    counts = tidied.groupBy(target).agg(F.count("*").alias("n_rows"))
+def class_balance(tidied: DataFrame, target: str, weight: Column | int = 1) -> DataFrame:
+    """Each outcome's rows and share, with its sorted ``position``. A row counts ``weight`` times."""
+    counts = tidied.groupBy(target).agg(F.sum(F.lit(weight)).alias("n_rows"))
     counts = with_position(counts, F.asc_nulls_last(target))
     share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
     return counts.select(target, "n_rows", share.alias("share"), "position")
 
 
-def churn_rates(tidied: DataFrame, spec: TableSpec, *segments: Column | str) -> DataFrame:
+def churn_rates(
+    tidied: DataFrame, spec: TableSpec, *segments: Column | str, weight: Column | int = 1
+) -> DataFrame:
     """Per segment, its rows, those with the positive outcome, and their unrounded rate."""
     counts = tidied.groupBy(*segments).agg(
-        F.count("*").alias("n_rows"), F.count_if(is_positive(spec)).alias("n_churned")
+        F.sum(F.lit(weight)).alias("n_rows"),
+        F.sum(F.when(is_positive(spec), weight).otherwise(0)).alias("n_churned"),
     )
     return _with_rate(counts)
 
 
-def ranked_churn_rates(tidied: DataFrame, spec: TableSpec, segment: str) -> DataFrame:
+def ranked_churn_rates(
+    tidied: DataFrame, spec: TableSpec, segment: str, weight: Column | int = 1
+) -> DataFrame:
     """``churn_rates`` with each segment's ``position``, highest rate first."""
-    rates = churn_rates(tidied, spec, segment)
+    rates = churn_rates(tidied, spec, segment, weight=weight)
     return with_position(rates, F.desc("churn_rate"), F.asc_nulls_last(segment))
 
 

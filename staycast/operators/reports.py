@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,33 +17,116 @@ from staycast.operators.cleaning import (
     text_amounts,
     tidy,
 )
-from staycast.operators.distributions import TAILS, box_summary, value_counts
+from staycast.operators.distributions import TAILS, box_summary, histogram, value_counts
+from staycast.operators.ranking import Ranged
 from staycast.operators.reshape import stack_rows
+from staycast.session import concurrently
 from staycast.sources.csv import ACCEPTED, REJECTED, parse_lines
-from staycast.sources.tables import stage
+from staycast.sources.tables import small_frame, stage
 from staycast.spec import TableSpec
 from staycast.subscribers import SCHEMA, SUBSCRIBERS
 
 FINDING = ("subject", "item", "value")
+# The quality findings that describe a table. All others count problems.
+DESCRIPTIVE_ITEMS = ("rows", "columns", "p01", "p99", "iqr_lower", "iqr_upper")
 
 
-def audit_report(table: DataFrame, spec: TableSpec, outcome_section: str = "target") -> DataFrame:
-    """Audit a raw table: rows of ``section``, ``subject``, ``item`` and ``value``.
+class Audit:
+    """What four scans of a raw table yield. The report and the charts are derived from that.
 
-    The sections are the ``quality_summary``, the positive outcome's share of each profiled
-    category, and the ``rare`` categories.
+    The scans count problems, duplicates, amounts, and categories by outcome. The last leaves out
+    the columns that the first has shown to be free text. ``segments`` are further columns whose
+    churn rates will be asked for.
     """
-    spec.check(table)
-    tidied = tidy(table)
-    sections = {"quality": quality_summary(tidied, spec)}
-    if spec.profiled:
-        sections[outcome_section] = profiles.positive_shares(tidied, spec).drop("n_rows")
-    sections["rare"] = profiles.rare_categories(tidied, spec)
-    labelled = (
-        findings.toDF(*FINDING).select(F.lit(name).alias("section"), *FINDING)
-        for name, findings in sections.items()
+
+    def __init__(self, table: DataFrame, spec: TableSpec, segments: Sequence[str] = ()):
+        spec.check(table)
+        spark, tidied = table.sparkSession, tidy(table)
+        self.spec = spec
+
+        def count_problems_and_categories() -> None:
+            checks, text = _counted_checks(tidied, spec), profiles.descriptive_text(tidied, spec)
+            counts = F.array(*(count.cast("double") for _, _, count in checks))
+            counts, *bounds = tidied.agg(counts, *map(profiles.least_distinct, text)).first()
+            found = [(subject, item, count) for (subject, item, _), count in zip(checks, counts)]
+            self._counted = small_frame(spark, found, "subject string, item string, value double")
+            self._categorical = profiles.possibly_categorical(text, bounds)
+            columns = dict.fromkeys([spec.target, *spec.profiled, *segments, *self._categorical])
+            self._tally = stage(profiles.tally(tidied, list(columns), [spec.target]))
+
+        _, self._duplicates, self._amounts = concurrently(
+            spark,
+            count_problems_and_categories,
+            lambda: stage(quality.duplicate_counts(tidied, spec)),
+            lambda: _amounts(tidied, spec),
+        )
+
+    def report(
+        self, outcome_section: str = "target", rare_share: float = profiles.RARE_SHARE
+    ) -> DataFrame:
+        """Rows of ``section``, ``subject``, ``item`` and ``value``.
+
+        The sections are the ``quality_summary``, the positive outcome's share of each profiled
+        category, and the ``rare`` categories, which are under ``rare_share`` of the rows.
+        """
+        outcomes = profiles.outcome_shares_of_tally(self._counts_of(self.spec.profiled))
+        categories = self._counts_of(self._categorical).groupBy("feature", "category")
+        shares = profiles.shares_of_tally(categories.agg(F.expr("sum(n_rows) n_rows")), rare_share)
+        sections = {
+            "quality": _quality(self._counted, self._duplicates, self._amounts, self.spec),
+            outcome_section: outcomes.where(is_positive(self.spec)).drop(self.spec.target, "n_rows"),
+            "rare": profiles.only_rare(shares),
+        }
+        labelled = (
+            findings.toDF(*FINDING).select(F.lit(name).alias("section"), *FINDING)
+            for name, findings in sections.items()
+        )
+        return reduce(DataFrame.unionByName, labelled)
+
+    def class_balance(self) -> DataFrame:
+        """Each outcome's rows and share."""
+        target = self.spec.target
+        return profiles.class_balance(self._counts_of([target]), target, F.col("n_rows"))
+
+    def churn_rates(self, segment: str) -> DataFrame:
+        """The ranked churn rates of a profiled column, or of one of the ``segments``."""
+        counts = self._counts_of([segment]).withColumnRenamed("category", segment)
+        return profiles.ranked_churn_rates(counts, self.spec, segment, F.col("n_rows"))
+
+    def histogram(self, amount: str) -> DataFrame:
+        """One of the numeric features in bins of equal width."""
+        counts = self._amounts.rows.where(F.col("feature") == amount)
+        return histogram(counts, "value", weight=F.col("n_rows"))
+
+    def _counts_of(self, features: Sequence[str]) -> DataFrame:
+        return self._tally.where(F.col("feature").isin(*features))
+
+
+def audit_report(
+    table: DataFrame, spec: TableSpec, rare_share: float = profiles.RARE_SHARE
+) -> DataFrame:
+    """The ``Audit.report`` of a raw table."""
+    return Audit(table, spec).report(rare_share=rare_share)
+
+
+def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two stored reports side by side. Problem counts also get their rate per row of the table."""
+    is_problem = (F.col("section") == "quality") & ~F.col("item").isin(*DESCRIPTIVE_ITEMS)
+
+    def side(name: str, report: DataFrame) -> DataFrame:
+        size = report.where("section = 'quality' AND subject = '*' AND item = 'rows'").first()
+        rate = F.when(is_problem, F.try_divide("value", F.lit(size.value)))
+        return report.withColumns({"side": F.lit(name), "rate": rate})
+
+    both = side("old", old).unionByName(side("new", new))
+    return both.groupBy("section", "subject", "item").agg(
+        F.expr("IF(count(*) = 2, 'both', max(side)) AS found_in"),
+        *(
+            F.expr(f"max(IF(side = '{name}', {column}, NULL)) AS {name}_{column}")
+            for column in ("value", "rate")
+            for name in ("old", "new")
+        ),
     )
-    return reduce(DataFrame.unionByName, labelled)
 
 
 def quality_summary(tidied: DataFrame, spec: TableSpec) -> DataFrame:
@@ -50,15 +134,8 @@ def quality_summary(tidied: DataFrame, spec: TableSpec) -> DataFrame:
 
     The ``subject`` is a column, or '*' for the whole table.
     """
-    duplicates = quality.duplicate_counts(tidied, spec)
-    parts = [
-        _findings(tidied, _counted_checks(tidied, spec)),
-        _findings(duplicates, [("*", name, F.col(name)) for name in duplicates.columns]),
-    ]
-    if spec.numeric:
-        boxes = box_summary(value_counts(parse_amounts(tidied, spec), spec.numeric), TAILS)
-        parts.append(_findings(boxes, [row for name in spec.numeric for row in _box_checks(name)]))
-    return reduce(DataFrame.unionByName, parts)
+    counted = _findings(tidied, _counted_checks(tidied, spec))
+    return _quality(counted, quality.duplicate_counts(tidied, spec), _amounts(tidied, spec), spec)
 
 
 def quality_by_file(lines: DataFrame) -> DataFrame:
@@ -86,6 +163,21 @@ def quality_by_file(lines: DataFrame) -> DataFrame:
     return report.fillna(0, counts).select(*by, *counts, "churn_rate")
 
 
+def _amounts(tidied: DataFrame, spec: TableSpec) -> Ranged | None:
+    return value_counts(parse_amounts(tidied, spec), spec.numeric) if spec.numeric else None
+
+
+def _quality(
+    counted: DataFrame, duplicates: DataFrame, amounts: Ranged | None, spec: TableSpec
+) -> DataFrame:
+    surplus = [("*", name, F.col(name)) for name in duplicates.columns]
+    parts = [counted, _findings(duplicates, surplus)]
+    if amounts:
+        checks = [row for name in spec.numeric for row in _box_checks(name)]
+        parts.append(_findings(box_summary(amounts, TAILS), checks))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _counted_checks(tidied: DataFrame, spec: TableSpec) -> list[tuple]:
     checks = [("*", "rows", F.count("*")), ("*", "columns", F.lit(len(tidied.columns)))]
     for name in text_amounts(tidied, spec):

@@ -1,47 +1,99 @@
-"""The audit job: what is wrong with an export, and who leaves."""
+"""The audit jobs: what is wrong with an export, who leaves, and what changed since the last one."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.operators.cleaning import tidy
-from staycast.operators.distributions import histogram
-from staycast.operators.profiles import class_balance, ranked_churn_rates
-from staycast.operators.reports import audit_report
+from staycast.operators.profiles import RARE_SHARE
+from staycast.operators.reports import Audit, compare_reports
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
 from staycast.sources.tables import Table
+from staycast.spec import TableSpec
 from staycast.subscribers import SUBSCRIBERS
 
-AUDIT_TABLES = {
-    "report": lambda raw: audit_report(raw, SUBSCRIBERS, outcome_section="churn"),
-    "class_balance": lambda raw: class_balance(tidy(raw), SUBSCRIBERS.target),
-    "charges_histogram": lambda raw: histogram(raw, "monthly_charges"),
-    "contract_churn_rates": lambda raw: ranked_churn_rates(tidy(raw), SUBSCRIBERS, "contract"),
-}
+CHARTED_AMOUNT, CHARTED_SEGMENT = "monthly_charges", "contract"
 
 
-def audit_export(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Write an export's ``report`` and the data of three charts, and return the report.
+def audit_export(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    spec: TableSpec = SUBSCRIBERS,
+    profiled: Sequence[str] | None = None,
+    rare_share: float = RARE_SHARE,
+) -> DataFrame:
+    """Write an export's ``report`` and the data of its charts, and return the report.
 
-    Problems are counted, and no row is dropped for them. A rerun replaces all four tables.
+    ``profiled`` names other columns to profile than the spec's, and a category is rare under
+    ``rare_share`` of the rows. The charts are the class balance and, if the spec has those columns,
+    the monthly charges and the churn by contract. Problems are counted, and no row is dropped for
+    them. A rerun replaces all tables.
     """
     export, folder = read_source(spark, source, many_scans=True), Folder(spark, output)
-    SUBSCRIBERS.check(export)
+    segments = [name for name in spec.categorical if name == CHARTED_SEGMENT]
+    audit, tables = Audit(export, _profiling(spec, profiled), segments), _tables(spec, rare_share)
 
     def write(name: str) -> DataFrame:
-        return Table(folder / name).write(AUDIT_TABLES[name](export))
+        return Table(folder / name).write(tables[name](audit))
 
-    report, *_ = concurrently(spark, *[partial(write, name) for name in AUDIT_TABLES])
+    report, *_ = concurrently(spark, *[partial(write, name) for name in tables])
     return report
 
 
-def finished_report(spark: SparkSession, output: str) -> DataFrame | None:
+def compare_exports(
+    spark: SparkSession,
+    old: Source,
+    new: Source,
+    output: str,
+    spec: TableSpec = SUBSCRIBERS,
+    profiled: Sequence[str] | None = None,
+    rare_share: float = RARE_SHARE,
+) -> DataFrame:
+    """Audit two exports alike, and show which problems grew, appeared or went.
+
+    Writes ``old_report``, ``new_report`` and their ``comparison``, which it returns. Problem counts
+    also come as rates, since the exports differ in size. A rerun replaces all three tables.
+    """
+    folder, spec = Folder(spark, output), _profiling(spec, profiled)
+    exports = [read_source(spark, source, many_scans=True) for source in (old, new)]
+    for export in exports:
+        spec.check(export)
+
+    def report(name: str, export: DataFrame) -> DataFrame:
+        findings = Audit(export, spec).report(spec.target, rare_share)
+        return Table(folder / f"{name}_report").write(findings)
+
+    reports = concurrently(spark, *[partial(report, *side) for side in zip(("old", "new"), exports)])
+    return Table(folder / "comparison").write(compare_reports(*reports))
+
+
+def finished_report(
+    spark: SparkSession, output: str, spec: TableSpec = SUBSCRIBERS
+) -> DataFrame | None:
     """The report in an audit's output folder, or None unless all of its tables were written."""
     folder = Folder(spark, output)
-    if all(Table(folder / name).exists() for name in AUDIT_TABLES):
+    if all(Table(folder / name).exists() for name in _tables(spec, RARE_SHARE)):
         return Table(folder / "report").read()
     return None
+
+
+def _tables(spec: TableSpec, rare_share: float) -> dict[str, Callable[[Audit], DataFrame]]:
+    tables = {
+        "report": lambda audit: audit.report(spec.target, rare_share),
+        "class_balance": Audit.class_balance,
+    }
+    if CHARTED_AMOUNT in spec.numeric:
+        tables["charges_histogram"] = lambda audit: audit.histogram(CHARTED_AMOUNT)
+    if CHARTED_SEGMENT in spec.categorical:
+        tables["contract_churn_rates"] = lambda audit: audit.churn_rates(CHARTED_SEGMENT)
+    return tables
+
+
+def _profiling(spec: TableSpec, profiled: Sequence[str] | None) -> TableSpec:
+    return spec if profiled is None else replace(spec, profiled=tuple(profiled))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from staycast.operators import distributions, profiles, quality, reports, sketches
 from staycast.operators.cleaning import explain_amount, parse_amounts, tidy
-from staycast.plans.audit import audit_export
+from staycast.plans.audit import audit_export, compare_exports
+from staycast.sources.csv import accepted_rows, blank_headers, parse_lines
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread
+from staycast.sources.tables import load, stage
 from staycast.spec import TableSpec
-from staycast.subscribers import RISK_SIGNALS, SUBSCRIBERS
+from staycast.subscribers import RISK_SIGNALS, SCHEMA, SUBSCRIBERS
 
 PERCENTS = (1, 25, 50, 75, 99)
 
@@ -26,13 +27,27 @@ ORDER_LINES = TableSpec(
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole audit job on the export and return its saved report."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     return audit_export(spark, export, Folder.scratch(spark, "audit").path)
 
 
+def audit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export beside the newly delivered files, by household and with 0.5 % as rare."""
+    lines = blank_headers(load(spark, data_dir, "export_lines"))
+    delivered = accepted_rows(parse_lines(lines, SCHEMA))
+    return compare_exports(
+        spark,
+        load(spark, data_dir, "subscribers_raw"),
+        stage(delivered.drop("file_name")),
+        Folder.scratch(spark, "comparison").path,
+        profiled=("gender", "partner", "dependents", "contract"),
+        rare_share=0.005,
+    )
+
+
 def audit_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same audit on order lines, where the outcome of interest is a return."""
-    return reports.audit_report(load_spread(spark, data_dir, "lineitem"), ORDER_LINES)
+    return reports.audit_report(load(spark, data_dir, "lineitem"), ORDER_LINES)
 
 
 def audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,23 +62,23 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus copies of whole rows, of customer ids and of rows without their id."""
-    return quality.duplicate_counts(_whole_rows(spark, data_dir), SUBSCRIBERS)
+    return quality.duplicate_counts(_tidied(spark, data_dir), SUBSCRIBERS)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that occur more than once, telling plain copies from conflicting versions."""
-    return quality.repeated_keys(_whole_rows(spark, data_dir), SUBSCRIBERS)
+    return quality.repeated_keys(_tidied(spark, data_dir), SUBSCRIBERS)
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are the same apart from the customer id, such as a subscriber entered twice."""
     shown = [*SUBSCRIBERS.numeric, SUBSCRIBERS.target]
-    return quality.repeated_payloads(_whole_rows(spark, data_dir), SUBSCRIBERS, shown)
+    return quality.repeated_payloads(_tidied(spark, data_dir), SUBSCRIBERS, shown)
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank, padded and unparsable values in every column."""
-    return quality.missing_counts(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    return quality.missing_counts(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
 
 
 def conditional_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +93,7 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexpected categories and negative amounts, each with its count."""
-    export = parse_amounts(_whole_rows(spark, data_dir), SUBSCRIBERS)
+    export = parse_amounts(_tidied(spark, data_dir), SUBSCRIBERS)
     return quality.domain_violations(export, SUBSCRIBERS)
 
 
@@ -103,19 +118,19 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of each text column, which tell categories from free text."""
-    export = _whole_rows(spark, data_dir)
+    export = _tidied(spark, data_dir)
     return profiles.cardinality(export, profiles.descriptive_text(export, SUBSCRIBERS))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every categorical text column, with rare categories flagged."""
-    export = _whole_rows(spark, data_dir)
+    export = _tidied(spark, data_dir)
     return profiles.category_shares(export, profiles.descriptive_text(export, SUBSCRIBERS))
 
 
 def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories under 1 % of the rows, too few to learn much from, rarest first."""
-    return profiles.rare_categories(_whole_rows(spark, data_dir), SUBSCRIBERS)
+    return profiles.rare_categories(_tidied(spark, data_dir), SUBSCRIBERS)
 
 
 def target_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +186,12 @@ def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per column, and distinct rows, from a single scan."""
-    return sketches.approx_cardinality(_whole_rows(spark, data_dir), SUBSCRIBERS)
+    return sketches.approx_cardinality(_tidied(spark, data_dir), SUBSCRIBERS)
 
 
 def _tidied(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy(load(spark, data_dir, "subscribers_raw"))
 
 
-def _whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``_tidied``, for questions that work on nearly every column."""
-    return tidy(load_spread(spark, data_dir, "subscribers_raw"))
-
-
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_amounts(_tidied(spark, data_dir), SUBSCRIBERS)

@@ -9,7 +9,7 @@ from staycast.operators import distributions, profiles
 from staycast.operators.cleaning import tidy
 from staycast.operators.reports import audit_report
 from staycast.plans.audit import audit_export, finished_report
-from staycast.sources.csv import scan_csv
+from staycast.sources.csv import MALFORMED, scan_csv
 from staycast.sources.tables import Table, small_frame
 from staycast.subscribers import COLUMNS
 from tests.made_up import csv_line, subscriber
@@ -39,7 +39,7 @@ EDGE = TableSpec(
 @pytest.fixture
 def edge(spark, tmp_path):
     (tmp_path / "edge.csv").write_text(EDGE_CSV)
-    return scan_csv(spark, str(tmp_path / "edge.csv"))
+    return scan_csv(spark, str(tmp_path / "edge.csv")).drop(MALFORMED)
 
 
 def column(spark, values, sql_type="double"):
