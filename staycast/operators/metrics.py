@@ -39,21 +39,17 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def summarize(
-    scored: DataFrame, by: Sequence[str], cuts: Sequence[float] | None = None
-) -> DataFrame:
+def summarize(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's counts, ``auc``, ``f1`` and the two classes' summed losses.
 
     ``auc`` is the share of positive-negative pairs that are ranked rightly, ties counting half,
-    and null for a single class. If range ``cuts`` are known, the result is one lazy plan.
+    and null for a single class.
     """
-    counts = score_counts(scored, by)
-    if cuts is None:
-        return _summarize(Ranged.of(counts, by, "logit"))
-    return _summarize(Ranged.at(counts, by, "logit", cuts))
+    return summarize_counts(Ranged.of(score_counts(scored, by), by, "logit"))
 
 
-def _summarize(ranged: Ranged) -> DataFrame:
+def summarize_counts(ranged: Ranged) -> DataFrame:
+    """``summarize`` for rows that are ``score_counts`` already."""
     by = ranged.by
     pos, neg, logit = F.col("pos"), F.col("neg"), F.col("logit")
 
@@ -110,7 +106,7 @@ def summarize_by_segment(
     counts = placed.groupBy(*by, segment, "logit").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    return _summarize(Ranged.of(counts, [*by, segment], "logit"))
+    return summarize_counts(Ranged.of(counts, [*by, segment], "logit"))
 
 
 def curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""One-pass estimates in fixed memory, for a first look at tables too large to audit exactly."""
+"""One-pass estimates in fixed memory, for a first look at tables too large to audit exactly.
+
+Every input split is sketched by its own task. The sketches are merged in two levels, first within
+``MERGE_GROUPS`` groups of splits, so that no task has to merge them all.
+"""
 
 from __future__ import annotations
 
@@ -9,30 +13,40 @@ from pyspark.sql import functions as F
 
 from staycast.functions.columns import row_hash
 from staycast.functions.numbers import finite
-from staycast.operators.metrics import summarize
-from staycast.operators.quality import payload_columns
+from staycast.operators.metrics import summarize_counts
+from staycast.operators.quality import payload_columns, total
+from staycast.operators.ranking import Ranged
 from staycast.operators.reshape import stack_rows
-from staycast.session import parallelism
 from staycast.spec import TableSpec
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8 %.
 REGISTER_BITS = 14
 # A quantile sketch of accuracy a misplaces a value by at most 1 / a of the rows.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 10_000
+QUANTILE_POINTS = 5_000
 AUC_POINTS = 400
+MERGE_GROUPS = 128
 
 
 def approx_percentiles(
     table: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Percentiles of the finite values, each within 0.02 % of the rows of its true rank."""
-    fractions = F.lit([percent / 100 for percent in percents])
+    """Percentiles of the finite values, each within 0.02 % of the rows of its true rank.
+
+    A group of splits is stood in for by evenly spaced quantiles, weighted by its size.
+    """
+    values = stack_rows(table, ["feature", "value"], [(name, finite(name)) for name in columns])
+    points = _stand_ins(values.dropna(), ["feature"], "value", QUANTILE_POINTS)
+    fractions = [percent / 100 for percent in percents]
+    merged = points.groupBy("feature").agg(
+        F.expr(f"sum(n) div {QUANTILE_POINTS} AS n"), F.percentile("value", fractions, F.col("n"))
+    )
     rows = []
     for name in columns:
-        estimates = F.percentile_approx(name, fractions, QUANTILE_ACCURACY)
-        rows += [(name, percent, F.count(name), estimates[i]) for i, percent in enumerate(percents)]
-    values = _one_sketch_per_core(table.select(*[finite(name).alias(name) for name in columns]))
-    return stack_rows(values, ["feature", "percent", "n_values", "estimate"], rows)
+        n_values, estimates = (F.when(F.col("feature") == name, F.col(one)) for one in ("n", "at"))
+        rows += [(name, p, total(n_values), F.max(estimates[i])) for i, p in enumerate(percents)]
+    names = ["feature", "percent", "n_values", "estimate"]
+    return stack_rows(merged.toDF("feature", "n", "at"), names, rows)
 
 
 def approx_cardinality(tidied: DataFrame, spec: TableSpec) -> DataFrame:
@@ -42,12 +56,15 @@ def approx_cardinality(tidied: DataFrame, spec: TableSpec) -> DataFrame:
         "whole_row": F.xxhash64(*tidied.columns),
         "payload": F.xxhash64(*payload_columns(tidied, spec)),
     }
-    n_rows, rows = F.count("*"), []
-    for subject, value in subjects.items():
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, REGISTER_BITS))
-        rows.append((subject, n_rows, F.least(estimate, n_rows)))
-    names = ["subject", "n_rows", "distinct_estimate"]
-    return stack_rows(_one_sketch_per_core(hashes), names, rows)
+    sketches = _in_groups(hashes).groupBy("_group")
+    sketches = sketches.agg(
+        F.count("*").alias("_n"),
+        *(F.hll_sketch_agg(value, REGISTER_BITS).alias(name) for name, value in subjects.items()),
+    )
+    n_rows, rows = total(F.col("_n")), []
+    for name in subjects:
+        rows.append((name, n_rows, F.least(F.hll_sketch_estimate(F.hll_union_agg(name)), n_rows)))
+    return stack_rows(sketches, ["subject", "n_rows", "distinct_estimate"], rows)
 
 
 def approx_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,27 +74,25 @@ def approx_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     distribution to within 1 / (2 * AUC_POINTS) + 1 / QUANTILE_ACCURACY, whatever its range and
     ties, and the area between the two stand-ins errs by at most twice that.
     """
-    midpoints = ", ".join(f"{(place + 0.5) / AUC_POINTS}D" for place in range(AUC_POINTS))
-    points = F.percentile_approx("logit", F.expr(f"array({midpoints})"), QUANTILE_ACCURACY)
-    classes = _one_sketch_per_core(scored).groupBy(*by, "label")
-    sketches = classes.agg(F.count("*").alias("n"), points.alias("points"))
-
-    def of_class(label: int, column: str):
-        return F.first(F.when(F.col("label") == label, F.col(column)), ignorenulls=True)
-
-    groups = sketches.groupBy(*by).agg(
-        F.coalesce(of_class(1, "n"), F.lit(0)).alias("positives"),
-        F.coalesce(of_class(0, "n"), F.lit(0)).alias("negatives"),
-        F.array(of_class(0, "points"), of_class(1, "points")).alias("points"),
+    points = _stand_ins(scored, [*by, "label"], "logit", AUC_POINTS)
+    counts = points.groupBy(*by, "logit").agg(
+        F.expr("sum(n * label) AS pos"), F.expr("sum(n * (1 - label)) AS neg")
     )
-    keys = [*by, "positives", "negatives"]
-    stand_ins = groups.select(*keys, F.posexplode("points").alias("label", "points")).select(
-        *keys, "label", F.explode("points").alias("logit")
+    return summarize_counts(Ranged.at(counts, by, "logit", [])).select(
+        *by,
+        *(F.expr(f"{name} div {AUC_POINTS} AS {name}") for name in ("n_positive", "n_negative")),
+        F.col("auc").alias("auc_estimate"),
     )
-    estimates = summarize(stand_ins, keys, cuts=[]).select(*keys, "auc")
-    return estimates.toDF(*by, "n_positive", "n_negative", "auc_estimate")
 
 
-def _one_sketch_per_core(rows: DataFrame) -> DataFrame:
-    """One task merges the partial sketches, so their number must not grow with the input."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _stand_ins(rows: DataFrame, by: Sequence[str], column: str, count: int) -> DataFrame:
+    """So many evenly spaced quantiles per group and group of splits, each with its size ``n``."""
+    midpoints = ", ".join(f"{(place + 0.5) / count}D" for place in range(count))
+    points = F.percentile_approx(column, F.expr(f"array({midpoints})"), QUANTILE_ACCURACY)
+    sketches = _in_groups(rows).groupBy(*by, "_group").agg(F.count("*"), points)
+    sketches = sketches.toDF(*by, "_group", "n", column)
+    return sketches.select(*by, "n", F.explode(column).alias(column))
+
+
+def _in_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)

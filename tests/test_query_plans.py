@@ -11,10 +11,12 @@ from staycast.operators.changes import latest_updates
 from staycast.operators.cleaning import tidy, usable_rows
 from staycast.operators.profiles import churn_rates
 from staycast.operators.splits import with_draws
+from staycast.plans.audit import audit_export
 from staycast.queries import audit, evaluation, features, scoring
 from staycast.sources.csv import blank_headers, parse_lines
-from staycast.sources.tables import load
+from staycast.sources.tables import Table, load
 from staycast.subscribers import SCHEMA
+from tests.made_up import counting_scans
 
 # The JVM never compiles a longer method, and interprets it many times more slowly.
 JIT_LIMIT = 8000
@@ -79,3 +81,24 @@ def test_the_widest_stages_stay_small_enough_to_compile(spark, tiny_dir, export,
     for name, rows in stages.items():
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT, name
+
+
+@pytest.mark.parametrize(
+    "query", [audit.approx_percentiles, audit.approx_cardinality, evaluation.approx_roc_auc]
+)
+def test_estimates_scan_once_and_at_full_width(spark, tiny_dir, explain, query):
+    plan = explain(query(spark, tiny_dir), "simple")
+    assert "Coalesce" not in plan and plan.count("FileScan") == 1
+
+
+def test_the_audit_job_reads_the_export_four_times(spark, tiny_dir, export, output):
+    counted, scans = counting_scans(export)
+    audit_export(spark, counted, output.path)
+    assert scans() == 4
+    charts = {
+        "class_balance": audit.class_balance,
+        "charges_histogram": audit.charges_histogram,
+        "contract_churn_rates": audit.churn_rate_by_contract,
+    }
+    for name, query in charts.items():
+        assert set(Table(output / name).read().collect()) == set(query(spark, tiny_dir).collect())
