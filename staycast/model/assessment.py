@@ -18,7 +18,7 @@ from staycast.operators.cleaning import LABEL
 from staycast.operators.metrics import summarize, valid_scores, weighted_loss
 from staycast.operators.reshape import stack_rows
 from staycast.operators.splits import SEED, with_draws
-from staycast.sources.tables import small_frame, stage
+from staycast.sources.tables import small_frame, stage_counted
 
 MODELS_PER_PASS = 8
 
@@ -30,7 +30,11 @@ def compare_models(usable: DataFrame, models: Iterable[ChurnModel]) -> DataFrame
     """
     models, passes = iter(models), []
     while some := list(islice(models, MODELS_PER_PASS)):
-        logits = usable.select(LABEL, *[m.logit().alias(f"of_{i}") for i, m in enumerate(some)])
+        logits = usable
+        for i, model in enumerate(some):
+            logits = model.features.encode(logits, f"of_{i}")
+        outputs = {f"of_{i}": m.logit(F.col(f"of_{i}")) for i, m in enumerate(some)}
+        logits = logits.withColumns(outputs).select(LABEL, *outputs)
         rows = [(F.lit(m.model_id).cast("bigint"), F.col(f"of_{i}")) for i, m in enumerate(some)]
         scored = stack_rows(logits, ["model_id", "logit"], rows, [LABEL])
         passes.append(summarize(valid_scores(scored), ["model_id"]))
@@ -63,8 +67,8 @@ def permutation_importance(usable: DataFrame, model: ChurnModel, seed: int = SEE
             yield network.logits(inputs)
             feature[:] = original
 
-    drawn = stage(with_draws(usable.select(*names, LABEL), seed))
-    with Blocks(drawn, model.features, drawn.count()) as blocks:
+    drawn, n_rows = stage_counted(with_draws(usable.select(*names, LABEL), seed))
+    with Blocks(drawn, model.features, n_rows) as blocks:
         base, *scrambled = evaluate_variants(blocks, variants, len(names) + 1)
     return small_frame(
         usable.sparkSession,

@@ -1,8 +1,9 @@
 """The class-weighted logistic regression that the network is measured against.
 
-It is fitted by Newton's method. One-hot slots are collinear and the penalty is slight, so a
-gradient method needs hundreds of passes over the data to settle the coefficients; this needs
-fewer than ten.
+One-hot slots are collinear and the penalty is slight, so the loss is nearly flat in many directions.
+A gradient method such as MLlib's stops when the loss settles, well before the coefficients do. Here
+each Newton step is found by conjugate gradients, for which Spark supplies products with the Hessian
+(Lin, Weng and Keerthi, 2008). The Hessian itself is never formed, so there may be any number of slots.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from __future__ import annotations
 import numpy as np
 
 from staycast.model.blocks import Block, Blocks
+from staycast.model.network import Inputs
 
 PENALTY = 1e-4
 TOLERANCE = 1e-6
-MAX_PASSES = 100
+MAX_STEPS = 100
+MAX_PRODUCTS = 200
+STEP_ACCURACY = 1e-4
 ROWS_AT_ONCE = 2_048
-# Every task returns a square matrix of this side, 128 MB at most.
-MAX_WIDTH = 4_096
+# The preconditioner couples so many of the most frequent categories, and takes the others singly.
+COUPLED_SLOTS = 200
 
 
 def fit_logistic(rows: Blocks, pos_weight: float, penalty: float = PENALTY) -> np.ndarray:
@@ -25,44 +29,114 @@ def fit_logistic(rows: Blocks, pos_weight: float, penalty: float = PENALTY) -> n
     They minimize the weighted cross-entropy per row plus ``penalty / 2`` times the sum of the
     squared coefficients. The intercept is not penalized.
     """
-    if rows.width > MAX_WIDTH:
-        raise ValueError(f"The baseline takes at most {MAX_WIDTH} slots, not {rows.width}")
-    ridge = np.append(np.full(rows.width, penalty), 0.0)
+    ridge, coupled = np.append(np.full(rows.width, penalty), 0.0), _coupled_slots(rows)
     accepted, step, lowest = np.zeros(rows.width + 1), np.zeros(rows.width + 1), np.inf
-    for _ in range(MAX_PASSES):
-        trial = accepted - step
-        loss, slope, curvature = _derivatives(rows, trial, pos_weight)
-        loss += ridge @ trial**2 / 2
-        if loss <= lowest:
-            accepted, lowest = trial, loss
-            step = np.linalg.solve(curvature + np.diag(ridge), slope + ridge * trial)
+    for _ in range(MAX_STEPS):
+        trial = _Point(rows, accepted - step, pos_weight, ridge, coupled)
+        if trial.loss <= lowest:
+            accepted, lowest, step = trial.coefficients, trial.loss, trial.newton_step()
         else:
             step /= 2
         if np.abs(step).max() < TOLERANCE:
             return accepted - step
-    raise RuntimeError(f"The logistic baseline did not converge in {MAX_PASSES} passes")
+    raise RuntimeError(f"The logistic baseline did not converge in {MAX_STEPS} steps")
 
 
-def _derivatives(
-    rows: Blocks, coefficients: np.ndarray, pos_weight: float
+class _Point:
+    """The loss, its gradient and a preconditioner at some coefficients, from one pass."""
+
+    def __init__(
+        self,
+        rows: Blocks,
+        coefficients: np.ndarray,
+        pos_weight: float,
+        ridge: np.ndarray,
+        coupled: np.ndarray,
+    ):
+        self.rows, self.coefficients, self.pos_weight = rows, coefficients, pos_weight
+        self.ridge, self.coupled = ridge, coupled
+        size, side = len(coefficients), len(coupled)
+        places = np.full(size + 1, -1)
+        places[coupled] = np.arange(side)
+
+        def of_block(block: Block) -> np.ndarray:
+            loss, errors, curvatures = _row_terms(block, coefficients, pos_weight)
+            frequent, core = Inputs(block.inputs.dense, places[block.inputs.hot]), 0
+            for start in range(0, len(errors), ROWS_AT_ONCE):
+                part = slice(start, start + ROWS_AT_ONCE)
+                design = frequent.matrix(part, side, np.float64)
+                design[:, -1] = 1
+                core = core + (design.T * curvatures[part]) @ design
+            sums = [_per_slot(block.inputs, terms, size) for terms in (errors, curvatures)]
+            return np.concatenate([[loss], *sums, core.ravel()])
+
+        means = rows.add_up(of_block, 1 + 2 * size + side**2) / rows.n_rows
+        (loss,), slope, diagonal, core = np.split(means, [1, 1 + size, 1 + 2 * size])
+        self.loss, self.slope = loss + ridge @ coefficients**2 / 2, slope + ridge * coefficients
+        self.core = core.reshape(side, side) + np.diag(ridge[coupled])
+        self.diagonal = np.where(places[:-1] < 0, diagonal + ridge, 1)
+
+    def newton_step(self) -> np.ndarray:
+        """The step that the Hessian turns into the gradient."""
+        residual, direction = self.slope, self._precondition(self.slope)
+        if len(self.coupled) == len(residual):
+            return direction
+        step, size = np.zeros_like(residual), residual @ direction
+        enough = STEP_ACCURACY**2 * size
+        for _ in range(MAX_PRODUCTS):
+            if size <= enough:
+                break
+            product = self._hessian_times(direction)
+            length = size / (direction @ product)
+            step, residual = step + length * direction, residual - length * product
+            scaled = self._precondition(residual)
+            direction, size = scaled + (residual @ scaled) / size * direction, residual @ scaled
+        return step
+
+    def _precondition(self, vector: np.ndarray) -> np.ndarray:
+        scaled = vector / self.diagonal
+        scaled[self.coupled] = np.linalg.solve(self.core, vector[self.coupled])
+        return scaled
+
+    def _hessian_times(self, vector: np.ndarray) -> np.ndarray:
+        coefficients, pos_weight = self.coefficients, self.pos_weight
+
+        def of_block(block: Block) -> np.ndarray:
+            *_, curvatures = _row_terms(block, coefficients, pos_weight)
+            return _per_slot(block.inputs, curvatures * _linear(block.inputs, vector), len(vector))
+
+        return self.rows.add_up(of_block, len(vector)) / self.rows.n_rows + self.ridge * vector
+
+
+def _coupled_slots(rows: Blocks) -> np.ndarray:
+    """The amounts and flags, the most frequent categories and the intercept, in slot order."""
+    size, n_dense = rows.width + 1, rows.n_dense
+    if rows.width <= n_dense + COUPLED_SLOTS:
+        return np.arange(size)
+    uses = rows.add_up(lambda block: _per_slot(block.inputs, np.ones(len(block.labels)), size), size)
+    uses[:n_dense] = uses[-1] = np.inf
+    return np.sort(np.argsort(-uses, kind="stable")[: n_dense + COUPLED_SLOTS + 1])
+
+
+def _row_terms(
+    block: Block, coefficients: np.ndarray, pos_weight: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean loss with its gradient and its Hessian, from one pass."""
-    size = len(coefficients)
-
-    def of_block(block: Block) -> np.ndarray:
-        loss, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
-        for start in range(0, len(block.labels), ROWS_AT_ONCE):
-            part = slice(start, start + ROWS_AT_ONCE)
-            design, labels = block.inputs.matrix(part, size, np.float64), block.labels[part]
-            design[:, -1] = 1
-            logits, weights = design @ coefficients, np.where(labels, pos_weight, 1.0)
-            softplus = np.logaddexp(0, logits)
-            probability = np.exp(logits - softplus)
-            loss += weights @ (softplus - labels * logits)
-            slope += (weights * (probability - labels)) @ design
-            design *= np.sqrt(weights * probability * (1 - probability))[:, None]
-            curvature += design.T @ design
-        return np.concatenate([[loss], slope, curvature.ravel()])
-
-    means = rows.add_up(of_block, 1 + size + size**2) / rows.n_rows
-    return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
+    """A block's summed loss, and its first and second derivative by each row's logit."""
+    logits, weights = _linear(block.inputs, coefficients), np.where(block.labels, pos_weight, 1.0)
+    softplus = np.logaddexp(0, logits)
+    chances = np.exp(logits - softplus)
+    loss = weights @ (softplus - block.labels * logits)
+    return loss, weights * (chances - block.labels), weights * chances * (1 - chances)
+
+
+def _linear(inputs: Inputs, coefficients: np.ndarray) -> np.ndarray:
+    return inputs.times(slice(None), coefficients[:, None])[:, 0] + coefficients[-1]
+
+
+def _per_slot(inputs: Inputs, terms: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows' feature vectors, each with a last 1 and multiplied by its term."""
+    sums = np.zeros(size)
+    for slots in inputs.hot.T:
+        sums += np.bincount(slots + 1, terms, size + 1)[1:]
+    sums[: inputs.dense.shape[1]], sums[-1] = terms @ inputs.dense, terms.sum()
+    return sums

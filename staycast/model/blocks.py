@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from staycast.model.network import Inputs
 from staycast.operators.cleaning import LABEL
-from staycast.operators.features import FeatureState
+from staycast.operators.features import BINARY, NUMERIC, FeatureState
 from staycast.operators.splits import DRAW
 from staycast.session import parallelism
 
@@ -39,8 +39,10 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
-def block_count(n_rows: int) -> int:
+def block_count(n_rows: int, wanted: int = 0) -> int:
     """How many blocks hold so many rows. It ignores the cluster's size, and so do the results."""
+    if wanted:
+        return max(wanted, math.ceil(n_rows / MAX_BLOCK_ROWS))
     if n_rows < BLOCKS_AT_ONCE * MIN_BLOCK_ROWS:
         return max(n_rows // MIN_BLOCK_ROWS, 1)
     return BLOCKS_AT_ONCE * math.ceil(n_rows / (BLOCKS_AT_ONCE * MAX_BLOCK_ROWS))
@@ -53,18 +55,19 @@ class Blocks:
     when an executor is lost. A block reaches Python as three buffers, not row by row.
     """
 
-    def __init__(self, drawn: DataFrame, features: FeatureState, n_rows: int):
-        self.spark = drawn.sparkSession
-        self.width, self.n_rows, self.n_blocks = features.width, n_rows, block_count(n_rows)
+    def __init__(self, drawn: DataFrame, features: FeatureState, n_rows: int, wanted: int = 0):
+        self.spark, self.width, self.n_rows = drawn.sparkSession, features.width, n_rows
+        self.n_dense = len(features.features(NUMERIC, BINARY))
+        self.n_blocks = block_count(n_rows, wanted)
         self._n_tasks = max(
             min(self.n_blocks, parallelism(self.spark)),
             math.ceil(self.n_blocks / MAX_BLOCKS_PER_TASK),
         )
-        encoded = drawn.select(
+        encoded = features.encode(drawn, "_encoded").select(
             F.pmod(DRAW, F.lit(self.n_blocks)).cast("int").alias("block"),
             DRAW,
-            features.dense.alias("dense"),
-            features.hot.alias("hot"),
+            "_encoded.dense",
+            "_encoded.hot",
             F.col(LABEL).cast("tinyint").alias(LABEL),
         )
         self._packed = (
@@ -134,7 +137,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for number, *buffers in zip(*batch.columns):
             dense, hot, labels = (
                 np.frombuffer(buffer.as_py(), dtype)
-                for buffer, dtype in zip(buffers, (np.float32, np.int16, np.int8))
+                for buffer, dtype in zip(buffers, (np.float32, np.int32, np.int8))
             )
             inputs = Inputs(dense.reshape(len(labels), -1), hot.reshape(len(labels), -1))
             yield Block(number.as_py(), inputs, labels)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from staycast.model.blocks import to_inputs
-from staycast.model.network import Network
+from staycast.model.network import Network, tensor_shapes
 from staycast.operators.cleaning import clean
 from staycast.operators.features import SLOT_FIELDS, FeatureState, Slot
 from staycast.operators.metrics import with_predictions
@@ -100,8 +100,8 @@ class ChurnModel:
         tensors = [(name, t.shape, t.ravel()) for name, t in self.network.tensors.items()]
         return small_frame(spark, [(*about, list(self.features.slots), tensors)], MODEL_FIELDS)
 
-    def logit(self) -> Column:
-        """The network's output for a cleaned row; null unless its amounts and flags are finite."""
+    def logit(self, encoded: Column) -> Column:
+        """The network's output for what ``FeatureState.encode`` made; null for an incomplete row."""
         network = self.network
 
         def logit(dense: pa.Array, hot: pa.Array, is_complete: pa.Array) -> pa.Array:
@@ -110,18 +110,43 @@ class ChurnModel:
 
         # It is deterministic, but Spark would otherwise run it a second time for a filter on it.
         scorer = F.arrow_udf(logit, DoubleType()).asNondeterministic()
-        return scorer(self.features.dense, self.features.hot, self.features.is_complete)
+        return scorer(encoded["dense"], encoded["hot"], encoded["is_complete"])
+
+    def with_logit(self, cleaned: DataFrame, name: str = "logit") -> DataFrame:
+        """Add the network's output to cleaned rows."""
+        return self.features.encode(cleaned, name).withColumn(name, self.logit(F.col(name)))
 
     def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Add ``model_id``, ``logit``, ``probability`` and ``prediction`` to cleaned rows."""
-        added = {"model_id": F.lit(self.model_id).cast("bigint"), "logit": self.logit()}
-        return with_predictions(cleaned.withColumns(added))
+        named = cleaned.withColumn("model_id", F.lit(self.model_id).cast("bigint"))
+        return with_predictions(self.with_logit(named))
 
     def score(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """Clean and score raw rows, of a table or a stream. Their keys stay as they are stored."""
         return self.score_cleaned(clean(rows, spec, leave=spec.key))
 
 
+def export_models(models: DataFrame, folder: Folder) -> DataFrame:
+    """Write every model of a table to a subfolder of its own, and return them as read from there.
+
+    ``ChurnModel.load`` takes any of the subfolders ``model=<id>``. If a model's slots or tensors do
+    not fit its input_dim, nothing is written.
+    """
+    due = ", ".join(
+        f"struct('{name}', array({', '.join(str(size or 'input_dim') for size in shape)}), true)"
+        for name, shape in tensor_shapes(0).items()
+    )
+    filled = "size(t.weights) = aggregate(t.shape, 1L, (product, size) -> product * size)"
+    found = f"transform(tensors, t -> struct(t.tensor_name, t.shape, {filled}))"
+    fits = f"size(slots) = input_dim AND size(array_except(array({due}), {found})) = 0"
+    if unfit := models.where(~F.expr(fits).eqNullSafe(True)).select("model_id").first():
+        raise ValueError(f"The slots or tensors of model {unfit.model_id} do not fit its input_dim")
+    stored = small_frame(folder.spark, [], MODEL_FIELDS)
+    rows = stored.unionByName(models, allowMissingColumns=True).select(*stored.columns)
+    Table(folder).write(rows.withColumn("model", F.col("model_id")), partition_by=["model"])
+    return Table(folder, rows.schema).read().drop("model")
+
+
 def describe_tensors(models: DataFrame) -> DataFrame:
     """One row per model and tensor, with a checksum that also notices weights changing places."""
     tensors = models.select("model_id", "input_dim", "dropout", F.inline("tensors"))

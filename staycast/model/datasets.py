@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from staycast.model.training import Progress, Settings
 from staycast.model.validation import Evaluation, evaluate
 from staycast.operators.cleaning import LABEL, usable_rows
 from staycast.operators.features import FeatureState
-from staycast.operators.splits import SEED, TRAIN, VAL, Part, Split, stratified_split
+from staycast.operators.splits import TEST, TRAIN, VAL, Part, Split, stratified_split
 from staycast.spec import TableSpec
 
 
@@ -31,15 +31,17 @@ class Datasets:
         return cls(split, FeatureState.fit(split.part(*parts), spec), parts)
 
     @classmethod
-    def of_export(cls, export: DataFrame, spec: TableSpec, seed: int = SEED) -> Datasets:
-        """Split a raw export's usable rows 60/20/20 and fit the features."""
-        return cls.fit(stratified_split(usable_rows(export, spec), LABEL, seed=seed), spec)
+    def of_export(
+        cls, export: DataFrame, spec: TableSpec, settings: Settings = Settings()
+    ) -> Datasets:
+        """Split a raw export's usable rows by the settings' shares, and fit the features."""
+        return cls.fit(split_by(usable_rows(export, spec), settings), spec)
 
     @classmethod
-    def without_test(cls, usable: DataFrame, spec: TableSpec, seed: int = SEED) -> Datasets:
-        """Split usable rows 80/20 into train and val, for a model that is tested elsewhere."""
+    def without_test(cls, usable: DataFrame, spec: TableSpec, settings: Settings) -> Datasets:
+        """Split usable rows into train and val only, for a model that is tested elsewhere."""
         rows = usable.select(*spec.features, LABEL)
-        return cls.fit(stratified_split(rows, LABEL, test=0, seed=seed), spec)
+        return cls.fit(split_by(rows, replace(settings, test_share=0)), spec)
 
     @property
     def n_train(self) -> int:
@@ -51,20 +53,20 @@ class Datasets:
         """The loss weight of positives, from the training rows."""
         return balancing_weight(*[self.split.class_size(k, *self.train_parts) for k in (0, 1)])
 
-    def blocks(self, *parts: Part) -> Blocks:
+    def blocks(self, *parts: Part, count: int = 0) -> Blocks:
         """The given parts, by default the training ones, packed for passes over them."""
         parts = parts or self.train_parts
-        return Blocks(self.split.part(*parts), self.features, self.split.size(*parts))
+        return Blocks(self.split.part(*parts), self.features, self.split.size(*parts), count)
 
     def train_fixed(self, settings: Settings) -> ChurnModel:
         """A fresh model after exactly ``settings.epochs``, without validation."""
-        with self.blocks() as rows:
+        with self.blocks(count=settings.blocks) as rows:
             network = training.fit(rows, self.pos_weight, settings)
         return ChurnModel.trained(self.features, network, settings.rule.dropout)
 
     def train_validated(self, settings: Settings) -> ChurnModel:
         """A fresh model as it was after its best epoch."""
-        with self.blocks() as rows, self.blocks(VAL) as val:
+        with self.blocks(count=settings.blocks) as rows, self.blocks(VAL) as val:
             progress = training.train_to_end(rows, val, self.pos_weight, settings)
         return self.best_model(progress, settings)
 
@@ -79,6 +81,18 @@ class Datasets:
             return evaluate(rows, model.network, self.pos_weight)
 
 
+def split_by(usable: DataFrame, settings: Settings) -> Split:
+    """Split usable rows by class, with the settings' shares and seed."""
+    return stratified_split(usable, LABEL, settings.test_share, settings.val_share, settings.seed)
+
+
+def require_all_sets(split: Split) -> None:
+    """Raise a ValueError unless there are both classes to learn from, and rows in every set."""
+    balancing_weight(*[split.class_size(label, TRAIN) for label in (0, 1)])
+    if empty := [part for part in (VAL, TEST) if not split.size(part)]:
+        raise ValueError(f"The shares leave the {empty[0]} set empty")
+
+
 def balancing_weight(n_negative: int, n_positive: int) -> float:
     """The weight that gives the positives as much say in the loss as the negatives have."""
     if not n_negative or not n_positive:

@@ -74,8 +74,8 @@ def descend(
     gradient = Network(network.input_dim)
     weights, slope = network.values[: network.n_trained], gradient.values[: network.n_trained]
     moments, steps, loss = learner.moments.copy(), learner.steps, 0.0
-    for features, targets in batches(inputs, labels, network.input_dim, rule.batch_size, rng):
-        loss += batch_gradient(network, gradient, features, targets, pos_weight, rule.dropout, rng)
+    for *batch, slots in batches(inputs, labels, network.input_dim, rule.batch_size, rng):
+        loss += batch_gradient(network, gradient, *batch, pos_weight, rule.dropout, rng, slots)
         steps += 1
         _adam_step(weights, slope, moments, steps, rule)
         if steps % FLUSH_EVERY == 0:
@@ -86,8 +86,8 @@ def descend(
 
 def batches(
     inputs: Inputs, labels: np.ndarray, width: int, size: int, rng: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature vectors and labels in random batches.
+) -> Iterator[tuple[np.ndarray, np.ndarray, slice | np.ndarray]]:
+    """Random batches of feature vectors and labels, with the slots that the vectors cover.
 
     A single last row joins the batch before it, since on its own it has no variance to norm by.
     """
@@ -97,9 +97,9 @@ def batches(
 
     order = rng.permutation(len(inputs))
     for chunk in spans(len(order), size * BATCHES_EXPANDED_AT_ONCE):
-        features, targets = inputs.matrix(order[chunk], width), labels[order[chunk]]
+        (features, slots), targets = inputs.occupied(order[chunk], width), labels[order[chunk]]
         for rows in spans(len(targets), size):
-            yield features[rows], targets[rows]
+            yield features[rows], targets[rows], slots
 
 
 def batch_gradient(
@@ -110,16 +110,19 @@ def batch_gradient(
     pos_weight: float,
     dropout: float,
     rng: np.random.Generator,
+    slots: slice | np.ndarray = slice(None),
 ) -> float:
     """Write the gradient of a batch's mean loss into ``gradient`` and return its summed loss.
 
     As in any training pass, the norms use the batch's own statistics and update the running ones.
+    ``features`` has a column for each of ``slots``; all other slots are zero.
     """
     n, dtype = len(features), features.dtype
     ones = np.ones(n, dtype)
     signal, trail = features, []
     for dense in ("dense1", "dense2", "dense3"):
         weight, bias = network.layer(dense)
+        weight = weight[:, slots] if signal is features else weight
         out, normal, stretch = signal @ weight.T, None, None
         out += bias
         if norm := NORM_AFTER.get(dense):
@@ -150,7 +153,11 @@ def batch_gradient(
             delta -= normal * (gain_slope / n) + shift_slope / n
             delta *= stretch
         weight_slope, bias_slope = gradient.layer(dense)
-        np.matmul(delta.T, signal, out=weight_slope)
+        if signal.shape[1] == weight_slope.shape[1]:
+            np.matmul(delta.T, signal, out=weight_slope)
+        else:
+            weight_slope[:] = 0
+            weight_slope[:, slots] = delta.T @ signal
         np.dot(ones, delta, out=bias_slope)
         if signal is not features:
             delta = np.dot(delta, network.layer(dense)[0])

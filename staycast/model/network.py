@@ -18,6 +18,8 @@ NORM_AFTER = {"dense1": "norm1", "dense2": "norm2"}
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 SCORING_TILE = 384
+# Up to so many slots, multiplying by the zeros of a one-hot matrix is faster than skipping them.
+DENSE_SLOTS = 512
 
 
 def tensor_shapes(input_dim: int) -> dict[str, tuple[int, ...]]:
@@ -55,6 +57,24 @@ class Inputs:
         full[np.arange(len(dense))[:, None], hot] = 1
         return full[:, :width]
 
+    def occupied(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, slice | np.ndarray]:
+        """The feature vectors of some rows in those slots that matter to them, and these slots."""
+        if width <= DENSE_SLOTS:
+            return self.matrix(rows, width), slice(None)
+        hot = self.hot[rows]
+        slots = np.union1d(np.arange(self.dense.shape[1]), hot[hot >= 0])
+        renumbered = Inputs(self.dense[rows], np.where(hot >= 0, np.searchsorted(slots, hot), -1))
+        return renumbered.matrix(slice(None), len(slots)), slots
+
+    def times(self, rows: slice, weights: np.ndarray) -> np.ndarray:
+        """Some rows' feature vectors times weights with one row per slot, without expanding them."""
+        product = np.zeros((len(self.dense[rows]), weights.shape[1]))
+        for values, weight in zip(self.dense[rows].T, weights):
+            product += values[:, None] * weight
+        for slots in self.hot[rows].T:
+            product += (slots >= 0)[:, None] * weights[slots]
+        return product
+
 
 class Network:
     """A flat vector of weights, with a named view of each tensor in ``tensors``."""
@@ -112,13 +132,17 @@ class Network:
         Rows pass through in tiles of one fixed shape. Matrix products round differently for other
         shapes, and a row's score must not depend on how many rows came with it.
         """
-        *hidden, (last_weight, last_bias) = self._scoring_layers()
-        logits = np.empty(len(inputs))
-        tile = np.zeros((SCORING_TILE, self.input_dim))
+        (first_weight, first_bias), *hidden, (last_weight, last_bias) = self._scoring_layers()
+        logits, is_dense = np.empty(len(inputs)), self.input_dim <= DENSE_SLOTS
+        tile = np.zeros((SCORING_TILE, self.input_dim if is_dense else len(first_bias)))
         for start in range(0, len(inputs), SCORING_TILE):
-            rows = inputs.matrix(slice(start, start + SCORING_TILE), self.input_dim)
+            part = slice(start, start + SCORING_TILE)
+            if is_dense:
+                rows = inputs.matrix(part, self.input_dim)
+            else:
+                rows = inputs.times(part, first_weight)
             tile[: len(rows)] = rows
-            signal = tile
+            signal = np.maximum((tile @ first_weight if is_dense else tile) + first_bias, 0)
             for weight, bias in hidden:
                 signal = signal @ weight
                 signal += bias

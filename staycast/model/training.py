@@ -40,6 +40,11 @@ class Settings:
         plateau_patience: The rate halves once more straight epochs than this fail to lower the
             validation loss by the share ``plateau_gain``.
         seed: Decides the split, the first weights, the order of rows and the dropout.
+        test_share: The share of the usable rows that is kept for the final test.
+        val_share: The share of the usable rows by which the best epoch is chosen.
+        blocks: How many blocks learn side by side and are averaged, which changes the weights.
+            With 0 there is one per 2,000 rows, up to 8. Either way there are more if a block
+            would exceed 250,000 rows.
     """
 
     rule: UpdateRule = UpdateRule()
@@ -48,6 +53,9 @@ class Settings:
     plateau_patience: int = 5
     plateau_gain: float = 1e-4
     seed: int = SEED
+    test_share: float = 0.2
+    val_share: float = 0.2
+    blocks: int = 0
 
     def __post_init__(self):
         if min(self.epochs, self.patience) < 1:

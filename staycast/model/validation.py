@@ -55,11 +55,11 @@ def evaluate_variants(
     rows: Blocks, score: Scorer, n_variants: int, pos_weight: float = 1.0
 ) -> list[Evaluation]:
     """Evaluate each of the logit arrays that ``score`` gives a block, all in one pass."""
-    cuts = _cut_points(rows, score)
+    cuts = _cut_points(rows, score, n_variants)
 
     def slices(block: Block) -> Iterator[pa.RecordBatch]:
         for variant, logits in enumerate(score(block)):
-            yield _slice_by_range(variant, logits, block.labels, cuts)
+            yield _slice_by_range(variant, logits, block.labels, cuts[variant])
 
     ranges = rows.to_rows(slices, _SLICES).groupBy("variant", "range")
     totals = ranges.applyInArrow(_range_totals, from_arrow_schema(_TOTALS)).collect()
@@ -67,18 +67,18 @@ def evaluate_variants(
     return [_combine(table[table[:, 0] == i, 2:], pos_weight) for i in range(n_variants)]
 
 
-def _cut_points(rows: Blocks, score: Scorer) -> np.ndarray:
-    """Any one block is a fair sample, so the first one's first logits place the cuts."""
+def _cut_points(rows: Blocks, score: Scorer, n_variants: int) -> np.ndarray:
+    """A row of cuts per variant. Any one block is a fair sample, so the first one places them."""
     n_ranges = min(math.ceil(rows.n_rows / SCORES_PER_RANGE), MAX_RANGES)
     if n_ranges <= 1:
-        return np.empty(0)
+        return np.empty((n_variants, 0))
 
     def quantiles(block: Block) -> Iterator[pa.RecordBatch]:
-        logits = next(iter(score(block)))
-        yield pa.record_batch({"cut": np.quantile(logits, np.arange(1, n_ranges) / n_ranges)})
+        for logits in score(block):
+            yield pa.record_batch({"cut": np.quantile(logits, np.arange(1, n_ranges) / n_ranges)})
 
     cuts = rows.to_rows(quantiles, pa.schema({"cut": pa.float64()}), only_block=0).toArrow()
-    return np.unique(cuts["cut"].to_numpy())
+    return cuts["cut"].to_numpy().reshape(n_variants, -1)
 
 
 def _count_ties(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staycast.functions.columns import constant, quoted
 from staycast.functions.numbers import finite, is_finite
 from staycast.operators.distributions import moments
-from staycast.operators.joins import look_up
+from staycast.operators.joins import join_on, look_up
 from staycast.operators.profiles import tally
 from staycast.operators.ranking import number_rows
 from staycast.session import concurrently
@@ -26,8 +26,8 @@ NUMERIC, BINARY, CATEGORICAL = "numeric", "binary", "categorical"
 KINDS = (NUMERIC, BINARY, CATEGORICAL)
 SLOT_FIELDS = "feature string, kind string, category string, mean double, scale double"
 
-# Every slot is a column of the network's first layer, which each task holds in memory.
-MAX_SLOTS = 10_000
+# Spark searches a map literal entry by entry, so more categories than this are joined instead.
+INLINE_CATEGORIES = 500
 
 
 class Slot(NamedTuple):
@@ -45,7 +45,8 @@ class FeatureState:
     """What was learned from the training rows, so that all later rows are encoded alike.
 
     The slots are the standardized amounts, then the flags, then one for each category of each
-    categorical feature, sorted by code point with null last.
+    categorical feature, sorted by code point with null last. Like the weights that it goes with,
+    the state grows with the number of categories and not with the number of rows.
     """
 
     slots: tuple[Slot, ...]
@@ -62,12 +63,8 @@ class FeatureState:
         fitted, categories = concurrently(
             usable.sparkSession,
             lambda: moments(usable, spec.numeric),
-            lambda: _category_slots(usable, spec.categorical),
+            lambda: _category_slots(tally(usable, spec.categorical), spec.categorical),
         )
-        if categories is None:
-            raise ValueError(
-                f"Over {MAX_SLOTS} categories: is one of {spec.categorical} free text or an id?"
-            )
         if any(not found.n_values for found in fitted.values()) or (
             spec.categorical and not categories
         ):
@@ -122,19 +119,49 @@ class FeatureState:
     @cached_property
     def hot(self) -> Column:
         """For each categorical feature the number of the row's slot, or -1 for an unseen value."""
-        numbers = [_slot_of(name, slots) for name, slots in self._category_numbers().items()]
-        return F.array(*numbers).cast("array<smallint>")
+        return self._compact({})["hot"]
 
     @cached_property
     def vector(self) -> Column:
-        """A cleaned row's whole feature vector; null unless its amounts and flags are finite."""
+        """A cleaned row's whole feature vector. With very many categories, ``encode`` is faster."""
+        return self.expanded(self._compact({}))
+
+    def encode(self, cleaned: DataFrame, name: str) -> DataFrame:
+        """Add each row's features in compact form: ``dense``, ``hot`` and ``is_complete``.
+
+        Features with many categories are joined. Those broadcasts hold no more than this state does.
+        """
+        joined = {}
+        for feature, numbers in self._category_numbers().items():
+            if len(numbers) > INLINE_CATEGORIES:
+                joined[feature] = f"_slot_{len(joined)}"
+                slots = small_frame(cleaned.sparkSession, numbers.items(), "value string, slot int")
+                slots = F.broadcast(slots.toDF(feature, joined[feature]))
+                cleaned = join_on(cleaned, slots, [feature], "left")
+        return cleaned.withColumn(name, self._compact(joined)).drop(*joined.values())
+
+    def expanded(self, compact: Column) -> Column:
+        """The whole vector of features in compact form; null for an incomplete row."""
 
         def marks(hot: Column, own_slots: Column) -> Column:
             return F.transform(own_slots, lambda slot: (slot == hot).cast("float"))
 
         numbers = [list(slots.values()) for slots in self._category_numbers().values()]
-        one_hots = F.zip_with(self.hot, constant(numbers, "array<array<smallint>>"), marks)
-        return F.when(self.is_complete, F.concat(self.dense, F.flatten(one_hots)))
+        one_hots = F.zip_with(compact["hot"], constant(numbers, "array<array<int>>"), marks)
+        return F.when(compact["is_complete"], F.concat(compact["dense"], F.flatten(one_hots)))
+
+    def with_vector(self, cleaned: DataFrame, name: str) -> DataFrame:
+        """Add each row's whole feature vector."""
+        return self.encode(cleaned, name).withColumn(name, self.expanded(F.col(name)))
+
+    def _compact(self, joined: dict[str, str]) -> Column:
+        numbers = [
+            F.coalesce(joined[name], F.lit(-1)) if name in joined else _slot_of(name, slots)
+            for name, slots in self._category_numbers().items()
+        ]
+        parts = {"dense": self.dense, "hot": F.array(*numbers).cast("array<int>")}
+        parts["is_complete"] = self.is_complete
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
 
     def _category_numbers(self) -> dict[str, dict[str | None, int]]:
         """For each categorical feature, the slot number of each of its categories."""
@@ -159,12 +186,13 @@ def standardized(training: DataFrame, columns: Sequence[str]) -> dict[str, Colum
 def one_hot(training: DataFrame, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """Add ``hot``, each column's slot number or -1, and return the number of slots as well.
 
-    The categories are those of ``training``. A few are looked up in place; beyond ``MAX_SLOTS``
-    they stay a distributed table that the rows are joined to.
+    The categories are those of ``training``. A few are looked up in place; many stay a distributed
+    table that the rows are joined to.
     """
-    slots = _category_slots(training, columns)
-    if slots:
-        return rows.withColumn("hot", FeatureState(tuple(slots)).hot), len(slots)
+    slots = _category_slots(tally(training, columns).limit(INLINE_CATEGORIES + 1), columns)
+    if 0 < len(slots) <= INLINE_CATEGORIES:
+        encoded = FeatureState(tuple(slots)).encode(rows, "hot")
+        return encoded.withColumn("hot", F.col("hot.hot")), len(slots)
     order = [F.array_position(F.lit(list(columns)), F.col("feature")), F.asc_nulls_last("category")]
     numbered, width = number_rows(tally(training, columns), order, "slot")
     for name in columns:
@@ -191,10 +219,7 @@ def _slot_of(name: str, numbers: dict[str | None, int]) -> Column:
     return F.coalesce(found, F.expr(f"IF({quoted(name)} IS NULL, {numbers.get(None, -1)}, -1)"))
 
 
-def _category_slots(rows: DataFrame, columns: Sequence[str]) -> list[Slot] | None:
-    """The slots of the columns' categories, or None if there are more than ``MAX_SLOTS``."""
-    found = tally(rows, columns).limit(MAX_SLOTS + 1).collect() if columns else []
-    if len(found) > MAX_SLOTS:
-        return None
+def _category_slots(counts: DataFrame, columns: Sequence[str]) -> list[Slot]:
+    found = counts.collect() if columns else []
     found.sort(key=lambda row: (columns.index(row.feature), row.category is None, row.category))
     return [Slot(row.feature, CATEGORICAL, row.category) for row in found]

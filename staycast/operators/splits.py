@@ -2,23 +2,24 @@
 
 Every row gets a pseudo-random 64-bit draw that depends only on the seed and on the row's content.
 Each class is then cut at the draws where its quotas are filled, so the assignment is a projection,
-and is the same for any order or partitioning of the input and on every retry of a task.
+and is the same for any order or partitioning of the input and on every retry of a task. The quotas
+and cuts of a few classes become literals; those of many stay tables that the rows are joined to.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import partial
-from itertools import accumulate
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import constant, how_many, row_hash
-from staycast.operators.ranking import Ranged
+from staycast.operators.joins import look_up
+from staycast.operators.ranking import Ranged, number_rows
 from staycast.session import parallelism
 from staycast.sources.tables import small_frame, stage
 
@@ -26,19 +27,32 @@ DRAW = "_draw"
 SEED = 42
 TRAIN, VAL, TEST = "train", "val", "test"
 COPIES_PER_TASK = 100_000
-MAX_CLASSES = 10_000
+INLINE_CLASSES = 200
 
 Part = str | int
-Quotas = Callable[[list[int]], dict[Part, list[int]]]
 
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with their part's name in ``column``, and the size of each class in each part."""
+    """Rows with their part's name in ``column`` and their class in ``label``, and the parts' sizes.
+
+    ``class_sizes`` has the size of each class in each part if the classes are few.
+    """
 
     rows: DataFrame
     column: str
-    sizes: dict[Part, dict[object, int]]
+    label: str
+    sizes: dict[Part, int]
+    class_sizes: dict[Part, dict[object, int]] | None = None
+
+    @classmethod
+    def given(cls, rows: DataFrame, label: str, columns: Sequence[str], seed: int) -> Split:
+        """Some columns of rows that already have a ``split_name``, with draws if they lack them."""
+        if DRAW not in rows.columns:
+            rows = stage(with_draws(rows.select(*columns, Holdout.column), seed))
+        rows = rows.select(*columns, Holdout.column, DRAW)
+        sizes = rows.agg(*[F.count_if(F.col(Holdout.column) == part) for part in Holdout.parts])
+        return cls(rows, Holdout.column, label, dict(zip(Holdout.parts, sizes.first())))
 
     def part(self, *parts: Part) -> DataFrame:
         """The rows of the given parts."""
@@ -46,46 +60,76 @@ class Split:
 
     def size(self, *parts: Part) -> int:
         """The number of rows in the given parts."""
-        return sum(sum(self.sizes[part].values()) for part in parts)
+        return sum(self.sizes[part] for part in parts)
 
     def class_size(self, label: object, *parts: Part) -> int:
         """The number of one class's rows in the given parts."""
-        return sum(self.sizes[part].get(label, 0) for part in parts)
+        if self.class_sizes is None:
+            return self.part(*parts).where(F.col(self.label).eqNullSafe(label)).count()
+        return sum(self.class_sizes[part].get(label, 0) for part in parts)
 
 
-def holdout_quotas(
-    class_sizes: list[int], test: float = 0.2, val: float = 0.2
-) -> dict[Part, list[int]]:
-    """Class sizes of train, val and test. The test set is cut first; both cuts round up."""
-    test_share, val_share = Fraction(str(test)), Fraction(str(val))
-    if min(test_share, val_share) < 0 or test_share + val_share >= 1:
-        raise ValueError(f"Shares of {test} for test and {val} for val leave nothing to train on")
-    rest = _keep(class_sizes, test_share)
-    train = _keep(rest, val_share / (1 - test_share))
-    return {
-        TRAIN: train,
-        VAL: [left - kept for left, kept in zip(rest, train)],
-        TEST: [size - left for size, left in zip(class_sizes, rest)],
-    }
+class Holdout:
+    """Train, val and test sets. The test set is cut first, and both cuts round up."""
 
+    column, parts = "split_name", (TRAIN, VAL, TEST)
 
-def fold_quotas(class_sizes: list[int], folds: int) -> dict[Part, list[int]]:
-    """Class sizes of folds 1 to ``folds``. The lowest folds take a class's extra rows."""
-    return {
-        fold: [size // folds + (fold <= size % folds) for size in class_sizes]
-        for fold in range(1, folds + 1)
-    }
+    def __init__(self, test: float = 0.2, val: float = 0.2):
+        test_share, val_share = Fraction(str(test)), Fraction(str(val))
+        if min(test_share, val_share) < 0 or test_share + val_share >= 1:
+            raise ValueError(f"Shares of {test} and {val} leave nothing to train on")
+        self.cuts = test_share, val_share / (1 - test_share)
+
+    def starts(self, class_sizes: Sequence[int]) -> list[list[int]]:
+        """For each part but the first, how many rows of each class the earlier parts take."""
+        rest = _keep(class_sizes, self.cuts[0])
+        return [_keep(rest, self.cuts[1]), rest]
+
+    def with_starts(self, classes: DataFrame) -> DataFrame:
+        """The same as columns ``start_<n>`` of a table of each ``class`` and its ``size``."""
+        rest = _with_kept(classes, "size", self.cuts[0], "start_1")
+        return _with_kept(rest, "start_1", self.cuts[1], "start_0")
+
+
+class Folds:
+    """Folds numbered from 1. The lowest folds take a class's extra rows."""
+
+    column = "fold"
+
+    def __init__(self, count: int):
+        self.count, self.parts = count, tuple(range(1, count + 1))
+
+    def starts(self, class_sizes: Sequence[int]) -> list[list[int]]:
+        """For each part but the first, how many rows of each class the earlier parts take."""
+        shares = [divmod(size, self.count) for size in class_sizes]
+        return [[n * each + min(n, extra) for each, extra in shares] for n in self.parts[:-1]]
+
+    def with_starts(self, classes: DataFrame) -> DataFrame:
+        """The same as columns ``start_<n>`` of a table of each ``class`` and its ``size``."""
+        each, extra = f"(size div {self.count})", f"size % {self.count}"
+        starts = (f"{n} * {each} + least({n}, {extra}) AS start_{n - 1}" for n in self.parts[:-1])
+        return classes.selectExpr("*", *starts)
 
 
-def with_draws(rows: DataFrame, seed: int = SEED, distinct: bool = False) -> DataFrame:
+def holdout_quotas(
+    class_sizes: Sequence[int], test: float = 0.2, val: float = 0.2
+) -> dict[Part, list[int]]:
+    """The class sizes of train, val and test."""
+    return _quotas(Holdout(test, val), class_sizes)
+
+
+def with_draws(
+    rows: DataFrame, seed: int = SEED, distinct: bool = False, ignored: Sequence[str] = ()
+) -> DataFrame:
     """Give each row its own draw, also rows that are copies of each other.
 
     Copies are counted and then numbered as they are expanded again. A large group of them is
-    expanded by many tasks. Rows known to be ``distinct`` need no shuffle at all.
+    expanded by many tasks. Rows known to be ``distinct`` need no shuffle at all. The ``ignored``
+    columns have no part in a draw.
     """
-    names = rows.columns
+    names, hashed = rows.columns, [name for name in rows.columns if name not in ignored]
     if distinct:
-        return rows.withColumn(DRAW, row_hash(names, seed))
+        return rows.withColumn(DRAW, row_hash(hashed, seed))
     counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
     copies, first, step = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_TASK)
     overflow = (
@@ -97,43 +141,46 @@ def with_draws(rows: DataFrame, seed: int = SEED, distinct: bool = False) -> Dat
         counted.withColumn("_first", F.lit(1))
         .unionByName(overflow)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + step - 1, copies))))
-        .select(*names, row_hash([*names, "_copy"], seed).alias(DRAW))
+        .select(*names, row_hash([*hashed, "_copy"], seed).alias(DRAW))
     )
 
 
-def deal(drawn: DataFrame, label: str, quotas: Quotas, column: str) -> Split:
+def deal(drawn: DataFrame, label: str, plan: Holdout | Folds) -> Split:
     """Share out rows that have draws among parts, giving each part its quota of each class.
 
+    A part starts at the draw whose rank is the number of the class's rows in the earlier parts.
     The rows are read several times, so they should be stored or cheap to compute.
     """
-    labels, texts, class_sizes = _classes(drawn, label)
-    sizes = quotas(class_sizes)
+    few = _classes(drawn, label).limit(INLINE_CLASSES + 1).collect()
+    if len(few) > INLINE_CLASSES:
+        return _deal_by_table(drawn, label, plan)
+    few.sort(key=lambda row: (row["class"] is None, row["class"]))
+    labels, texts, class_sizes = ([row[place] for row in few] for place in range(3))
     # Null, which sorts last, is the only label that array_position cannot find.
     position = F.array_position(constant(texts, "array<string>"), F.col(label).cast("string"))
     class_no = (F.coalesce(position, F.lit(len(texts))) - 1).cast("int")
-
-    # A part starts at the draw whose rank is the number of the class's rows in the earlier parts.
-    filled = accumulate(sizes.values(), lambda done, more: [a + b for a, b in zip(done, more)])
     ranks = {
         f"start_{number}": F.get(constant(before, "array<bigint>"), "class_no")
-        for number, before in enumerate(list(filled)[:-1])
+        for number, before in enumerate(plan.starts(class_sizes))
     }
     draws = drawn.select(class_no.alias("class_no"), DRAW)
     ranged = Ranged.of_hashes(draws, ["class_no"], DRAW, sum(class_sizes))
     found = {row.class_no: row.asDict() for row in ranged.keys_at(ranks, F.lit(1)).collect()}
     per_class = [found.get(number, {}) for number in range(len(labels))]
     starts = [constant([keys.get(name) for keys in per_class], "array<bigint>") for name in ranks]
-    part_no = how_many((F.col(DRAW) >= F.get(start, class_no)).eqNullSafe(True) for start in starts)
+    quotas = _quotas(plan, class_sizes)
     return Split(
-        drawn.withColumn(column, F.get(F.lit(list(sizes)), part_no)),
-        column,
-        {part: dict(zip(labels, counts)) for part, counts in sizes.items()},
+        _with_part(drawn, plan, [F.get(start, class_no) for start in starts]),
+        plan.column,
+        label,
+        {part: sum(counts) for part, counts in quotas.items()},
+        {part: dict(zip(labels, counts)) for part, counts in quotas.items()},
     )
 
 
 def split_drawn(drawn: DataFrame, label: str, test: float = 0.2, val: float = 0.2) -> Split:
     """Name the set, train, val or test, of each stored row with a draw in ``split_name``."""
-    return deal(drawn, label, partial(holdout_quotas, test=test, val=val), "split_name")
+    return deal(drawn, label, Holdout(test, val))
 
 
 def stratified_split(
@@ -151,32 +198,64 @@ def stratified_split(
 
 def stratified_folds(rows: DataFrame, label: str, folds: int, seed: int = SEED) -> Split:
     """Deal each class's rows as evenly as possible into folds, numbered from 1 in ``fold``."""
-    return deal(stage(with_draws(rows, seed)), label, partial(fold_quotas, folds=folds), "fold")
+    return deal(stage(with_draws(rows, seed)), label, Folds(folds))
 
 
 def class_weights(rows: DataFrame, label: str) -> DataFrame:
     """The classes 0 and 1 of each set and their ratio. Counting them takes no actual split."""
-    labels, _, class_sizes = _classes(rows, label)
-    sets = [(name, dict(zip(labels, sizes))) for name, sizes in holdout_quotas(class_sizes).items()]
+    sizes = rows.agg(*[F.count_if(F.col(label) == value) for value in (0, 1)]).first()
     counts = small_frame(
         rows.sparkSession,
-        [(name, sizes.get(0, 0), sizes.get(1, 0)) for name, sizes in sets],
+        [(name, *quotas) for name, quotas in holdout_quotas(sizes).items()],
         "split_name string, n_negative bigint, n_positive bigint",
     )
     return counts.withColumn("pos_weight", F.try_divide("n_negative", "n_positive"))
 
 
-def _classes(rows: DataFrame, label: str) -> tuple[list, list[str | None], list[int]]:
-    """The labels in sorted order with null last, the same as text, and their row counts."""
-    counts = rows.groupBy(label).count().select(label, F.col(label).cast("string"), "count")
-    found = counts.limit(MAX_CLASSES + 1).collect()
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"Cannot stratify by {label}: it has over {MAX_CLASSES} classes")
-    found.sort(key=lambda row: (row[0] is None, row[0]))
-    return tuple([row[place] for row in found] for place in range(3))
+def _classes(rows: DataFrame, label: str) -> DataFrame:
+    counts = rows.groupBy(F.col(label).alias("class")).agg(F.count("*").alias("size"))
+    return counts.selectExpr("class", "string(class) AS text", "size")
+
+
+def _deal_by_table(drawn: DataFrame, label: str, plan: Holdout | Folds) -> Split:
+    classes = stage(plan.with_starts(stage(_classes(drawn, label).drop("text"))))
+    names = [f"start_{number}" for number in range(len(plan.parts) - 1)]
+    bounds = [0, *classes.agg(*map(F.sum, [*names, "size"])).first()]
+    draws = look_up(drawn.select(F.col(label).alias("class"), DRAW), classes, ["class"])
+    ranged = replace(Ranged.of_hashes(draws, classes.columns, DRAW, bounds[-1]), few_groups=False)
+    cuts = {f"_{name}": F.col(name) for name in names}
+    starts = ranged.keys_at(cuts, F.lit(1)).select(F.col("class").alias(label), *cuts)
+    rows = _with_part(look_up(drawn, starts, [label], "left"), plan, list(map(F.col, cuts)))
+    sizes = {part: stop - start for part, (start, stop) in zip(plan.parts, pairwise(bounds))}
+    return Split(rows.drop(*cuts), plan.column, label, sizes)
+
+
+def _with_part(drawn: DataFrame, plan: Holdout | Folds, starts: Sequence[Column]) -> DataFrame:
+    part_no = how_many((F.col(DRAW) >= start).eqNullSafe(True) for start in starts)
+    return drawn.withColumn(plan.column, F.get(F.lit(list(plan.parts)), part_no))
+
+
+def _quotas(plan: Holdout | Folds, class_sizes: Sequence[int]) -> dict[Part, list[int]]:
+    bounds = [[0] * len(class_sizes), *plan.starts(class_sizes), class_sizes]
+    return {
+        part: [stop - start for start, stop in zip(*limits)]
+        for part, limits in zip(plan.parts, pairwise(bounds))
+    }
+
+
+def _with_kept(classes: DataFrame, size: str, taken_share: Fraction, name: str) -> DataFrame:
+    """``_keep`` for a table of classes. Products of two row counts may exceed 64 bits."""
+    total = classes.agg(F.sum(size)).first()[0]
+    n_kept = total - math.ceil(total * taken_share)
+    product = f"cast({size} AS decimal(19, 0)) * {n_kept}BD"
+    shares = classes.withColumn(name, F.expr(f"{product} div {total}BD"))
+    n_extra = n_kept - shares.agg(F.sum(name)).first()[0]
+    order = [F.expr(f"{product} % {total}BD").desc(), F.asc_nulls_last("class")]
+    placed, _ = number_rows(shares, order, "_place")
+    return placed.withColumn(name, F.expr(f"{name} + int(_place < {n_extra})")).drop("_place")
 
 
-def _keep(class_sizes: list[int], taken_share: Fraction) -> list[int]:
+def _keep(class_sizes: Sequence[int], taken_share: Fraction) -> list[int]:
     """What each class keeps when a share is taken: by largest remainder, ties to the first."""
     total = sum(class_sizes)
     n_kept = total - math.ceil(total * taken_share)

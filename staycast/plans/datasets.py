@@ -6,11 +6,12 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.model.datasets import Datasets
-from staycast.operators.cleaning import LABEL, clean, unusable_rows
+from staycast.operators.cleaning import LABEL, clean, is_usable
 from staycast.operators.features import FeatureState
-from staycast.operators.splits import SEED
+from staycast.operators.splits import SEED, split_drawn, with_draws
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
@@ -29,9 +30,9 @@ class Prepared(NamedTuple):
     n_unusable: int
 
 
-def set_aside_unusable(export: DataFrame, spec: TableSpec, table: Table) -> int:
-    """Write the rows that lack a label or a finite feature, as they came, and count them."""
-    n_unusable = table.write(unusable_rows(export, spec)).count()
+def set_aside(unusable: DataFrame, table: Table) -> int:
+    """Write the rows that lack a label or a finite feature, and count them."""
+    n_unusable = table.write(unusable).count()
     log.info("Set aside %d unusable rows in %s", n_unusable, table.folder.path)
     return n_unusable
 
@@ -42,16 +43,22 @@ def prepare_datasets(
     output: str,
     spec: TableSpec = SUBSCRIBERS,
     seed: int = SEED,
+    test_share: float = 0.2,
+    val_share: float = 0.2,
 ) -> Prepared:
-    """Write ``datasets``, partitioned by set, with ``feature_state`` and ``unusable_rows``."""
+    """Write ``datasets``, partitioned by set, with ``feature_state`` and ``unusable_rows``.
+
+    The export is read and cleaned once.
+    """
     export, folder = read_source(spark, source), Folder(spark, output)
+    usable, unusable = _sort_out(export, spec, seed)
     data, n_unusable = concurrently(
         spark,
-        lambda: Datasets.of_export(export, spec, seed),
-        lambda: set_aside_unusable(export, spec, Table(folder / "unusable_rows")),
+        lambda: Datasets.fit(split_drawn(usable, LABEL, test_share, val_share), spec),
+        lambda: set_aside(unusable, Table(folder / "unusable_rows")),
     )
-    vector = data.features.vector.alias("features")
-    encoded = data.split.rows.select(*spec.key, LABEL, "split_name", vector)
+    encoded = data.features.with_vector(data.split.rows, "features")
+    encoded = encoded.select(*spec.key, LABEL, "split_name", "features")
     written, _ = concurrently(
         spark,
         lambda: Table(folder / "datasets").write(encoded, partition_by=["split_name"]),
@@ -69,5 +76,17 @@ def encode_rows(
 ) -> DataFrame:
     """Write each raw row's key and its vector under a saved state; null for an incomplete row."""
     cleaned = clean(read_source(spark, source), spec, leave=spec.key)
-    vectors = cleaned.select(*spec.key, features.vector.alias("features"))
+    vectors = features.with_vector(cleaned, "features").select(*spec.key, "features")
     return Table(Folder(spark, output)).write(vectors)
+
+
+def _sort_out(export: DataFrame, spec: TableSpec, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The usable rows, cleaned and with draws, and the others as they came, from one write."""
+    spec.check(export)
+    cleaned = clean(export.withColumn("_raw", F.struct("*")), spec)
+    cleaned = cleaned.withColumn("_raw", F.when(~is_usable(spec), F.col("_raw")))
+    drawn = with_draws(cleaned, seed, ignored=["_raw"]).withColumn("is_usable", F.isnull("_raw"))
+    table = Table(Folder.scratch(export.sparkSession, "cleaned"))
+    stored = table.write(drawn, partition_by=["is_usable"])
+    unusable = stored.where("NOT is_usable").select("_raw.*")
+    return stored.where("is_usable").drop("_raw", "is_usable"), unusable

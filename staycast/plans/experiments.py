@@ -41,7 +41,7 @@ def fit_and_score(
     export: DataFrame, settings: Settings = SHORT_RUN, spec: TableSpec = SUBSCRIBERS
 ) -> DataFrame:
     """Train on the train rows for a set number of epochs, and score the rows of all three sets."""
-    data = Datasets.of_export(export, spec, settings.seed)
+    data = Datasets.of_export(export, spec, settings)
     scored = data.train_fixed(settings).score_cleaned(data.split.rows)
     return scored.select(*spec.key, LABEL, "split_name", "probability", "prediction")
 
@@ -60,12 +60,12 @@ def search_settings(
     The trials run side by side on the same cached blocks. Only the chosen one sees the test rows.
     Writes it as ``model`` and one row per trial as ``trials``, and returns these.
     """
-    data = Datasets.of_export(read_source(spark, source), spec, settings.seed)
+    data = Datasets.of_export(read_source(spark, source), spec, settings)
     trials = [
         replace(settings, rule=replace(settings.rule, learning_rate=rate, dropout=dropout))
         for rate, dropout in product(sorted(learning_rates), sorted(dropouts))
     ]
-    with data.blocks() as rows, data.blocks(VAL) as val:
+    with data.blocks(count=settings.blocks) as rows, data.blocks(VAL) as val:
         run = partial(training.train_to_end, rows, val, data.pos_weight)
         results = concurrently(spark, *[partial(run, trial) for trial in trials])
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from staycast.model import training
 from staycast.model.churn_model import ChurnModel
-from staycast.model.datasets import Datasets
+from staycast.model.datasets import Datasets, require_all_sets, split_by
 from staycast.model.saves import load_progress, save_progress
 from staycast.model.training import EPOCH_FIELDS, Epoch, Progress, Settings
 from staycast.model.validation import evaluate
-from staycast.operators.cleaning import LABEL, usable_rows
+from staycast.operators.cleaning import LABEL, unusable_rows, usable_rows
 from staycast.operators.features import FeatureState
 from staycast.operators.metrics import class_report
-from staycast.operators.splits import TEST, VAL, split_drawn, stratified_split, with_draws
-from staycast.plans.datasets import set_aside_unusable
+from staycast.operators.splits import TEST, VAL, split_drawn, with_draws
+from staycast.plans.datasets import set_aside
 from staycast.plans.runs import claim
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
@@ -59,6 +59,7 @@ def train_model(
 
     All state is saved after each epoch. Started again on the same output folder, the job keeps its
     split and features, goes on after the last finished epoch, and ends as an unbroken run would.
+    It refuses a folder that was used for other rows or other settings.
     ``pause_after`` leaves off after that epoch, to fit a long run into several time slots.
     """
     export, run = read_source(spark, source), TrainingRun(Folder(spark, output))
@@ -69,12 +70,12 @@ def train_model(
 
     data, n_unusable = concurrently(
         spark,
-        lambda: _stored_datasets(run, export, spec, settings.seed),
+        lambda: _stored_datasets(run, export, spec, settings),
         lambda: _stored_unusable_count(run, export, spec),
     )
     progress = load_progress(run.saves)
     this_slot = replace(settings, epochs=min(pause_after or settings.epochs, settings.epochs))
-    with data.blocks() as rows, data.blocks(VAL) as val:
+    with data.blocks(count=settings.blocks) as rows, data.blocks(VAL) as val:
         epochs = training.train(rows, val, data.pos_weight, this_slot, start=progress)
         for progress in epochs:
             save_progress(run.saves, progress)
@@ -99,8 +100,8 @@ def fine_tune(
     base, folder = ChurnModel.load(spark, model), Folder(spark, output)
     settings = replace(settings, rule=replace(settings.rule, dropout=base.dropout))
     usable = usable_rows(read_source(spark, source), spec)
-    data = Datasets(stratified_split(usable, LABEL, seed=settings.seed), base.features)
-    with data.blocks() as rows, data.blocks(VAL) as val:
+    data = Datasets(split_by(usable, settings), base.features)
+    with data.blocks(count=settings.blocks) as rows, data.blocks(VAL) as val:
         unchanged = evaluate(val, base.network, data.pos_weight)
         start = Progress.starting_from(base.network)
         start = start.after(Epoch(0, 1, data.n_train), start.learner, unchanged, settings)
@@ -125,11 +126,14 @@ def history_frame(spark: SparkSession, progress: Progress) -> DataFrame:
     return small_frame(spark, lines, f"{EPOCH_FIELDS}, best_epoch int, is_best boolean")
 
 
-def _stored_datasets(run: TrainingRun, export: DataFrame, spec: TableSpec, seed: int) -> Datasets:
+def _stored_datasets(
+    run: TrainingRun, export: DataFrame, spec: TableSpec, settings: Settings
+) -> Datasets:
     """The split, which follows from the stored rows' draws, and the stored feature state."""
     if not run.usable_rows.exists():
-        run.usable_rows.write(with_draws(usable_rows(export, spec), seed))
-    split = split_drawn(run.usable_rows.read(), LABEL)
+        run.usable_rows.write(with_draws(usable_rows(export, spec), settings.seed))
+    split = split_drawn(run.usable_rows.read(), LABEL, settings.test_share, settings.val_share)
+    require_all_sets(split)
     if run.feature_state.exists():
         return Datasets(split, FeatureState.load(run.feature_state.folder))
     data = Datasets.fit(split, spec)
@@ -140,7 +144,7 @@ def _stored_datasets(run: TrainingRun, export: DataFrame, spec: TableSpec, seed:
 def _stored_unusable_count(run: TrainingRun, export: DataFrame, spec: TableSpec) -> int:
     if run.unusable_rows.exists():
         return run.unusable_rows.read().count()
-    return set_aside_unusable(export, spec, run.unusable_rows)
+    return set_aside(unusable_rows(export, spec), run.unusable_rows)
 
 
 def _test_and_save(

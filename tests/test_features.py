@@ -17,6 +17,7 @@ from staycast.queries import features as queries
 from staycast.queries.features_sql import ONE_HOT
 from staycast.sources.tables import Table, small_frame
 from tests.comparison import connect, differences
+from tests.made_up import counting_scans
 
 SPEC = TableSpec((), "y", "1", numeric=("x", "same"), binary=("flag",), categorical=("kind",))
 FIELDS = "x double, same double, flag int, kind string"
@@ -70,22 +71,26 @@ def test_slots_out_of_order_are_refused():
         FeatureState((Slot("flag", "binary"), Slot("x", "numeric", mean=0, scale=1)))
 
 
-def test_a_network_refuses_too_many_categories(training, monkeypatch):
-    monkeypatch.setattr(features, "MAX_SLOTS", 2)
-    with pytest.raises(ValueError, match="free text or an id"):
-        FeatureState.fit(training, SPEC)
+def test_joined_categories_give_the_same_vectors(training, monkeypatch):
+    monkeypatch.setattr(features, "INLINE_CATEGORIES", 1)
+    state = FeatureState.fit(training.limit(2), SPEC)
+    both = state.with_vector(training, "joined").select("joined", state.vector).collect()
+    assert len(both) == training.count() and all(joined == inline for joined, inline in both)
 
 
 def test_one_hot_joins_a_vocabulary_too_large_to_collect(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_SLOTS", 30)
+    monkeypatch.setattr(features, "INLINE_CATEGORIES", 30)
     expected = connect(tiny_dir).sql(ONE_HOT).to_arrow_table()
     assert differences(queries.one_hot(spark, tiny_dir).toArrow(), expected) == []
 
 
 def test_datasets_are_fitted_on_train_rows_only(spark, export, output):
-    prepared = prepare_datasets(spark, export, output.path)
+    counted, scans = counting_scans(export)
+    prepared = prepare_datasets(spark, counted, output.path, test_share=0.1, val_share=0.3)
     rows = Table(output / "datasets").read().collect()
-    assert len(rows) + prepared.n_unusable == export.count()
+    assert (scans(), len(rows) + prepared.n_unusable) == (1, export.count())
+    assert sum(row.split_name == "test" for row in rows) == math.ceil(len(rows) / 10)
+    assert Table(output / "unusable_rows").read().exceptAll(export).isEmpty()
     assert Table(output / "unusable_rows").read().count() == prepared.n_unusable > 0
     assert FeatureState.load(output / "feature_state") == prepared.features
 

@@ -76,7 +76,7 @@ def test_running_statistics_move_a_tenth_with_the_unbiased_variance():
     "rows, sizes", [(4225, [64] * 65 + [65]), (1025, [64] * 15 + [65]), (66, [64, 2]), (1, [1])]
 )
 def test_no_batch_is_left_with_one_row(rows, sizes):
-    dealt = [batch for _, batch in batches(some_rows(rows)[0], np.arange(rows), WIDTH, 64, rng())]
+    dealt = [batch[1] for batch in batches(some_rows(rows)[0], np.arange(rows), WIDTH, 64, rng())]
     assert [len(batch) for batch in dealt] == sizes
     assert sorted(np.concatenate(dealt)) == list(range(rows))
 
@@ -99,3 +99,14 @@ def test_scoring_agrees_with_the_layers_and_ignores_the_other_rows():
     for rows in (rng().permutation(1001), [7], [5, 900, 3]):
         moved = network.logits(Inputs(inputs.dense[rows], inputs.hot[rows]))
         assert moved.tolist() == logits[rows].tolist()
+
+
+def test_skipping_empty_slots_changes_no_result(monkeypatch):
+    inputs, labels = some_rows(200)
+    start, rule = Learner.of(Network.fresh(WIDTH + 30, 0)), UpdateRule(learning_rate=0)
+    dense, _ = descend(start, inputs, labels, rule, 2.0, rng())
+    logits = dense.network.logits(inputs)
+    monkeypatch.setattr("staycast.model.network.DENSE_SLOTS", 0)
+    sparse, _ = descend(start, inputs, labels, rule, 2.0, rng())
+    assert sparse.to_vector() == approx(dense.to_vector(), abs=1e-5)
+    assert dense.network.logits(inputs) == approx(logits, abs=1e-12)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -87,10 +88,21 @@ def test_an_empty_table_splits_into_nothing(lopsided):
     assert split.rows.collect() == [] and split.size("train") == 0
 
 
-def test_an_id_is_refused_as_a_class(lopsided, monkeypatch):
-    monkeypatch.setattr(splits, "MAX_CLASSES", 100)
-    with pytest.raises(ValueError, match="over 100 classes"):
-        stratified_split(lopsided[1], "id")
+@pytest.mark.parametrize("deal", [stratified_split, partial(stratified_folds, folds=3)])
+def test_classes_in_a_table_are_dealt_as_those_in_literals(lopsided, as_if_large, monkeypatch, deal):
+    inline = deal(lopsided[1], "kind")
+    monkeypatch.setattr(splits, "INLINE_CLASSES", 2)
+    joined = deal(lopsided[1], "kind")
+    assert Counter(joined.rows.collect()) == Counter(inline.rows.collect())
+    assert joined.sizes == inline.sizes
+    assert joined.class_size(None, *joined.sizes) == 9
+
+
+def test_twenty_thousand_classes_get_their_quotas(spark):
+    rows = spark.range(70_000).selectExpr("id", "id % 20000 AS kind")
+    found = stratified_split(rows, "kind", distinct=True).rows.collect()
+    due = sizes_due(holdout_quotas([4] * 10_000 + [3] * 10_000), range(20_000))
+    assert sizes_in(found, "split_name", "kind") == due
 
 
 @pytest.mark.parametrize(

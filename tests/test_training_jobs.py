@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from staycast import SUBSCRIBERS, TableSpec
-from staycast.model.baseline import fit_logistic
+from staycast.model.baseline import PENALTY, fit_logistic
 from staycast.model.churn_model import ChurnModel
 from staycast.model.datasets import Datasets
 from staycast.model.descent import UpdateRule
@@ -18,7 +18,7 @@ from staycast.model.network import Network
 from staycast.model.training import Settings
 from staycast.operators.splits import split_drawn
 from staycast.plans import end_to_end
-from staycast.plans.experiments import search_settings
+from staycast.plans.experiments import baseline_odds, search_settings
 from staycast.plans.promotion import retrain_and_promote
 from staycast.plans.training import fine_tune, train_model
 from staycast.queries import training as queries
@@ -93,7 +93,9 @@ def test_a_restart_keeps_its_split_and_ignores_a_half_written_save(spark, export
 
     with pytest.raises(ValueError, match="holds another run"):
         train_model(spark, export, output.path, replace(settings, seed=1))
-    train_model(spark, export.limit(0), output.path, settings)
+    with pytest.raises(ValueError, match="holds another run"):
+        train_model(spark, export.withColumn("tenure", F.col("tenure") + 1), output.path, settings)
+    train_model(spark, export.repartition(3), output.path, settings)
     log = run.history.read().sort("epoch_no").collect()
     assert [row[:2] for row in log] == [(1, 1), (2, 1), (3, 2)]
     assert len({row.n_train for row in log}) == len(run.feature_state.versions()) == 1
@@ -126,6 +128,29 @@ def test_any_labelled_table_can_be_trained_on(spark, output, roles):
     assert run.metrics.read().first().test_auc > 0.99
 
 
+def test_forty_thousand_categories_are_all_learned(spark, output):
+    orders = spark.range(48_000).selectExpr(
+        "id", "string(id % 40000) AS shop", "string(id % 3) AS size", "string(hash(id) % 4) AS fate"
+    )
+    spec = TableSpec(("id",), "fate", "0", categorical=("shop", "size"))
+    odds = baseline_odds(orders, spec).toPandas().set_index(["feature", "category"]).odds_ratio
+    rows, weights = orders.toPandas(), np.log(odds)
+    logits = sum(rows[name].map(weights[name]) for name in spec.categorical) + weights.iloc[0]
+    labels = rows.fate == "0"
+    errors = (1 / (1 + np.exp(-logits)) - labels) * np.where(labels, 1 / labels.mean() - 1, 1)
+    assert len(odds) == 40_004 and abs(errors.mean()) < 1e-11
+    for name in spec.categorical:
+        slope = errors.groupby(rows[name]).sum() / len(rows) + PENALTY * weights[name]
+        assert slope.abs().max() < 1e-11
+
+    settings = Settings(UpdateRule(0.01, batch_size=256), 1, test_share=0, val_share=0, blocks=2)
+    data = Datasets.of_export(orders, spec, settings)
+    data.train_fixed(settings).save(output)
+    model = ChurnModel.load(spark, output.path)
+    assert model.features.width == 40_003
+    assert model.score(orders, spec).agg(F.count_distinct("logit")).first()[0] > 40_000
+
+
 def test_search_keeps_the_best_trial_and_tests_only_that(spark, export, output):
     trials = search_settings(spark, export, output.path, (0.003, 1e-6), (0.2,), Settings(epochs=2))
     slow, fast = trials.sort("trial_no").collect()
@@ -170,9 +195,9 @@ def test_only_a_better_model_is_promoted_and_only_new_outcomes_retrain(
     updates = load(spark, small_dir, "subscriber_updates")
     untrained = replace(model, network=Network.fresh(model.features.width, 0))
 
-    def cycle(feed, settings):
-        decisions = retrain_and_promote(spark, export, feed, untrained, output.path, settings)
-        return decisions.sort("n_outcomes").collect()
+    def cycle(feed, settings, **more):
+        found = retrain_and_promote(spark, export, feed, untrained, output.path, settings, **more)
+        return found.sort("cycle_no").collect()
 
     useless = Settings(UpdateRule(learning_rate=0), epochs=1)
     cycle(updates.where("sent_at < '2025-04-01'"), Settings(epochs=2))
@@ -183,6 +208,11 @@ def test_only_a_better_model_is_promoted_and_only_new_outcomes_retrain(
     assert ChurnModel.load(spark, (output / "live").path).model_id == second.serving_model_id
     assert cycle(updates.union(updates), Settings()) == [first, second]
 
+    *_, third = cycle(updates.where("sent_at >= '2025-05-01'"), useless, min_test_rows=10**6)
+    assert third.cycle_no == 3 and third.n_outcomes < second.n_outcomes
+    reasons = [decision.reason for decision in (first, second, third)]
+    assert reasons == ["higher AUC", "no higher AUC", "fewer than 1000000 test rows"]
+
 
 def test_the_whole_job_skips_finished_stages_on_a_restart(spark, tmp_path, output, monkeypatch):
     rng, landing = random.Random(1), tmp_path / "landing"
