@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.model.churn_model import ChurnModel
+from staycast.model.reasons import top_reasons
 from staycast.model.training import Settings
 from staycast.plans import (
     accounts,
@@ -22,6 +23,7 @@ from staycast.plans import (
     evaluation,
     experiments,
     ingest,
+    pipeline,
     promotion,
     scoring,
     training,
@@ -29,18 +31,22 @@ from staycast.plans import (
 from staycast.queries import all_queries
 from staycast.session import build_session
 from staycast.sources.folders import Folder
+from staycast.sources.inputs import read_source
 from staycast.sources.tables import Table
 from staycast.streaming import monitors
 from staycast.streaming.feed import Pace
 from staycast.streaming.ingest import start_ingest
 from staycast.streaming.learning import OnlineTraining
 from staycast.streaming.scoring import start_risk_tracking, start_scoring
+from staycast.subscribers import SUBSCRIBERS
 
 ROWS_SHOWN = 40
 
 REQUIRED_OPTIONS = {
     "source": "subscriber rows: CSV with a header, Parquet, or another job's table",
     "export": "the labelled export: CSV with a header, Parquet, or another job's table",
+    "old": "the earlier export",
+    "new": "the later export",
     "accounts": "the open accounts",
     "updates": "the stored account changes",
     "feed": "the folder in which Parquet files of account changes arrive",
@@ -52,6 +58,15 @@ REQUIRED_OPTIONS = {
     "data": "the folder that holds the input tables as <table>.parquet",
     "output": "the folder to write to",
 }
+# Settings that some jobs take, with how the command line reads them.
+FURTHER_OPTIONS = {
+    "profiled": {"nargs": "+", "help": "the columns whose churn rates are reported"},
+    "rare_share": {"type": float, "help": "a category under this share is rare"},
+    "test_share": {"type": float, "help": "the share of the rows for the test set"},
+    "val_share": {"type": float, "help": "the share of the rows for the validation set"},
+    "min_test_rows": {"type": int, "help": "the fewest held-back outcomes that justify a promotion"},
+    "parts": {"type": int, "help": "into how many parts a new table is divided"},
+}
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
@@ -61,9 +76,18 @@ def _query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     return Table(Folder(spark, output)).write(all_queries()[name](spark, data))
 
 
-def _prepare(spark: SparkSession, source: str, output: str) -> DataFrame:
+def _prepare(
+    spark: SparkSession, source: str, output: str, test_share=0.2, val_share=0.2
+) -> DataFrame:
     """Write the encoded train, val and test sets, and their feature state."""
-    return datasets.prepare_datasets(spark, source, output).rows
+    shares = {"test_share": test_share, "val_share": val_share}
+    return datasets.prepare_datasets(spark, source, output, **shares).rows
+
+
+def _explain(spark: SparkSession, accounts: str, model: str, output: str) -> DataFrame:
+    """Write the three features that raise each account's score the most."""
+    reasons = top_reasons(read_source(spark, accounts), ChurnModel.load(spark, model), SUBSCRIBERS)
+    return Table(Folder(spark, output)).write(reasons)
 
 
 def _train(spark: SparkSession, source: str, output: str, settings=Settings()) -> DataFrame:
@@ -99,13 +123,17 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "clean": ingest.clean_export,
     "validate": ingest.validate_export,
     "audit": audit.audit_export,
+    "compare": audit.compare_exports,
     "prepare": _prepare,
     "train": _train,
+    "train-and-score": pipeline.train_and_score,
     "search": experiments.search_settings,
     "fine-tune": training.fine_tune,
     "retrain": promotion.retrain_and_promote,
     "evaluate": evaluation.evaluate_runs,
+    "calibrate": evaluation.calibrate_runs,
     "score": scoring.score_accounts,
+    "explain": _explain,
     "rescore": scoring.rescore_changed,
     "merge": accounts.merge_monthly,
     "stream-ingest": start_ingest,
@@ -136,6 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for option in filter(REQUIRED_OPTIONS.get, parameters):
             command.add_argument(f"--{option}", required=True, help=REQUIRED_OPTIONS[option])
+        for option in filter(FURTHER_OPTIONS.get, parameters):
+            flag, default = "--" + option.replace("_", "-"), parameters[option].default
+            command.add_argument(flag, default=default, **FURTHER_OPTIONS[option])
         if "settings" in parameters:
             _add_settings(command, parameters["settings"].default)
         if "pace" in parameters:
@@ -178,7 +209,8 @@ def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
 
 def _job_arguments(options: argparse.Namespace) -> dict:
     given = vars(options)
-    arguments = {name: value for name, value in given.items() if name in REQUIRED_OPTIONS}
+    wanted = inspect.signature(COMMANDS[options.command]).parameters
+    arguments = {name: value for name, value in given.items() if name in wanted}
     if "settings" in given:
 
         def overridden(defaults):

@@ -1,26 +1,60 @@
 """The feature encoder and the network as ``pyspark.ml`` stages, for use in a Pipeline.
 
-They take cleaned rows. The encoder's vectors also feed any MLlib classifier, and the classifier
-works with MLlib's evaluators and tuning tools.
+They take cleaned rows. The encoder's vectors also feed any MLlib classifier, the classifier works
+with MLlib's evaluators and tuning tools, and a fitted Pipeline is saved and loaded like any other.
+Both stages respect a column ``split_name`` as the splits give it, and learn from its train rows.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasOutputCol, HasSeed, HasStepSize
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.model.churn_model import ChurnModel
-from staycast.model.datasets import Datasets
-from staycast.model.descent import UpdateRule
+from staycast.model.datasets import Datasets, split_by
 from staycast.model.training import Settings
-from staycast.operators.cleaning import is_usable
-from staycast.operators.features import FeatureState
+from staycast.operators.cleaning import LABEL, is_usable
+from staycast.operators.features import FeatureState, Slot
+from staycast.operators.metrics import with_predictions
+from staycast.operators.splits import TRAIN, Holdout, Split
+from staycast.sources.folders import Folder
 from staycast.spec import TableSpec
 
+# The encoder's compact output, which carries its slots as metadata to the classifier.
+ENCODED = "encoded"
+
+
+class _SavedWithState(MLWritable, MLReadable):
+    """Keeps a model's fitted state as a table beside its parameters."""
+
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.save_state(Folder(self.sparkSession, path) / "data")
+        super().saveImpl(path)
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> Model:
+        instance = super().load(path)
+        instance.load_state(Folder(self.sparkSession, path) / "data")
+        return instance
+
 
 class FeatureEncoder(Estimator, HasOutputCol):
     """Learns the feature state from the usable rows."""
@@ -31,52 +65,92 @@ class FeatureEncoder(Estimator, HasOutputCol):
         self._set(outputCol=outputCol)
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
+        if Holdout.column in dataset.columns:
+            dataset = dataset.where(F.col(Holdout.column) == TRAIN)
         state = FeatureState.fit(dataset.where(is_usable(self.spec)), self.spec)
         return self._copyValues(FeatureEncoderModel(state))
 
 
-class FeatureEncoderModel(Model, HasOutputCol):
-    """Adds each row's MLlib feature vector, which is null for an incomplete row."""
+class FeatureEncoderModel(Model, HasOutputCol, _SavedWithState):
+    """Adds each row's features as ``encoded``, and as an MLlib vector that is null if incomplete."""
 
-    def __init__(self, state: FeatureState):
+    def __init__(self, state: FeatureState | None = None):
         super().__init__()
         self.state = state
 
+    def save_state(self, folder: Folder) -> None:
+        """Write the feature state."""
+        self.state.save(folder)
+
+    def load_state(self, folder: Folder) -> None:
+        """Take over a written feature state."""
+        self.state = FeatureState.load(folder)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         name = self.getOutputCol()
+        encoded = self.state.encode(dataset, ENCODED)
+        encoded = encoded.withMetadata(ENCODED, {"slots": json.dumps(self.state.slots)})
         as_vector = F.when(F.isnotnull(name), array_to_vector(F.col(name)))
-        return dataset.withColumn(name, self.state.vector).withColumn(name, as_vector)
+        return encoded.withColumn(name, self.state.expanded(F.col(ENCODED))).withColumn(
+            name, as_vector
+        )
 
 
 class NetworkClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed):
-    """Fits features and network on four fifths of the usable rows, stopping early by the rest."""
+    """Trains the network with early stopping, on an encoder's features or else on its own.
+
+    Rows without a ``split_name`` are split into train and val by the settings' share.
+    """
 
     dropout = Param(Params._dummy(), "dropout", "share of units dropped", TypeConverters.toFloat)
 
-    def __init__(self, spec: TableSpec, **params):
+    def __init__(self, spec: TableSpec, settings: Settings = Settings(), **params):
         super().__init__()
-        self.spec, usual = spec, Settings()
+        self.spec, self.settings = spec, settings
         self._setDefault(
-            maxIter=usual.epochs,
-            stepSize=usual.rule.learning_rate,
-            dropout=usual.rule.dropout,
-            seed=usual.seed,
+            maxIter=settings.epochs,
+            stepSize=settings.rule.learning_rate,
+            dropout=settings.rule.dropout,
+            seed=settings.seed,
         )
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> NetworkClassificationModel:
-        rule = UpdateRule(learning_rate=self.getStepSize(), dropout=self.getOrDefault("dropout"))
-        settings = Settings(rule, epochs=self.getMaxIter(), seed=self.getSeed())
-        data = Datasets.without_test(dataset.where(is_usable(self.spec)), self.spec, settings.seed)
+        rate, dropout = self.getStepSize(), self.getOrDefault("dropout")
+        rule = replace(self.settings.rule, learning_rate=rate, dropout=dropout)
+        settings = replace(self.settings, rule=rule, epochs=self.getMaxIter(), seed=self.getSeed())
+        usable, columns = dataset.where(is_usable(self.spec)), [*self.spec.features, LABEL]
+        if Holdout.column in dataset.columns:
+            split = Split.given(usable, LABEL, columns, settings.seed)
+        else:
+            split = split_by(usable.select(*columns), replace(settings, test_share=0))
+        state = _upstream_state(dataset)
+        data = Datasets(split, state) if state else Datasets.fit(split, self.spec)
         return NetworkClassificationModel(data.train_validated(settings))
 
 
-class NetworkClassificationModel(Model):
-    """Adds ``logit``, ``probability`` and ``prediction``. Its ``model`` is what can be saved."""
+class NetworkClassificationModel(Model, _SavedWithState):
+    """Adds ``model_id``, ``logit``, ``probability`` and ``prediction``."""
 
-    def __init__(self, model: ChurnModel):
+    def __init__(self, model: ChurnModel | None = None):
         super().__init__()
         self.model = model
 
+    def save_state(self, folder: Folder) -> None:
+        """Write the network with its feature state."""
+        self.model.save(folder)
+
+    def load_state(self, folder: Folder) -> None:
+        """Take over a written network."""
+        self.model = ChurnModel.load(folder.spark, folder.path)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.model.score_cleaned(dataset)
+        if _upstream_state(dataset) != self.model.features:
+            return self.model.score_cleaned(dataset)
+        model_id, logit = F.lit(self.model.model_id).cast("bigint"), self.model.logit(F.col(ENCODED))
+        return with_predictions(dataset.withColumns({"model_id": model_id, "logit": logit}))
+
+
+def _upstream_state(dataset: DataFrame) -> FeatureState | None:
+    slots = dataset.schema[ENCODED].metadata.get("slots") if ENCODED in dataset.columns else None
+    return FeatureState(tuple(Slot(*slot) for slot in json.loads(slots))) if slots else None

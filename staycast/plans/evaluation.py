@@ -1,12 +1,16 @@
-"""The evaluation job: metrics for the logits that training runs have logged."""
+"""The evaluation jobs: metrics and calibration for the logits that training runs have logged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.scores import sigmoid
+from staycast.operators.calibration import calibrate, fit_calibration
 from staycast.operators.cleaning import LABEL
+from staycast.operators.joins import look_up
 from staycast.operators.metrics import summarize, valid_scores, weighted_loss
+from staycast.operators.splits import TEST, VAL
 from staycast.sources.folders import Folder
 from staycast.sources.inputs import Source, read_source
 from staycast.sources.tables import Table
@@ -28,3 +32,28 @@ def evaluate_runs(spark: SparkSession, logits: Source, runs: Source, output: str
         .select(*EVALUATION, "n_rows", "n_positive", loss, "auc", "f1")
     )
     return Table(Folder(spark, output)).write(results, partition_by=["run_id"])
+
+
+def calibrate_runs(spark: SparkSession, logits: Source, output: str) -> DataFrame:
+    """Turn each run's class-weighted scores into probabilities of leaving, and measure the gain.
+
+    A run's map is learned on its last validation and saved in ``maps``, for ``calibrate``. Its test
+    rows are written to ``calibrated``. Returns, per run, the mean probabilities and Brier scores of
+    the test rows before and after.
+    """
+    folder, run = Folder(spark, output), ["run_id"]
+    scores = valid_scores(read_source(spark, logits).withColumnRenamed("true_label", LABEL))
+    val, test = (scores.where(F.col("split_name") == name) for name in (VAL, TEST))
+    last = val.groupBy(*run).agg(F.max("epoch_no").alias("epoch_no"))
+    steps = fit_calibration(look_up(val, last, last.columns), last.columns)
+    steps = Table(folder / "maps").write(steps)
+    tested = calibrate(test, steps, run).withColumn("raw", sigmoid(F.col("logit")))
+    gains = Table(folder / "calibrated").write(tested).groupBy(*run)
+    gains = gains.agg(
+        F.count("*").alias("n_test"),
+        F.avg(LABEL).alias("observed_rate"),
+        *(F.avg(name).alias(f"mean_{name}") for name in ("raw", "calibrated")),
+        *(F.expr(f"avg(pow({name} - {LABEL}, 2)) AS brier_{name}") for name in ("raw", "calibrated")),
+    )
+    sizes = steps.groupBy(*last.columns).agg(F.sum("n_rows").alias("n_val"))
+    return sizes.join(gains, run, "left").fillna({"n_test": 0})

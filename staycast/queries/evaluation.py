@@ -13,9 +13,9 @@ from staycast.operators import metrics, sketches
 from staycast.operators.cleaning import LABEL, tidy, usable_rows
 from staycast.operators.joins import look_up
 from staycast.operators.splits import TEST, VAL
-from staycast.plans.evaluation import EVALUATION, evaluate_runs
+from staycast.plans.evaluation import EVALUATION, calibrate_runs, evaluate_runs
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread
+from staycast.sources.tables import load
 from staycast.subscribers import CLASS_NAMES, SUBSCRIBERS
 
 RUN = ["run_id"]
@@ -59,6 +59,12 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_scores(spark, data_dir, TEST), RUN)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer to the test outcomes each run's probabilities come once calibrated."""
+    logits = load(spark, data_dir, "eval_logits")
+    return calibrate_runs(spark, logits, Folder.scratch(spark, "calibration").path)
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best cut on its last validation, and whether it beats 0.5 on the test set."""
     val = _scores(spark, data_dir, VAL)
@@ -88,14 +94,14 @@ def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's loss, AUC and F1 on the labelled export, best first."""
-    usable = usable_rows(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    usable = usable_rows(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
     models = ChurnModel.load_each(load(spark, data_dir, "saved_models"))
     return assessment.compare_models(usable, models)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the newest model's AUC on the export falls when each feature is scrambled."""
-    usable = usable_rows(load_spread(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
+    usable = usable_rows(load(spark, data_dir, "subscribers_raw"), SUBSCRIBERS)
     model = ChurnModel.load(spark, load(spark, data_dir, "saved_models"))
     return assessment.permutation_importance(usable, model)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.model.churn_model import ChurnModel
+from staycast.model.reasons import top_reasons
 from staycast.operators import risk
 from staycast.operators.changes import has_left
 from staycast.plans import scoring
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread
+from staycast.sources.tables import load
 from staycast.subscribers import SUBSCRIBERS
 
 CALL_LIST_SIZE = 100
@@ -19,7 +20,7 @@ def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open account's probability of leaving."""
     return scoring.score_accounts(
         spark,
-        load_spread(spark, data_dir, "active_subscribers"),
+        load(spark, data_dir, "active_subscribers"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "scores").path,
     )
@@ -29,7 +30,7 @@ def rescore_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores after the feed of changes, with only the changed accounts scored again."""
     return scoring.rescore_changed(
         spark,
-        load_spread(spark, data_dir, "active_subscribers"),
+        load(spark, data_dir, "active_subscribers"),
         load(spark, data_dir, "subscriber_updates"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "scores").path,
@@ -42,6 +43,12 @@ def top_risk_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("customer_id", "contract", "position", "probability", "monthly_charges")
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raise each open account's score the most."""
+    model = ChurnModel.load(spark, load(spark, data_dir, "saved_models"))
+    return top_reasons(load(spark, data_dir, "active_subscribers"), model, SUBSCRIBERS)
+
+
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted churn and the monthly revenue at risk, by contract and internet service."""
     segments = ["contract", "internet_service"]
@@ -56,4 +63,4 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ChurnModel.load(spark, load(spark, data_dir, "saved_models"))
-    return model.score(load_spread(spark, data_dir, "active_subscribers"), SUBSCRIBERS)
+    return model.score(load(spark, data_dir, "active_subscribers"), SUBSCRIBERS)

@@ -7,32 +7,43 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.model.churn_model import MODEL_FIELDS, ChurnModel, describe_tensors
+from staycast.model.churn_model import describe_tensors, export_models
 from staycast.model.training import Settings
-from staycast.plans import experiments, promotion
+from staycast.plans import experiments, pipeline, promotion
 from staycast.plans.training import fine_tune, train_model
 from staycast.session import concurrently
 from staycast.sources.folders import Folder
-from staycast.sources.tables import load, load_spread, small_frame
+from staycast.sources.tables import load
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job and return its saved sizes and test metrics."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     run = train_model(spark, export, Folder.scratch(spark, "training").path)
     return run.metrics.read().drop("n_unusable")
 
 
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 75 % of the export as one pipeline, save and reload it, and score the accounts."""
+    return pipeline.train_and_score(
+        spark,
+        load(spark, data_dir, "subscribers_raw"),
+        load(spark, data_dir, "active_subscribers"),
+        Folder.scratch(spark, "pipeline").path,
+        Settings(test_share=0.1, val_share=0.15),
+    )
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job and return its saved log, one row per epoch."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     run = train_model(spark, export, Folder.scratch(spark, "training").path)
     return run.history.read().drop("start_no", "n_train", "best_epoch")
 
 
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the logs of six epochs run straight through, and paused after the third."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     folder = Folder.scratch(spark, "resume")
 
     def attempt(name: str, *pauses: int) -> DataFrame:
@@ -50,30 +61,30 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train for five epochs and score the rows of all three sets."""
-    return experiments.fit_and_score(load_spread(spark, data_dir, "subscribers_raw"))
+    return experiments.fit_and_score(load(spark, data_dir, "subscribers_raw"))
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try two learning rates with two dropouts, and test the best by validation AUC."""
-    export = load_spread(spark, data_dir, "subscribers_raw")
+    export = load(spark, data_dir, "subscribers_raw")
     return experiments.search_settings(spark, export, Folder.scratch(spark, "search").path)
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the network's quality is over five stratified folds."""
-    return experiments.cross_validate(load_spread(spark, data_dir, "subscribers_raw"))
+    return experiments.cross_validate(load(spark, data_dir, "subscribers_raw"))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's effect on the odds of leaving under the linear baseline."""
-    return experiments.baseline_odds(load_spread(spark, data_dir, "subscribers_raw"))
+    return experiments.baseline_odds(load(spark, data_dir, "subscribers_raw"))
 
 
 def fine_tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the newest saved model for three epochs, and return how it did after each."""
     log = fine_tune(
         spark,
-        load_spread(spark, data_dir, "subscribers_raw"),
+        load(spark, data_dir, "subscribers_raw"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "tuning").path,
     )
@@ -87,7 +98,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the feed's outcomes and decide whether to replace the newest saved model."""
     return promotion.retrain_and_promote(
         spark,
-        load_spread(spark, data_dir, "subscribers_raw"),
+        load(spark, data_dir, "subscribers_raw"),
         load(spark, data_dir, "subscriber_updates"),
         load(spark, data_dir, "saved_models"),
         Folder.scratch(spark, "promotion").path,
@@ -97,12 +108,4 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each saved model to a folder of its own, load it from there and list its tensors."""
     models, folder = load(spark, data_dir, "saved_models"), Folder.scratch(spark, "models")
-
-    def reloaded(model: ChurnModel) -> DataFrame:
-        own = folder / str(model.model_id)
-        model.save(own)
-        return ChurnModel.load(spark, own.path).to_frame(spark)
-
-    none = small_frame(spark, [], MODEL_FIELDS)
-    copies = map(reloaded, ChurnModel.load_each(models))
-    return describe_tensors(reduce(DataFrame.unionByName, copies, none))
+    return describe_tensors(export_models(models, folder))
