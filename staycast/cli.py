@@ -64,7 +64,7 @@ FURTHER_OPTIONS = {
     "rare_share": {"type": float, "help": "a category under this share is rare"},
     "test_share": {"type": float, "help": "the share of the rows for the test set"},
     "val_share": {"type": float, "help": "the share of the rows for the validation set"},
-    "min_test_rows": {"type": int, "help": "the fewest held-back outcomes that justify a promotion"},
+    "min_test_rows": {"type": int, "help": "the fewest test rows that justify a promotion"},
     "parts": {"type": int, "help": "into how many parts a new table is divided"},
 }
 

@@ -1,9 +1,10 @@
 """The class-weighted logistic regression that the network is measured against.
 
-One-hot slots are collinear and the penalty is slight, so the loss is nearly flat in many directions.
-A gradient method such as MLlib's stops when the loss settles, well before the coefficients do. Here
-each Newton step is found by conjugate gradients, for which Spark supplies products with the Hessian
-(Lin, Weng and Keerthi, 2008). The Hessian itself is never formed, so there may be any number of slots.
+One-hot slots are collinear and the penalty is slight, so the loss is nearly flat in many
+directions. A gradient method such as MLlib's stops when the loss settles, before the coefficients
+do. Here each Newton step is found by conjugate gradients, for which Spark supplies products with
+the Hessian (Lin, Weng and Keerthi, 2008). Only a corner of bounded size is ever formed, as the
+preconditioner, so there may be any number of slots.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _coupled_slots(rows: Blocks) -> np.ndarray:
     size, n_dense = rows.width + 1, rows.n_dense
     if rows.width <= n_dense + COUPLED_SLOTS:
         return np.arange(size)
-    uses = rows.add_up(lambda block: _per_slot(block.inputs, np.ones(len(block.labels)), size), size)
+    uses = rows.add_up(lambda own: _per_slot(own.inputs, np.ones(len(own.labels)), size), size)
     uses[:n_dense] = uses[-1] = np.inf
     return np.sort(np.argsort(-uses, kind="stable")[: n_dense + COUPLED_SLOTS + 1])
 

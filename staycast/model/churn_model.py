@@ -101,7 +101,7 @@ class ChurnModel:
         return small_frame(spark, [(*about, list(self.features.slots), tensors)], MODEL_FIELDS)
 
     def logit(self, encoded: Column) -> Column:
-        """The network's output for what ``FeatureState.encode`` made; null for an incomplete row."""
+        """The network's output for what ``FeatureState.encode`` made; null if incomplete."""
         network = self.network
 
         def logit(dense: pa.Array, hot: pa.Array, is_complete: pa.Array) -> pa.Array:

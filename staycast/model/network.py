@@ -67,7 +67,7 @@ class Inputs:
         return renumbered.matrix(slice(None), len(slots)), slots
 
     def times(self, rows: slice, weights: np.ndarray) -> np.ndarray:
-        """Some rows' feature vectors times weights with one row per slot, without expanding them."""
+        """Some rows' feature vectors, left compact, times weights that have a row per slot."""
         product = np.zeros((len(self.dense[rows]), weights.shape[1]))
         for values, weight in zip(self.dense[rows].T, weights):
             product += values[:, None] * weight

@@ -57,8 +57,8 @@ def top_reasons(
 
     reasons = F.transform(constant(named, "array<struct<place: int, name: string>>"), reason)
     strongest = F.sort_array(F.filter(reasons, lambda one: one["effect"] > MIN_EFFECT))
-    listed = scored.select(*spec.key, own.alias("logit"), F.posexplode(F.slice(strongest, 1, count)))
-    return listed.select(
+    listed = F.posexplode(F.slice(strongest, 1, count))
+    return scored.select(*spec.key, own.alias("logit"), listed).select(
         *spec.key,
         (F.col("pos") + 1).alias("position"),
         F.col("col.feature.name").alias("feature"),

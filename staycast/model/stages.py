@@ -72,7 +72,7 @@ class FeatureEncoder(Estimator, HasOutputCol):
 
 
 class FeatureEncoderModel(Model, HasOutputCol, _SavedWithState):
-    """Adds each row's features as ``encoded``, and as an MLlib vector that is null if incomplete."""
+    """Adds each row's features as ``encoded``, and as an MLlib vector, null if incomplete."""
 
     def __init__(self, state: FeatureState | None = None):
         super().__init__()
@@ -91,9 +91,8 @@ class FeatureEncoderModel(Model, HasOutputCol, _SavedWithState):
         encoded = self.state.encode(dataset, ENCODED)
         encoded = encoded.withMetadata(ENCODED, {"slots": json.dumps(self.state.slots)})
         as_vector = F.when(F.isnotnull(name), array_to_vector(F.col(name)))
-        return encoded.withColumn(name, self.state.expanded(F.col(ENCODED))).withColumn(
-            name, as_vector
-        )
+        expanded = encoded.withColumn(name, self.state.expanded(F.col(ENCODED)))
+        return expanded.withColumn(name, as_vector)
 
 
 class NetworkClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed):
@@ -147,8 +146,8 @@ class NetworkClassificationModel(Model, _SavedWithState):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if _upstream_state(dataset) != self.model.features:
             return self.model.score_cleaned(dataset)
-        model_id, logit = F.lit(self.model.model_id).cast("bigint"), self.model.logit(F.col(ENCODED))
-        return with_predictions(dataset.withColumns({"model_id": model_id, "logit": logit}))
+        named = dataset.withColumn("model_id", F.lit(self.model.model_id).cast("bigint"))
+        return with_predictions(named.withColumn("logit", self.model.logit(F.col(ENCODED))))
 
 
 def _upstream_state(dataset: DataFrame) -> FeatureState | None:

@@ -1,7 +1,7 @@
 """Isotonic calibration: the non-decreasing map from logit to label with the least squared error.
 
-Adjacent violators may be pooled in any order with the same result (Ayer et al., 1955). So each range
-of logits is pooled by its own task, and then the few pools that are left of neighbouring ranges.
+Adjacent violators may be pooled in any order with the same result (Ayer et al., 1955). So each
+range of logits is pooled by its own task, and then the few pools of neighbouring ranges.
 Unlike MLlib's isotonic regression, this fits any number of groups at once and gives step functions.
 """
 
@@ -23,7 +23,7 @@ BUCKETS_PER_UNIT, LAST_BUCKET = 64, 1024
 
 
 def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's steps: ``probability`` holds from ``logit_from`` on, and came from ``n_rows``."""
+    """Each group's steps: ``probability`` holds from ``logit_from`` on, learned on ``n_rows``."""
 
     def pool(points: pa.Table) -> pa.Table:
         points, pools = points.sort_by("logit"), []

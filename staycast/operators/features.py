@@ -129,7 +129,7 @@ class FeatureState:
     def encode(self, cleaned: DataFrame, name: str) -> DataFrame:
         """Add each row's features in compact form: ``dense``, ``hot`` and ``is_complete``.
 
-        Features with many categories are joined. Those broadcasts hold no more than this state does.
+        Features with many categories are joined. Those broadcasts hold no more than this state.
         """
         joined = {}
         for feature, numbers in self._category_numbers().items():

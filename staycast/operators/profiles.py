@@ -107,7 +107,7 @@ def positive_shares(tidied: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def class_balance(tidied: DataFrame, target: str, weight: Column | int = 1) -> DataFrame:
-    """Each outcome's rows and share, with its sorted ``position``. A row counts ``weight`` times."""
+    """Each outcome's rows, share and sorted ``position``. A row counts ``weight`` times."""
     counts = tidied.groupBy(target).agg(F.sum(F.lit(weight)).alias("n_rows"))
     counts = with_position(counts, F.asc_nulls_last(target))
     share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()

@@ -70,11 +70,12 @@ class Audit:
         category, and the ``rare`` categories, which are under ``rare_share`` of the rows.
         """
         outcomes = profiles.outcome_shares_of_tally(self._counts_of(self.spec.profiled))
+        positive = outcomes.where(is_positive(self.spec))
         categories = self._counts_of(self._categorical).groupBy("feature", "category")
         shares = profiles.shares_of_tally(categories.agg(F.expr("sum(n_rows) n_rows")), rare_share)
         sections = {
             "quality": _quality(self._counted, self._duplicates, self._amounts, self.spec),
-            outcome_section: outcomes.where(is_positive(self.spec)).drop(self.spec.target, "n_rows"),
+            outcome_section: positive.select("feature", "category", "share"),
             "rare": profiles.only_rare(shares),
         }
         labelled = (

@@ -69,7 +69,8 @@ def compare_exports(
         findings = Audit(export, spec).report(spec.target, rare_share)
         return Table(folder / f"{name}_report").write(findings)
 
-    reports = concurrently(spark, *[partial(report, *side) for side in zip(("old", "new"), exports)])
+    sides = zip(("old", "new"), exports)
+    reports = concurrently(spark, *[partial(report, *side) for side in sides])
     return Table(folder / "comparison").write(compare_reports(*reports))
 
 

@@ -48,12 +48,12 @@ def calibrate_runs(spark: SparkSession, logits: Source, output: str) -> DataFram
     steps = fit_calibration(look_up(val, last, last.columns), last.columns)
     steps = Table(folder / "maps").write(steps)
     tested = calibrate(test, steps, run).withColumn("raw", sigmoid(F.col("logit")))
-    gains = Table(folder / "calibrated").write(tested).groupBy(*run)
-    gains = gains.agg(
+    tested, compared = Table(folder / "calibrated").write(tested), ("raw", "calibrated")
+    gains = tested.groupBy(*run).agg(
         F.count("*").alias("n_test"),
         F.avg(LABEL).alias("observed_rate"),
-        *(F.avg(name).alias(f"mean_{name}") for name in ("raw", "calibrated")),
-        *(F.expr(f"avg(pow({name} - {LABEL}, 2)) AS brier_{name}") for name in ("raw", "calibrated")),
+        *(F.avg(name).alias(f"mean_{name}") for name in compared),
+        *(F.avg((F.col(name) - F.col(LABEL)) ** 2).alias(f"brier_{name}") for name in compared),
     )
     sizes = steps.groupBy(*last.columns).agg(F.sum("n_rows").alias("n_val"))
     return sizes.join(gains, run, "left").fillna({"n_test": 0})

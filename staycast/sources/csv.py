@@ -60,7 +60,8 @@ def scan_csv(
     plain_line = F.lower(F.regexp_replace("line", r"[^\p{L}\p{N},]", ""))
     expected = ",".join(map(_plain, ",".join(header).split(",")))
     complaint = F.concat(F.lit(f"Expected the columns {names}, but found others in "), "file")
-    is_data = F.when(~F.col("is_header"), True).when(plain_line != expected, F.raise_error(complaint))
+    checked = F.when(plain_line != expected, F.raise_error(complaint))
+    is_data = F.when(F.col("is_header"), checked).otherwise(True)
     split = records.where(is_data).select("line", split_fields(F.col("line")).alias("fields"))
     fits = f"size(fields) = {len(names)}"
     values = [f"IF({fits}, fields[{place}], NULL)" for place in range(len(names))]

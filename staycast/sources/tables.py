@@ -105,7 +105,7 @@ class Table:
         return list(self._finished)
 
     def expired(self, keep: int = 1) -> list[str]:
-        """The folders that none of the last ``keep`` full copies needs. Their owner may drop them."""
+        """The folders that none of the last ``keep`` full copies needs any more."""
         versions = self.versions()
         needed = [place for place, version in enumerate(versions) if version.kind == "full"][-keep:]
         return [(self.folder / version.name).path for version in versions[: min(needed, default=0)]]

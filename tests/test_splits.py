@@ -89,7 +89,7 @@ def test_an_empty_table_splits_into_nothing(lopsided):
 
 
 @pytest.mark.parametrize("deal", [stratified_split, partial(stratified_folds, folds=3)])
-def test_classes_in_a_table_are_dealt_as_those_in_literals(lopsided, as_if_large, monkeypatch, deal):
+def test_classes_in_a_table_are_dealt_like_literal_ones(lopsided, as_if_large, monkeypatch, deal):
     inline = deal(lopsided[1], "kind")
     monkeypatch.setattr(splits, "INLINE_CLASSES", 2)
     joined = deal(lopsided[1], "kind")

@@ -143,7 +143,7 @@ def test_forty_thousand_categories_are_all_learned(spark, output):
         slope = errors.groupby(rows[name]).sum() / len(rows) + PENALTY * weights[name]
         assert slope.abs().max() < 1e-11
 
-    settings = Settings(UpdateRule(0.01, batch_size=256), 1, test_share=0, val_share=0, blocks=2)
+    settings = Settings(UpdateRule(0.01, 0, 2_000), 1, test_share=0, val_share=0, blocks=2)
     data = Datasets.of_export(orders, spec, settings)
     data.train_fixed(settings).save(output)
     model = ChurnModel.load(spark, output.path)

@@ -35,7 +35,7 @@ def logged(run: int, split_name: str, *scores: tuple, epoch: int = 1) -> list[di
 
 def file(name: str, *lines: dict | str) -> list[dict]:
     texts = [",".join(COLUMNS), *(csv_line(one) if isinstance(one, dict) else one for one in lines)]
-    return [{"file_name": name, "line_no": no, "raw_line": text} for no, text in enumerate(texts, 1)]
+    return [{"file_name": name, "line_no": no, "raw_line": one} for no, one in enumerate(texts, 1)]
 
 
 def linear_model() -> ChurnModel:
@@ -102,7 +102,11 @@ CASES = {
         ],
     ),
     "conditional_missing": (
-        {"subscribers_raw": rows("tenure total_charges", (0, " "), (0, "1"), (3, "x"), (None, None))},
+        {
+            "subscribers_raw": rows(
+                "tenure total_charges", (0, " "), (0, "1"), (3, "x"), (None, None)
+            )
+        },
         "true",
         [
             ("zero", 2, 0, 1, 0, 1, 0.5),
@@ -261,7 +265,7 @@ CASES = {
     "predict_labels": (
         {"eval_logits": logged(1, "x", (0, -0.0, "a"), (1, -LN_3, "b"), (1, INF, "c"), (1, NAN))},
         "true",
-        [(1, 1, "x", *rest) for rest in [("a", 0.5, 1), ("b", 0.25, 0), ("c", 1.0, 1), (None,) * 3]],
+        [(1, 1, "x", *end) for end in [("a", 0.5, 1), ("b", 0.25, 0), ("c", 1.0, 1), (None,) * 3]],
     ),
     "pr_auc": (
         {"eval_logits": TIED + logged(2, "val", (0, 1.0))},
