@@ -146,7 +146,7 @@ class _Stripper:
 
     def lines_of(self, source: str) -> list[_Line]:
         """The lines of a page."""
-        position = int(source.startswith("﻿"))
+        position = int(source.startswith("\ufeff"))
         for match in MARKUP.finditer(source):
             self._add(source[position : match.start()])
             position = match.end()
@@ -164,7 +164,7 @@ class _Stripper:
     def _add(self, text: str) -> None:
         if text and not self.stack[-1].furniture:
             # No character has so long a number, and Python refuses to read thousands of digits.
-            text = html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+            text = html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
             self.parts.append(text)
             if self.stack[-1].in_link:
                 self.linked += sum(map(str.isalnum, text))
@@ -224,7 +224,7 @@ def _furniture(tag: str, attributes: str) -> str:
 
 
 def _in_landmark(lines: list[_Line]) -> list[_Line]:
-    """Narrow the lines to what the page marks as its main part and, unless teasers, its articles."""
+    """Narrow the lines to the marked main part and to the articles, unless they are teasers."""
     lines = [line for line in lines if line.within.in_main] or lines
     sizes = Counter()
     for line in lines:

@@ -26,7 +26,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 def default_piece_model() -> str:
     """The SentencePiece model in the folder that the variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Give a model's path, or set TOKENIZER_DIR to the folder of {PIECE_MODEL}")
+        raise ValueError(f"Give a path, or name the folder of {PIECE_MODEL} in TOKENIZER_DIR")
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 

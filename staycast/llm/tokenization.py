@@ -117,7 +117,7 @@ class Codec:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
 
     def count_bytes(self, ids: pa.Array) -> np.ndarray:
         """How many ids of each list stand for single bytes."""

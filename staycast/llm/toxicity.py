@@ -35,7 +35,7 @@ SPARSITY = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the presence of words and word stems, which are known by their hashes."""
+    """A linear classifier over the presence of words and word stems, known by their hashes."""
 
     words: np.ndarray
     weights: np.ndarray

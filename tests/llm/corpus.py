@@ -13,7 +13,7 @@ SYLLABLES = {
     "bb": "sch ung ver ach ein keit ü tz".split(),
     "cc": "жи ва но ст ре ко ли да".split(),
 }
-ODD_TEXTS = [None, "", " \t\n", "x", "A\x00b", "Éa b c\x0b\x0cd", "😀 漢字 ▁", "12 34 !?"]
+ODD_TEXTS = [None, "", " \t\n", "x", "A\x00b", "Éa\xa0b\u2028c\x0b\x0cd", "😀 漢字 ▁", "12 34 !?"]
 
 
 def prose(rng: random.Random, n_words: int, lang: str = "aa") -> str:

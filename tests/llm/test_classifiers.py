@@ -34,7 +34,7 @@ def test_without_confirmed_examples_every_text_scores_the_prior(spark):
 
 
 def test_the_gradient_of_the_toxic_rate_matches_finite_differences():
-    examples = toxicity.Examples(np.array([0, 0, 2]), np.array([0, 1, 1]), np.array([0.2, 0.5, 0.3]))
+    examples = toxicity.Examples(*map(np.array, ([0, 0, 2], [0, 1, 1], [0.2, 0.5, 0.3])))
     weights = np.array([0.3, 1.2, -0.7])
     rate, gradient = examples.toxic_rate(weights)
     steps = [(examples.toxic_rate(weights + step)[0] - rate) / 1e-7 for step in 1e-7 * np.eye(3)]
@@ -51,7 +51,7 @@ def test_languages_of_unseen_texts_are_told_apart(spark, monkeypatch):
     model = fit_languages(docs, max_rows=120, landmarks=30)
     assert model.languages == ("aa", "bb", "cc")
 
-    unseen = [(prose(rng, size, lang).upper(), lang) for lang in SYLLABLES for size in (4, 40, 4000)]
+    unseen = [(prose(rng, n, lang).upper(), lang) for lang in SYLLABLES for n in (4, 40, 4000)]
     unseen += [(None, "und"), ("", "und"), ("12 + 3 … 😀", "und")]
     rows = in_order(model.predict(documents(spark, [*(text for text, _ in unseen), "ελληνικά"])))
     assert [row.lang_pred for row in rows[:-1]] == [lang for _, lang in unseen]

@@ -11,6 +11,7 @@ from staycast.llm.html_text import main_text
 # All pages are made up for the test.
 ONE, TWO = ("The river rose overnight. " * 8).strip(), ("By noon it had fallen again. " * 7).strip()
 MENU = "<ul>" + '<li><a href="/">A long name of a section of the site</a>' * 9 + "</ul>"
+SCRAPS = [*"<>&'\"= a\n", "<p>", "</div>", "<div>", "<article>", "<a href>"]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +50,7 @@ def test_the_article_is_kept_and_the_furniture_is_not(page, expected):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>&'\"= a\n", "<p>", "</div>", "<div>", "<article>", "<a href>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     lines = main_text("".join(parts)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)

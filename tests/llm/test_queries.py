@@ -12,6 +12,8 @@ import pandas as pd
 
 import corpus_pipeline
 from staycast.llm import queries, queries_sql
+from staycast.llm.__main__ import main
+from staycast.sources.tables import Table
 from tests.llm import brute_force
 from tests.llm.corpus import in_order
 
@@ -71,7 +73,7 @@ def test_license_scan_reports_every_phrase(spark, small_dir):
         places = (len(found), min(found, default=None), max(found, default=None))
         assert row[1:6] == (len(words), *places, ",".join(sorted(set(found.values()))))
         assert set(found.values()) <= set(row.labels.split(","))
-        assert ("gpl-3" in row.labels) == ("gnu general public license version 3" in " ".join(words))
+        assert ("gpl-3" in row.labels) == ("general public license version 3" in " ".join(words))
 
 
 def test_html_extraction_gives_the_blocks_of_each_article(spark, small_dir):
@@ -113,3 +115,9 @@ def test_the_pipeline_keeps_one_clean_document_of_each_group(spark, tiny_dir):
     expected = [docs.doc_id[at] for at, first in firsts.items() if at == first and not leaks[at]]
     assert [row.doc_id for row in rows] == expected
     assert all(row.parity and row.n_tokens == len(row.ids) > 0 for row in rows)
+
+
+def test_the_command_line_writes_a_query_as_a_table(spark, tiny_dir, output, capsys):
+    main(["html_extraction", "--data", tiny_dir, "--output", output.path])
+    assert "n_chars" in capsys.readouterr().out
+    assert Table(output).read().count() == len(table(tiny_dir, "pages"))

@@ -41,7 +41,7 @@ def test_sliding_minimum(values, width):
 
 
 @quick
-@given(st.lists(st.text("aZé \n\x0b\x00 ", max_size=12), max_size=8))
+@given(st.lists(st.text("aZé \n\x0b\x00\xa0", max_size=12), max_size=8))
 def test_words_are_split_text_by_text(texts):
     words = split_words(pa.array(["cut off", *texts])[1:], NOT_SPACE)
     spelled = words.vocabulary.take(words.ids).to_pylist()

@@ -54,7 +54,8 @@ def assert_parity(content: bytes, texts: list[str]) -> None:
     rng = random.Random(19)
     stray = [rng.choices(range(min(400, len(original))), k=6) for _ in range(300)]
     lists = ids.to_pylist() + stray
-    assert codec.decode(pa.array(lists)).to_pylist() == [original.decode(one) or "" for one in lists]
+    expected = [original.decode(one) or "" for one in lists]
+    assert codec.decode(pa.array(lists)).to_pylist() == expected
 
 
 def test_the_public_model_encodes_and_decodes_as_sentencepiece_does():
@@ -89,4 +90,5 @@ def test_texts_come_back_from_their_ids(spark):
     assert [(row.ids, row.n_byte_ids) for row in rows[:3]] == [([], 0), ([], 0), ([259, 12, 13], 2)]
 
     odd = spark.createDataFrame([(None,), ([None, -5, 32_000],), ([1, 200],)], "ids array<int>")
-    assert [text for (text,) in odd.select(tokenizer.decode("ids")).collect()] == ["", " ⁇ " * 3, "�"]
+    decoded = [text for (text,) in odd.select(tokenizer.decode("ids")).collect()]
+    assert decoded == ["", " ⁇ " * 3, "\ufffd"]
