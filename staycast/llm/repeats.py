@@ -20,18 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.suffix_array import (
-    hash_windows,
-    repeated_prefixes,
-    window_starts,
-    words_at_each_byte,
-)
+from staycast.llm.suffix_array import repeated_prefixes, words_at_each_byte
 from staycast.llm.support.arrays import (
     as_key,
     lists,
     number_groups,
     offsets_of,
     ranges,
+    scramble,
     sliding,
     true_runs,
 )
@@ -64,6 +60,7 @@ SLICE_BYTES = 2**16
 PROBING_BLOCK_BYTES = 2**21
 SORTING_BLOCK_BYTES = 2**19
 PROBES_PER_SHARD = 2**19
+ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeats(
@@ -112,34 +109,37 @@ def _repeated_spans(
 
     A text with a null id counts as an occurrence, but its own spans are not wanted.
     """
-    id_type = texts.schema["id"].dataType.simpleString()
-    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES if probes else SORTING_BLOCK_BYTES, work)
-    if not size:
-        return texts.limit(0).selectExpr("id", "0L AS start", "0L AS stop")
     if not probes:
-        found = repeated_prefixes(blocks.select("target", "cell"), size, length, work)
-
-        def spans(block: pa.Table, cells: pa.Table) -> pa.Table:
-            repeated = np.zeros(block["size"][0].as_py(), bool)
-            if len(cells):
-                repeated[received(cells)[1]] = True
-            return _covered(block, repeated, length).drop_columns("bytes")
-
-        together = blocks.groupBy("target").cogroup(found.groupBy("target"))
-        return together.applyInArrow(spans, f"id {id_type}, start long, stop long").dropna()
-
-    digest = F.unhex(F.sha2("bytes", 256))
-    pieces = _pieces(blocks, size, length, probes[0], id_type)
-    pieces = store(pieces.withColumn("piece", digest), work)
-    kinds = store(pieces.groupBy("piece", "bytes").count(), work)
+        return _by_suffix_array(texts, length, work)
+    with Folder.temporary(texts.sparkSession, "probes") as probing:
+        pieces = _pieces(texts, length, probes[0], probing)
+        pieces = store(pieces.withColumn("piece", F.unhex(F.sha2("bytes", 256))), probing)
+        places = store(pieces.select("id", "start", "piece").dropna(), work)
+        kinds = store(pieces.groupBy("piece", "bytes").count(), work)
     single = kinds.selectExpr("if(count = 1, piece, NULL) AS id", "bytes")
     partly = _repeated_spans(single, length, probes[1:], work)
     wholly = kinds.where("count > 1").selectExpr("piece", "0L", "bigint(length(bytes))")
     within = partly.union(wholly).toDF("piece", "first", "last")
-    placed = salted_join(pieces.select("id", "start", "piece").dropna(), within, ["piece"])
+    placed = salted_join(places, within, ["piece"])
     return placed.selectExpr("id", "start + first AS start", "start + last AS stop")
 
 
+def _by_suffix_array(texts: DataFrame, length: int, work: Folder) -> DataFrame:
+    blocks, size = _blocks(texts, SORTING_BLOCK_BYTES, work)
+    if not size:
+        return texts.limit(0).selectExpr("id", "0L AS start", "0L AS stop")
+    found = repeated_prefixes(blocks.select("target", "cell"), size, length, work)
+
+    def spans(block: pa.Table, cells: pa.Table) -> pa.Table:
+        repeated = np.zeros(block["size"][0].as_py(), bool)
+        if len(cells):
+            repeated[received(cells)[1]] = True
+        return _covered(block, *_content(block), repeated, length).drop_columns("bytes")
+
+    together = blocks.groupBy("target").cogroup(found.groupBy("target"))
+    return together.applyInArrow(spans, f"id {_id_type(texts)}, start long, stop long").dropna()
+
+
 def _blocks(texts: DataFrame, limit: int, work: Folder) -> tuple[DataFrame, int]:
     """Texts laid end to end in numbered blocks of about ``limit`` bytes, and the bytes of all."""
 
@@ -157,13 +157,13 @@ def _blocks(texts: DataFrame, limit: int, work: Folder) -> tuple[DataFrame, int]
                     }
                 )
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"target long, cell binary, ids array<{id_type}>, size long"
+    schema = f"target long, cell binary, ids array<{_id_type(texts)}>, size long"
     return store_measured(texts.mapInArrow(gather, schema), F.sum("size"), work)
 
 
-def _pieces(blocks: DataFrame, size: int, length: int, probe: int, id_type: str) -> DataFrame:
+def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFrame:
     """The stretches of text whose windows pick no probe that is unique in the corpus."""
+    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work)
     shards = math.ceil(2 * size / (length - probe + 2) / PROBES_PER_SHARD)
 
     def ask(block: int, cell: bytes) -> Iterator[Cell]:
@@ -175,30 +175,35 @@ def _pieces(blocks: DataFrame, size: int, length: int, probe: int, id_type: str)
         return deal(shard, sources, totals_by_key(keys, counts)[0] == 1)
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        probes = _Probes(*unpack(block["cell"][0].as_py()), length, probe)
-        return _covered(block, probes.windows_left(received(replies)[1] > 0), length)
+        data, lengths = _content(block)
+        left = _Probes(data, lengths, length, probe).windows_left(received(replies)[1] > 0)
+        return _covered(block, data, lengths, left, length)
 
     answers = relay(send(blocks.select("target", "cell"), ask), answer)
     together = blocks.groupBy("target").cogroup(answers.groupBy("target"))
-    return together.applyInArrow(cut, f"id {id_type}, start long, stop long, bytes binary")
+    return together.applyInArrow(cut, f"id {_id_type(texts)}, start long, stop long, bytes binary")
 
 
 class _Probes:
     """A block's probes: their ``places``, and the ``numbers`` of their hashes in sorted ``keys``.
 
-    A window picks all its probes whose first bytes draw the lowest lot, so equal windows pick alike.
+    A window picks every probe whose first bytes draw its lowest lot, so equal windows pick alike.
     """
 
     def __init__(self, data: np.ndarray, lengths: np.ndarray, length: int, probe: int):
         self.choices = choices = length - probe + 1
-        mixed = words_at_each_byte(data, probe) * np.uint64(0x9E3779B97F4A7C15)
-        self.lots = (mixed >> 34).astype(np.int32)
-        starts = window_starts(lengths, length)
-        self.lowest = np.full(len(data), -1, np.int32)
-        self.lowest[starts] = sliding(np.minimum, self.lots, choices)[starts]
+        words = words_at_each_byte(data, probe)
+        self.lots = (words * ODD_FACTOR >> 34).astype(np.int32)
+        self.lowest = np.pad(sliding(np.minimum, self.lots, choices), (0, choices - 1))
+        tails = np.minimum(lengths, length - 1)
+        self.lowest[ranges(np.cumsum(lengths) - tails, tails)] = -1
         reach = np.pad(self.lowest, (choices - 1, 0), constant_values=-1)
         self.places = np.flatnonzero(sliding(np.maximum, reach, choices) == self.lots)
-        keys = as_key(hash_windows(data, self.places, probe))
+        # A collision only leaves more text to sort, so a cheap hash will do.
+        hashes = np.zeros(len(self.places), np.uint64)
+        for offset in (*range(0, probe - 8, 8), max(0, probe - 8)):
+            hashes = hashes * ODD_FACTOR + words[offset:][self.places]
+        keys = as_key(scramble(hashes))
         self.numbers, firsts = number_groups(keys)
         self.keys = keys[firsts]
 
@@ -210,9 +215,18 @@ class _Probes:
         return (self.lowest >= 0) & (sliding(np.minimum, lots, self.choices) != self.lowest)
 
 
-def _covered(block: pa.Table, windows: np.ndarray, length: int) -> pa.Table:
+def _id_type(texts: DataFrame) -> str:
+    return texts.schema["id"].dataType.simpleString()
+
+
+def _content(block: pa.Table) -> list[np.ndarray]:
+    return unpack(block["cell"][0].as_py())
+
+
+def _covered(
+    block: pa.Table, data: np.ndarray, lengths: np.ndarray, windows: np.ndarray, length: int
+) -> pa.Table:
     """The stretches of a block's texts that runs of flagged windows cover."""
-    data, lengths = unpack(block["cell"][0].as_py())
     starts, stops = true_runs(windows)
     sizes, offsets = stops - starts + length - 1, offsets_of(lengths)
     text = np.searchsorted(offsets, starts, "right") - 1
@@ -228,7 +242,7 @@ def _covered(block: pa.Table, windows: np.ndarray, length: int) -> pa.Table:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each row's spans as a sorted list in which none touch. A gap is where a start passes a stop."""
+    """Each row's spans, sorted and joined if they touch. A gap is where a start passes a stop."""
     ends = spans.groupBy("row").agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("stop")).alias("stops"),

@@ -35,14 +35,17 @@ NEAR_RANK, FAR_RANK, PREFIX = range(4, 7)
 # How a suffix is keyed against another, by the remainders of their positions. The near and far rank
 # are those of the first two sample positions from the suffix's start on.
 MERGE_KEYS = {
-    (0, 1): ([FIRST, NEAR_RANK, INDEX], [FIRST, FAR_RANK, INDEX]),
-    (1, 2): ([NEAR_RANK, INDEX], [NEAR_RANK, INDEX]),
-    (2, 0): ([FIRST, SECOND, FAR_RANK, INDEX], [FIRST, SECOND, FAR_RANK, INDEX]),
+    (0, 1): ([FIRST, NEAR_RANK], [FIRST, FAR_RANK]),
+    (1, 2): ([NEAR_RANK], [NEAR_RANK]),
+    (2, 0): ([FIRST, SECOND, FAR_RANK], [FIRST, SECOND, FAR_RANK]),
 }
 RECORDS_PER_RANGE = 2**19
 SAMPLES_PER_RANGE = 32
 MAX_RANGES = 2**17
 
+# Chooses the positions for which records are made: all of them, or a sample.
+Pick = Callable[[np.ndarray], np.ndarray]
+
 
 def repeated_prefixes(blocks: DataFrame, size: int, length: int, work: Folder) -> DataFrame:
     """Cells that tell each block the positions whose next ``length`` bytes also stand elsewhere.
@@ -53,11 +56,13 @@ def repeated_prefixes(blocks: DataFrame, size: int, length: int, work: Folder) -
     """
     ranked = _with_sample_ranks(blocks, send(blocks, _name_byte_triples), size, length, work)
 
-    def whole_prefixes(block: int, cell: bytes, ranks: bytes) -> np.ndarray:
+    def whole_prefixes(pick: Pick, block: int, cell: bytes, ranks: bytes) -> np.ndarray:
         data, lengths = unpack(cell)
-        starts = window_starts(lengths, length)
-        suffixes = _suffixes(block, data + 1, *unpack(ranks))[:, starts]
-        return np.vstack([suffixes, hash_windows(data, starts, length).view(np.int64)])
+        starts = pick(window_starts(lengths, length))
+        suffixes = _suffixes(block, starts, data + 1, *unpack(ranks))
+        # Three bytes as the first symbol give the same order, and settle most ranges at once.
+        suffixes[FIRST] = _byte_triples(data, starts)
+        return np.stack([*suffixes, _prefix_hashes(data, length)[starts].view(np.int64)])
 
     def compare_neighbours(number: int, records: np.ndarray, splitters: np.ndarray):
         # Equal prefixes may go on in other ranges, but then a splitter has that prefix too. With
@@ -66,7 +71,7 @@ def repeated_prefixes(blocks: DataFrame, size: int, length: int, work: Folder) -
         is_border = np.zeros(records.shape[1], bool)
         for block, index in borders[:FIRST].T:
             is_border |= (records[BLOCK] == block) & (records[INDEX] == index)
-        records = np.hstack([records[:, ~is_border], borders])
+        records = np.hstack([records.compress(~is_border, axis=1), borders])
         order = merge_order(records)
         alike = ~run_starts(records[PREFIX, order])
         repeated = np.sort(order[alike | np.roll(alike, -1)])
@@ -87,22 +92,15 @@ def words_at_each_byte(data: np.ndarray, width: int) -> np.ndarray:
     return words if width >= 8 else words & np.uint64(256**width - 1)
 
 
-def hash_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` bytes at each start."""
-    words, hashes = words_at_each_byte(data, width), np.ones(len(starts), np.uint64)
-    for offset in (*range(0, width - 8, 8), max(0, width - 8)):
-        hashes = scramble(hashes) + words[starts + offset]
-    return scramble(hashes)
-
-
-def merge_order(records: np.ndarray) -> np.ndarray:
+def merge_order(records: np.ndarray, *ties: int) -> np.ndarray:
     """The order of suffix records. A suffix's place is how many of each remainder precede it."""
     remainders = records[INDEX] % 3
     places = np.zeros(len(remainders), np.int64)
+    classes = [np.flatnonzero(remainders == remainder) for remainder in range(3)]
     for (own, other), (own_key, other_key) in MERGE_KEYS.items():
-        ours, theirs = np.flatnonzero(remainders == own), np.flatnonzero(remainders == other)
-        keys = [np.append(records[a, ours], records[b, theirs]) for a, b in zip(own_key, other_key)]
-        order = sort_order(*keys)
+        ours, theirs = classes[own], classes[other]
+        rows = zip([*own_key, *ties], [*other_key, *ties])
+        order = sort_order(*(np.append(records[a][ours], records[b][theirs]) for a, b in rows))
         is_ours = order < len(ours)
         before = np.where(is_ours, np.arange(len(order)), np.cumsum(is_ours))
         places[np.append(ours, theirs)[order]] += before
@@ -112,7 +110,7 @@ def merge_order(records: np.ndarray) -> np.ndarray:
 def _with_sample_ranks(
     strings: DataFrame, names: DataFrame, size: int, depth: int, work: Folder
 ) -> DataFrame:
-    """Add ``ranks``, which order the sample's suffixes by their first ``depth`` symbols at least."""
+    """Add ``ranks``, which order the sample's suffixes by ``depth`` symbols at least."""
 
     def as_string(block: int, _: np.ndarray, index: np.ndarray, values: np.ndarray):
         yield block, 0, pack(_arranged(index, values))
@@ -133,68 +131,87 @@ def _with_sample_ranks(
 
 
 def _name_byte_triples(block: int, cell: bytes) -> Iterator[Cell]:
+    data = unpack(cell)[0]
+    names = _byte_triples(data, _sample(len(data)))
+    yield block, 0, pack(np.arange(len(names)), names)
+
+
+def _byte_triples(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Triples of bytes are so few that reading them as numbers sorts and names them."""
-    _, index, first, second, third = _triples(block, unpack(cell)[0] + 1)
-    yield block, 0, pack(index, (first * 257 + second) * 257 + third + 1)
+    padded = np.pad(data + 1, (0, 5))
+    return (padded[starts] * 257 + padded[1:][starts]) * 257 + padded[2:][starts] + 1
 
 
 def _name_triples(strings: DataFrame, size: int) -> DataFrame:
     """Names that rise with the triples. A triple that equals a splitter is named after it."""
+    size = math.ceil(size * 2 / 3)
+    spacing = _range_spacing(size)
+
+    def triples(pick: Pick, block: int, cell: bytes) -> np.ndarray:
+        (symbols,) = unpack(cell)
+        sample, padded = _sample(len(symbols)), np.pad(symbols, (0, 5))
+        index = pick(np.arange(len(sample)))
+        three = padded[sample[index] + np.arange(3)[:, None]]
+        return np.stack([np.full(len(index), block), index, *three])
+
+    def order(records: np.ndarray, *ties: int) -> np.ndarray:
+        return sort_order(*records[[FIRST, SECOND, THIRD, *ties]])
 
     def name(number: int, records: np.ndarray, splitters: np.ndarray) -> Iterator[Cell]:
-        names = _rank(number, number_groups(*records[FIRST:])[0] + 1)
+        names = number * spacing + 1 + number_groups(*records[FIRST:])[0]
         for border in splitters[FIRST:, max(0, number - 1) : number + 1].T[:, :, None]:
             last = np.flatnonzero((splitters[FIRST:] == border).all(0))[-1]
-            names[(records[FIRST:] == border).all(0)] = _rank(last + 1, 0)
+            names[(records[FIRST:] == border).all(0)] = (last + 1) * spacing
         return deal(number, records[BLOCK], records[INDEX], names)
 
-    return _sample_sort(
-        strings,
-        math.ceil(size * 2 / 3),
-        lambda block, cell: _triples(block, *unpack(cell)),
-        lambda records: sort_order(*records[FIRST:], records[INDEX]),
-        name,
-    )
+    return _sample_sort(strings, size, triples, order, name)
 
 
 def _rank_suffixes(ranked: DataFrame, size: int) -> DataFrame:
+    spacing = _range_spacing(size)
+
+    def suffixes(pick: Pick, block: int, cell: bytes, ranks: bytes) -> np.ndarray:
+        (symbols,) = unpack(cell)
+        return np.stack(_suffixes(block, pick(np.arange(len(symbols))), symbols, *unpack(ranks)))
+
     def rank(number: int, records: np.ndarray, _: np.ndarray) -> Iterator[Cell]:
         order = merge_order(records)
-        ranks = _arranged(order, _rank(number, np.arange(len(order))))
+        ranks = _arranged(order, number * spacing + 1 + np.arange(len(order)))
         return deal(number, records[BLOCK], records[INDEX], ranks)
 
-    def records(block: int, cell: bytes, ranks: bytes) -> np.ndarray:
-        return _suffixes(block, *unpack(cell), *unpack(ranks))
-
-    return _sample_sort(ranked, size, records, merge_order, rank)
+    return _sample_sort(ranked, size, suffixes, merge_order, rank)
 
 
 def _sample_sort(
     strings: DataFrame,
     size: int,
     records_of: Callable[..., np.ndarray],
-    order_of: Callable[[np.ndarray], np.ndarray],
+    order_of: Callable[..., np.ndarray],
     finish: Callable[[int, np.ndarray, np.ndarray], Iterator[Cell]],
 ) -> DataFrame:
     """Bring about ``size`` records to their ranges, and ``finish(number, records, splitters)``."""
-    n_ranges = min(math.ceil(size / RECORDS_PER_RANGE), MAX_RANGES)
+    n_ranges = _range_count(size)
 
     def draw(block: int, *cells: bytes) -> Iterator[Cell]:
-        records = records_of(block, *cells)
-        lots = np.random.default_rng(block).random(records.shape[1])
-        yield 0, block, pack(*records[:, lots * size < n_ranges * SAMPLES_PER_RANGE])
+        def few(places: np.ndarray) -> np.ndarray:
+            lots = np.random.default_rng(block).random(len(places))
+            return places[lots * size < n_ranges * SAMPLES_PER_RANGE]
+
+        yield 0, block, pack(*records_of(few, block, *cells))
 
     splitters = np.zeros((PREFIX + 1, 0), np.int64)
     if n_ranges > 1:
         sample = np.stack(received(send(strings, draw).toArrow())[1:])
-        splitters = sample[:, order_of(sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
+        splitters = sample[:, order_of(sample, INDEX)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
     shared = share(strings.sparkSession, splitters)
 
     def route(block: int, *cells: bytes) -> Iterator[Cell]:
-        records = records_of(block, *cells)
-        width, count = records.shape
-        order = order_of(np.hstack([records, shared.value[:width]]))
-        numbers = _arranged(order, np.cumsum(order >= count))[:count]
+        records = records_of(lambda places: places, block, *cells)
+        borders = shared.value[: len(records)]
+        numbers = np.searchsorted(borders[FIRST], records[FIRST])
+        tied = np.flatnonzero(np.append(borders[FIRST], -1)[numbers] == records[FIRST])
+        order = order_of(np.hstack([records.take(tied, axis=1), borders]), INDEX)
+        numbers[tied] = _arranged(order, np.cumsum(order >= len(tied)))[: len(tied)]
         return deal(block, numbers, *records[INDEX:])
 
     def sort_range(number: int, *columns: np.ndarray) -> Iterator[Cell]:
@@ -209,25 +226,37 @@ def _sample(length: int) -> np.ndarray:
     return np.append(thirds + 1, thirds + 2)
 
 
-def _triples(block: int, symbols: np.ndarray) -> np.ndarray:
-    sample, padded = _sample(len(symbols)), np.pad(symbols, (0, 5))
-    triples = [padded[sample + offset] for offset in range(3)]
-    return np.stack([np.full(len(sample), block), np.arange(len(sample)), *triples])
-
-
-def _suffixes(block: int, symbols: np.ndarray, sample_ranks: np.ndarray) -> np.ndarray:
-    index = np.arange(len(symbols))
+def _suffixes(
+    block: int, index: np.ndarray, symbols: np.ndarray, sample_ranks: np.ndarray
+) -> list[np.ndarray]:
     ranks = np.zeros(len(symbols) + 5, np.int64)
     ranks[_sample(len(symbols))] = sample_ranks
-    is_zero, is_one = index % 3 == 0, index % 3 == 1
-    second = np.append(symbols[1:], 0) * ~is_one
-    near, far = ranks[index + is_zero], ranks[index + 2 - is_one]
-    return np.stack([np.full(len(index), block), index, symbols, second, near, far])
+    remainders = index % 3
+    near, far = ranks[index + (remainders == 0)], ranks[1:][index + (remainders != 1)]
+    second = np.append(symbols[1:], 0)[index] * (remainders != 1)
+    return [np.full(len(index), block), index, symbols[index], second, near, far]
+
+
+def _prefix_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the next ``length`` bytes at each position that has so many, built by doubling."""
+    hashes, covered = words_at_each_byte(data, length), 8
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = scramble(scramble(hashes[:-step] + np.uint64(covered)) + hashes[step:])
+        covered += step
+    return hashes
 
 
-def _rank(range_number: int, place: np.ndarray | int) -> np.ndarray | int:
-    """Names and ranks need order but may have gaps, so no range has to know the others' sizes."""
-    return (int(range_number) << 32) + place + 1
+def _range_count(size: int) -> int:
+    return min(math.ceil(size / RECORDS_PER_RANGE), MAX_RANGES)
+
+
+def _range_spacing(size: int) -> int:
+    """Names and ranks need order but may have gaps, so no range has to know the others' sizes.
+
+    The chance that 32 samples stand for eight times their share of the records is below 10^-60.
+    """
+    return 1 << max(16, (size // _range_count(size)).bit_length() + 3)
 
 
 def _arranged(index: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def pack(*columns: np.ndarray) -> bytes:
         values = np.diff(values, prepend=least) if ascending else values - least
         width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         parts.append(struct.pack(HEADER, len(values), least, width, ascending))
-        parts.append(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+        parts += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -57,8 +58,10 @@ def unpack(cell: bytes) -> list[np.ndarray]:
 def deal(source: int, targets: np.ndarray, *columns: np.ndarray) -> Iterator[Cell]:
     """One cell for each target that occurs, with its records in their given order."""
     order = sort_order(targets)
-    for rows in np.split(order, np.flatnonzero(run_starts(targets[order])))[1:]:
-        yield int(targets[rows[0]]), source, pack(*(column[rows] for column in columns))
+    targets, *columns = (column[order] for column in (targets, *columns))
+    bounds = [*np.flatnonzero(run_starts(targets)), len(targets)]
+    for start, stop in pairwise(bounds):
+        yield int(targets[start]), source, pack(*(column[start:stop] for column in columns))
 
 
 def received(cells: pa.Table) -> list[np.ndarray]:
