@@ -32,8 +32,7 @@ from staycast.llm.support.arrays import (
     true_runs,
 )
 from staycast.llm.support.cells import (
-    Cell,
-    deal,
+    Mail,
     pack,
     received,
     relay,
@@ -166,20 +165,21 @@ def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFram
     blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work)
     shards = math.ceil(2 * size / (length - probe + 2) / PROBES_PER_SHARD)
 
-    def ask(block: int, cell: bytes) -> Iterator[Cell]:
+    def ask(block: int, cell: bytes) -> Iterator[Mail]:
         probes = _Probes(*unpack(cell), length, probe)
         counts = np.bincount(probes.numbers).clip(0, 2)
-        return deal(block, shard_of(probes.keys, shards), probes.keys, counts)
+        yield Mail(block, shard_of(probes.keys, shards), [probes.keys, counts])
 
-    def answer(shard: int, sources, keys, counts) -> Iterator[Cell]:
-        return deal(shard, sources, totals_by_key(keys, counts)[0] == 1)
+    def answer(shard: int, sources, keys, counts) -> Iterator[Mail]:
+        yield Mail(shard, sources, [totals_by_key(keys, counts)[0] == 1])
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         data, lengths = _content(block)
         left = _Probes(data, lengths, length, probe).windows_left(received(replies)[1] > 0)
         return _covered(block, data, lengths, left, length)
 
-    answers = relay(send(blocks.select("target", "cell"), ask), answer)
+    parties = max(shards, size // PROBING_BLOCK_BYTES)
+    answers = relay(send(blocks.select("target", "cell"), ask, parties), answer, parties)
     together = blocks.groupBy("target").cogroup(answers.groupBy("target"))
     return together.applyInArrow(cut, f"id {_id_type(texts)}, start long, stop long, bytes binary")
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staycast.llm.support.arrays import number_groups, ranges, run_starts, scramble, sort_order
-from staycast.llm.support.cells import Cell, deal, pack, received, relay, send, unpack
+from staycast.llm.support.cells import Mail, pack, received, relay, send, unpack
 from staycast.llm.support.frames import share, store
 from staycast.sources.folders import Folder
 
@@ -75,7 +75,7 @@ def repeated_prefixes(blocks: DataFrame, size: int, length: int, work: Folder) -
         order = merge_order(records)
         alike = ~run_starts(records[PREFIX, order])
         repeated = np.sort(order[alike | np.roll(alike, -1)])
-        return deal(number, records[BLOCK, repeated], records[INDEX, repeated])
+        yield Mail(number, records[BLOCK, repeated], [records[INDEX, repeated]])
 
     return _sample_sort(ranked, size, whole_prefixes, merge_order, compare_neighbours)
 
@@ -113,7 +113,7 @@ def _with_sample_ranks(
     """Add ``ranks``, which order the sample's suffixes by ``depth`` symbols at least."""
 
     def as_string(block: int, _: np.ndarray, index: np.ndarray, values: np.ndarray):
-        yield block, 0, pack(_arranged(index, values))
+        yield Mail(block, block, [_arranged(index, values)])
 
     def add_ranks(string: pa.Table, cells: pa.Table) -> pa.Table:
         return string.append_column("ranks", [[pack(_arranged(*received(cells)[1:]))]])
@@ -130,10 +130,10 @@ def _with_sample_ranks(
         return store(together.applyInArrow(add_ranks, schema), work)
 
 
-def _name_byte_triples(block: int, cell: bytes) -> Iterator[Cell]:
+def _name_byte_triples(block: int, cell: bytes) -> Iterator[Mail]:
     data = unpack(cell)[0]
     names = _byte_triples(data, _sample(len(data)))
-    yield block, 0, pack(np.arange(len(names)), names)
+    yield Mail(block, block, [np.arange(len(names)), names])
 
 
 def _byte_triples(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -157,12 +157,12 @@ def _name_triples(strings: DataFrame, size: int) -> DataFrame:
     def order(records: np.ndarray, *ties: int) -> np.ndarray:
         return sort_order(*records[[FIRST, SECOND, THIRD, *ties]])
 
-    def name(number: int, records: np.ndarray, splitters: np.ndarray) -> Iterator[Cell]:
+    def name(number: int, records: np.ndarray, splitters: np.ndarray) -> Iterator[Mail]:
         names = number * spacing + 1 + number_groups(*records[FIRST:])[0]
         for border in splitters[FIRST:, max(0, number - 1) : number + 1].T[:, :, None]:
             last = np.flatnonzero((splitters[FIRST:] == border).all(0))[-1]
             names[(records[FIRST:] == border).all(0)] = (last + 1) * spacing
-        return deal(number, records[BLOCK], records[INDEX], names)
+        yield Mail(number, records[BLOCK], [records[INDEX], names])
 
     return _sample_sort(strings, size, triples, order, name)
 
@@ -174,10 +174,10 @@ def _rank_suffixes(ranked: DataFrame, size: int) -> DataFrame:
         (symbols,) = unpack(cell)
         return np.stack(_suffixes(block, pick(np.arange(len(symbols))), symbols, *unpack(ranks)))
 
-    def rank(number: int, records: np.ndarray, _: np.ndarray) -> Iterator[Cell]:
+    def rank(number: int, records: np.ndarray, _: np.ndarray) -> Iterator[Mail]:
         order = merge_order(records)
         ranks = _arranged(order, number * spacing + 1 + np.arange(len(order)))
-        return deal(number, records[BLOCK], records[INDEX], ranks)
+        yield Mail(number, records[BLOCK], [records[INDEX], ranks])
 
     return _sample_sort(ranked, size, suffixes, merge_order, rank)
 
@@ -187,37 +187,38 @@ def _sample_sort(
     size: int,
     records_of: Callable[..., np.ndarray],
     order_of: Callable[..., np.ndarray],
-    finish: Callable[[int, np.ndarray, np.ndarray], Iterator[Cell]],
+    finish: Callable[[int, np.ndarray, np.ndarray], Iterator[Mail]],
 ) -> DataFrame:
     """Bring about ``size`` records to their ranges, and ``finish(number, records, splitters)``."""
     n_ranges = _range_count(size)
 
-    def draw(block: int, *cells: bytes) -> Iterator[Cell]:
+    def draw(block: int, *cells: bytes) -> Iterator[Mail]:
         def few(places: np.ndarray) -> np.ndarray:
             lots = np.random.default_rng(block).random(len(places))
             return places[lots * size < n_ranges * SAMPLES_PER_RANGE]
 
-        yield 0, block, pack(*records_of(few, block, *cells))
+        yield Mail(block, 0, records_of(few, block, *cells)[INDEX:])
 
     splitters = np.zeros((PREFIX + 1, 0), np.int64)
     if n_ranges > 1:
-        sample = np.stack(received(send(strings, draw).toArrow())[1:])
+        sample = np.stack(received(send(strings, draw).toArrow()))
         splitters = sample[:, order_of(sample, INDEX)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
     shared = share(strings.sparkSession, splitters)
 
-    def route(block: int, *cells: bytes) -> Iterator[Cell]:
+    def route(block: int, *cells: bytes) -> Iterator[Mail]:
         records = records_of(lambda places: places, block, *cells)
         borders = shared.value[: len(records)]
         numbers = np.searchsorted(borders[FIRST], records[FIRST])
         tied = np.flatnonzero(np.append(borders[FIRST], -1)[numbers] == records[FIRST])
         order = order_of(np.hstack([records.take(tied, axis=1), borders]), INDEX)
         numbers[tied] = _arranged(order, np.cumsum(order >= len(tied)))[: len(tied)]
-        return deal(block, numbers, *records[INDEX:])
+        yield Mail(block, numbers, records[INDEX:])
 
-    def sort_range(number: int, *columns: np.ndarray) -> Iterator[Cell]:
+    def sort_range(number: int, *columns: np.ndarray) -> Iterator[Mail]:
         return finish(number, np.stack(columns), shared.value[: len(columns)])
 
-    return relay(send(strings, route), sort_range)
+    # Strings shrink from level to level, so there are several of them for each range.
+    return relay(send(strings, route, 4 * n_ranges), sort_range, 4 * n_ranges)
 
 
 def _sample(length: int) -> np.ndarray:

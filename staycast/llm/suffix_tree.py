@@ -31,8 +31,7 @@ from staycast.llm.support.arrays import (
     sort_order,
 )
 from staycast.llm.support.cells import (
-    Cell,
-    deal,
+    Mail,
     pack,
     received,
     relay,
@@ -215,30 +214,31 @@ def _frequent_grams(tokens: DataFrame, grams: Sequence[Grams], least: int, shard
     """Count, over all training text, the sequences that are one word longer than the last ones."""
     shared = share(tokens.sparkSession, [level.keys for level in grams])
 
-    def tally(source: int, cell: bytes) -> Iterator[Cell]:
+    def tally(source: int, cell: bytes) -> Iterator[Mail]:
         chunk, known = Chunk(cell), shared.value
         if known:
             *_, numbers = chunk.frequent(known)
             places, keys = chunk.extensions(numbers, len(known[-1]))
-            return _tallied(source, keys[chunk.learns[places]], shards)
-        return _tallied(source, chunk.hashes[chunk.ids[chunk.learns]], shards)
+            yield _tallied(source, keys[chunk.learns[places]], shards)
+        else:
+            yield _tallied(source, chunk.hashes[chunk.ids[chunk.learns]], shards)
 
-    return _collect_totals(send(tokens, tally), least)
+    return _collect_totals(send(tokens, tally, shards), least)
 
 
-def _tallied(source: int, keys: np.ndarray, shards: int) -> Iterator[Cell]:
+def _tallied(source: int, keys: np.ndarray, shards: int) -> Mail:
     """The distinct keys with their counts, dealt to shards with negative numbers."""
     keys = np.sort(keys)
     firsts = np.flatnonzero(run_starts(keys))
     targets = -1 - shard_of(as_key(scramble(keys[firsts])), shards)
-    return deal(source, targets, keys[firsts], np.diff(firsts, append=len(keys)))
+    return Mail(source, targets, [keys[firsts], np.diff(firsts, append=len(keys))])
 
 
 def _collect_totals(tallies: DataFrame, least: int) -> Grams:
-    def add_up(shard: int, _: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[Cell]:
+    def add_up(shard: int, _: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[Mail]:
         totals, firsts = totals_by_key(keys, counts)
         firsts = firsts[totals[firsts] >= least]
-        yield 0, shard, pack(keys[firsts], totals[firsts])
+        yield Mail(shard, 0, [keys[firsts], totals[firsts]])
 
     cells = relay(tallies, add_up).toArrow()
     _, keys, counts = received(cells) if len(cells) else np.zeros((3, 0), np.int64)
@@ -276,17 +276,19 @@ def _score(
     spark = corpus.sparkSession
     shared = share(spark, tree)
 
-    def ask(source: int, cell: bytes) -> Iterator[Cell]:
+    def ask(source: int, cell: bytes) -> Iterator[Mail]:
         asked = _Questions(Chunk(cell), shared.value)
         keys, seen, state = (one[asked.order] for one in (asked.keys, asked.seen_here, asked.state))
-        return deal(source, shard_of(keys, shards), keys, seen, state)
+        yield Mail(source, shard_of(keys, shards), [keys, seen, state])
 
-    def answer(shard: int, sources, keys, counts, states) -> Iterator[Cell]:
+    def answer(shard: int, sources, keys, counts, states) -> Iterator[Mail]:
         totals, firsts = totals_by_key(keys, counts)
-        yield from deal(shard, sources, totals)
-        yield from _tallied(shard, states[firsts[totals[firsts] > 0]], shards)
+        # Replies travel with tallies, and so take their shape. A constant column costs no space.
+        yield Mail(shard, sources, [np.zeros_like(totals), totals])
+        yield _tallied(shard, states[firsts[totals[firsts] > 0]], shards)
 
-    answers = store(relay(send(corpus.select("target", "cell"), ask), answer), work)
+    questions = send(corpus.select("target", "cell"), ask, shards)
+    answers = store(relay(questions, answer, shards), work)
     followers = _collect_totals(answers.where("target < 0"), 1)
     variety = share(spark, np.bincount(followers.keys, followers.counts, len(tree.totals)))
 
@@ -294,7 +296,7 @@ def _score(
         chunk, totals, kinds = Chunk(texts["cell"][0].as_py()), shared.value.totals, variety.value
         asked = _Questions(chunk, shared.value)
         seen = np.empty_like(asked.order)
-        seen[asked.order] = received(replies)[1]
+        seen[asked.order] = received(replies)[-1]
         base = (seen[asked.word] + PSEUDO_COUNT) / (totals[0] + PSEUDO_COUNT * (kinds[0] + 1))
         spare = CONCENTRATION + DISCOUNT * kinds[asked.state]
         mass = np.maximum(seen - DISCOUNT, 0) + spare * base

@@ -65,7 +65,7 @@ def find(keys: np.ndarray | pa.Array, wanted: np.ndarray | pa.Array) -> np.ndarr
 
 
 def sort_order(*keys: np.ndarray) -> np.ndarray:
-    """The stable order of rows by non-negative integer keys, the most significant key first.
+    """The stable order of rows by integer keys that span under 2^63, the leading key first.
 
     This is a radix sort whose digits share a word with the row number. NumPy sorts plain words
     with vector instructions, several times faster than it sorts indices.

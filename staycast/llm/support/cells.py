@@ -4,27 +4,40 @@ Where there is a record for every word or byte of a corpus, a Spark row for each
 than the record itself. The records that one ``source`` sends to one ``target`` therefore travel as
 one compressed ``cell``. Spark routes the cells, and callers choose the number of targets from the
 size of the data, so that what one target receives is bounded.
+
+Among n sources and n targets, cells would shrink to single records as n grows. Beyond
+``DIRECT_PARTIES`` the records therefore change cells once on their way, at one of n hubs. Nobody
+then writes or reads more than the square root of n cells.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from staycast.llm.support.arrays import number_groups, run_starts, sort_order
-
-Cell = tuple[int, int, bytes]
+from staycast.llm.support.arrays import as_key, number_groups, run_starts, scramble, sort_order
 
 CELLS = "target long, source long, cell binary"
 ARROW_CELLS = pa.schema({"target": pa.int64(), "source": pa.int64(), "cell": pa.binary()})
 # Before each column: its length, smallest value, bytes per value, and whether it holds steps.
 HEADER = "<IqB?"
+DIRECT_PARTIES = 1024
+
+
+class Mail(NamedTuple):
+    """Records as integer columns, with the target of each or one target for all."""
+
+    source: int | None
+    targets: np.ndarray | int
+    columns: Sequence[np.ndarray]
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -55,42 +68,42 @@ def unpack(cell: bytes) -> list[np.ndarray]:
     return columns
 
 
-def deal(source: int, targets: np.ndarray, *columns: np.ndarray) -> Iterator[Cell]:
-    """One cell for each target that occurs, with its records in their given order."""
-    order = sort_order(targets)
-    targets, *columns = (column[order] for column in (targets, *columns))
-    bounds = [*np.flatnonzero(run_starts(targets)), len(targets)]
-    for start, stop in pairwise(bounds):
-        yield int(targets[start]), source, pack(*(column[start:stop] for column in columns))
-
-
 def received(cells: pa.Table) -> list[np.ndarray]:
-    """The records of one or more cells in the order of their sources: the source, then the rest."""
-    sources = cells["source"].to_numpy()
-    order = np.argsort(sources, kind="stable")
-    parts = [unpack(cells["cell"][place].as_py()) for place in order]
-    senders = np.repeat(sources[order], [len(part[0]) for part in parts])
-    return [senders, *map(np.concatenate, zip(*parts))]
+    """The records of one or more cells, by source and then as sent: the source, then the rest."""
+    cells, parts = cells.sort_by("source"), []
+    for source, cell in zip(cells["source"].to_pylist(), cells["cell"]):
+        columns = unpack(cell.as_py())
+        # A cell from a hub has several sources, which are its first column.
+        parts.append(columns if source is None else [np.full(len(columns[0]), source), *columns])
+    columns = list(map(np.concatenate, zip(*parts)))
+    order = sort_order(columns[0]) if cells["source"].null_count else slice(None)
+    return [column[order] for column in columns]
 
 
-def send(rows: DataFrame, make_cells: Callable[..., Iterable[Cell]]) -> DataFrame:
-    """The cells that a function makes of the values of each row."""
+def send(rows: DataFrame, write: Callable[..., Iterable[Mail]], parties: int = 1) -> DataFrame:
+    """Cells of the mail that a function makes of the values of each row.
+
+    ``parties`` is about the number of sources or of targets, whichever is greater. All mail must
+    have the same number of columns.
+    """
+    lanes = _lanes(parties)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns):
-                yield from _table(make_cells(*(value.as_py() for value in row))).to_batches()
+                yield from _cells(write(*(value.as_py() for value in row)), lanes).to_batches()
 
-    return rows.mapInArrow(per_task, CELLS)
+    return _past_hubs(rows.mapInArrow(per_task, CELLS), lanes)
 
 
-def relay(cells: DataFrame, answer: Callable[..., Iterable[Cell]]) -> DataFrame:
-    """Deliver cells, and return those that ``answer(target, sources, *columns)`` sends on."""
+def relay(cells: DataFrame, answer: Callable[..., Iterable[Mail]], parties: int = 1) -> DataFrame:
+    """Deliver cells, and ``send`` what ``answer(target, sources, *columns)`` makes of them."""
+    lanes = _lanes(parties)
 
     def per_target(group: pa.Table) -> pa.Table:
-        return _table(answer(group["target"][0].as_py(), *received(group)))
+        return _cells(answer(group["target"][0].as_py(), *received(group)), lanes)
 
-    return cells.groupBy("target").applyInArrow(per_target, CELLS)
+    return _past_hubs(cells.groupBy("target").applyInArrow(per_target, CELLS), lanes)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -104,6 +117,31 @@ def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return np.bincount(numbers, counts).astype(np.int64)[numbers], firsts
 
 
-def _table(cells: Iterable[Cell]) -> pa.Table:
-    columns: Sequence = list(zip(*cells)) or [(), (), ()]
-    return pa.table([list(column) for column in columns], schema=ARROW_CELLS)
+def _lanes(parties: int) -> int:
+    return math.ceil(math.sqrt(parties)) if parties > DIRECT_PARTIES else 0
+
+
+def _cells(mail: Iterable[Mail], lanes: int) -> pa.Table:
+    """A cell per source and target or, with ``lanes``, per source and hub.
+
+    Sources and targets are each dealt into lanes, and there is a hub for every pair of lanes.
+    """
+    cells = []
+    for source, targets, columns in mail:
+        targets = np.broadcast_to(targets, len(columns[0]))
+        if lanes:
+            lane = shard_of(as_key(scramble(np.append(targets, source))), lanes)
+            targets, columns = lane[:-1] * lanes + lane[-1], [targets, *columns]
+        order = sort_order(targets)
+        targets, *columns = (column[order] for column in (targets, *columns))
+        for start, stop in pairwise([*np.flatnonzero(run_starts(targets)), len(targets)]):
+            cell = pack(*(column[start:stop] for column in columns))
+            cells.append({"target": targets[start], "source": source, "cell": cell})
+    return pa.Table.from_pylist(cells, ARROW_CELLS)
+
+
+def _past_hubs(cells: DataFrame, lanes: int) -> DataFrame:
+    def forward(_: int, sources: np.ndarray, targets: np.ndarray, *columns: np.ndarray):
+        yield Mail(None, targets, [sources, *columns])
+
+    return relay(cells, forward) if lanes else cells

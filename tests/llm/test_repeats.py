@@ -35,7 +35,11 @@ def test_passages_of_200_bytes_go_and_those_of_199_stay(spark, monkeypatch):
     assert_like_brute_force(spark, texts, 200)
 
 
-def test_short_windows_over_two_letters(spark, monkeypatch):
+def test_short_windows_over_two_letters_by_way_of_hubs(spark, monkeypatch):
+    monkeypatch.setattr("staycast.llm.support.cells.DIRECT_PARTIES", 2)
+    monkeypatch.setattr(repeats, "PROBING_BLOCK_BYTES", 150)
+    monkeypatch.setattr(repeats, "SORTING_BLOCK_BYTES", 150)
+    monkeypatch.setattr(repeats, "PROBES_PER_SHARD", 50)
     monkeypatch.setattr(suffix_array, "RECORDS_PER_RANGE", 60)
     rng = random.Random(8)
     texts = ["".join(rng.choices("a\x00", k=rng.randrange(60))) for _ in range(40)]

@@ -62,7 +62,9 @@ def texts() -> list[str | None]:
     return [" ".join(rng.choices(phrases, weights, k=12)) for _ in range(120)] + ODD_TEXTS
 
 
-def test_scores_equal_those_of_a_plainly_built_tree(spark, monkeypatch, texts):
+@pytest.mark.parametrize("direct", [1024, 2])
+def test_scores_equal_those_of_a_plainly_built_tree(spark, monkeypatch, texts, direct):
+    monkeypatch.setattr("staycast.llm.support.cells.DIRECT_PARTIES", direct)
     monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 1_000)
     monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 500)
     tree = PlainTree([text for at, text in enumerate(texts) if at % 4], 3, 0.02)

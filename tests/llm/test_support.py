@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from staycast.llm.support import components
 from staycast.llm.support.arrays import sliding, sort_order
-from staycast.llm.support.cells import pack, unpack
+from staycast.llm.support.cells import Mail, pack, received, send, unpack
 from staycast.llm.support.frames import sum_over
 from staycast.llm.support.words import NOT_SPACE, PhraseFinder, folded_words, split_words
 from tests.llm.brute_force import smallest_reachable, tokens
@@ -69,6 +69,16 @@ def test_phrases_are_found_everywhere_but_never_across_texts(phrases, texts):
     assert sorted(zip(*found)) == expected
 
 
+def test_among_many_parties_hubs_keep_the_cells_few(spark):
+    def write(source: int):
+        yield Mail(source, np.arange(1_100), [np.arange(1_100) + source])
+
+    cells = send(spark.range(-550, 550), write, parties=1_100).toArrow()
+    assert len(cells) <= 1_100 * 34
+    sources, values = received(cells.filter(cells["target"].to_numpy() == 7))
+    assert sources.tolist() == (values - 7).tolist() == list(range(-550, 550))
+
+
 def test_long_vectors_are_summed_in_slices(spark):
     total = sum_over(spark.range(0, 10, 1, 3), lambda batch: np.arange(10_000) * len(batch))
     assert total.tolist() == list(range(0, 100_000, 10))
