@@ -12,7 +12,8 @@ the text is first reduced in two ways that cannot change the result:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -27,6 +28,7 @@ from staycast.llm.support.arrays import (
     number_groups,
     offsets_of,
     ranges,
+    run_starts,
     scramble,
     sliding,
     true_runs,
@@ -57,7 +59,8 @@ from staycast.sources.folders import Folder
 PROBE_SHARES = (0.64, 0.92)
 SLICE_BYTES = 2**16
 PROBING_BLOCK_BYTES = 2**21
-SORTING_BLOCK_BYTES = 2**19
+SORTING_BLOCK_BYTES = 2**20
+CACHED_BYTES = 2**16
 PROBES_PER_SHARD = 2**19
 ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,9 +87,8 @@ def remove_repeats(
     slices = texts.where(F.length("text") >= min_bytes)
     slices = slices.selectExpr("row", f"inline(transform({starts}, start -> {cut}))")
     slices = slices.selectExpr("struct(row, start) AS id", "bytes")
-    probes = [math.ceil(min_bytes * share) for share in PROBE_SHARES]
     with Folder.temporary(docs.sparkSession, "repeats") as work:
-        spans = _repeated_spans(slices, min_bytes, probes, work)
+        spans = _repeated_spans(slices, min_bytes, work)
         spans = spans.selectExpr("id.row", "id.start + start AS start", "id.start + stop AS stop")
         removed = store(_merged(spans))
 
@@ -101,45 +103,46 @@ def remove_repeats(
     return marked.withColumn("remainder", F.array_join(gaps, "").cast("binary"))
 
 
-def _repeated_spans(
-    texts: DataFrame, length: int, probes: Sequence[int], work: Folder
-) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, work: Folder) -> DataFrame:
     """Spans (id, start, stop) that cover the repeated windows of texts (id, bytes).
 
-    A text with a null id counts as an occurrence, but its own spans are not wanted.
+    A piece that is repeated as a whole goes on with a null id: it still counts as an occurrence,
+    but its own spans are no longer wanted.
     """
-    if not probes:
-        return _by_suffix_array(texts, length, work)
-    with Folder.temporary(texts.sparkSession, "probes") as probing:
-        pieces = _pieces(texts, length, probes[0], probing)
-        pieces = store(pieces.withColumn("piece", F.unhex(F.sha2("bytes", 256))), probing)
-        places = store(pieces.select("id", "start", "piece").dropna(), work)
-        kinds = store(pieces.groupBy("piece", "bytes").count(), work)
-    single = kinds.selectExpr("if(count = 1, piece, NULL) AS id", "bytes")
-    partly = _repeated_spans(single, length, probes[1:], work)
-    wholly = kinds.where("count > 1").selectExpr("piece", "0L", "bigint(length(bytes))")
-    within = partly.union(wholly).toDF("piece", "first", "last")
-    placed = salted_join(places, within, ["piece"])
-    return placed.selectExpr("id", "start + first AS start", "start + last AS stop")
-
-
-def _by_suffix_array(texts: DataFrame, length: int, work: Folder) -> DataFrame:
-    blocks, size = _blocks(texts, SORTING_BLOCK_BYTES, work)
-    if not size:
-        return texts.limit(0).selectExpr("id", "0L AS start", "0L AS stop")
-    found = repeated_prefixes(blocks.select("target", "cell"), size, length, work)
-
+    spark, steps = texts.sparkSession, []
+    with Folder.temporary(spark, "pieces") as narrowing:
+        for share in PROBE_SHARES:
+            with Folder.temporary(spark, "probes") as probing:
+                pieces = _pieces(texts, length, math.ceil(length * share), probing)
+                pieces = store(pieces.withColumn("piece", F.unhex(F.sha2("bytes", 256))), probing)
+                places = store(pieces.select("id", "start", "piece").dropna(), work)
+                kinds = store(pieces.groupBy("piece", "bytes").count(), narrowing)
+            whole = kinds.where("count > 1").selectExpr("piece", "0L", "bigint(length(bytes))")
+            steps.append((places, store(whole.toDF("id", "start", "stop"), work)))
+            texts = kinds.selectExpr("if(count = 1, piece, NULL) AS id", "bytes")
+        blocks, size = _blocks(texts, SORTING_BLOCK_BYTES, work)
+    spans = _by_suffix_array(blocks, size, length, work) if size else steps[-1][1].limit(0)
+    for places, whole in reversed(steps):
+        placed = salted_join(places, spans.union(whole).toDF("piece", "first", "last"), ["piece"])
+        spans = placed.selectExpr("id", "start + first AS start", "start + last AS stop")
+    return spans
+
+
+def _by_suffix_array(blocks: DataFrame, size: int, length: int, work: Folder) -> DataFrame:
     def spans(block: pa.Table, cells: pa.Table) -> pa.Table:
         repeated = np.zeros(block["size"][0].as_py(), bool)
         if len(cells):
             repeated[received(cells)[1]] = True
-        return _covered(block, *_content(block), repeated, length).drop_columns("bytes")
+        return _covered(block, repeated, length).drop_columns("bytes")
 
+    found = repeated_prefixes(blocks.select("target", "cell"), size, length, work)
     together = blocks.groupBy("target").cogroup(found.groupBy("target"))
-    return together.applyInArrow(spans, f"id {_id_type(texts)}, start long, stop long").dropna()
+    return together.applyInArrow(spans, "id binary, start long, stop long").dropna()
 
 
-def _blocks(texts: DataFrame, limit: int, work: Folder) -> tuple[DataFrame, int]:
+def _blocks(
+    texts: DataFrame, limit: int, work: Folder, probes_of: Callable | None = None
+) -> tuple[DataFrame, int]:
     """Texts laid end to end in numbered blocks of about ``limit`` bytes, and the bytes of all."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,90 +150,84 @@ def _blocks(texts: DataFrame, limit: int, work: Folder) -> tuple[DataFrame, int]
         for batch in batches:
             for part in chunks(batch["bytes"], limit):
                 data, offsets = utf8(batch["bytes"][part])
+                probes, runs = probes_of(batch["bytes"][part]) if probes_of else (b"", b"")
                 yield pa.record_batch(
                     {
                         "target": [next(serials)],
                         "cell": [pack(data, np.diff(offsets))],
                         "ids": lists([len(offsets) - 1], batch["id"][part]),
                         "size": [len(data)],
+                        "probes": [probes],
+                        "runs": [runs],
                     }
                 )
 
     schema = f"target long, cell binary, ids array<{_id_type(texts)}>, size long"
-    return store_measured(texts.mapInArrow(gather, schema), F.sum("size"), work)
+    blocks = texts.mapInArrow(gather, f"{schema}, probes binary, runs binary")
+    return store_measured(blocks, F.sum("size"), work)
 
 
 def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFrame:
-    """The stretches of text whose windows pick no probe that is unique in the corpus."""
-    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work)
+    """The stretches of text whose windows pick probes that are picked in another place too."""
+    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work, partial(_probes, length, probe))
     shards = math.ceil(2 * size / (length - probe + 2) / PROBES_PER_SHARD)
 
-    def ask(block: int, cell: bytes) -> Iterator[Mail]:
-        probes = _Probes(*unpack(cell), length, probe)
-        counts = np.bincount(probes.numbers).clip(0, 2)
-        yield Mail(block, shard_of(probes.keys, shards), [probes.keys, counts])
+    def ask(block: int, probes: bytes) -> Iterator[Mail]:
+        keys, counts = unpack(probes)
+        yield Mail(block, shard_of(keys, shards), [keys, counts])
 
     def answer(shard: int, sources, keys, counts) -> Iterator[Mail]:
-        yield Mail(shard, sources, [totals_by_key(keys, counts)[0] == 1])
+        yield Mail(shard, sources, [totals_by_key(keys, counts)[0] > 1])
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        data, lengths = _content(block)
-        left = _Probes(data, lengths, length, probe).windows_left(received(replies)[1] > 0)
-        return _covered(block, data, lengths, left, length)
+        numbers, sizes = unpack(block["runs"][0].as_py())
+        is_shared = np.append(received(replies)[1] > 0, False)
+        return _covered(block, np.repeat(is_shared[numbers], sizes), length)
 
     parties = max(shards, size // PROBING_BLOCK_BYTES)
-    answers = relay(send(blocks.select("target", "cell"), ask, parties), answer, parties)
-    together = blocks.groupBy("target").cogroup(answers.groupBy("target"))
+    answers = relay(send(blocks.select("target", "probes"), ask, parties), answer, parties)
+    together = blocks.drop("probes").groupBy("target").cogroup(answers.groupBy("target"))
     return together.applyInArrow(cut, f"id {_id_type(texts)}, start long, stop long, bytes binary")
 
 
-class _Probes:
-    """A block's probes: their ``places``, and the ``numbers`` of their hashes in sorted ``keys``.
+def _probes(length: int, probe: int, texts: pa.Array) -> tuple[bytes, bytes]:
+    """A block's distinct probes with their counts, and the runs of positions that pick them.
 
-    A window picks every probe whose first bytes draw its lowest lot, so equal windows pick alike.
+    A run has the number of its probe, or -1 where no whole window starts, and its size.
     """
-
-    def __init__(self, data: np.ndarray, lengths: np.ndarray, length: int, probe: int):
-        self.choices = choices = length - probe + 1
-        words = words_at_each_byte(data, probe)
-        self.lots = (words * ODD_FACTOR >> 34).astype(np.int32)
-        self.lowest = np.pad(sliding(np.minimum, self.lots, choices), (0, choices - 1))
-        tails = np.minimum(lengths, length - 1)
-        self.lowest[ranges(np.cumsum(lengths) - tails, tails)] = -1
-        reach = np.pad(self.lowest, (choices - 1, 0), constant_values=-1)
-        self.places = np.flatnonzero(sliding(np.maximum, reach, choices) == self.lots)
-        # A collision only leaves more text to sort, so a cheap hash will do.
-        hashes = np.zeros(len(self.places), np.uint64)
-        for offset in (*range(0, probe - 8, 8), max(0, probe - 8)):
-            hashes = hashes * ODD_FACTOR + words[offset:][self.places]
-        keys = as_key(scramble(hashes))
-        self.numbers, firsts = number_groups(keys)
-        self.keys = keys[firsts]
-
-    def windows_left(self, is_unique: np.ndarray) -> np.ndarray:
-        """For each position, whether a window starts there that picks none of the unique keys."""
-        unique = self.places[is_unique[self.numbers]]
-        lots = np.full(len(self.lots) + self.choices - 1, 2**30, np.int32)
-        lots[unique] = self.lots[unique]
-        return (self.lowest >= 0) & (sliding(np.minimum, lots, self.choices) != self.lowest)
+    parts = (_picks(*utf8(texts[part]), length, probe) for part in chunks(texts, CACHED_BYTES))
+    keys, sizes, is_window = map(np.concatenate, zip(*parts))
+    numbers = np.full(len(keys), -1)
+    numbers[is_window], firsts = number_groups(keys[is_window])
+    counts = np.bincount(numbers[is_window]).clip(0, 2)
+    return pack(keys[is_window][firsts], counts), pack(numbers, sizes)
+
+
+def _picks(data: np.ndarray, offsets: np.ndarray, length: int, probe: int) -> tuple:
+    """A window picks the first probe whose leading bytes draw its lowest lot."""
+    words, choices = words_at_each_byte(data, probe), length - probe + 1
+    lots = (words * ODD_FACTOR).view(np.int64) >> 32 << 32 | np.arange(len(data))
+    picked = np.pad(sliding(np.minimum, lots, choices).astype(np.int32), (0, choices - 1))
+    picked[(offsets[1:, None] - np.arange(1, length)).ravel()] = -1
+    firsts = np.flatnonzero(run_starts(picked))
+    # A collision only leaves more text to sort, so a cheap hash will do.
+    steps = np.append(np.arange(0, probe - 8, 8), max(0, probe - 8))
+    content = words[picked[firsts].clip(0)[:, None] + steps]
+    hashes = (content ^ content >> 32) @ (scramble(steps + 1) | 1)
+    return as_key(scramble(hashes)), np.diff(firsts, append=len(data)), picked[firsts] >= 0
 
 
 def _id_type(texts: DataFrame) -> str:
     return texts.schema["id"].dataType.simpleString()
 
 
-def _content(block: pa.Table) -> list[np.ndarray]:
-    return unpack(block["cell"][0].as_py())
-
-
-def _covered(
-    block: pa.Table, data: np.ndarray, lengths: np.ndarray, windows: np.ndarray, length: int
-) -> pa.Table:
+def _covered(block: pa.Table, windows: np.ndarray, length: int) -> pa.Table:
     """The stretches of a block's texts that runs of flagged windows cover."""
+    data, lengths = unpack(block["cell"][0].as_py())
     starts, stops = true_runs(windows)
     sizes, offsets = stops - starts + length - 1, offsets_of(lengths)
     text = np.searchsorted(offsets, starts, "right") - 1
-    content = binary_array(data[ranges(starts, sizes)].astype(np.uint8), offsets_of(sizes))
+    content = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
     return pa.table(
         {
             "id": block["ids"][0].values.take(text),

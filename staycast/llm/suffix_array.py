@@ -7,13 +7,14 @@ and Sanders, "Scalable parallel suffix array construction" (2007):
 2. The names form a string of two thirds the length, whose suffixes are ranked by recursion.
 3. Any two suffixes now compare by at most two symbols and one sample rank, so all are merged.
 
-Each level triples the bytes that a name stands for, and the recursion stops when that covers the
-prefixes to be compared. Every sort is a sample sort: splitters cut the order into ranges of bounded
-size, Spark carries the records to their ranges, and the results return to their strings. Equal
-records are parted by position, so a flood of them fills many ranges instead of one.
-
-A table of strings has a block number in ``target`` and packed columns in ``cell``, symbols first.
-Records are the columns of a matrix whose rows are named below.
+Each level triples the bytes that a name stands for. Once a few names cover the prefixes that are to
+be compared, suffixes are sorted by those directly. Every sort is a sample sort: splitters cut the
+order into ranges of bounded size, Spark carries the records to their ranges, and the results return
+to their strings. Equal records are parted by position, so a flood of them fills many ranges.
+
+A table of strings has a block number in ``target``, the symbols in ``cell``, and in ``wanted`` a
+flag for each suffix whose rank the level above will use. Records are the columns of a matrix whose
+rows are named below.
 """
 
 from __future__ import annotations
@@ -25,13 +26,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staycast.llm.support.arrays import number_groups, ranges, run_starts, scramble, sort_order
+from staycast.llm.support.arrays import (
+    number_groups,
+    ranges,
+    run_starts,
+    scramble,
+    sliding,
+    sort_order,
+)
 from staycast.llm.support.cells import Mail, pack, received, relay, send, unpack
 from staycast.llm.support.frames import share, store
 from staycast.sources.folders import Folder
 
-BLOCK, INDEX, FIRST, SECOND, THIRD = range(5)
-NEAR_RANK, FAR_RANK, PREFIX = range(4, 7)
+BLOCK, INDEX, FIRST, SECOND, NEAR_RANK, FAR_RANK, PREFIX = range(7)
 # How a suffix is keyed against another, by the remainders of their positions. The near and far rank
 # are those of the first two sample positions from the suffix's start on.
 MERGE_KEYS = {
@@ -39,7 +46,9 @@ MERGE_KEYS = {
     (1, 2): ([NEAR_RANK], [NEAR_RANK]),
     (2, 0): ([FIRST, SECOND, FAR_RANK], [FIRST, SECOND, FAR_RANK]),
 }
-RECORDS_PER_RANGE = 2**19
+STRINGS = "target long, cell binary, wanted binary"
+DIRECT_DEPTH = 8
+RECORDS_PER_RANGE = 600_000
 SAMPLES_PER_RANGE = 32
 MAX_RANGES = 2**17
 
@@ -54,14 +63,24 @@ def repeated_prefixes(blocks: DataFrame, size: int, length: int, work: Folder) -
     Neighbours in suffix order are compared by a 64-bit hash of their prefixes, so the chance of a
     wrong position is 2^-64 for each, however large the corpus is.
     """
-    ranked = _with_sample_ranks(blocks, send(blocks, _name_byte_triples), size, length, work)
+
+    def name_byte_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, cell in zip(batch["target"].to_pylist(), batch["cell"]):
+                data, lengths = unpack(cell.as_py())
+                wanted = np.zeros(len(data), bool)
+                wanted[window_starts(lengths, length)] = True
+                names = _byte_triples(data, _sample(len(data)))
+                yield from _reduced(block, names, wanted).to_batches()
+
+    ranked = _with_ranks(blocks, blocks.mapInArrow(name_byte_triples, STRINGS), size, length, work)
 
     def whole_prefixes(pick: Pick, block: int, cell: bytes, ranks: bytes) -> np.ndarray:
         data, lengths = unpack(cell)
         starts = pick(window_starts(lengths, length))
-        suffixes = _suffixes(block, starts, data + 1, *unpack(ranks))
+        suffixes = _suffixes(block, starts, data, *unpack(ranks))
         # Three bytes as the first symbol give the same order, and settle most ranges at once.
-        suffixes[FIRST] = _byte_triples(data, starts)
+        suffixes[FIRST], suffixes[SECOND] = _byte_triples(data, starts), np.zeros_like(starts)
         return np.stack([*suffixes, _prefix_hashes(data, length)[starts].view(np.int64)])
 
     def compare_neighbours(number: int, records: np.ndarray, splitters: np.ndarray):
@@ -92,9 +111,9 @@ def words_at_each_byte(data: np.ndarray, width: int) -> np.ndarray:
     return words if width >= 8 else words & np.uint64(256**width - 1)
 
 
-def merge_order(records: np.ndarray, *ties: int) -> np.ndarray:
-    """The order of suffix records. A suffix's place is how many of each remainder precede it."""
-    remainders = records[INDEX] % 3
+def merge_places(records: np.ndarray, *ties: int) -> np.ndarray:
+    """Each suffix record's place, which is how many of each remainder precede it."""
+    remainders = _remainders(records[INDEX])
     places = np.zeros(len(remainders), np.int64)
     classes = [np.flatnonzero(remainders == remainder) for remainder in range(3)]
     for (own, other), (own_key, other_key) in MERGE_KEYS.items():
@@ -102,60 +121,85 @@ def merge_order(records: np.ndarray, *ties: int) -> np.ndarray:
         rows = zip([*own_key, *ties], [*other_key, *ties])
         order = sort_order(*(np.append(records[a][ours], records[b][theirs]) for a, b in rows))
         is_ours = order < len(ours)
-        before = np.where(is_ours, np.arange(len(order)), np.cumsum(is_ours))
+        before = np.maximum(is_ours * np.arange(len(order)), np.cumsum(is_ours) - is_ours)
         places[np.append(ours, theirs)[order]] += before
-    return sort_order(places)
+    return places
 
 
-def _with_sample_ranks(
-    strings: DataFrame, names: DataFrame, size: int, depth: int, work: Folder
-) -> DataFrame:
-    """Add ``ranks``, which order the sample's suffixes by ``depth`` symbols at least."""
+def merge_order(records: np.ndarray, *ties: int) -> np.ndarray:
+    """The order of suffix records."""
+    return sort_order(merge_places(records, *ties))
+
 
-    def as_string(block: int, _: np.ndarray, index: np.ndarray, values: np.ndarray):
-        yield Mail(block, block, [_arranged(index, values)])
+def _with_ranks(
+    strings: DataFrame, reduced: DataFrame, size: int, depth: int, work: Folder
+) -> DataFrame:
+    """Add the sample's ``ranks``, which are those of the suffixes of the ``reduced`` strings."""
 
     def add_ranks(string: pa.Table, cells: pa.Table) -> pa.Table:
         return string.append_column("ranks", [[pack(_arranged(*received(cells)[1:]))]])
 
     with Folder.temporary(strings.sparkSession, "suffixes") as level:
-        ranks = names
-        if depth > 3:
-            reduced = store(relay(names, as_string).drop("source"), level)
-            size, depth = math.ceil(size * 2 / 3), math.ceil(depth / 3)
-            ranked = _with_sample_ranks(reduced, _name_triples(reduced, size), size, depth, level)
-            ranks = _rank_suffixes(ranked, size)
+        size, depth = math.ceil(size * 2 / 3), math.ceil(depth / 3)
+        ranks = _rank_suffixes(store(reduced, level), size, depth, level)
         together = strings.groupBy("target").cogroup(ranks.groupBy("target"))
-        schema = "target long, cell binary, ranks binary"
+        schema = strings.selectExpr("*", "cell AS ranks").schema
         return store(together.applyInArrow(add_ranks, schema), work)
 
 
-def _name_byte_triples(block: int, cell: bytes) -> Iterator[Mail]:
-    data = unpack(cell)[0]
-    names = _byte_triples(data, _sample(len(data)))
-    yield Mail(block, block, [np.arange(len(names)), names])
+def _rank_suffixes(strings: DataFrame, size: int, depth: int, work: Folder) -> DataFrame:
+    """Cells of ranks that order the wanted suffixes by their first ``depth`` symbols at least."""
+    if depth <= DIRECT_DEPTH:
+        return _name_tuples(strings, size, depth, of_sample=False)
+    spacing = _range_spacing(size)
+
+    def reduce(string: pa.Table, cells: pa.Table) -> pa.Table:
+        block, wanted = (column[0].as_py() for column in string.columns)
+        return _reduced(block, _arranged(*received(cells)[1:]), unpack(wanted)[0] > 0)
+
+    def suffixes(pick: Pick, block: int, cell: bytes, wanted: bytes, ranks: bytes) -> np.ndarray:
+        index = pick(np.flatnonzero(unpack(wanted)[0] > 0))
+        return np.stack(_suffixes(block, index, *unpack(cell), *unpack(ranks)))
+
+    def rank(number: int, records: np.ndarray, _: np.ndarray) -> Iterator[Mail]:
+        ranks = number * spacing + 1 + merge_places(records)
+        yield Mail(number, records[BLOCK], [records[INDEX], ranks])
+
+    names = _name_tuples(strings, math.ceil(size * 2 / 3), 3, of_sample=True).groupBy("target")
+    together = strings.select("target", "wanted").groupBy("target").cogroup(names)
+    ranked = _with_ranks(strings, together.applyInArrow(reduce, STRINGS), size, depth, work)
+    return _sample_sort(ranked, size, suffixes, merge_order, rank)
+
+
+def _reduced(block: int, names: np.ndarray, wanted: np.ndarray) -> pa.Table:
+    """The string of the sample's names. A suffix needs the ranks of its first three positions."""
+    needed = sliding(np.maximum, np.pad(wanted, (2, 5)), 3)[_sample(len(wanted))]
+    return pa.table({"target": [block], "cell": [pack(names)], "wanted": [pack(needed)]})
 
 
 def _byte_triples(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Triples of bytes are so few that reading them as numbers sorts and names them."""
-    padded = np.pad(data + 1, (0, 5))
-    return (padded[starts] * 257 + padded[1:][starts]) * 257 + padded[2:][starts] + 1
+    padded = np.pad(data.astype(np.int32) + 1, (0, 5))
+    return ((padded[:-2] * 257 + padded[1:-1]) * 257 + padded[2:] + 1)[starts]
+
 
+def _name_tuples(strings: DataFrame, size: int, width: int, of_sample: bool) -> DataFrame:
+    """Cells of names that rise with the ``width`` symbols at the sample or the wanted positions.
 
-def _name_triples(strings: DataFrame, size: int) -> DataFrame:
-    """Names that rise with the triples. A triple that equals a splitter is named after it."""
-    size = math.ceil(size * 2 / 3)
+    Equal tuples get one name. Those that equal a splitter lie in several ranges, and take its name.
+    """
     spacing = _range_spacing(size)
 
-    def triples(pick: Pick, block: int, cell: bytes) -> np.ndarray:
+    def tuples(pick: Pick, block: int, cell: bytes, wanted: bytes) -> np.ndarray:
         (symbols,) = unpack(cell)
-        sample, padded = _sample(len(symbols)), np.pad(symbols, (0, 5))
-        index = pick(np.arange(len(sample)))
-        three = padded[sample[index] + np.arange(3)[:, None]]
-        return np.stack([np.full(len(index), block), index, *three])
+        sample, padded = _sample(len(symbols)), np.pad(symbols, (0, width + 2))
+        index = pick(np.arange(len(sample)) if of_sample else np.flatnonzero(unpack(wanted)[0]))
+        starts = sample[index] if of_sample else index
+        columns = (padded[offset:][starts] for offset in range(width))
+        return np.stack([np.full(len(index), block), index, *columns])
 
     def order(records: np.ndarray, *ties: int) -> np.ndarray:
-        return sort_order(*records[[FIRST, SECOND, THIRD, *ties]])
+        return sort_order(*records[FIRST:], *records[list(ties)])
 
     def name(number: int, records: np.ndarray, splitters: np.ndarray) -> Iterator[Mail]:
         names = number * spacing + 1 + number_groups(*records[FIRST:])[0]
@@ -164,22 +208,7 @@ def _name_triples(strings: DataFrame, size: int) -> DataFrame:
             names[(records[FIRST:] == border).all(0)] = (last + 1) * spacing
         yield Mail(number, records[BLOCK], [records[INDEX], names])
 
-    return _sample_sort(strings, size, triples, order, name)
-
-
-def _rank_suffixes(ranked: DataFrame, size: int) -> DataFrame:
-    spacing = _range_spacing(size)
-
-    def suffixes(pick: Pick, block: int, cell: bytes, ranks: bytes) -> np.ndarray:
-        (symbols,) = unpack(cell)
-        return np.stack(_suffixes(block, pick(np.arange(len(symbols))), symbols, *unpack(ranks)))
-
-    def rank(number: int, records: np.ndarray, _: np.ndarray) -> Iterator[Mail]:
-        order = merge_order(records)
-        ranks = _arranged(order, number * spacing + 1 + np.arange(len(order)))
-        yield Mail(number, records[BLOCK], [records[INDEX], ranks])
-
-    return _sample_sort(ranked, size, suffixes, merge_order, rank)
+    return _sample_sort(strings, size, tuples, order, name)
 
 
 def _sample_sort(
@@ -194,14 +223,15 @@ def _sample_sort(
 
     def draw(block: int, *cells: bytes) -> Iterator[Mail]:
         def few(places: np.ndarray) -> np.ndarray:
-            lots = np.random.default_rng(block).random(len(places))
-            return places[lots * size < n_ranges * SAMPLES_PER_RANGE]
+            rng = np.random.default_rng(block)
+            count = rng.binomial(len(places), min(1, n_ranges * SAMPLES_PER_RANGE / size))
+            return rng.choice(places, count, replace=False)
 
         yield Mail(block, 0, records_of(few, block, *cells)[INDEX:])
 
-    splitters = np.zeros((PREFIX + 1, 0), np.int64)
-    if n_ranges > 1:
-        sample = np.stack(received(send(strings, draw).toArrow()))
+    splitters = np.zeros((PREFIX + DIRECT_DEPTH, 0), np.int64)
+    if n_ranges > 1 and len(drawn := send(strings, draw).toArrow()):
+        sample = np.stack(received(drawn))
         splitters = sample[:, order_of(sample, INDEX)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
     shared = share(strings.sparkSession, splitters)
 
@@ -231,8 +261,8 @@ def _suffixes(
     block: int, index: np.ndarray, symbols: np.ndarray, sample_ranks: np.ndarray
 ) -> list[np.ndarray]:
     ranks = np.zeros(len(symbols) + 5, np.int64)
-    ranks[_sample(len(symbols))] = sample_ranks
-    remainders = index % 3
+    ranks[_sample(len(symbols))[: len(sample_ranks)]] = sample_ranks
+    remainders = _remainders(index)
     near, far = ranks[index + (remainders == 0)], ranks[1:][index + (remainders != 1)]
     second = np.append(symbols[1:], 0)[index] * (remainders != 1)
     return [np.full(len(index), block), index, symbols[index], second, near, far]
@@ -240,11 +270,10 @@ def _suffixes(
 
 def _prefix_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the next ``length`` bytes at each position that has so many, built by doubling."""
-    hashes, covered = words_at_each_byte(data, length), 8
+    hashes, covered = scramble(words_at_each_byte(data, length)), 8
     while covered < length:
         step = min(covered, length - covered)
-        hashes = scramble(scramble(hashes[:-step] + np.uint64(covered)) + hashes[step:])
-        covered += step
+        hashes, covered = scramble(hashes[:-step] * np.uint64(3) + hashes[step:]), covered + step
     return hashes
 
 
@@ -260,7 +289,12 @@ def _range_spacing(size: int) -> int:
     return 1 << max(16, (size // _range_count(size)).bit_length() + 3)
 
 
+def _remainders(index: np.ndarray) -> np.ndarray:
+    """``index % 3``. NumPy divides with vector instructions, but takes remainders one by one."""
+    return (index - index // 3 * 3).astype(np.int8)
+
+
 def _arranged(index: np.ndarray, values: np.ndarray) -> np.ndarray:
-    arranged = np.empty_like(values)
+    arranged = np.zeros(index.max(initial=-1) + 1, np.int64)
     arranged[index] = values
     return arranged

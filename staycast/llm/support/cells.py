@@ -29,6 +29,7 @@ CELLS = "target long, source long, cell binary"
 ARROW_CELLS = pa.schema({"target": pa.int64(), "source": pa.int64(), "cell": pa.binary()})
 # Before each column: its length, smallest value, bytes per value, and whether it holds steps.
 HEADER = "<IqB?"
+RAW_BYTES = 255
 DIRECT_PARTIES = 1024
 
 
@@ -43,7 +44,10 @@ class Mail(NamedTuple):
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns: as steps if ascending, in the fewest bytes, like bytes together."""
     parts = []
-    for column in columns:
+    for column in map(np.asarray, columns):
+        if column.dtype == np.uint8:
+            parts += [struct.pack(HEADER, len(column), 0, RAW_BYTES, False), column]
+            continue
         values = np.asarray(column, np.int64)
         least = int(values.min()) if len(values) else 0
         ascending = bool((values[1:] >= values[:-1]).all())
@@ -55,11 +59,15 @@ def pack(*columns: np.ndarray) -> bytes:
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
-    """The columns that were packed, as 64-bit integers."""
+    """The columns that were packed: bytes as bytes, and all others as 64-bit integers."""
     data, position, columns = zstandard.decompress(cell), 0, []
     while position < len(data):
         length, least, width, ascending = struct.unpack_from(HEADER, data, position)
         position += struct.calcsize(HEADER)
+        if width == RAW_BYTES:
+            columns.append(np.frombuffer(data, np.uint8, length, position))
+            position += length
+            continue
         values = np.zeros(length, np.int64)
         for plane in range(width):
             values.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, position)

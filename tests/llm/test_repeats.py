@@ -46,13 +46,13 @@ def test_short_windows_over_two_letters_by_way_of_hubs(spark, monkeypatch):
     assert_like_brute_force(spark, texts, 13)
 
 
-@pytest.mark.parametrize("length", [3, 9, 10])
+@pytest.mark.parametrize("length", [3, 9, 10, 26])
 def test_suffix_sort_finds_equal_prefixes_across_tiny_ranges(spark, output, monkeypatch, length):
     monkeypatch.setattr(suffix_array, "RECORDS_PER_RANGE", 4)
     monkeypatch.setattr(suffix_array, "SAMPLES_PER_RANGE", 2)
     rng = np.random.default_rng(length)
     texts = [rng.integers(0, 2 if length > 3 else 8, size) for size in (90, 91, 92, 93)]
-    texts.append(np.zeros(80, int))
+    texts += [np.zeros(80, int), np.concatenate([texts[0][:40], texts[1][10:36], texts[2][5:30]])]
     cells = [(number, pack(text, [len(text)])) for number, text in enumerate(texts)]
     blocks = spark.createDataFrame(cells, "target long, cell binary")
     found = suffix_array.repeated_prefixes(blocks, sum(map(len, texts)), length, output).collect()
