@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+WORD_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 # HTML elements by the part they play in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,9 +49,9 @@ BLOCKS = frozenset(
 FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
     r"(ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|complementary|consent"
-    r"|contentinfo|cookie|copyright|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor"
-    r"|sponsored|subscribe|widget)s?(?![a-z])"
+    r"|contentinfo|cookie|copyright|dialog|footer|(?<!post-)(?<!entry-)header|masthead|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share"
+    r"|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
 )
 MAX_LINK_SHARE = 0.8
 MIN_ARTICLE_SHARE = 0.25
@@ -77,22 +78,42 @@ def main_text(source: str, window: int = 3, surge: int = 160) -> str:
     """The article's blocks in page order, one per line, with references decoded.
 
     Every stretch between two dives is kept whose sum over ``window`` lines reaches ``surge``
-    characters and a quarter of the page's peak. On a page that stays lower, the peak is enough.
+    characters and a quarter of the page's peak. On a page that stays lower, the peak is enough. An
+    inset, such as a quotation, does not end the text of the container around it.
     """
     lines = _in_landmark(_Stripper().lines_of(source))
     if not lines:
         return ""
-    boxes = [line.box() for line in lines]
-    gaps = [window * (box is not before) for before, box in zip(boxes[:1] + boxes, boxes)]
-    places = np.arange(len(lines)) + np.cumsum(gaps)
+    boxes, weights = [line.box() for line in lines], np.array([line.weight() for line in lines])
+    # A heading belongs to what follows it, in whichever container that is.
+    parted = [
+        box is not after and line.within.block not in HEADINGS
+        for line, box, after in zip(lines, boxes, boxes[1:])
+    ]
+    places = np.arange(len(lines)) + window * np.cumsum([0, *parted])
     lengths = np.zeros(places[-1] + 1, int)
-    lengths[places] = [line.weight() for line in lines]
+    lengths[places] = weights
     sums = np.convolve(lengths, np.ones(window, int))
     level = min(sums.max(), max(surge, MIN_PEAK_SHARE * sums.max()))
-    kept = np.zeros(len(sums), bool)
+    surged = np.zeros(len(sums), bool)
     for rise, dive in zip(*true_runs(sums > 0)):
-        kept[rise:dive] = sums[rise:dive].max() >= level
-    return "\n".join(line.text for line, at in zip(lines, places) if kept[at] and lengths[at])
+        surged[rise:dive] = sums[rise:dive].max() >= level
+    kept = _with_insets(surged[places], boxes, weights, level) & (weights > 0)
+    return "\n".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
+
+
+def _with_insets(
+    kept: np.ndarray, boxes: list[_Box], weights: np.ndarray, level: float
+) -> np.ndarray:
+    """Keep everything from the first to the last line of a container whose own lines surged."""
+    own = defaultdict(list)
+    for number, box in enumerate(boxes):
+        own[box].append(number)
+    widened = kept.copy()
+    for box, numbers in own.items():
+        if not box.is_page and weights[numbers] @ kept[numbers] >= level:
+            widened[numbers[0] : numbers[-1] + 1] = True
+    return widened
 
 
 @dataclass(eq=False)
@@ -101,6 +122,7 @@ class _Box:
 
     parent: _Box | None = field(default=None, repr=False)
     first_line: int = 0
+    is_page: bool = True
     size: int = 2
 
 
@@ -182,8 +204,10 @@ class _Stripper:
         if tag == "a" or (tag in CLOSED_BY_SIBLING and self.stack[-1].block == tag):
             self._close(tag)
         outer = self.stack[-1]
-        box = _Box(outer.box, len(self.lines)) if tag in CONTAINERS else outer.box
-        is_title = tag in HEADINGS and outer.article and outer.furniture == "header"
+        is_box = tag in CONTAINERS and not (tag == "section" and outer.in_main)
+        box = _Box(outer.box, len(self.lines), tag == "body") if is_box else outer.box
+        in_content = outer.article or outer.in_main
+        is_title = tag in HEADINGS and outer.furniture == "header" and in_content
         inherited = "" if is_title or tag == "main" else outer.furniture
         element = _Element(
             tag=tag,
@@ -201,7 +225,7 @@ class _Stripper:
         while self.open[tag]:
             closed = self.stack.pop()
             self.open[closed.tag] -= 1
-            if closed.tag in CONTAINERS:
+            if closed.box is not self.stack[-1].box:
                 closed.box.size = len(self.lines) - closed.box.first_line
             if closed.tag == tag:
                 return
@@ -213,7 +237,7 @@ def _furniture(tag: str, attributes: str) -> str:
         return tag
     if tag in ("html", "body", "main"):
         return ""
-    for name, value in ATTRIBUTE.findall(attributes.lower()):
+    for name, value in ATTRIBUTE.findall(WORD_HUMP.sub("-", attributes).lower()):
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             return "hidden"
         # The id of a heading is its own words, for links to it.

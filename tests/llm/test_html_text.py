@@ -42,8 +42,17 @@ SCRAPS = [*"<>&'\"= a\n", "<p>", "</div>", "<div>", "<article>", "<a href>"]
         (f"<div><div>{ONE}</div><div>Oh.</div><div>{TWO}</div></div><p>Top", [ONE, "Oh.", TWO]),
         (f"<table><tr><td>{MENU}<td><p>{ONE}<p>{TWO}<td>Weather<br>Sun</table>", [ONE, TWO]),
         (f"<form><main><p>{ONE}</main><p>{TWO}</form>", [ONE]),
+        (
+            f'<div class="cookieBar">{TWO}</div><div><div class="post-header"><h1>Flood</h1></div>'
+            f"<div><p>{ONE}<div><p>Wet,<p>they said.</div><p>End.</div><div>To top</div></div>",
+            ["Flood", ONE, "Wet,", "they said.", "End."],
+        ),
+        (
+            f"<main><section><h2>A</h2><p>{ONE}</section><section><h2>B</h2><p>Dry.</section>",
+            ["A", ONE, "B", "Dry."],
+        ),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_the_article_is_kept_and_the_furniture_is_not(page, expected):
     assert main_text(page) == "\n".join(expected)
