@@ -132,13 +132,13 @@ def export_models(models: DataFrame, folder: Folder) -> DataFrame:
     ``ChurnModel.load`` takes any of the subfolders ``model=<id>``. If a model's slots or tensors do
     not fit its input_dim, nothing is written.
     """
-    due = ", ".join(
-        f"struct('{name}', array({', '.join(str(size or 'input_dim') for size in shape)}), true)"
-        for name, shape in tensor_shapes(0).items()
-    )
     filled = "size(t.weights) = aggregate(t.shape, 1L, (product, size) -> product * size)"
-    found = f"transform(tensors, t -> struct(t.tensor_name, t.shape, {filled}))"
-    fits = f"size(slots) = input_dim AND size(array_except(array({due}), {found})) = 0"
+    demands = ["size(slots) = input_dim"]
+    for name, shape in tensor_shapes(0).items():
+        sizes = ", ".join(str(size or "input_dim") for size in shape)
+        fitting = f"t.tensor_name = '{name}' AND t.shape = array({sizes}) AND {filled}"
+        demands.append(f"exists(tensors, t -> {fitting})")
+    fits = " AND ".join(demands)
     if unfit := models.where(~F.expr(fits).eqNullSafe(True)).select("model_id").first():
         raise ValueError(f"The slots or tensors of model {unfit.model_id} do not fit its input_dim")
     stored = small_frame(folder.spark, [], MODEL_FIELDS)

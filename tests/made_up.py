@@ -151,7 +151,8 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         lines = [rng.choice(damage)(line) if rng.random() < 0.3 else line for line in lines]
         numbered = enumerate(["\ufeff" + header, *lines, *lines[:5]], 1)
         rows += [{"file_name": name, "line_no": no, "raw_line": line} for no, line in numbered]
-    return rows + [{"file_name": "all_bad.csv", "line_no": 2, "raw_line": "x,y"}]
+    bad = enumerate(["x,y", "\x00\x00", "\x1a"], 2)
+    return rows + [{"file_name": "bad.csv", "line_no": no, "raw_line": line} for no, line in bad]
 
 
 def _odd_logits(rng: random.Random) -> list[dict]:

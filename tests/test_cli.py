@@ -40,6 +40,15 @@ def test_a_query_is_written_to_a_table(spark, tiny_dir, output):
     assert Table(output).read().count() == 3
 
 
+def test_the_audit_takes_its_profiled_columns_and_rare_share(spark, tiny_dir, output):
+    options = [f"--source={tiny_dir}/subscribers_raw.parquet", f"--output={output.path}"]
+    assert main(["audit", *options, "--rare-share=0.3", "--profiled", "gender", "partner"]) == 0
+    report = Table(output / "report").read().collect()
+    assert {row.subject for row in report if row.section == "churn"} == {"gender", "partner"}
+    assert 0.2 < max(row.value for row in report if row.section == "rare") <= 0.3
+    assert main(["audit", *options, "--profiled", "absent"]) == 1
+
+
 def test_bad_input_ends_with_a_message(spark, output, capsys):
     assert main(["audit", f"--source={output.path}/absent.csv", f"--output={output.path}"]) == 1
     assert "Input not found" in capsys.readouterr().err

@@ -9,7 +9,7 @@ from pytest import approx
 
 from staycast import SUBSCRIBERS
 from staycast.model import assessment
-from staycast.model.churn_model import ChurnModel
+from staycast.model.churn_model import ChurnModel, export_models
 from staycast.operators.cleaning import usable_rows
 from staycast.plans.scoring import score_accounts
 from staycast.queries import evaluation
@@ -40,9 +40,20 @@ def test_a_loaded_model_scores_exactly_as_before(spark, model, export, output):
         ),
     ],
 )
-def test_a_model_whose_parts_disagree_is_refused(spark, model, column, damaged, complaint):
+def test_a_model_whose_parts_disagree_is_refused(spark, model, output, column, damaged, complaint):
+    broken = model.to_frame(spark).withColumn(column, F.expr(damaged))
     with pytest.raises(ValueError, match=complaint):
-        ChurnModel.load(spark, model.to_frame(spark).withColumn(column, F.expr(damaged)))
+        ChurnModel.load(spark, broken)
+    with pytest.raises(ValueError, match="do not fit its input_dim"):
+        export_models(broken, output)
+
+
+def test_an_exported_model_loads_from_its_own_folder(spark, tiny_dir, model, output):
+    export_models(load(spark, tiny_dir, "saved_models"), output)
+    (own,) = output.find(f"*/model={model.model_id}")
+    loaded = ChurnModel.load(spark, (output / own).path)
+    assert replace(loaded, network=model.network) == model
+    assert loaded.network.values.tolist() == model.network.values.tolist()
 
 
 def test_the_newest_model_is_the_latest_then_the_highest(spark, tiny_dir):

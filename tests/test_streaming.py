@@ -14,6 +14,7 @@ from staycast.model.network import Network
 from staycast.operators.cleaning import usable_rows
 from staycast.queries import streams_sql
 from staycast.sources.csv import quarantined_lines
+from staycast.sources.folders import Folder
 from staycast.sources.tables import Table, load
 from staycast.streaming import monitors, scoring
 from staycast.streaming.feed import STATE_SETTINGS, Pace
@@ -88,6 +89,7 @@ def test_scoring(spark, tmp_path, output, whole_feed, model, as_if_large, start,
         lambda: start(spark, str(feed), model, output.path, FILE_BY_FILE), feed, output.path
     )
     assert_agree(read(spark, output.path), sql, whole_feed)
+    assert not Folder(spark, spark.conf.get("spark.checkpoint.dir")).matches("staycast-batch-*")
 
 
 def test_a_flood_of_one_update_is_thinned_before_the_shuffle(spark, tmp_path, output):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from staycast import SUBSCRIBERS
-from staycast.model import training
+from staycast.model import training, validation
 from staycast.model.baseline import PENALTY, fit_logistic
 from staycast.model.blocks import MAX_BLOCK_ROWS, block_count
 from staycast.model.datasets import Datasets
@@ -39,6 +39,7 @@ def collected(data: Datasets, part: str) -> dict[str, np.ndarray]:
 def test_blocks_stay_bounded_at_any_size():
     assert [block_count(n) for n in (0, 1, 6_000, 100_000)] == [1, 1, 3, 8]
     assert 10**12 / block_count(10**12) <= MAX_BLOCK_ROWS
+    assert [block_count(n, wanted=2) for n in (10, 100_000, 10**6)] == [2, 2, 4]
 
 
 def test_an_epoch_is_the_weighted_mean_of_its_blocks(data, as_if_large):
@@ -140,6 +141,15 @@ def test_held_out_rows_and_partitioning_do_not_touch_the_weights(data):
     assert first.tolist() == second.tolist()
 
 
+def test_each_variant_is_cut_where_its_own_logits_lie(data, as_if_large):
+    def variants(block):
+        return [block.inputs.dense[:, 0], block.inputs.dense[:, 0] + 100.0]
+
+    with data.blocks("val") as blocks:
+        near, far = validation._cut_points(blocks, variants, 2)
+    assert len(near) > 3 and far == approx(near + 100)
+
+
 def test_the_baseline_sits_at_the_minimum(data):
     with data.blocks() as blocks:
         coefficients = fit_logistic(blocks, data.pos_weight)
