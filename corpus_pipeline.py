@@ -75,12 +75,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = load(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with Folder.temporary(spark, "corpus") as work:
-        for _, function in filters:
-            docs = store(function(spark, docs, sf_dir), work)
-        return store(last(spark, docs, sf_dir))
+    return _result_of(spark, sf_dir, len(STAGES), None)
+
+
+def _result_of(spark: SparkSession, sf_dir: str, stages: int, within: Folder | None) -> DataFrame:
+    """What the first so many stages leave. An input is removed once the next result is stored."""
+    if not stages:
+        return load(spark, sf_dir, "documents")
+    with Folder.temporary(spark, "corpus") as earlier:
+        docs = _result_of(spark, sf_dir, stages - 1, earlier)
+        _, function = STAGES[stages - 1]
+        return store(function(spark, docs, sf_dir), within)
 
 
 def _keep(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
