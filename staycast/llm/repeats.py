@@ -6,7 +6,8 @@ the text is first reduced in two ways that cannot change the result:
 
 * Every window of the minimum length picks a probe, a shorter string in it, by its content alone. If
   a probe is picked in one place only, its windows cannot repeat. What is left are the pieces.
-* Identical pieces are repeated as a whole, and enter the suffix array once.
+* Identical pieces are repeated as a whole, and enter the suffix array once. Long stretches are cut
+  into pieces at places that their content picks, so that this also folds a flood of near copies.
 """
 
 from __future__ import annotations
@@ -55,8 +56,10 @@ from staycast.llm.support.words import binary_array, chunks, utf8
 from staycast.operators.joins import salted_join
 from staycast.sources.folders import Folder
 
-# Probe lengths as shares of the window: a few short ones for the corpus, then many long ones.
-PROBE_SHARES = (0.64, 0.92)
+# For each pass, the probes' length as a share of the window, and the share of them that begin a new
+# piece. Few short probes serve for the whole corpus, and many long ones for what is left. The last
+# pass drops the pieces that match nothing but their own copies.
+PASSES = ((0.64, 0), (0.92, 1 / 12), (0.92, 0))
 SLICE_BYTES = 2**16
 PROBING_BLOCK_BYTES = 2**21
 SORTING_BLOCK_BYTES = 2**20
@@ -111,9 +114,9 @@ def _repeated_spans(texts: DataFrame, length: int, work: Folder) -> DataFrame:
     """
     spark, steps = texts.sparkSession, []
     with Folder.temporary(spark, "pieces") as narrowing:
-        for share in PROBE_SHARES:
+        for share, cutting in PASSES:
             with Folder.temporary(spark, "probes") as probing:
-                pieces = _pieces(texts, length, math.ceil(length * share), probing)
+                pieces = _pieces(texts, length, math.ceil(length * share), cutting, probing)
                 pieces = store(pieces.withColumn("piece", F.unhex(F.sha2("bytes", 256))), probing)
                 places = store(pieces.select("id", "start", "piece").dropna(), work)
                 kinds = store(pieces.groupBy("piece", "bytes").count(), narrowing)
@@ -133,7 +136,7 @@ def _by_suffix_array(blocks: DataFrame, size: int, length: int, work: Folder) ->
         repeated = np.zeros(block["size"][0].as_py(), bool)
         if len(cells):
             repeated[received(cells)[1]] = True
-        return _covered(block, repeated, length).drop_columns("bytes")
+        return _covered(block, *true_runs(repeated), length).drop_columns("bytes")
 
     found = repeated_prefixes(blocks.select("target", "cell"), size, length, work)
     together = blocks.groupBy("target").cogroup(found.groupBy("target"))
@@ -167,9 +170,10 @@ def _blocks(
     return store_measured(blocks, F.sum("size"), work)
 
 
-def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFrame:
+def _pieces(texts: DataFrame, length: int, probe: int, cutting: float, work: Folder) -> DataFrame:
     """The stretches of text whose windows pick probes that are picked in another place too."""
-    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work, partial(_probes, length, probe))
+    probes_of = partial(_probes, length, probe, cutting)
+    blocks, size = _blocks(texts, PROBING_BLOCK_BYTES, work, probes_of)
     shards = math.ceil(2 * size / (length - probe + 2) / PROBES_PER_SHARD)
 
     def ask(block: int, probes: bytes) -> Iterator[Mail]:
@@ -180,9 +184,11 @@ def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFram
         yield Mail(shard, sources, [totals_by_key(keys, counts)[0] > 1])
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        numbers, sizes = unpack(block["runs"][0].as_py())
-        is_shared = np.append(received(replies)[1] > 0, False)
-        return _covered(block, np.repeat(is_shared[numbers], sizes), length)
+        numbers, sizes, is_cut = unpack(block["runs"][0].as_py())
+        is_shared = np.append(received(replies)[1] > 0, False)[numbers]
+        firsts = np.flatnonzero(run_starts(is_shared) | (is_cut > 0))
+        bounds, kept = offsets_of(sizes)[np.append(firsts, len(sizes))], is_shared[firsts]
+        return _covered(block, bounds[:-1][kept], bounds[1:][kept], length)
 
     parties = max(shards, size // PROBING_BLOCK_BYTES)
     answers = relay(send(blocks.select("target", "probes"), ask, parties), answer, parties)
@@ -190,17 +196,19 @@ def _pieces(texts: DataFrame, length: int, probe: int, work: Folder) -> DataFram
     return together.applyInArrow(cut, f"id {_id_type(texts)}, start long, stop long, bytes binary")
 
 
-def _probes(length: int, probe: int, texts: pa.Array) -> tuple[bytes, bytes]:
+def _probes(length: int, probe: int, cutting: float, texts: pa.Array) -> tuple[bytes, bytes]:
     """A block's distinct probes with their counts, and the runs of positions that pick them.
 
-    A run has the number of its probe, or -1 where no whole window starts, and its size.
+    A run has the number of its probe, or -1 where no whole window starts, its size, and whether it
+    begins a new piece. Short runs, as in periodic text, never do.
     """
     parts = (_picks(*utf8(texts[part]), length, probe) for part in chunks(texts, CACHED_BYTES))
     keys, sizes, is_window = map(np.concatenate, zip(*parts))
     numbers = np.full(len(keys), -1)
     numbers[is_window], firsts = number_groups(keys[is_window])
     counts = np.bincount(numbers[is_window]).clip(0, 2)
-    return pack(keys[is_window][firsts], counts), pack(numbers, sizes)
+    is_cut = (keys < cutting * 2**63) & (sizes > (length - probe) // 8)
+    return pack(keys[is_window][firsts], counts), pack(numbers, sizes, is_cut)
 
 
 def _picks(data: np.ndarray, offsets: np.ndarray, length: int, probe: int) -> tuple:
@@ -221,10 +229,9 @@ def _id_type(texts: DataFrame) -> str:
     return texts.schema["id"].dataType.simpleString()
 
 
-def _covered(block: pa.Table, windows: np.ndarray, length: int) -> pa.Table:
-    """The stretches of a block's texts that runs of flagged windows cover."""
+def _covered(block: pa.Table, starts: np.ndarray, stops: np.ndarray, length: int) -> pa.Table:
+    """The stretches of a block's texts that the given runs of windows cover."""
     data, lengths = unpack(block["cell"][0].as_py())
-    starts, stops = true_runs(windows)
     sizes, offsets = stops - starts + length - 1, offsets_of(lengths)
     text = np.searchsorted(offsets, starts, "right") - 1
     content = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))

@@ -247,8 +247,7 @@ def _sample_sort(
     def sort_range(number: int, *columns: np.ndarray) -> Iterator[Mail]:
         return finish(number, np.stack(columns), shared.value[: len(columns)])
 
-    # Strings shrink from level to level, so there are several of them for each range.
-    return relay(send(strings, route, 4 * n_ranges), sort_range, 4 * n_ranges)
+    return relay(send(strings, route, n_ranges), sort_range, n_ranges)
 
 
 def _sample(length: int) -> np.ndarray:
