@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,11 @@ from staycast.llm.support.frames import annotate, share
 from staycast.llm.support.words import Words, utf8
 from staycast.sources.folders import Folder
 
-WORDS_PER_BATCH = 8192
+TEXTS_PER_BATCH = 2048
+WORDS_PER_LINE = 32
 IDS_AT_ONCE = 2**20
+# A Python worker remembers the ids of so many words of at most so many letters, in about 70 MB.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 24
 
 
 class PieceTokenizer:
@@ -83,9 +89,13 @@ class Codec:
 
     def __init__(self, content: bytes, threads: int = 1):
         model = PieceModel.parse(content)
-        self.content, self.threads, self.original = content, threads, None
+        self.content, self.threads = content, threads
         self.tokenizer = model.tokenizer()
         self.by_word = model.has_independent_words()
+        self.keeps_words = not model.character_map and MARKER in model.pieces
+        self.opens_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
+        self.words_agree = self.by_word and self.keeps_words
+        self.remembered: dict[bytes, bytes] = {}
         self.unknown = model.kinds.index(UNKNOWN)
         self.is_byte = np.array(model.kinds) == BYTE
         # Each piece has a second form, for the start of a text, which drops the added marker.
@@ -97,12 +107,12 @@ class Codec:
         self.is_visible = np.array(list(map(bool, opening if model.squeezes_spaces else surfaces)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Where the model allows, each distinct word is encoded once."""
+        """The ids of each text. Where the model allows, a word is not encoded twice."""
         if not self.by_word:
-            return self._encode_all(texts.to_pylist())
+            return _id_lists(self._encode_all(texts.to_pylist()))
         data, offsets = utf8(texts)
         words = Words.cut(data, offsets, ~_word_breaks(data, offsets))
-        ids = self._encode_all(words.vocabulary.cast(pa.large_string()).to_pylist()).take(words.ids)
+        ids = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False)).take(words.ids)
         return lists(np.diff(ids.offsets.to_numpy()[words.offsets]), ids.flatten())
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -125,22 +135,60 @@ class Codec:
         return np.diff(running[ids.offsets.to_numpy()])
 
     def agrees(self, texts: pa.Array, ids: pa.Array) -> list[bool]:
-        """Whether the ``sentencepiece`` library gives each whole text the same ids."""
-        if self.original is None:
-            self.original = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-        pairs = zip(texts.to_pylist(), ids.to_numpy(zero_copy_only=False))
-        return [self.original.encode(text) == own.tolist() for text, own in pairs]
+        """Whether the ``sentencepiece`` library gives each text the ids that ``encode`` gave it.
 
-    def _encode_all(self, texts: list[str]) -> pa.Array:
+        Every word is compared when it is first encoded, which settles all texts made of such words.
+        If words depend on their neighbours, or once one has differed, whole texts are compared.
+        """
+        if self.words_agree:
+            return [True] * len(texts)
+        pairs = zip(self._by_original(texts.to_pylist()), ids.to_numpy(zero_copy_only=False))
+        return [expected == found.tobytes() for expected, found in pairs]
+
+    @cached_property
+    def original(self) -> sentencepiece.SentencePieceProcessor:
+        """The model in its own library."""
+        return sentencepiece.SentencePieceProcessor(model_proto=self.content)
+
+    def _by_original(self, texts: list[str]) -> list[bytes]:
+        return [array("i", ids).tobytes() for ids in self.original.encode(texts, num_threads=1)]
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        ids = list(map(self.remembered.get, words))
+        new = {words[place].decode(): place for place, found in enumerate(ids) if found is None}
+        plain = [one for one in new if self.keeps_words and " " not in one and MARKER not in one]
+        rest = list(new.keys() - plain)
+        for word, found in zip(plain + rest, self._encode_joined(plain) + self._encode_all(rest)):
+            ids[new[word]] = found
+            if len(self.remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+                self.remembered[words[new[word]]] = found
+        return _id_lists(ids)
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word, so words go in lines and are parted at their markers."""
+        starts = range(0, len(words), WORDS_PER_LINE)
+        lines = [" ".join(words[start : start + WORDS_PER_LINE]) for start in starts]
+        ids = b"".join(self._encode_all(lines))
+        bounds = 4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, np.int32)])
+        return [ids[start:stop] for start, stop in pairwise([*bounds.tolist(), len(ids)])]
+
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
         # The library sizes its thread pool from these, once per process.
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), WORDS_PER_BATCH):
-            batch = texts[start : start + WORDS_PER_BATCH]
+        ids = []
+        for start in range(0, len(texts), TEXTS_PER_BATCH):
+            batch = texts[start : start + TEXTS_PER_BATCH]
             encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+            ids += [array("i", encoding.ids).tobytes() for encoding in encodings]
+            self.words_agree = self.words_agree and ids[start:] == self._by_original(batch)
+        return ids
+
+
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    lengths = np.fromiter(map(len, packed), np.int64) // 4
+    return lists(lengths, np.frombuffer(b"".join(packed), np.int32))
 
 
 def _word_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

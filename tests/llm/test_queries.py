@@ -9,6 +9,7 @@ import zlib
 
 import duckdb
 import pandas as pd
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from staycast.llm import queries, queries_sql
@@ -103,8 +104,10 @@ def test_the_suffix_tree_beats_its_root_on_held_out_text(spark, small_dir):
 
 
 def test_every_document_is_encoded_as_by_sentencepiece(spark, tiny_dir):
-    encoded = queries.sentencepiece_round_trip(spark, tiny_dir)
-    assert encoded.where("parity AND round_trip").count() == len(table(tiny_dir, "documents"))
+    rows = in_order(queries.sentencepiece_round_trip(spark, tiny_dir))
+    original = SentencePieceProcessor(model_file=queries.default_piece_model())
+    assert [row.ids for row in rows] == original.encode(table(tiny_dir, "documents").text.tolist())
+    assert all(row.parity and row.round_trip for row in rows)
 
 
 def test_the_pipeline_keeps_one_clean_document_of_each_group(spark, tiny_dir):

@@ -73,6 +73,14 @@ def test_other_kinds_of_model_are_rebuilt_too(algorithm, fallback, prefix, squee
     assert_parity(made_up_model(algorithm, fallback, prefix, squeeze), texts)
 
 
+def test_parity_names_the_texts_that_a_faulty_rebuild_gets_wrong():
+    content = made_up_model(piece_model.BPE, True, True, False)
+    codec, texts = Codec(content), pa.array(["ab ba", "ab the", ""])
+    codec.tokenizer = PieceModel.parse(content.replace(b"\x02th", b"\x02ht")).tokenizer()
+    for _ in range(2):
+        assert codec.agrees(texts, codec.encode(texts)) == [True, False, True]
+
+
 @pytest.mark.parametrize("content", [b"", b"\x0a\x7fcut off", b"\xff" * 12, b"{}"])
 def test_other_files_are_refused(content):
     with pytest.raises(ValueError, match="model"):
