@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.columns import quoted
-from staycast.llm.support.arrays import distinct, find, lists, owners
+from staycast.llm.support.arrays import distinct, find, lists, offsets_of, owners
 from staycast.llm.support.frames import annotate, share, store_measured, sum_over, text_of
 from staycast.llm.support.words import Words, chunks, folded_words
 from staycast.sources.folders import Folder
@@ -86,8 +86,7 @@ def fit_toxicity(
         words, n_docs = _telling_words(toxic, n_toxic, texts, prior, max_words)
         if not len(words):
             return ToxicityModel(words, np.zeros(0), math.log((prior + 1e-9) / (1 - prior + 1e-9)))
-        examples = _with_features(toxic, words).groupBy("features").count().orderBy("features")
-        positives = share(spark, Examples.counted(examples.toArrow()))
+        positives = share(spark, Examples.counted(_count_examples(toxic, words).toArrow()))
 
     def train(part: pa.Table) -> pa.Table:
         weights = minimize_risk(
@@ -96,41 +95,44 @@ def fit_toxicity(
         return pa.table({"weights": [weights * part["count"].to_numpy().sum() / n_docs]})
 
     part = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(n_docs / DOCS_PER_CLASSIFIER)))
-    unlabelled = _with_features(texts, words).groupBy(part.alias("part"), "features").count()
+    unlabelled = _count_examples(texts, words, part.alias("part"))
     classifiers = unlabelled.groupBy("part").applyInArrow(train, "weights array<double>")
-    mean = sum_over(classifiers, lambda batch: np.sum(batch["weights"].to_pylist(), axis=0))
+    sums = classifiers.select(F.posexplode("weights")).groupBy("pos").sum("col")
+    mean = np.array([total for _, total in sorted(sums.collect())])
     return ToxicityModel(words, mean[:-1], float(mean[-1]))
 
 
 class Examples(NamedTuple):
-    """Sets of features as (row, feature) entries, and each row's share of the documents."""
+    """Sets of features laid end to end, and each set's share of the documents."""
 
-    rows: np.ndarray
     features: np.ndarray
+    sizes: np.ndarray
     shares: np.ndarray
 
     @classmethod
     def of(cls, features: pa.Array, counts: np.ndarray) -> Examples:
         """From one list of features per row, and how many documents each row stands for."""
-        rows = owners(features.value_lengths().to_numpy())
-        return cls(rows, features.flatten().to_numpy(), counts / counts.sum())
+        flat = features.flatten().to_numpy().astype(np.intp)
+        return cls(flat, features.value_lengths().to_numpy(), counts / counts.sum())
 
     @classmethod
     def counted(cls, table: pa.Table) -> Examples:
-        """From the columns ``features`` and ``count``, in an order that no shuffle can change."""
-        sets = table["features"].to_pylist()
-        table = table.take(sorted(range(len(sets)), key=sets.__getitem__))
+        """From the columns ``features`` and ``count``, in the repeatable order of ``lot``."""
+        table = table.sort_by("lot")
         return cls.of(table["features"].combine_chunks(), table["count"].to_numpy())
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The classifier's output per row. The last weight is the bias."""
-        return np.bincount(self.rows, weights[self.features], len(self.shares)) + weights[-1]
+        margins, filled = np.full(len(self.sizes), weights[-1]), self.sizes > 0
+        starts = offsets_of(self.sizes)[:-1][filled]
+        margins[filled] += np.add.reduceat(weights.take(self.features), starts)
+        return margins
 
     def toxic_rate(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss of calling all rows clean, and its gradient."""
         scores = _sigmoid(self.margins(weights))
         slopes = self.shares * scores * (1 - scores)
-        gradient = np.bincount(self.features, slopes[self.rows], len(weights) - 1)
+        gradient = np.bincount(self.features, np.repeat(slopes, self.sizes), len(weights) - 1)
         return (self.shares * scores).sum(), np.append(gradient, slopes.sum())
 
 
@@ -186,8 +188,9 @@ def _telling_words(
     return words[best[evidence[best] >= MIN_EVIDENCE]], int(totals[-1])
 
 
-def _with_features(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    return annotate(texts, "text", lambda part: [_features(part, words)], "features array<int>")
+def _count_examples(texts: DataFrame, words: np.ndarray, *by: Column) -> DataFrame:
+    found = annotate(texts, "text", lambda part: [_features(part, words)], "features array<int>")
+    return found.groupBy(*by, "features").count().withColumn("lot", F.xxhash64("features"))
 
 
 def _word_sets(texts: pa.Array) -> pa.Array:

@@ -34,7 +34,7 @@ def test_without_confirmed_examples_every_text_scores_the_prior(spark):
 
 
 def test_the_gradient_of_the_toxic_rate_matches_finite_differences():
-    examples = toxicity.Examples(*map(np.array, ([0, 0, 2], [0, 1, 1], [0.2, 0.5, 0.3])))
+    examples = toxicity.Examples(*map(np.array, ([0, 1, 1], [2, 0, 1], [0.2, 0.5, 0.3])))
     weights = np.array([0.3, 1.2, -0.7])
     rate, gradient = examples.toxic_rate(weights)
     steps = [(examples.toxic_rate(weights + step)[0] - rate) / 1e-7 for step in 1e-7 * np.eye(3)]
