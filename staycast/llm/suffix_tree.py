@@ -4,16 +4,16 @@ After Ron, Singer and Tishby, "The power of amnesia" (1996). The states of the m
 varying length. A frequent context is retained if what follows it diverges from what follows its
 shorter suffix, and each token is predicted by the longest retained suffix of the words before it.
 
-The tree is bounded by the share of tokens that a context must cover, and is broadcast. The counts
-of what follows each state cover every word of the corpus, and stay spread over the cluster.
+The tree grows with the corpus, so no process holds it. Counts, tests and retained contexts stay
+spread over the cluster, and each chunk of text asks the shards about its own sequences.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from staycast.llm.support.arrays import (
     as_key,
     find,
+    hash_order,
     lists,
     number_groups,
+    number_hashes,
+    offsets_of,
     owners,
     run_starts,
     scramble,
-    sort_order,
 )
 from staycast.llm.support.cells import (
     Mail,
@@ -36,15 +38,14 @@ from staycast.llm.support.cells import (
     received,
     relay,
     send,
+    send_joined,
     shard_of,
-    totals_by_key,
     unpack,
 )
 from staycast.llm.support.frames import (
     attach,
     first_serial,
     row_key,
-    share,
     store,
     store_measured,
     text_of,
@@ -56,6 +57,8 @@ from staycast.sources.folders import Folder
 BEGIN, END = 0, 1
 CHUNK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 1_500_000
+# Shards or chunks take turns in the largest shuffles, so that only a part is on disk at a time.
+TURNS = 3
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.85
 CONCENTRATION = 5.0
@@ -67,7 +70,6 @@ def score_with_suffix_tree(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_context: int = 3,
-    min_share: float = 2e-6,
     min_count: int = 3,
     min_divergence: float = 0.02,
 ) -> DataFrame:
@@ -79,8 +81,8 @@ def score_with_suffix_tree(
     ``score``. The root adds 0.1 to the count of each word and of one unknown word. Other states
     discount their counts and give the rest to the root's distribution.
 
-    A context has at most ``max_context`` words, and occurs ``min_count`` times and in ``min_share``
-    of the places, so there are at most 1 / ``min_share`` of each length. Words are known by 63-bit
+    A context has at most ``max_context`` words. It is tested on the words that follow it at least
+    ``min_count`` times, whatever the corpus's size. Words and their sequences are known by 63-bit
     hashes. A null or empty text is the end token alone. Without training rows, all scores are 0.
     Repeated rows are all learned from and score alike. Input columns with the results' names are
     replaced, and an empty table stays empty.
@@ -90,31 +92,27 @@ def score_with_suffix_tree(
     texts = docs.select(key.alias("row"), learns.alias("learns"), text_of(text_col).alias("text"))
     row_type = texts.schema["row"].dataType.simpleString()
     schema = f"target long, cell binary, rows array<{row_type}>, n_all long, n_train long"
+    sizes = F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_all", "n_train")))
     with Folder.temporary(spark, "suffix-tree") as work:
-        sizes = F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_all", "n_train")))
-        corpus, (n_all, n_train) = store_measured(texts.mapInArrow(_tokenize, schema), sizes, work)
-        tokens = corpus.select("target", "cell")
-        shards = max(parallelism(spark), math.ceil(n_all / TOKENS_PER_SHARD))
-        least = max(min_count, math.ceil(min_share * n_train))
-        grams: list[Grams] = []
-        while len(grams) <= max_context and (not grams or len(grams[-1].keys)):
-            grams.append(_frequent_grams(tokens, grams, least, shards))
-        tree = SuffixTree(grams, n_train, min_divergence)
-        scores = store(_score(corpus, tree, shards, row_type, work).dropDuplicates(["row"]))
+        with Folder.temporary(spark, "tokens") as reading:
+            corpus = texts.mapInArrow(_tokenize, schema)
+            corpus, (n_all, n_train) = store_measured(corpus, sizes, reading)
+            tokens = corpus.select("target", "cell")
+            shards = max(parallelism(spark), math.ceil(n_all / TOKENS_PER_SHARD))
+            with Folder.temporary(spark, "sequences") as counting:
+                levels = []
+                for size in range(1, max_context + 2):
+                    cells = _count_sequences(tokens, size, size <= max_context, min_count, shards)
+                    levels.append(store(cells, counting))
+                counts = [cells.where("target > 0") for cells in levels]
+                tree = store(_retained_contexts(tokens, counts, n_train, min_divergence), counting)
+                holders = _topics(*levels).where("target < 0")
+                states = store(_find_states(holders, tree, shards), reading)
+            pairs = _pair_tokens(corpus, states, max_context, row_type, work)
+        scores = store(_score(pairs, n_train, shards, row_type, work).dropDuplicates(["row"]))
     return attach(docs, key, scores.withColumn("train_tokens", F.lit(n_train).cast("long")))
 
 
-class Grams(NamedTuple):
-    """The frequent word sequences of one length.
-
-    The key of a word is its hash. That of a longer sequence combines the numbers of the two
-    sequences that lack its last word and its first word.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-
 class Chunk:
     """Some tokenized texts. Each has a begin token, which is context only and never predicted."""
 
@@ -123,71 +121,31 @@ class Chunk:
         self.learns = np.repeat(learns > 0, self.lengths)
         self.predicted = self.ids != BEGIN
 
-    def frequent(self, known: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """For each length, the number of the known sequence that ends at each token, or -1."""
-        numbers = find(known[0], self.hashes)[self.ids]
-        yield numbers
-        for shorter, keys in zip(known, known[1:]):
-            places, candidates = self.extensions(numbers, len(shorter))
-            numbers = np.full(len(numbers), -1)
-            numbers[places] = find(keys, candidates)
-            yield numbers
-
-    def extensions(self, numbers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The end and key of the sequences, one word longer, that two known ones make up."""
-        places = 1 + np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & self.predicted[1:])
-        return places, numbers[places - 1] * width + numbers[places]
-
-
-class SuffixTree:
-    """The retained contexts as states from 1; state 0 is the root."""
-
-    def __init__(self, grams: Sequence[Grams], n_train: int, min_divergence: float):
-        levels = [Grams(np.zeros(1, int), np.array([n_train])), *grams]
-        self.known = [level.keys for level in grams[:-1]]
-        parents = [level.keys % len(above.keys) for above, level in zip(levels, grams[:-1])]
-        retained = [
-            _diverges(*levels[depth : depth + 3], n_train, min_divergence)
-            for depth in range(len(parents))
-        ]
-        for depth in range(len(parents) - 1, 0, -1):
-            retained[depth - 1][parents[depth][retained[depth]]] = True
-
-        # A state predicts the tokens after its context that no longer state takes from it.
-        totals = [level.counts.copy() for level in grams[:-1]]
-        for depth in range(1, len(parents)):
-            kept = retained[depth]
-            np.subtract.at(totals[depth - 1], parents[depth][kept], grams[depth].counts[kept])
-        self.totals, self.states = np.array([n_train]), []
-        for kept, total in zip(retained, totals):
-            self.states.append(np.append(kept * (len(self.totals) - 1 + np.cumsum(kept)), 0))
-            self.totals = np.append(self.totals, total[kept])
-
-    def longest_states(self, chunk: Chunk) -> np.ndarray:
-        """The state that predicts each token. Longer contexts have higher numbers."""
-        after = np.zeros(len(chunk.ids), np.int64)
-        for states, numbers in zip(self.states, chunk.frequent(self.known)):
-            np.maximum(after, states[numbers], out=after)
-        return np.roll(after, 1) * chunk.predicted
-
-
-def _diverges(above: Grams, level: Grams, below: Grams, n_train: int, least: float) -> np.ndarray:
-    """Test each context against its suffix, on its frequent next words and all others as one.
-
-    The Kullback-Leibler divergence must reach ``least``, and over all occurrences it must pay for
-    the parameters, as in the Bayesian information criterion.
-    """
-    size = len(level.keys)
-    context, shorter = np.divmod(below.keys, size)
-    here = below.counts / level.counts[context]
-    there = level.counts[shorter] / above.counts[level.keys % len(above.keys)][context]
-    rest_here, rest_there = (
-        np.maximum(1 - np.bincount(context, shares, size), 1e-12) for shares in (here, there)
-    )
-    listed = np.bincount(context, here * np.log(here / there), size)
-    divergence = listed + rest_here * np.log(rest_here / rest_there)
-    price = np.bincount(context, minlength=size) * math.log(n_train) / 2
-    return (divergence >= least) & (level.counts * divergence > price)
+    def sequences(self, longest: int) -> Iterator[np.ndarray]:
+        """For each length, the hash of the sequence that ends at each token, or -1 if none fits."""
+        starts = offsets_of(self.lengths)[:-1]
+        keys = words = self.hashes[self.ids]
+        for before in range(longest):
+            if before:
+                # Scrambling leaves 0 as it is, and that is the begin token's hash.
+                keys = words ^ as_key(scramble(np.roll(keys, 1) + 1))
+                for place in range(before):
+                    keys[starts[self.lengths > place] + place] = -1
+            yield keys
+
+    def longest_states(self, found: pa.Table, max_context: int) -> np.ndarray:
+        """The state that predicts each token, given ``_find_states``'s cells; 0 is the root."""
+        after = np.zeros(len(self.ids), np.int64)
+        if len(found):
+            _, contexts, states = received(found)
+            places = np.arange(len(after))
+            # Every suffix of a retained context is retained, so a miss ends a token's search.
+            for keys in self.sequences(max_context):
+                index = find(contexts, keys[places])
+                hits = np.flatnonzero(index >= 0)
+                places = places[hits]
+                after[places] = states[index[hits]]
+        return np.roll(after, 1) * self.predicted
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,108 +168,256 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _frequent_grams(tokens: DataFrame, grams: Sequence[Grams], least: int, shards: int) -> Grams:
-    """Count, over all training text, the sequences that are one word longer than the last ones."""
-    shared = share(tokens.sparkSession, [level.keys for level in grams])
+def _count_sequences(
+    tokens: DataFrame, length: int, are_contexts: bool, min_count: int, shards: int
+) -> DataFrame:
+    """Cells that tell each chunk the training counts of its distinct sequences, in order of hash.
+
+    A count under ``min_count`` reads as 0. Every other sequence is assigned to one of its chunks.
+    Each shard also notes, under a negative number, which chunks hold its frequent contexts.
+    """
+
+    def ask(source: int, cell: bytes) -> Iterator[Mail]:
+        chunk = Chunk(cell)
+        *_, keys = chunk.sequences(length)
+        fits = keys >= 0
+        marked = np.sort(keys[fits].view(np.uint64) << 1 | chunk.learns[fits])
+        keys, learns = as_key(marked), (marked & 1).view(np.int64)
+        firsts = np.flatnonzero(run_starts(keys))
+        keys, seen = keys[firsts], np.add.reduceat(learns, firsts)
+        yield Mail(source, shard_of(keys, shards), [keys, seen])
+
+    def answer(shard: int, sources, keys, counts) -> Iterator[Mail]:
+        order = hash_order(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        sums, sizes = np.add.reduceat(counts[order], starts), np.diff(starts, append=len(keys))
+        kept = sums >= min_count
+        frequent = order[np.repeat(kept, sizes)]
+        totals, assigned = np.zeros_like(keys), np.zeros(len(keys), np.uint8)
+        totals[frequent] = np.repeat(sums[kept], sizes[kept])
+        assigned[order[starts[kept]]] = 1
+        yield Mail(shard, sources, [totals, assigned])
+        if are_contexts:
+            yield Mail(shard, -1 - shard, [sources[totals > 0], keys[totals > 0]])
+
+    return relay(send(tokens, ask, shards), answer, shards)
+
+
+def _retained_contexts(
+    tokens: DataFrame, counts: list[DataFrame], n_train: int, min_divergence: float
+) -> DataFrame:
+    """The hash, ``context``, of each context that diverges from its suffix, and of its suffixes.
+
+    A context is tested on its frequent next words and all others as one. The Kullback-Leibler
+    divergence must reach ``min_divergence``, and over all occurrences it must pay for the
+    parameters, as in the Bayesian information criterion.
+    """
+    max_context = len(counts) - 1
+    path = [f"last_{length}" for length in range(1, max_context + 1)]
+    names = [*path, "n_here", "n_there", "listed", "here", "there"]
+    schema = ", ".join(f"{name} long" for name in names) + ", gain double"
+    layout = pa.schema({**dict.fromkeys(names, pa.int64()), "gain": pa.float64()})
+
+    def terms(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        levels = _divergence_terms(Chunk(texts["cell"][0].as_py()), replies, max_context, n_train)
+        batches = [pa.record_batch(columns, schema=layout) for columns in levels]
+        return pa.Table.from_batches(batches, layout)
+
+    replies = _topics(*counts).groupBy("target")
+    parts = tokens.groupBy("target").cogroup(replies).applyInArrow(terms, schema)
+    sums = (F.sum(name).alias(name) for name in ("listed", "here", "there", "gain"))
+    contexts = parts.groupBy(*path, "n_here", "n_there").agg(*sums)
+    rest_here, rest_there = (
+        F.greatest(1 - F.col(name) / F.col(f"n_{name}"), F.lit(1e-12)) for name in ("here", "there")
+    )
+    divergence = F.col("gain") + rest_here * F.log(rest_here / rest_there)
+    price = F.col("listed") * math.log(max(n_train, 1)) / 2
+    kept = contexts.where((divergence >= min_divergence) & (F.col("n_here") * divergence > price))
+    return kept.select(F.explode(F.array(*path).cast("array<long>")).alias("context")).distinct()
+
+
+def _divergence_terms(
+    chunk: Chunk, replies: pa.Table, max_context: int, n_train: int
+) -> Iterator[list[np.ndarray]]:
+    """For each length, what the sequences assigned to a chunk add to their contexts' tests.
+
+    Where a sequence occurs, so do its context and the suffixes of both. The chunk thus knows all
+    four counts of a term, and no task has to gather the next words of a frequent context.
+    """
+    keys, counts = list(chunk.sequences(max_context + 1)), [np.full(len(chunk.ids), n_train)]
+    for depth, level in enumerate(keys):
+        places = np.flatnonzero(level >= 0)
+        if not len(places):
+            return
+        _, totals, assigned = received(_topic(replies, depth))
+        numbers, firsts = number_hashes(level[places])
+        counts.append(np.zeros_like(level))
+        counts[-1][places] = totals[numbers]
+        ends = places[firsts[assigned > 0]]
+        if depth and len(ends):
+            ends = ends[hash_order(keys[depth - 1][ends - 1])]
+            starts = np.flatnonzero(run_starts(keys[depth - 1][ends - 1]))
+            here, n_here = counts[-1][ends], counts[-2][ends - 1]
+            there, n_there = counts[-2][ends], counts[-3][ends - 1]
+            gain = here / n_here * np.log(here / n_here / (there / n_there))
+            path = [keys[min(at, depth - 1)][ends[starts] - 1] for at in range(max_context)]
+            sums = (np.add.reduceat(one, starts) for one in (np.ones_like(here), here, there, gain))
+            yield [*path, n_here[starts], n_there[starts], *sums]
+
+
+def _find_states(holders: DataFrame, contexts: DataFrame, shards: int) -> DataFrame:
+    """Cells that tell each chunk which of its contexts are retained, and their numbers from 1."""
+
+    def answer(notes: pa.Table, retained: pa.Table) -> Iterator[Mail]:
+        if len(notes) and len(retained):
+            shard, (_, sources, keys) = -1 - retained["target"][0].as_py(), received(notes)
+            index = find(np.sort(retained["context"].to_numpy()), keys)
+            hit = index >= 0
+            yield Mail(shard, sources[hit], [keys[hit], 1 + shard + shards * index[hit]])
+
+    shard = F.shiftright(F.shiftright("context", 32) * shards, 31)
+    return send_joined(holders, contexts.withColumn("target", -1 - shard), answer, shards)
+
+
+def _per_chunk(
+    texts: DataFrame, replies: DataFrame, read: Callable[..., pa.Table], schema: str, work: Folder
+) -> DataFrame:
+    """Store what a function makes of each chunk and the replies to it."""
+    parts = []
+    for turn in range(TURNS):
+        due = F.pmod(F.xxhash64("target"), F.lit(TURNS)) == turn
+        left, right = (rows.where(due).groupBy("target") for rows in (texts, replies))
+        parts.append(store(left.cogroup(right).applyInArrow(read, schema), work))
+    return _union(parts)
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), tables)
+
+
+def _topics(*tables: DataFrame) -> DataFrame:
+    """Several tables of cells as one, with the number of each in ``topic``."""
+    return _union(cells.withColumn("topic", F.lit(number)) for number, cells in enumerate(tables))
+
 
-    def tally(source: int, cell: bytes) -> Iterator[Mail]:
-        chunk, known = Chunk(cell), shared.value
-        if known:
-            *_, numbers = chunk.frequent(known)
-            places, keys = chunk.extensions(numbers, len(known[-1]))
-            yield _tallied(source, keys[chunk.learns[places]], shards)
-        else:
-            yield _tallied(source, chunk.hashes[chunk.ids[chunk.learns]], shards)
+def _topic(replies: pa.Table, number: int) -> pa.Table:
+    return replies.filter(replies["topic"].to_numpy() == number)
 
-    return _collect_totals(send(tokens, tally, shards), least)
 
+def _tallied(source: int, states: np.ndarray, counts: np.ndarray, shards: int) -> Mail:
+    """Each state, how many of its counts are above 0, and their sum, for negative shard numbers."""
+    numbers, firsts = number_groups(states)
+    sums = [np.bincount(numbers, one).astype(np.int64) for one in (counts > 0, counts)]
+    return Mail(source, -1 - states[firsts] % shards, [states[firsts], *sums])
+
+
+def _count_followers(pairs: DataFrame, tallies: DataFrame, shards: int) -> DataFrame:
+    """Cells that tell each chunk how many distinct words and tokens its states predict."""
+
+    def ask(source: int, cell: bytes) -> Iterator[Mail]:
+        (states,) = unpack(cell)
+        yield _tallied(source, states, np.zeros_like(states), shards)
+
+    def answer(shard: int, sources, states, *counts) -> Iterator[Mail]:
+        asks, place = sources > 0, states // shards
+        sums = [np.bincount(place, one).astype(np.int64)[place[asks]] for one in counts]
+        yield Mail(shard, sources[asks], [states[asks], *sums])
 
-def _tallied(source: int, keys: np.ndarray, shards: int) -> Mail:
-    """The distinct keys with their counts, dealt to shards with negative numbers."""
-    keys = np.sort(keys)
-    firsts = np.flatnonzero(run_starts(keys))
-    targets = -1 - shard_of(as_key(scramble(keys[firsts])), shards)
-    return Mail(source, targets, [keys[firsts], np.diff(firsts, append=len(keys))])
+    questions = send(pairs.select("target", "states"), ask, shards)
+    return relay(tallies.unionByName(questions), answer, shards)
 
 
-def _collect_totals(tallies: DataFrame, least: int) -> Grams:
-    def add_up(shard: int, _: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[Mail]:
-        totals, firsts = totals_by_key(keys, counts)
-        firsts = firsts[totals[firsts] >= least]
-        yield Mail(shard, 0, [keys[firsts], totals[firsts]])
+def _pair_tokens(
+    corpus: DataFrame, states: DataFrame, max_context: int, row_type: str, work: Folder
+) -> DataFrame:
+    """Each chunk as a ``cell`` that ``_Questions`` reads, with its distinct ``states``."""
+
+    def paired(texts: pa.Table, found: pa.Table) -> pa.Table:
+        chunk = Chunk(texts["cell"][0].as_py())
+        longest, size = chunk.longest_states(found, max_context), len(chunk.hashes)
+        deep = np.flatnonzero(longest)
+        numbers, firsts = number_groups(longest[deep], chunk.ids[deep])
+        of_token = chunk.ids.copy()
+        of_token[deep] = size + numbers
+        state = np.append(np.zeros(size, np.int64), longest[deep[firsts]])
+        learns, words = chunk.learns[~chunk.predicted], chunk.ids[deep[firsts]]
+        of_token, lengths = of_token[chunk.predicted], chunk.lengths - 1
+        return pa.table(
+            {
+                "target": texts["target"],
+                "cell": [pack(lengths, learns, chunk.hashes, of_token, state, words)],
+                "states": [pack(state[run_starts(state)])],
+                "rows": texts["rows"],
+            }
+        )
 
-    cells = relay(tallies, add_up).toArrow()
-    _, keys, counts = received(cells) if len(cells) else np.zeros((3, 0), np.int64)
-    order = sort_order(keys)
-    return Grams(keys[order], counts[order])
+    schema = f"target long, cell binary, states binary, rows array<{row_type}>"
+    return _per_chunk(corpus, states, paired, schema, work)
 
 
 class _Questions:
     """The distinct (state, word) pairs whose counts a chunk needs, the root's first."""
 
-    def __init__(self, chunk: Chunk, tree: SuffixTree):
-        states = tree.longest_states(chunk)
-        deep = np.flatnonzero(states)
-        numbers, firsts = number_groups(states[deep], chunk.ids[deep])
-        size = len(chunk.hashes)
-        self.of_token = chunk.ids.copy()
-        self.of_token[deep] = size + numbers
-        self.state = np.append(np.zeros(size, np.int64), states[deep[firsts]])
-        self.word = np.append(np.arange(size), chunk.ids[deep[firsts]])
-        self.seen_here = np.append(
-            np.bincount(chunk.ids[chunk.learns & chunk.predicted], minlength=size),
-            np.bincount(numbers[chunk.learns[deep]], minlength=len(firsts)),
-        )
-        self.keys = chunk.hashes[self.word] ^ as_key(scramble(self.state))
-        self.order = sort_order(self.keys)
+    def __init__(self, cell: bytes):
+        self.lengths, learns, hashes, self.of_token, self.state, words = unpack(cell)
+        self.learns = np.repeat(learns > 0, self.lengths)
+        self.word = np.append(np.arange(len(hashes)), words)
+        self.keys = hashes[self.word] ^ as_key(scramble(self.state))
 
 
-def _score(
-    corpus: DataFrame, tree: SuffixTree, shards: int, row_type: str, work: Folder
-) -> DataFrame:
+def _count_pairs(pairs: DataFrame, turn: int, shards: int) -> DataFrame:
     """Each chunk sends its own counts to the shards, and gets the corpus's in the same order.
 
     A pair is sent once per chunk however often it occurs, so frequent words burden no shard.
     """
-    spark = corpus.sparkSession
-    shared = share(spark, tree)
 
     def ask(source: int, cell: bytes) -> Iterator[Mail]:
-        asked = _Questions(Chunk(cell), shared.value)
-        keys, seen, state = (one[asked.order] for one in (asked.keys, asked.seen_here, asked.state))
-        yield Mail(source, shard_of(keys, shards), [keys, seen, state])
+        asked = _Questions(cell)
+        seen = np.bincount(asked.of_token[asked.learns], minlength=len(asked.keys))
+        # The root counts every token, whichever state predicts it.
+        seen[asked.state == 0] = np.bincount(asked.word, seen)
+        due = np.flatnonzero(shard_of(asked.keys, shards) % TURNS == turn)
+        due = due[hash_order(asked.keys[due])]
+        keys = asked.keys[due]
+        yield Mail(source, shard_of(keys, shards), [keys, seen[due], asked.state[due]])
 
     def answer(shard: int, sources, keys, counts, states) -> Iterator[Mail]:
-        totals, firsts = totals_by_key(keys, counts)
+        numbers, firsts = number_hashes(keys)
+        totals, blank = np.bincount(numbers, counts).astype(np.int64), np.zeros(len(keys), np.uint8)
         # Replies travel with tallies, and so take their shape. A constant column costs no space.
-        yield Mail(shard, sources, [np.zeros_like(totals), totals])
-        yield _tallied(shard, states[firsts[totals[firsts] > 0]], shards)
+        yield Mail(shard, sources, [blank, blank, totals[numbers]])
+        yield _tallied(-1 - shard, states[firsts], totals, shards)
+
+    return relay(send(pairs.select("target", "cell"), ask, shards), answer, shards)
+
 
-    questions = send(corpus.select("target", "cell"), ask, shards)
-    answers = store(relay(questions, answer, shards), work)
-    followers = _collect_totals(answers.where("target < 0"), 1)
-    variety = share(spark, np.bincount(followers.keys, followers.counts, len(tree.totals)))
+def _score(pairs: DataFrame, n_train: int, shards: int, row_type: str, work: Folder) -> DataFrame:
+    """Score each chunk's texts from the counts of its pairs and of its states."""
+    turns = [store(_count_pairs(pairs, turn, shards), work) for turn in range(TURNS)]
+    answers = _union(turns)
+    followers = store(_count_followers(pairs, answers.where("target < 0"), shards), work)
 
     def scores(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        chunk, totals, kinds = Chunk(texts["cell"][0].as_py()), shared.value.totals, variety.value
-        asked = _Questions(chunk, shared.value)
-        seen = np.empty_like(asked.order)
-        seen[asked.order] = received(replies)[-1]
-        base = (seen[asked.word] + PSEUDO_COUNT) / (totals[0] + PSEUDO_COUNT * (kinds[0] + 1))
-        spare = CONCENTRATION + DISCOUNT * kinds[asked.state]
-        mass = np.maximum(seen - DISCOUNT, 0) + spare * base
-        chance = np.where(asked.state, mass / (totals[asked.state] + CONCENTRATION), base)
-        text, question = owners(chunk.lengths - 1), asked.of_token[chunk.predicted]
+        asked = _Questions(texts["cell"][0].as_py())
+        seen = np.empty_like(asked.keys)
+        seen[hash_order(asked.keys)] = received(_topic(replies, 0))[-1]
+        _, states, kinds, totals = received(_topic(replies, 1))
+        index = find(states, asked.state)
+        kinds, totals = kinds[index], totals[index]
+        base = (seen[asked.word] + PSEUDO_COUNT) / (n_train + PSEUDO_COUNT * (kinds[0] + 1))
+        mass = np.maximum(seen - DISCOUNT, 0) + (CONCENTRATION + DISCOUNT * kinds) * base
+        chance = np.where(asked.state, mass / (totals + CONCENTRATION), base)
+        text, question = owners(asked.lengths), asked.of_token
         return pa.table(
             {
                 "row": texts["rows"][0].values,
-                "n_tokens": chunk.lengths - 1,
+                "n_tokens": asked.lengths,
                 "n_known": np.bincount(text, (seen[asked.word] > 0)[question]).astype(np.int64),
                 "base_score": np.bincount(text, np.log10(base)[question]),
                 "score": np.bincount(text, np.log10(chance)[question]),
             }
         )
 
-    together = corpus.groupBy("target").cogroup(answers.where("target > 0").groupBy("target"))
+    replies = _topics(answers.where("target > 0"), followers)
     schema = f"row {row_type}, n_tokens long, n_known long, base_score double, score double"
-    return together.applyInArrow(scores, schema)
+    return _per_chunk(pairs.drop("states"), replies, scores, schema, work)

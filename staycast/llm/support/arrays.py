@@ -101,6 +101,22 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, order[starts]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``sort_order`` for hashes, whose leading bits leave little for a second sort to do."""
+    row_bits = len(hashes).bit_length()
+    order = np.sort(hashes >> row_bits << row_bits | np.arange(len(hashes))) & ((1 << row_bits) - 1)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``number_groups`` for one column of hashes."""
+    order = hash_order(hashes)
+    starts = run_starts(hashes[order])
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(starts) - 1
+    return numbers, order[starts]
+
+
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, by doubling."""
     covered = 1

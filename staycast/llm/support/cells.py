@@ -114,6 +114,19 @@ def relay(cells: DataFrame, answer: Callable[..., Iterable[Mail]], parties: int
     return _past_hubs(cells.groupBy("target").applyInArrow(per_target, CELLS), lanes)
 
 
+def send_joined(
+    left: DataFrame, right: DataFrame, write: Callable[..., Iterable[Mail]], parties: int = 1
+) -> DataFrame:
+    """``send`` what a function makes of the two Arrow tables of rows that share a ``target``."""
+    lanes = _lanes(parties)
+
+    def per_target(first: pa.Table, second: pa.Table) -> pa.Table:
+        return _cells(write(first, second), lanes)
+
+    together = left.groupBy("target").cogroup(right.groupBy("target"))
+    return _past_hubs(together.applyInArrow(per_target, CELLS), lanes)
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Spread 63-bit hashes evenly over shards, keeping their order."""
     return ((keys >> 32) * shards) >> 31

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import suffix_tree
 from staycast.llm.suffix_tree import CONCENTRATION, DISCOUNT, score_with_suffix_tree
+from staycast.llm.support.arrays import hash_order
 from tests.llm.brute_force import tokens
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
 
@@ -84,6 +86,31 @@ def test_scores_equal_those_of_a_plainly_built_tree(spark, monkeypatch, texts, d
     assert all(row.score > row.base_score for row in rows[:120:4])
 
 
+def test_a_rare_context_is_retained_in_a_large_corpus(spark):
+    texts = ["rare pair"] * 3 + ["filler " * 20_000] * 100
+    scored = score_with_suffix_tree(documents(spark, texts))
+    row = scored.where("doc_id = 0").first()
+    assert row.train_tokens == 2_000_109
+    # Each token came three times after its state. The first state opens all texts, in two ways.
+    expected = 0
+    for seen, kinds, total in [(3, 2, 103), (3, 1, 3), (103, 1, 3)]:
+        base = (seen + 0.1) / (row.train_tokens + 0.5)
+        mass = 3 - DISCOUNT + (CONCENTRATION + DISCOUNT * kinds) * base
+        expected += math.log10(mass / (total + CONCENTRATION))
+    assert row.score == pytest.approx(expected)
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_ordered():
+    rng = np.random.default_rng(21)
+    hashes = rng.integers(4, size=1_000) << 61 | rng.integers(50, size=1_000)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+def test_without_contexts_the_root_predicts_every_token(spark, texts):
+    rows = score_with_suffix_tree(documents(spark, texts), max_context=0).collect()
+    assert all(row.score == row.base_score < 0 for row in rows)
+
+
 def test_without_training_rows_all_scores_are_zero(spark):
     scored = score_with_suffix_tree(documents(spark, ["a b", None]), F.lit(None).cast("boolean"))
     assert [row[2:] for row in in_order(scored)] == [(3, 0, 0, 0, 0), (1, 0, 0, 0, 0)]
