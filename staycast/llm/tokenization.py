@@ -94,7 +94,6 @@ class Codec:
         self.by_word = model.has_independent_words()
         self.keeps_words = not model.character_map and MARKER in model.pieces
         self.opens_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
-        self.words_agree = self.by_word and self.keeps_words
         self.remembered: dict[bytes, bytes] = {}
         self.unknown = model.kinds.index(UNKNOWN)
         self.is_byte = np.array(model.kinds) == BYTE
@@ -135,13 +134,7 @@ class Codec:
         return np.diff(running[ids.offsets.to_numpy()])
 
     def agrees(self, texts: pa.Array, ids: pa.Array) -> list[bool]:
-        """Whether the ``sentencepiece`` library gives each text the ids that ``encode`` gave it.
-
-        Every word is compared when it is first encoded, which settles all texts made of such words.
-        If words depend on their neighbours, or once one has differed, whole texts are compared.
-        """
-        if self.words_agree:
-            return [True] * len(texts)
+        """Whether the ``sentencepiece`` library gives each whole text these same ids."""
         pairs = zip(self._by_original(texts.to_pylist()), ids.to_numpy(zero_copy_only=False))
         return [expected == found.tobytes() for expected, found in pairs]
 
@@ -182,7 +175,6 @@ class Codec:
             batch = texts[start : start + TEXTS_PER_BATCH]
             encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ids += [array("i", encoding.ids).tobytes() for encoding in encodings]
-            self.words_agree = self.words_agree and ids[start:] == self._by_original(batch)
         return ids
 
 

@@ -81,6 +81,12 @@ def test_parity_names_the_texts_that_a_faulty_rebuild_gets_wrong():
         assert codec.agrees(texts, codec.encode(texts)) == [True, False, True]
 
 
+def test_parity_notices_right_words_that_are_put_together_wrongly():
+    codec = Codec(made_up_model(piece_model.BPE, True, True, False))
+    ids = codec.encode(pa.array(["ab the", "the ab", "ab", ""]))
+    assert codec.agrees(pa.array(["ab the"] * 4), ids) == [True, False, False, False]
+
+
 @pytest.mark.parametrize("content", [b"", b"\x0a\x7fcut off", b"\xff" * 12, b"{}"])
 def test_other_files_are_refused(content):
     with pytest.raises(ValueError, match="model"):
