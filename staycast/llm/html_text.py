@@ -55,7 +55,6 @@ FURNITURE_NAME = re.compile(
 )
 MAX_LINK_SHARE = 0.8
 MIN_ARTICLE_SHARE = 0.25
-MIN_PEAK_SHARE = 0.25
 
 
 def extract_main_text(
@@ -78,7 +77,7 @@ def main_text(source: str, window: int = 3, surge: int = 160) -> str:
     """The article's blocks in page order, one per line, with references decoded.
 
     Every stretch between two dives is kept whose sum over ``window`` lines reaches ``surge``
-    characters and a quarter of the page's peak. On a page that stays lower, the peak is enough. An
+    characters, however long the others are. On a page that stays lower, the peak is enough. An
     inset, such as a quotation, does not end the text of the container around it.
     """
     lines = _in_landmark(_Stripper().lines_of(source))
@@ -94,7 +93,7 @@ def main_text(source: str, window: int = 3, surge: int = 160) -> str:
     lengths = np.zeros(places[-1] + 1, int)
     lengths[places] = weights
     sums = np.convolve(lengths, np.ones(window, int))
-    level = min(sums.max(), max(surge, MIN_PEAK_SHARE * sums.max()))
+    level = min(sums.max(), surge)
     surged = np.zeros(len(sums), bool)
     for rise, dive in zip(*true_runs(sums > 0)):
         surged[rise:dive] = sums[rise:dive].max() >= level

@@ -58,6 +58,12 @@ def test_the_article_is_kept_and_the_furniture_is_not(page, expected):
     assert main_text(page) == "\n".join(expected)
 
 
+def test_a_long_block_does_not_remove_other_prose():
+    long, first, second = (" ".join([ONE] * times) for times in (24, 3, 2))
+    page = f"<div><h1>Flood</h1><p>{long}</div><div><p>{first}<p>{second}</div><div>To top</div>"
+    assert main_text(page) == "\n".join(["Flood", long, first, second])
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
