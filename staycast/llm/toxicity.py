@@ -8,6 +8,7 @@ drives this estimate below zero is overfitting, and is then stepped back.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 
 from staycast.functions.columns import quoted
 from staycast.llm.support.arrays import distinct, find, lists, offsets_of, owners
-from staycast.llm.support.frames import annotate, share, store_measured, sum_over, text_of
+from staycast.llm.support.frames import annotate, share, store_measured, text_of
 from staycast.llm.support.words import Words, chunks, folded_words
 from staycast.sources.folders import Folder
 
-MAX_CANDIDATES = 200_000
 STEM_LETTERS = 5
 MIN_POSITIVES_PER_WORD = 2
 MIN_EVIDENCE = 2.0
@@ -165,27 +165,33 @@ def _telling_words(
     toxic: DataFrame, n_toxic: int, texts: DataFrame, prior: float, limit: int
 ) -> tuple[np.ndarray, int]:
     """The words that are in clearly more positives than chance explains, and the corpus's size."""
-    hashed = annotate(toxic, "text", lambda part: [_word_sets(part)], "words array<long>")
-    counts = hashed.select(F.explode("words").alias("word")).groupBy("word").count()
-    counts = counts.where(F.col("count") >= min(MIN_POSITIVES_PER_WORD, n_toxic))
-    candidates = counts.orderBy(F.desc("count"), "word").limit(MAX_CANDIDATES).toArrow()
-    words, seen = candidates["word"].to_numpy(), candidates["count"].to_numpy()
-    if not len(words):
-        return words, 0
-    shared = share(texts.sparkSession, words)
-
-    def documents_per_word(batch: pa.RecordBatch) -> np.ndarray:
-        known, column = shared.value, batch["text"]
-        found = (_features(column[chunk], known).flatten().to_numpy() for chunk in chunks(column))
-        return np.append(sum(np.bincount(part, minlength=len(known)) for part in found), len(batch))
-
-    totals = sum_over(texts.select("text"), documents_per_word)
-    expected = totals[:-1] / totals[-1] * n_toxic
+    if not n_toxic:
+        return np.zeros(0, np.int64), 0
+    n_docs, seen = texts.count(), F.col("seen")
+    candidates = _texts_per_word(toxic, "seen").where(seen >= min(MIN_POSITIVES_PER_WORD, n_toxic))
+    expected = F.col("overall") / n_docs * n_toxic
     # A word that only toxic texts use is 1 / prior times as frequent in them. More is chance.
-    lift = np.clip(seen / expected, 1, 1 / max(prior, 1e-9))
-    evidence = seen * np.log(lift) - expected * (lift - 1)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return words[best[evidence[best] >= MIN_EVIDENCE]], int(totals[-1])
+    lift = F.least(F.greatest(seen / expected, F.lit(1.0)), F.lit(1 / max(prior, 1e-9)))
+    evidence = seen * F.log(lift) - expected * (lift - 1)
+    counts = candidates.join(_texts_per_word(texts, "overall"), "word")
+    best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), seen.desc(), "word")
+    return best.limit(limit).toArrow()["word"].to_numpy(), n_docs
+
+
+def _texts_per_word(texts: DataFrame, name: str) -> DataFrame:
+    """The hash of every word and stem, ``word``, and under ``name`` how many texts have it."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                words = folded_words(batch["text"][chunk])
+                forms = _forms(words)
+                known = distinct(np.concatenate(forms))
+                found = _present(words, forms, known).flatten().to_numpy()
+                yield pa.record_batch({"word": known, "texts": np.bincount(found)})
+
+    tallies = texts.select("text").mapInArrow(tally, "word long, texts long")
+    return tallies.groupBy("word").agg(F.sum("texts").alias(name))
 
 
 def _count_examples(texts: DataFrame, words: np.ndarray, *by: Column) -> DataFrame:
@@ -193,14 +199,6 @@ def _count_examples(texts: DataFrame, words: np.ndarray, *by: Column) -> DataFra
     return found.groupBy(*by, "features").count().withColumn("lot", F.xxhash64("features"))
 
 
-def _word_sets(texts: pa.Array) -> pa.Array:
-    words = folded_words(texts)
-    forms = _forms(words)
-    known = distinct(np.concatenate(forms))
-    features = _present(words, forms, known)
-    return pa.ListArray.from_arrays(features.offsets, known[features.values.to_numpy()])
-
-
 def _features(texts: pa.Array, known: np.ndarray) -> pa.Array:
     words = folded_words(texts)
     return _present(words, _forms(words), known)

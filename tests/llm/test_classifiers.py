@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staycast.llm import language, toxicity
@@ -27,6 +28,15 @@ def test_toxicity_is_learned_from_a_third_of_the_toxic_texts(spark, monkeypatch)
     assert 0 <= min(scores) == scores[len(toxic)] == scores[len(toxic) + 1]
 
 
+def test_a_rare_insult_is_found_among_many_more_frequent_words(spark):
+    common = " ".join(f"w{number}" for number in range(200_000))
+    texts = [f"{common} {at} {INSULTS[0] * (at < 2)}" for at in range(3)]
+    docs = documents(spark, texts + [common] * 9 + ["harmless"] * 30)
+    model = fit_toxicity(docs, docs.where("doc_id < 3"), prior=3 / 42)
+    (features,) = toxicity._features(pa.array([INSULTS[0]]), model.words).to_pylist()
+    assert features == [0, 1]
+
+
 def test_without_confirmed_examples_every_text_scores_the_prior(spark):
     docs = documents(spark, ["a b", None])
     scored = fit_toxicity(docs, docs.limit(0), prior=0.2).score(docs)
