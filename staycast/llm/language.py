@@ -80,21 +80,24 @@ def fit_languages(
     """Learn from at most ``max_rows`` labelled texts, an equal share for each language.
 
     Rows with a null language or without a letter are ignored, and equal rows count once. The sample
-    and the landmarks are chosen by a hash of the text. Every language needs a landmark, so only the
-    ``landmarks`` most frequent languages are learned.
+    and the landmarks are chosen by a hash of the text. Every language is learned: where there are
+    more than ``landmarks``, each gets one landmark, and more than ``max_rows`` are a ValueError.
+    The model has a weight per language and landmark n-gram, and must fit in one process.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(quoted(lang_col)).cast("string"), text_of(text_col))
     rows = rows.toDF("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     rows = rows.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = rows.groupBy("lang").agg(F.count_distinct("lot").alias("size"))
-    sizes = sizes.orderBy(F.desc("size"), "lang").limit(min(landmarks, max_rows)).collect()
+    sizes = sizes.orderBy(F.desc("size"), "lang").limit(max_rows + 1).collect()
+    if len(sizes) > max_rows:
+        raise ValueError(f"Every language needs a row, but there are more than max_rows={max_rows}")
     if not sizes:
         return LanguageModel((), max_length, np.zeros(0, int), np.zeros((0, 0)))
 
     with Folder.temporary(spark, "languages") as work:
         sample = store(_sample(rows, sizes, max_rows // len(sizes)), work)
-        chosen = sample.where(F.col("place") <= landmarks // len(sizes))
+        chosen = sample.where(F.col("place") <= max(1, landmarks // len(sizes)))
         basis = _Landmarks(_collect_spectra(chosen, max_length), max_length)
         shared, classes = share(spark, basis), len(sizes)
 

@@ -69,6 +69,17 @@ def test_languages_of_unseen_texts_are_told_apart(spark, monkeypatch):
     assert [row.lang_score for row in rows[9:]] == [0, 0, 0, 0]
 
 
+def test_more_languages_than_landmarks_are_all_learned(spark):
+    # Made up for the test: each language has three letters of its own.
+    letters = ["".join(chr(0x4E00 + 3 * lang + at) for at in range(3)) for lang in range(300)]
+    langs = [f"lang{number}" for number in range(300)]
+    docs = documents(spark, letters, lang=langs)
+    unseen = documents(spark, [own[::-1] for own in letters])
+    assert [row.lang_pred for row in in_order(fit_languages(docs).predict(unseen))] == langs
+    with pytest.raises(ValueError, match="max_rows"):
+        fit_languages(docs, max_rows=299)
+
+
 def test_with_all_texts_as_landmarks_it_is_plain_kernel_ridge_regression(spark):
     rng = random.Random(15)
     langs = ["aa"] * 6 + ["bb"] * 5
