@@ -26,6 +26,8 @@ BLOCKS_AT_ONCE = 8
 MAX_BLOCKS_PER_TASK = 8
 # No task, nor the process that runs the job, adds up more than this many bytes of partial sums.
 MAX_SUM_BYTES = 32 * 2**20
+# So few partial sums are not worth a shuffle. More are added up before they leave the executors.
+MAX_SUMS_COLLECTED = 8
 
 _PACKED = "block int, dense binary, hot binary, labels binary"
 _VECTOR = StructType().add("vector", BinaryType())
@@ -84,16 +86,20 @@ class Blocks:
         self._packed.unpersist()
 
     def add_up(self, compute: Callable[[Block], np.ndarray], length: int) -> np.ndarray:
-        """Add up a vector of doubles over all blocks: within each task first, then in a tree."""
+        """Add up a vector of doubles over all blocks: within each task first, then in a tree.
+
+        Partial sums are added in the order of their tasks, so that every run rounds alike.
+        """
 
         def first_level(batches):
             return _add_up(map(compute, _unpack(batches)))
 
         sums, n_sums = self._packed.mapInArrow(first_level, _VECTOR), self._n_tasks
         fan_in = max(MAX_SUM_BYTES // (8 * length), 2)
-        while n_sums > fan_in:
+        while n_sums > min(fan_in, MAX_SUMS_COLLECTED):
             n_sums = math.ceil(n_sums / fan_in)
-            sums = sums.repartition(n_sums).mapInArrow(_add_up_sums, _VECTOR)
+            dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_sums, "task")
+            sums = dealt.sortWithinPartitions("task").mapInArrow(_add_up_sums, _VECTOR)
         return sum((np.frombuffer(row.vector) for row in sums.collect()), np.zeros(length))
 
     def to_rows(

@@ -70,6 +70,31 @@ def test_lost_blocks_are_rebuilt_exactly(spark, data, as_if_large):
     assert cached.to_vector().tolist() == rebuilt.to_vector().tolist()
 
 
+def collected_bytes(frame_type: type, monkeypatch) -> list[int]:
+    """A list that gains the size of every partial sum that is collected from now on."""
+    sizes, collect = [], frame_type.collect
+
+    def noting(frame):
+        rows = collect(frame)
+        sizes.extend(len(row.vector) for row in rows if frame.columns == ["vector"])
+        return rows
+
+    monkeypatch.setattr(frame_type, "collect", noting)
+    return sizes
+
+
+def test_many_tasks_hand_back_one_sum_added_in_their_order(data, setting, monkeypatch):
+    def addend(number: int) -> np.ndarray:
+        return np.random.default_rng(number).normal(size=100)
+
+    setting("spark.sql.shuffle.partitions", "12")
+    sizes = collected_bytes(type(data.split.rows), monkeypatch)
+    with data.blocks(count=12) as blocks:
+        total = blocks.add_up(lambda block: addend(block.number), 100)
+    assert sizes == [total.nbytes]
+    assert total.tolist() == sum(map(addend, range(12))).tolist()
+
+
 def test_validation_over_many_ranges_agrees_with_brute_force(data, as_if_large):
     network, rows = Network.fresh(data.features.width, 0), collected(data, "val")
     logits, labels = forward(network.tensors, rows["vector"]), rows["label"]
