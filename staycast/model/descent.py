@@ -1,14 +1,27 @@
-"""Mini-batch updates on one block of rows: the share of an epoch that a Spark task does."""
+"""Mini-batch updates on one block of rows: the share of an epoch that a Spark task does.
+
+A batch is so small that allocating arrays and converting scalars would cost as much as its
+arithmetic. The steps of a block therefore all work in place, in arrays that are set up once.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import pairwise, starmap
 
 import numpy as np
 
-from staycast.model.network import NORM_AFTER, NORM_EPSILON, NORM_MOMENTUM, Inputs, Network
+from staycast.model.network import (
+    LAYER_WIDTHS,
+    NORM_AFTER,
+    NORM_EPSILON,
+    NORM_MOMENTUM,
+    Inputs,
+    Network,
+)
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 BETA_1, BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-8
@@ -18,6 +31,8 @@ BETA_1, BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-8
 NEGLIGIBLE_WEIGHT, NEGLIGIBLE_MOMENT, FLUSH_EVERY = 1e-12, 1e-30, 32
 
 BATCHES_EXPANDED_AT_ONCE = 16
+ROWS_MASKED_AT_ONCE = 1024
+CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -70,18 +85,21 @@ def descend(
     rng: np.random.Generator,
 ) -> tuple[Learner, float]:
     """Visit every row once, in random order. Returns the new state and the summed row losses."""
-    network = Network(learner.network.input_dim, learner.network.values.copy())
-    gradient = Network(network.input_dim)
-    weights, slope = network.values[: network.n_trained], gradient.values[: network.n_trained]
-    moments, steps, loss = learner.moments.copy(), learner.steps, 0.0
-    for *batch, slots in batches(inputs, labels, network.input_dim, rule.batch_size, rng):
-        loss += batch_gradient(network, gradient, *batch, pos_weight, rule.dropout, rng, slots)
-        steps += 1
-        _adam_step(weights, slope, moments, steps, rule)
-        if steps % FLUSH_EVERY == 0:
+    width, start = learner.network.input_dim, learner.network.values
+    network = Network(width, _zeros(start.dtype, len(start)))
+    network.values[:] = start
+    gradient = Network(width, _zeros(start.dtype, len(start)))
+    adam, loss = _Adam(network, gradient, learner, rule), 0.0
+    masks = _Masks(rule.dropout, rng, len(labels))
+    pass_for = cache(partial(_Pass, network, gradient, pos_weight, masks))
+    for features, targets, slots in batches(inputs, labels, width, rule.batch_size, rng):
+        loss += pass_for(len(targets)).run(features, targets, slots)
+        adam.step()
+        if adam.steps % FLUSH_EVERY == 0:
             network.values[np.abs(network.values) < NEGLIGIBLE_WEIGHT] = 0
-            moments[np.abs(moments) < NEGLIGIBLE_MOMENT] = 0
-    return Learner(network, moments, steps), loss
+            for moment in adam.moments:
+                moment[np.abs(moment) < NEGLIGIBLE_MOMENT] = 0
+    return Learner(network, np.stack(adam.moments), adam.steps), loss
 
 
 def batches(
@@ -117,82 +135,187 @@ def batch_gradient(
     As in any training pass, the norms use the batch's own statistics and update the running ones.
     ``features`` has a column for each of ``slots``; all other slots are zero.
     """
-    n, dtype = len(features), features.dtype
-    ones = np.ones(n, dtype)
-    signal, trail = features, []
-    for dense in ("dense1", "dense2", "dense3"):
-        weight, bias = network.layer(dense)
-        weight = weight[:, slots] if signal is features else weight
-        out, normal, stretch = signal @ weight.T, None, None
-        out += bias
-        if norm := NORM_AFTER.get(dense):
-            gain, shift = network.layer(norm)
-            normal, spread = _normalize(out, ones, *network.running(norm))
-            out, stretch = normal * gain, gain / spread
-            out += shift
-            gate = ((out > 0) & _kept(out.shape, dropout, rng)) * dtype.type(1 / (1 - dropout))
-        else:
-            gate = (out > 0).astype(dtype)
-        trail.append((dense, signal, gate, normal, stretch))
-        out *= gate
-        signal = out
-
-    weight, bias = network.layer("dense4")
-    sign = 1.0 - 2.0 * labels
-    miss = sign * (signal @ weight[0] + bias)
-    row_weight, row_loss = np.where(labels, pos_weight, 1.0), np.logaddexp(0, miss)
-    delta = (row_weight * sign * np.exp(miss - row_loss) / n).astype(dtype)[:, None]
-    trail.append(("dense4", signal, 1, None, None))
-
-    for dense, signal, gate, normal, stretch in reversed(trail):
-        delta *= gate
-        if norm := NORM_AFTER.get(dense):
-            gain_slope, shift_slope = gradient.layer(norm)
-            np.dot(ones, delta * normal, out=gain_slope)
-            np.dot(ones, delta, out=shift_slope)
-            delta -= normal * (gain_slope / n) + shift_slope / n
-            delta *= stretch
-        weight_slope, bias_slope = gradient.layer(dense)
-        if signal.shape[1] == weight_slope.shape[1]:
-            np.matmul(delta.T, signal, out=weight_slope)
+    masks = _Masks(dropout, rng, len(labels))
+    return _Pass(network, gradient, pos_weight, masks, len(labels)).run(features, labels, slots)
+
+
+class _Masks:
+    """The dropout masks of so many rows, drawn for many batches at once."""
+
+    def __init__(self, dropout: float, rng: np.random.Generator, n_rows: int):
+        self.dropout, self.rng, self.rows_left = dropout, rng, n_rows
+        self.drawn = np.zeros(0, bool)
+
+    def take(self, n_units: int) -> np.ndarray:
+        """Which of the next units are kept."""
+        while len(self.drawn) < n_units:
+            n_rows = min(self.rows_left, ROWS_MASKED_AT_ONCE)
+            self.rows_left -= n_rows
+            # Sixteen random bits per unit are ample and cheaper than a float each.
+            n_words = n_rows * sum(LAYER_WIDTHS[dense] for dense in NORM_AFTER) // 4
+            bits = self.rng.bit_generator.random_raw(n_words).view(np.uint16)
+            self.drawn = np.concatenate([self.drawn, bits >= round(self.dropout * 2**16)])
+        kept, self.drawn = self.drawn[:n_units], self.drawn[n_units:]
+        return kept
+
+
+class _Pass:
+    """The forward and backward pass for batches of ``n`` rows."""
+
+    def __init__(
+        self, network: Network, gradient: Network, pos_weight: float, masks: _Masks, n: int
+    ):
+        dtype = network.values.dtype
+        # The batch's statistics lie like the running ones, so that all are updated together.
+        observed = Network(network.input_dim, np.zeros_like(network.values))
+        unbias = Network(network.input_dim, np.ones_like(network.values))
+        for norm in NORM_AFTER.values():
+            unbias.running(norm)[1][:] = n / max(n - 1, 1)
+        self.running, self.observed, self.unbias = (
+            one.values[network.n_trained :] for one in (network, observed, unbias)
+        )
+        self.dense = [_Dense(network, gradient, name, n) for name in LAYER_WIDTHS]
+        self.norms = [_Norm(network, gradient, observed, name, n) for name in NORM_AFTER.values()]
+        self.gates = [*(_Gate(norm.out, masks) for norm in self.norms), _Gate(self.dense[-2].out)]
+        self.momentum = np.array(NORM_MOMENTUM, dtype)
+        self.by_label = np.array([[1.0, -1.0], [1.0, pos_weight], [1.0, -pos_weight]])
+
+    def run(self, features: np.ndarray, labels: np.ndarray, slots: slice | np.ndarray) -> float:
+        """Do what ``batch_gradient`` describes."""
+        (dense1, dense2, dense3, dense4), (norm1, norm2) = self.dense, self.norms
+        gate1, gate2, gate3 = self.gates
+        first = gate1.forward(norm1.forward(dense1.forward(features, slots)))
+        second = gate2.forward(norm2.forward(dense2.forward(first)))
+        third = gate3.forward(dense3.forward(second))
+        if len(labels) > 1:
+            self.running += self.momentum * (self.observed * self.unbias - self.running)
+
+        sign, row_weight, signed_weight = self.by_label.take(labels, axis=1)
+        miss = sign * (third @ dense4.weight[0] + dense4.bias)
+        row_loss, delta = np.logaddexp(0.0, miss), dense4.out
+        delta[:, 0] = signed_weight * np.exp(miss - row_loss) / len(labels)
+
+        delta = gate3.backward(dense4.backward(delta, third))
+        delta = norm2.backward(gate2.backward(dense3.backward(delta, second)))
+        delta = norm1.backward(gate1.backward(dense2.backward(delta, first)))
+        dense1.write_slopes(delta, features, slots)
+        return float(row_weight.dot(row_loss))
+
+
+class _Dense:
+    """A dense layer. On the way back, its input is overwritten by the input's slope."""
+
+    def __init__(self, network: Network, gradient: Network, name: str, n: int):
+        self.weight, self.bias = network.layer(name)
+        self.weight_slope, self.bias_slope = gradient.layer(name)
+        self.out = _zeros(self.bias.dtype, n, len(self.bias))
+        self.ones = np.ones(n, self.bias.dtype)
+
+    def forward(self, signal: np.ndarray, slots: slice | np.ndarray = slice(None)) -> np.ndarray:
+        np.matmul(signal, self.weight[:, slots].T, self.out)
+        return np.add(self.out, self.bias, self.out)
+
+    def write_slopes(
+        self, delta: np.ndarray, signal: np.ndarray, slots: slice | np.ndarray = slice(None)
+    ) -> None:
+        if signal.shape[1] == self.weight.shape[1]:
+            np.matmul(delta.T, signal, self.weight_slope)
         else:
-            weight_slope[:] = 0
-            weight_slope[:, slots] = delta.T @ signal
-        np.dot(ones, delta, out=bias_slope)
-        if signal is not features:
-            delta = np.dot(delta, network.layer(dense)[0])
-    return float(row_weight @ row_loss)
-
-
-def _normalize(
-    values: np.ndarray, ones: np.ndarray, running_mean: np.ndarray, running_var: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Standardize a batch in place. The running variance gets the unbiased estimate."""
-    n = len(values)
-    mean = ones @ values / n
-    values -= mean
-    variance = ones @ np.square(values) / n
-    if n > 1:
-        running_mean += NORM_MOMENTUM * (mean - running_mean)
-        running_var += NORM_MOMENTUM * (variance * (n / (n - 1)) - running_var)
-    spread = np.sqrt(variance + NORM_EPSILON)
-    values /= spread
-    return values, spread
-
-
-def _kept(shape: tuple[int, int], dropout: float, rng: np.random.Generator) -> np.ndarray:
-    """A dropout mask. Sixteen random bits per unit are ample and cheaper than a float each."""
-    bits = rng.bit_generator.random_raw(shape[0] * shape[1] // 4).view(np.uint16)
-    return bits.reshape(shape) >= round(dropout * 2**16)
-
-
-def _adam_step(
-    weights: np.ndarray, slope: np.ndarray, moments: np.ndarray, step: int, rule: UpdateRule
-) -> None:
-    mean, square = moments
-    slope += rule.weight_decay * weights
-    mean += (1 - BETA_1) * (slope - mean)
-    square += (1 - BETA_2) * (np.square(slope) - square)
-    unbias = (1 - BETA_2**step) ** 0.5
-    rate = rule.learning_rate * unbias / (1 - BETA_1**step)
-    weights -= rate * mean / (np.sqrt(square) + ADAM_EPSILON * unbias)
+            self.weight_slope[:] = 0
+            self.weight_slope[:, slots] = delta.T @ signal
+        self.ones.dot(delta, self.bias_slope)
+
+    def backward(self, delta: np.ndarray, signal: np.ndarray) -> np.ndarray:
+        self.write_slopes(delta, signal)
+        return delta.dot(self.weight, signal)
+
+
+class _Norm:
+    """A batch norm, which leaves the batch's mean and variance in ``observed``."""
+
+    def __init__(self, network: Network, gradient: Network, observed: Network, name: str, n: int):
+        self.gain, self.shift = network.layer(name)
+        self.gain_slope, self.shift_slope = gradient.layer(name)
+        self.mean, self.variance = observed.running(name)
+        dtype = self.gain.dtype
+        self.out, self.spare = _zeros(dtype, 2, n, len(self.gain))
+        self.ones = np.ones(n, dtype)
+        self.n, self.epsilon = np.array(n, dtype), np.array(NORM_EPSILON, dtype)
+        self.normal = self.stretch = None
+
+    def forward(self, values: np.ndarray) -> np.ndarray:
+        values -= np.divide(self.ones.dot(values), self.n, self.mean)
+        np.divide(self.ones.dot(np.multiply(values, values, self.out)), self.n, self.variance)
+        spread = np.sqrt(self.variance + self.epsilon)
+        values /= spread
+        self.normal, self.stretch = values, self.gain / spread
+        return np.add(np.multiply(values, self.gain, self.out), self.shift, self.out)
+
+    def backward(self, delta: np.ndarray) -> np.ndarray:
+        normal = self.normal
+        self.ones.dot(np.multiply(delta, normal, self.spare), self.gain_slope)
+        self.ones.dot(delta, self.shift_slope)
+        normal *= self.gain_slope / self.n
+        normal += self.shift_slope / self.n
+        delta -= normal
+        delta *= self.stretch
+        return delta
+
+
+class _Gate:
+    """A ReLU, with dropout if it has masks."""
+
+    def __init__(self, like: np.ndarray, masks: _Masks | None = None):
+        self.factors, self.is_open = _zeros(like.dtype, *like.shape), _zeros(bool, *like.shape)
+        self.masks, self.zero = masks, np.array(0, like.dtype)
+        self.scale = np.array(1 / (1 - masks.dropout) if masks else 1, like.dtype)
+
+    def forward(self, values: np.ndarray) -> np.ndarray:
+        is_open = np.greater(values, self.zero, self.is_open)
+        if self.masks:
+            is_open &= self.masks.take(values.size).reshape(values.shape)
+        # NumPy turns bytes into floats faster than it does booleans.
+        self.factors[...] = is_open.view(np.uint8)
+        if self.masks:
+            self.factors *= self.scale
+        return np.multiply(values, self.factors, values)
+
+    def backward(self, delta: np.ndarray) -> np.ndarray:
+        return np.multiply(delta, self.factors, delta)
+
+
+class _Adam:
+    """Adam with weight decay, going on from a learner's moments. A step uses up the gradient."""
+
+    def __init__(self, network: Network, gradient: Network, learner: Learner, rule: UpdateRule):
+        dtype, size = network.values.dtype, network.n_trained
+        self.weights, self.slope = network.values[:size], gradient.values[:size]
+        self.spare, *self.moments = (_zeros(dtype, size) for _ in range(3))
+        for moment, start in zip(self.moments, learner.moments):
+            moment[:] = start
+        self.steps, self.learning_rate = learner.steps, rule.learning_rate
+        self.decay, self.mean_share, self.square_share = (
+            np.array(value, dtype) for value in (rule.weight_decay, 1 - BETA_1, 1 - BETA_2)
+        )
+
+    def step(self) -> None:
+        (mean, square), slope, spare = self.moments, self.slope, self.spare
+        self.steps += 1
+        slope += np.multiply(self.weights, self.decay, spare)
+        mean += np.multiply(np.subtract(slope, mean, spare), self.mean_share, spare)
+        slope *= slope
+        slope -= square
+        slope *= self.square_share
+        square += slope
+        unbias = (1 - BETA_2**self.steps) ** 0.5
+        rate = self.learning_rate * unbias / (1 - BETA_1**self.steps)
+        np.add(np.sqrt(square, spare), ADAM_EPSILON * unbias, spare)
+        self.weights -= np.divide(np.multiply(mean, rate, slope), spare, slope)
+
+
+def _zeros(dtype: np.dtype | type, *shape: int) -> np.ndarray:
+    """Zeros that start at a cache line, so that no vector instruction straddles two of them."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    space = np.zeros(size + CACHE_LINE_BYTES, np.uint8)
+    start = -space.ctypes.data % CACHE_LINE_BYTES
+    return space[start : start + size].view(dtype).reshape(shape)

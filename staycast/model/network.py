@@ -50,11 +50,14 @@ class Inputs:
 
     def matrix(self, rows: slice | np.ndarray, width: int, dtype: type = np.float32) -> np.ndarray:
         """The full feature vectors of some of the rows."""
-        dense, hot = self.dense[rows], self.hot[rows]
-        # The spare last column takes the ones that are written to slot -1.
+        dense, hot = (
+            part[rows] if isinstance(rows, slice) else part.take(rows, axis=0)
+            for part in (self.dense, self.hot)
+        )
+        # A one for slot -1 lands in the spare last column, of the row before or of the last row.
         full = np.zeros((len(dense), width + 1), dtype)
         full[:, : dense.shape[1]] = dense
-        full[np.arange(len(dense))[:, None], hot] = 1
+        full.reshape(-1)[(np.arange(0, full.size, width + 1)[:, None] + hot).ravel()] = 1
         return full[:, :width]
 
     def occupied(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, slice | np.ndarray]:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -81,6 +83,29 @@ def test_no_batch_is_left_with_one_row(rows, sizes):
     assert sorted(np.concatenate(dealt)) == list(range(rows))
 
 
+def test_a_step_allocates_no_array_as_large_as_the_weights(monkeypatch):
+    start, peaks = Learner.of(Network.fresh(400, 0)), []
+
+    def watched(*args):
+        for batch in batches(*args):
+            tracemalloc.start()
+            yield batch
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    monkeypatch.setattr("staycast.model.descent.batches", watched)
+    descend(start, *some_rows(640), UpdateRule(), 2.0, rng())
+    assert len(peaks) == 10 and max(peaks[1:]) < start.network.values.nbytes / 2
+
+
+def test_masks_are_the_same_however_many_are_drawn_at_once(monkeypatch):
+    start, rows = Learner.of(Network.fresh(WIDTH, 0)), some_rows(1025)
+    at_once, _ = descend(start, *rows, UpdateRule(), 2.0, rng())
+    monkeypatch.setattr("staycast.model.descent.ROWS_MASKED_AT_ONCE", 7)
+    piecemeal, _ = descend(start, *rows, UpdateRule(), 2.0, rng())
+    assert piecemeal.to_vector().tolist() == at_once.to_vector().tolist()
+
+
 def test_it_learns_what_no_linear_model_can():
     inputs, labels = some_rows(6000)
     train = Inputs(inputs.dense[:5000], inputs.hot[:5000])
