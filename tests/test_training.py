@@ -21,6 +21,7 @@ from staycast.model.stages import FeatureEncoder, NetworkClassifier
 from staycast.model.training import Settings, learning_rate_after
 from staycast.model.validation import Evaluation, evaluate, evaluate_variants
 from staycast.operators.splits import DRAW
+from staycast.plans.experiments import search_settings
 from tests.brute_force import forward, pairwise_auc
 
 
@@ -95,6 +96,15 @@ def test_many_tasks_hand_back_one_sum_added_in_their_order(data, setting, monkey
     assert total.tolist() == sum(map(addend, range(12))).tolist()
 
 
+def test_a_search_collects_one_state_per_trial_and_epoch(
+    spark, export, output, setting, monkeypatch
+):
+    setting("spark.sql.shuffle.partitions", "9")
+    sizes = collected_bytes(type(export), monkeypatch)
+    search_settings(spark, export, output.path, [0.001], [0.1, 0.3], Settings(epochs=1, blocks=9))
+    assert len(sizes) == 2
+
+
 def test_validation_over_many_ranges_agrees_with_brute_force(data, as_if_large):
     network, rows = Network.fresh(data.features.width, 0), collected(data, "val")
     logits, labels = forward(network.tensors, rows["vector"]), rows["label"]
