@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.support.arrays import (
+    CACHED_VALUES,
     as_key,
     find,
+    find_hashes,
     hash_order,
     lists,
+    members,
     number_groups,
-    number_hashes,
     offsets_of,
     owners,
+    ranges,
     run_starts,
+    run_sums,
+    runs_of,
     scramble,
+    sort_hashes,
 )
 from staycast.llm.support.cells import (
     Mail,
@@ -124,28 +130,58 @@ class Chunk:
     def sequences(self, longest: int) -> Iterator[np.ndarray]:
         """For each length, the hash of the sequence that ends at each token, or -1 if none fits."""
         starts = offsets_of(self.lengths)[:-1]
-        keys = words = self.hashes[self.ids]
+        keys = words = self.hashes.take(self.ids)
         for before in range(longest):
             if before:
-                # Scrambling leaves 0 as it is, and that is the begin token's hash.
-                keys = words ^ as_key(scramble(np.roll(keys, 1) + 1))
+                shorter, keys = keys, np.empty_like(keys)
+                _extend(shorter[:-1], words[1:], keys[1:])
                 for place in range(before):
                     keys[starts[self.lengths > place] + place] = -1
             yield keys
 
+    def tally(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending hashes of the distinct sequences of a length, and their training counts."""
+        if length == 1:
+            keys, order = sort_hashes(self.hashes)
+            seen = np.bincount(self.ids[self.learns], minlength=len(keys))[order]
+        else:
+            *_, keys = self.sequences(length)
+            n_fitting, marked = np.count_nonzero(keys >= 0), keys.view(np.uint64)
+            marked <<= 1
+            marked |= self.learns
+            marked.sort()
+            # Where no sequence fits all bits were set, so those places have come last.
+            marked, keys = marked[:n_fitting], keys[:n_fitting]
+            seen = marked.astype(np.uint8) & 1
+            marked >>= 1
+        starts = np.flatnonzero(run_starts(keys))
+        return keys.take(starts), run_sums(seen, starts)
+
     def longest_states(self, found: pa.Table, max_context: int) -> np.ndarray:
         """The state that predicts each token, given ``_find_states``'s cells; 0 is the root."""
-        after = np.zeros(len(self.ids), np.int64)
+        longest = np.zeros(len(self.ids), np.int64)
         if len(found):
             _, contexts, states = received(found)
-            places = np.arange(len(after))
+            contexts, order = sort_hashes(contexts)
+            states = np.append(states[order], 0)
+            longest[1:] = states[find_hashes(contexts, self.hashes)].take(self.ids[:-1])
+            longest[~self.predicted] = 0
+            places = np.flatnonzero(longest[1:])
             # Every suffix of a retained context is retained, so a miss ends a token's search.
-            for keys in self.sequences(max_context):
-                index = find(contexts, keys[places])
+            for keys in islice(self.sequences(max_context), 1, None):
+                index = find_hashes(contexts, keys.take(places))
                 hits = np.flatnonzero(index >= 0)
                 places = places[hits]
-                after[places] = states[index[hits]]
-        return np.roll(after, 1) * self.predicted
+                longest[1:][places] = states[index[hits]]
+        return longest
+
+
+def _extend(keys: np.ndarray, words: np.ndarray, out: np.ndarray) -> None:
+    """Write the hashes of sequences that are each followed by one more word."""
+    for start in range(0, len(keys), CACHED_VALUES):
+        part = slice(start, start + CACHED_VALUES)
+        # Scrambling leaves 0 as it is, and that is the begin token's hash.
+        np.bitwise_xor(words[part], as_key(scramble(keys[part] + 1)), out=out[part])
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,35 +210,39 @@ def _count_sequences(
     """Cells that tell each chunk the training counts of its distinct sequences, in order of hash.
 
     A count under ``min_count`` reads as 0. Every other sequence is assigned to one of its chunks.
-    Each shard also notes, under a negative number, which chunks hold its frequent contexts.
+    Each shard also leaves two notes under a negative number: each frequent context once, with the
+    number of chunks that hold it, and, from that negative number, those chunks context by context.
     """
 
     def ask(source: int, cell: bytes) -> Iterator[Mail]:
-        chunk = Chunk(cell)
-        *_, keys = chunk.sequences(length)
-        fits = keys >= 0
-        marked = np.sort(keys[fits].view(np.uint64) << 1 | chunk.learns[fits])
-        keys, learns = as_key(marked), (marked & 1).view(np.int64)
-        firsts = np.flatnonzero(run_starts(keys))
-        keys, seen = keys[firsts], np.add.reduceat(learns, firsts)
+        keys, seen = Chunk(cell).tally(length)
         yield Mail(source, shard_of(keys, shards), [keys, seen])
 
     def answer(shard: int, sources, keys, counts) -> Iterator[Mail]:
-        order = hash_order(keys)
-        starts = np.flatnonzero(run_starts(keys[order]))
-        sums, sizes = np.add.reduceat(counts[order], starts), np.diff(starts, append=len(keys))
-        kept = sums >= min_count
-        frequent = order[np.repeat(kept, sizes)]
-        totals, assigned = np.zeros_like(keys), np.zeros(len(keys), np.uint8)
-        totals[frequent] = np.repeat(sums[kept], sizes[kept])
-        assigned[order[starts[kept]]] = 1
+        ordered, order = sort_hashes(keys)
+        starts, sizes = runs_of(ordered)
+        sums = run_sums(counts.take(order), starts)
+        kept = np.flatnonzero(sums >= min_count)
+        starts, sizes = starts[kept], sizes[kept]
+        rows, assigned = order.take(ranges(starts, sizes)), np.zeros(len(keys), np.uint8)
+        totals = _spread(sums[kept], sizes, rows, len(keys))
+        assigned[order[starts]] = 1
         yield Mail(shard, sources, [totals, assigned])
         if are_contexts:
-            yield Mail(shard, -1 - shard, [sources[totals > 0], keys[totals > 0]])
+            holders = sources.take(rows)
+            yield Mail(shard, -1 - shard, [ordered[starts], sizes])
+            yield Mail(-1 - shard, -1 - shard, [holders, np.zeros(len(holders), np.uint8)])
 
     return relay(send(tokens, ask, shards), answer, shards)
 
 
+def _spread(counts: np.ndarray, sizes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Give each run of ``rows`` its count and all other rows 0, in the narrowest signed type."""
+    spread = np.zeros(n_rows, np.min_scalar_type(-counts.max(initial=0) - 1))
+    spread[rows] = np.repeat(counts.astype(spread.dtype), sizes)
+    return spread
+
+
 def _retained_contexts(
     tokens: DataFrame, counts: list[DataFrame], n_train: int, min_divergence: float
 ) -> DataFrame:
@@ -244,51 +284,71 @@ def _divergence_terms(
     Where a sequence occurs, so do its context and the suffixes of both. The chunk thus knows all
     four counts of a term, and no task has to gather the next words of a frequent context.
     """
-    keys, counts = list(chunk.sequences(max_context + 1)), [np.full(len(chunk.ids), n_train)]
-    for depth, level in enumerate(keys):
-        places = np.flatnonzero(level >= 0)
-        if not len(places):
+    keys = list(chunk.sequences(max_context + 1))
+    of_word = received(_topic(replies, 0))[1][number_groups(chunk.hashes)[0]]
+    counts = [np.broadcast_to(n_train, len(chunk.ids)), of_word.take(chunk.ids)]
+    for depth, level in enumerate(keys[1:], 1):
+        ordered, order = sort_hashes(level)
+        # The first run is that of the places where no sequence fits, such as a begin token.
+        firsts, sizes = (runs[1:] for runs in runs_of(ordered))
+        if not len(firsts):
             return
         _, totals, assigned = received(_topic(replies, depth))
-        numbers, firsts = number_hashes(level[places])
-        counts.append(np.zeros_like(level))
-        counts[-1][places] = totals[numbers]
-        ends = places[firsts[assigned > 0]]
-        if depth and len(ends):
-            ends = ends[hash_order(keys[depth - 1][ends - 1])]
-            starts = np.flatnonzero(run_starts(keys[depth - 1][ends - 1]))
+        frequent = np.flatnonzero(totals > 0)
+        places = order.take(ranges(firsts[frequent], sizes[frequent]))
+        counts.append(_spread(totals[frequent], sizes[frequent], places, len(level)))
+        ends = order[firsts[assigned > 0]]
+        if len(ends):
+            contexts, by_context = sort_hashes(keys[depth - 1][ends - 1])
+            ends, starts = ends[by_context], np.flatnonzero(run_starts(contexts))
             here, n_here = counts[-1][ends], counts[-2][ends - 1]
             there, n_there = counts[-2][ends], counts[-3][ends - 1]
             gain = here / n_here * np.log(here / n_here / (there / n_there))
             path = [keys[min(at, depth - 1)][ends[starts] - 1] for at in range(max_context)]
-            sums = (np.add.reduceat(one, starts) for one in (np.ones_like(here), here, there, gain))
-            yield [*path, n_here[starts], n_there[starts], *sums]
+            sums = (run_sums(one, starts) for one in (np.ones_like(here), here, there))
+            yield [*path, n_here[starts], n_there[starts], *sums, np.add.reduceat(gain, starts)]
 
 
 def _find_states(holders: DataFrame, contexts: DataFrame, shards: int) -> DataFrame:
     """Cells that tell each chunk which of its contexts are retained, and their numbers from 1."""
 
     def answer(notes: pa.Table, retained: pa.Table) -> Iterator[Mail]:
-        if len(notes) and len(retained):
-            shard, (_, sources, keys) = -1 - retained["target"][0].as_py(), received(notes)
-            index = find(np.sort(retained["context"].to_numpy()), keys)
-            hit = index >= 0
-            yield Mail(shard, sources[hit], [keys[hit], 1 + shard + shards * index[hit]])
+        if not len(notes) or not len(retained):
+            return
+        shard, kept = -1 - retained["target"][0].as_py(), np.sort(retained["context"].to_numpy())
+        found = []
+        for topic in notes["topic"].unique().to_pylist():
+            senders, values, sizes = received(_topic(notes, topic))
+            n_holders = senders.searchsorted(0)
+            index = find(kept, values[n_holders:])
+            hits = np.flatnonzero(index >= 0)
+            hit, holders = members(offsets_of(sizes[n_holders:]), hits)
+            found.append((values[holders], index[hits[hit]]))
+        sources, index = map(np.concatenate, zip(*found))
+        yield Mail(shard, sources, [kept[index], 1 + shard + shards * index])
 
     shard = F.shiftright(F.shiftright("context", 32) * shards, 31)
     return send_joined(holders, contexts.withColumn("target", -1 - shard), answer, shards)
 
 
+def _in_turns(rows: DataFrame) -> list[DataFrame]:
+    """The rows of the chunks that are due in each turn."""
+    return [rows.where(F.pmod(F.xxhash64("target"), F.lit(TURNS)) == turn) for turn in range(TURNS)]
+
+
 def _per_chunk(
-    texts: DataFrame, replies: DataFrame, read: Callable[..., pa.Table], schema: str, work: Folder
-) -> DataFrame:
-    """Store what a function makes of each chunk and the replies to it."""
+    texts: list[DataFrame],
+    replies: DataFrame,
+    read: Callable[..., pa.Table],
+    schema: str,
+    work: Folder,
+) -> list[DataFrame]:
+    """Store what a function makes of each chunk and the replies to it, turn by turn."""
     parts = []
-    for turn in range(TURNS):
-        due = F.pmod(F.xxhash64("target"), F.lit(TURNS)) == turn
-        left, right = (rows.where(due).groupBy("target") for rows in (texts, replies))
+    for turn in zip(texts, _in_turns(replies), strict=True):
+        left, right = (rows.groupBy("target") for rows in turn)
         parts.append(store(left.cogroup(right).applyInArrow(read, schema), work))
-    return _union(parts)
+    return parts
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -329,7 +389,7 @@ def _count_followers(pairs: DataFrame, tallies: DataFrame, shards: int) -> DataF
 
 def _pair_tokens(
     corpus: DataFrame, states: DataFrame, max_context: int, row_type: str, work: Folder
-) -> DataFrame:
+) -> list[DataFrame]:
     """Each chunk as a ``cell`` that ``_Questions`` reads, with its distinct ``states``."""
 
     def paired(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -352,7 +412,7 @@ def _pair_tokens(
         )
 
     schema = f"target long, cell binary, states binary, rows array<{row_type}>"
-    return _per_chunk(corpus, states, paired, schema, work)
+    return _per_chunk(_in_turns(corpus), states, paired, schema, work)
 
 
 class _Questions:
@@ -362,7 +422,9 @@ class _Questions:
         self.lengths, learns, hashes, self.of_token, self.state, words = unpack(cell)
         self.learns = np.repeat(learns > 0, self.lengths)
         self.word = np.append(np.arange(len(hashes)), words)
-        self.keys = hashes[self.word] ^ as_key(scramble(self.state))
+        self.starts, self.sizes = runs_of(self.state)
+        self.keys = np.repeat(as_key(scramble(self.state[self.starts])), self.sizes)
+        self.keys ^= hashes.take(self.word)
 
 
 def _count_pairs(pairs: DataFrame, turn: int, shards: int) -> DataFrame:
@@ -375,24 +437,29 @@ def _count_pairs(pairs: DataFrame, turn: int, shards: int) -> DataFrame:
         asked = _Questions(cell)
         seen = np.bincount(asked.of_token[asked.learns], minlength=len(asked.keys))
         # The root counts every token, whichever state predicts it.
-        seen[asked.state == 0] = np.bincount(asked.word, seen)
-        due = np.flatnonzero(shard_of(asked.keys, shards) % TURNS == turn)
-        due = due[hash_order(asked.keys[due])]
-        keys = asked.keys[due]
+        seen[: asked.sizes[0]] = np.bincount(asked.word, seen)
+        is_due = np.arange(shards) % TURNS == turn
+        due = np.flatnonzero(is_due.take(shard_of(asked.keys, shards)))
+        keys, order = sort_hashes(asked.keys[due])
+        due = due[order]
         yield Mail(source, shard_of(keys, shards), [keys, seen[due], asked.state[due]])
 
     def answer(shard: int, sources, keys, counts, states) -> Iterator[Mail]:
-        numbers, firsts = number_hashes(keys)
-        totals, blank = np.bincount(numbers, counts).astype(np.int64), np.zeros(len(keys), np.uint8)
+        ordered, order = sort_hashes(keys)
+        starts, sizes = runs_of(ordered)
+        totals, blank = run_sums(counts.take(order), starts), np.zeros(len(keys), np.uint8)
         # Replies travel with tallies, and so take their shape. A constant column costs no space.
-        yield Mail(shard, sources, [blank, blank, totals[numbers]])
-        yield _tallied(-1 - shard, states[firsts], totals, shards)
+        yield Mail(shard, sources, [blank, blank, _spread(totals, sizes, order, len(keys))])
+        yield _tallied(-1 - shard, states[order[starts]], totals, shards)
 
     return relay(send(pairs.select("target", "cell"), ask, shards), answer, shards)
 
 
-def _score(pairs: DataFrame, n_train: int, shards: int, row_type: str, work: Folder) -> DataFrame:
+def _score(
+    parts: list[DataFrame], n_train: int, shards: int, row_type: str, work: Folder
+) -> DataFrame:
     """Score each chunk's texts from the counts of its pairs and of its states."""
+    pairs = _union(parts)
     turns = [store(_count_pairs(pairs, turn, shards), work) for turn in range(TURNS)]
     answers = _union(turns)
     followers = store(_count_followers(pairs, answers.where("target < 0"), shards), work)
@@ -402,9 +469,10 @@ def _score(pairs: DataFrame, n_train: int, shards: int, row_type: str, work: Fol
         seen = np.empty_like(asked.keys)
         seen[hash_order(asked.keys)] = received(_topic(replies, 0))[-1]
         _, states, kinds, totals = received(_topic(replies, 1))
-        index = find(states, asked.state)
-        kinds, totals = kinds[index], totals[index]
-        base = (seen[asked.word] + PSEUDO_COUNT) / (n_train + PSEUDO_COUNT * (kinds[0] + 1))
+        index = find(states, asked.state[asked.starts])
+        kinds, totals = (np.repeat(one[index], asked.sizes) for one in (kinds, totals))
+        in_root = seen.take(asked.word)
+        base = (in_root + PSEUDO_COUNT) / (n_train + PSEUDO_COUNT * (kinds[0] + 1))
         mass = np.maximum(seen - DISCOUNT, 0) + (CONCENTRATION + DISCOUNT * kinds) * base
         chance = np.where(asked.state, mass / (totals + CONCENTRATION), base)
         text, question = owners(asked.lengths), asked.of_token
@@ -412,7 +480,7 @@ def _score(pairs: DataFrame, n_train: int, shards: int, row_type: str, work: Fol
             {
                 "row": texts["rows"][0].values,
                 "n_tokens": asked.lengths,
-                "n_known": np.bincount(text, (seen[asked.word] > 0)[question]).astype(np.int64),
+                "n_known": run_sums((in_root > 0)[question], offsets_of(asked.lengths)[:-1]),
                 "base_score": np.bincount(text, np.log10(base)[question]),
                 "score": np.bincount(text, np.log10(chance)[question]),
             }
@@ -420,4 +488,5 @@ def _score(pairs: DataFrame, n_train: int, shards: int, row_type: str, work: Fol
 
     replies = _topics(answers.where("target > 0"), followers)
     schema = f"row {row_type}, n_tokens long, n_known long, base_score double, score double"
-    return _per_chunk(pairs.drop("states"), replies, scores, schema, work)
+    texts = [part.drop("states") for part in parts]
+    return _union(_per_chunk(texts, replies, scores, schema, work))

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many 64-bit values stay in a core's cache through several passes.
+CACHED_VALUES = 2**14
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
@@ -43,10 +46,17 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True where a row differs from the one before it."""
     starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    np.not_equal(columns[0][1:], columns[0][:-1], out=starts[1:])
+    for column in columns[1:]:
+        starts[1:] |= column[1:] != column[:-1]
     return starts
 
 
+def is_ascending(values: np.ndarray) -> bool:
+    """Whether no value is smaller than the one before it."""
+    return bool((values[1:] >= values[:-1]).all())
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the maximal runs of true flags."""
     changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -101,20 +111,55 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, order[starts]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the stable order of their rows.
+
+    Row numbers take the place of the last bits in one sort of plain words. Only the few hashes
+    that differ in nothing but those bits are sorted again.
+    """
+    row_mask = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~row_mask
+    order |= np.arange(len(hashes), dtype=np.min_scalar_type(-row_mask))
+    order.sort()
+    order &= row_mask
+    ordered = hashes.take(order)
+    for least in distinct(ordered[1:][ordered[1:] < ordered[:-1]] & ~row_mask):
+        run = slice(ordered.searchsorted(least), ordered.searchsorted(least | row_mask, "right"))
+        within = np.argsort(ordered[run], kind="stable")
+        ordered[run], order[run] = ordered[run][within], order[run][within]
+    return ordered, order
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """``sort_order`` for hashes, whose leading bits leave little for a second sort to do."""
-    row_bits = len(hashes).bit_length()
-    order = np.sort(hashes >> row_bits << row_bits | np.arange(len(hashes))) & ((1 << row_bits) - 1)
-    return order[np.argsort(hashes[order], kind="stable")]
+    """``sort_order`` for one column of hashes."""
+    return sort_hashes(hashes)[1]
 
 
-def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``number_groups`` for one column of hashes."""
-    order = hash_order(hashes)
-    starts = run_starts(hashes[order])
-    numbers = np.empty_like(order)
-    numbers[order] = np.cumsum(starts) - 1
-    return numbers, order[starts]
+def find_hashes(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``find`` among ascending 63-bit hashes. A table of leading bits spares most searches."""
+    bits = len(ordered).bit_length() + 2
+    firsts = offsets_of(np.bincount(ordered >> (63 - bits), minlength=1 << bits))
+    index = firsts.astype(np.min_scalar_type(-len(ordered) - 1)).take(wanted >> (63 - bits))
+    padded = np.append(ordered, np.iinfo(np.int64).min)
+    there = padded.take(index)
+    further = np.flatnonzero(there < wanted)
+    index[further] = ordered.searchsorted(wanted[further])
+    there[further] = padded[index[further]]
+    return np.where(there == wanted, index, -1)
+
+
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    bounds = np.flatnonzero(np.append(run_starts(values), True))
+    return bounds[:-1], np.diff(bounds)
+
+
+def run_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of integers. For short runs this is faster than ``np.add.reduceat``."""
+    before = np.zeros(len(counts) + 1, np.int64)
+    before[1:] = counts
+    np.cumsum(before, out=before)
+    return np.diff(before.take(starts), append=before[-1])
 
 
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -128,11 +173,15 @@ def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers. The constants are those of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64, order="C")
+    flat = mixed.reshape(-1)
+    for start in range(0, len(flat), CACHED_VALUES):
+        part = flat[start : start + CACHED_VALUES]
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            part ^= part >> shift
+            part *= factor
+        part ^= part >> 31
+    return flat.reshape(mixed.shape)
 
 
 def as_key(hashes: np.ndarray) -> np.ndarray:

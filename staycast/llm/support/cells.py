@@ -20,10 +20,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from staycast.llm.support.arrays import as_key, number_groups, run_starts, scramble, sort_order
+from staycast.llm.support.arrays import (
+    as_key,
+    is_ascending,
+    number_groups,
+    run_starts,
+    scramble,
+    sort_order,
+)
 
 CELLS = "target long, source long, cell binary"
 ARROW_CELLS = pa.schema({"target": pa.int64(), "source": pa.int64(), "cell": pa.binary()})
@@ -49,12 +57,16 @@ def pack(*columns: np.ndarray) -> bytes:
             parts += [struct.pack(HEADER, len(column), 0, RAW_BYTES, False), column]
             continue
         values = np.asarray(column, np.int64)
-        least = int(values.min()) if len(values) else 0
-        ascending = bool((values[1:] >= values[:-1]).all())
-        values = np.diff(values, prepend=least) if ascending else values - least
-        width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+        least, ascending = int(values.min()) if len(values) else 0, is_ascending(values)
+        steps = values - least
+        if ascending:
+            np.subtract(values[1:], values[:-1], out=steps[1:])
+        width = (int(steps.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         parts.append(struct.pack(HEADER, len(values), least, width, ascending))
-        parts += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
+        steps = steps.view(np.uint64).astype(_unsigned(width), copy=False)
+        for _ in range(width):
+            parts.append(steps.astype(np.uint8))
+            steps >>= 8
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -68,21 +80,29 @@ def unpack(cell: bytes) -> list[np.ndarray]:
             columns.append(np.frombuffer(data, np.uint8, length, position))
             position += length
             continue
-        values = np.zeros(length, np.int64)
-        for plane in range(width):
-            values.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, position)
+        values = np.zeros(length, _unsigned(width))
+        planes = values.view(np.uint8).reshape(length, values.itemsize).T
+        for plane in planes[:width]:
+            plane[:] = np.frombuffer(data, np.uint8, length, position)
             position += length
-        columns.append((np.cumsum(values) if ascending else values) + least)
+        values = values.view(np.int64) if values.itemsize == 8 else values.astype(np.int64)
+        if ascending and width:
+            np.cumsum(values, out=values)
+        if least:
+            values += least
+        columns.append(values)
     return columns
 
 
 def received(cells: pa.Table) -> list[np.ndarray]:
     """The records of one or more cells, by source and then as sent: the source, then the rest."""
-    cells, parts = cells.sort_by("source"), []
-    for source, cell in zip(cells["source"].to_pylist(), cells["cell"]):
-        columns = unpack(cell.as_py())
+    sources, packed, parts = cells["source"].to_pylist(), cells["cell"], []
+    for row in pc.sort_indices(cells["source"]).to_pylist():
+        source, columns = sources[row], unpack(packed[row].as_py())
         # A cell from a hub has several sources, which are its first column.
-        parts.append(columns if source is None else [np.full(len(columns[0]), source), *columns])
+        if source is not None:
+            columns.insert(0, np.broadcast_to(source, len(columns[0])))
+        parts.append(columns)
     columns = list(map(np.concatenate, zip(*parts)))
     order = sort_order(columns[0]) if cells["source"].null_count else slice(None)
     return [column[order] for column in columns]
@@ -138,6 +158,11 @@ def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return np.bincount(numbers, counts).astype(np.int64)[numbers], firsts
 
 
+def _unsigned(width: int) -> np.dtype:
+    """The narrowest unsigned type with at least so many bytes."""
+    return np.min_scalar_type(256**width - 1)
+
+
 def _lanes(parties: int) -> int:
     return math.ceil(math.sqrt(parties)) if parties > DIRECT_PARTIES else 0
 
@@ -153,8 +178,9 @@ def _cells(mail: Iterable[Mail], lanes: int) -> pa.Table:
         if lanes:
             lane = shard_of(as_key(scramble(np.append(targets, source))), lanes)
             targets, columns = lane[:-1] * lanes + lane[-1], [targets, *columns]
-        order = sort_order(targets)
-        targets, *columns = (column[order] for column in (targets, *columns))
+        if not is_ascending(targets):
+            order = sort_order(targets)
+            targets, *columns = (column[order] for column in (targets, *columns))
         for start, stop in pairwise([*np.flatnonzero(run_starts(targets)), len(targets)]):
             cell = pack(*(column[start:stop] for column in columns))
             cells.append({"target": targets[start], "source": source, "cell": cell})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from staycast.llm import suffix_tree
 from staycast.llm.suffix_tree import CONCENTRATION, DISCOUNT, score_with_suffix_tree
-from staycast.llm.support.arrays import hash_order
+from staycast.llm.support.arrays import find, find_hashes, hash_order
+from staycast.llm.support.cells import unpack
 from tests.llm.brute_force import tokens
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
 
@@ -106,6 +107,24 @@ def test_hashes_that_differ_only_in_their_last_bits_are_ordered():
     assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
 
 
+@pytest.mark.parametrize("size", [0, 1, 127, 128, 5_000])
+def test_hashes_are_found_also_where_their_leading_bits_agree(size):
+    rng = np.random.default_rng(size)
+    hashes = np.unique(rng.integers(500, size=9_000) << 54 | rng.integers(2**20, size=9_000))
+    ordered, wanted = np.sort(rng.permutation(hashes)[:size]), np.append(hashes, [-1, 2**63 - 1])
+    assert find_hashes(ordered, wanted).tolist() == find(ordered, wanted).tolist()
+
+
+def test_a_frequent_context_is_noted_once_however_many_chunks_hold_it(spark):
+    texts = spark.range(0, 6, 1, 6).selectExpr("id AS row", "true AS learns", "'a b c' AS text")
+    schema = "target long, cell binary, rows array<long>, n_all long, n_train long"
+    chunks = texts.mapInArrow(suffix_tree._tokenize, schema).select("target", "cell")
+    notes = suffix_tree._count_sequences(chunks, 2, True, 3, 2).where("target < 0").collect()
+    noted = Counter(value for row in notes for column in unpack(row.cell) for value in column)
+    *_, contexts = suffix_tree.Chunk(chunks.first().cell).sequences(2)
+    assert [noted[context] for context in contexts[1:]] == [1] * 4
+
+
 def test_without_contexts_the_root_predicts_every_token(spark, texts):
     rows = score_with_suffix_tree(documents(spark, texts), max_context=0).collect()
     assert all(row.score == row.base_score < 0 for row in rows)
