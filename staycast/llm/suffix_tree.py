@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,24 @@ from staycast.llm.support.arrays import (
     as_key,
     find,
     find_hashes,
+    group_hashes,
     hash_order,
     lists,
     members,
-    number_groups,
     offsets_of,
     owners,
     ranges,
+    reuse_freed_memory,
     run_starts,
     run_sums,
+    runs_from,
     runs_of,
     scramble,
     sort_hashes,
+    sort_order,
 )
 from staycast.llm.support.cells import (
+    Hashes,
     Mail,
     pack,
     received,
@@ -63,7 +67,7 @@ from staycast.sources.folders import Folder
 BEGIN, END = 0, 1
 CHUNK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 1_500_000
-# Shards or chunks take turns in the largest shuffles, so that only a part is on disk at a time.
+# Words or chunks take turns in the largest shuffles, so that only a part is on disk at a time.
 TURNS = 3
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.85
@@ -123,21 +127,28 @@ class Chunk:
     """Some tokenized texts. Each has a begin token, which is context only and never predicted."""
 
     def __init__(self, cell: bytes):
+        reuse_freed_memory()
         self.lengths, learns, self.hashes, self.ids = unpack(cell)
         self.learns = np.repeat(learns > 0, self.lengths)
         self.predicted = self.ids != BEGIN
 
-    def sequences(self, longest: int) -> Iterator[np.ndarray]:
+    def sequences(self, longest: int, shortest: int = 1) -> list[np.ndarray]:
         """For each length, the hash of the sequence that ends at each token, or -1 if none fits."""
+        levels = {size: np.empty(len(self.ids), np.int64) for size in range(shortest, longest + 1)}
+        for start in range(0, len(self.ids), CACHED_VALUES):
+            stop = min(start + CACHED_VALUES, len(self.ids))
+            keys = words = self.hashes.take(self.ids[max(start - longest + 1, 0) : stop])
+            for size in range(1, longest + 1):
+                if size > 1:
+                    # Scrambling leaves 0 as it is, and that is the begin token's hash.
+                    keys = words[size - 1 :] ^ as_key(scramble(keys[:-1] + 1))
+                if size in levels:
+                    levels[size][stop - len(keys) : stop] = keys
         starts = offsets_of(self.lengths)[:-1]
-        keys = words = self.hashes.take(self.ids)
-        for before in range(longest):
-            if before:
-                shorter, keys = keys, np.empty_like(keys)
-                _extend(shorter[:-1], words[1:], keys[1:])
-                for place in range(before):
-                    keys[starts[self.lengths > place] + place] = -1
-            yield keys
+        for size, keys in levels.items():
+            for place in range(size - 1):
+                keys[starts[self.lengths > place] + place] = -1
+        return list(levels.values())
 
     def tally(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The ascending hashes of the distinct sequences of a length, and their training counts."""
@@ -145,7 +156,7 @@ class Chunk:
             keys, order = sort_hashes(self.hashes)
             seen = np.bincount(self.ids[self.learns], minlength=len(keys))[order]
         else:
-            *_, keys = self.sequences(length)
+            (keys,) = self.sequences(length, shortest=length)
             n_fitting, marked = np.count_nonzero(keys >= 0), keys.view(np.uint64)
             marked <<= 1
             marked |= self.learns
@@ -154,34 +165,29 @@ class Chunk:
             marked, keys = marked[:n_fitting], keys[:n_fitting]
             seen = marked.astype(np.uint8) & 1
             marked >>= 1
-        starts = np.flatnonzero(run_starts(keys))
-        return keys.take(starts), run_sums(seen, starts)
-
-    def longest_states(self, found: pa.Table, max_context: int) -> np.ndarray:
-        """The state that predicts each token, given ``_find_states``'s cells; 0 is the root."""
-        longest = np.zeros(len(self.ids), np.int64)
+        is_first = run_starts(keys)
+        counts, repeats = seen[is_first].astype(np.int32), np.flatnonzero(~is_first)
+        np.add.at(counts, repeats - np.arange(1, len(repeats) + 1), seen[repeats].astype(np.int32))
+        return keys[is_first], counts
+
+    def longest_states(self, found: pa.Table, max_context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The root, 0, and the states in ``_find_states``'s cells; and each token's among them."""
+        states, longest = np.zeros(1, np.int64), np.zeros(len(self.ids), np.int32)
         if len(found):
-            _, contexts, states = received(found)
+            _, contexts, numbers = received(found)
             contexts, order = sort_hashes(contexts)
-            states = np.append(states[order], 0)
-            longest[1:] = states[find_hashes(contexts, self.hashes)].take(self.ids[:-1])
+            states = np.append(states, numbers[order])
+            of_word = find_hashes(contexts, self.hashes).astype(np.int32) + 1
+            longest[1:] = of_word.take(self.ids[:-1])
             longest[~self.predicted] = 0
-            places = np.flatnonzero(longest[1:])
+            places = np.flatnonzero(longest[1:] > 0)
             # Every suffix of a retained context is retained, so a miss ends a token's search.
-            for keys in islice(self.sequences(max_context), 1, None):
+            for keys in self.sequences(max_context, shortest=2):
                 index = find_hashes(contexts, keys.take(places))
                 hits = np.flatnonzero(index >= 0)
                 places = places[hits]
-                longest[1:][places] = states[index[hits]]
-        return longest
-
-
-def _extend(keys: np.ndarray, words: np.ndarray, out: np.ndarray) -> None:
-    """Write the hashes of sequences that are each followed by one more word."""
-    for start in range(0, len(keys), CACHED_VALUES):
-        part = slice(start, start + CACHED_VALUES)
-        # Scrambling leaves 0 as it is, and that is the begin token's hash.
-        np.bitwise_xor(words[part], as_key(scramble(keys[part] + 1)), out=out[part])
+                longest[1:][places] = index[hits] + 1
+        return states, longest
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +202,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     "target": [next(serials)],
-                    "cell": [pack(words.counts + 2, learns, hashes, ids)],
+                    "cell": [pack(words.counts + 2, learns, hashes.view(Hashes), ids)],
                     "rows": lists([len(learns)], batch["row"][part]),
                     "n_all": [len(ids)],
                     "n_train": [(words.counts + 1)[learns].sum()],
@@ -216,11 +222,14 @@ def _count_sequences(
 
     def ask(source: int, cell: bytes) -> Iterator[Mail]:
         keys, seen = Chunk(cell).tally(length)
-        yield Mail(source, shard_of(keys, shards), [keys, seen])
+        yield Mail(source, shard_of(keys, shards), [keys.view(Hashes), seen])
 
     def answer(shard: int, sources, keys, counts) -> Iterator[Mail]:
-        ordered, order = sort_hashes(keys)
-        starts, sizes = runs_of(ordered)
+        order, is_first = group_hashes(keys)
+        # A sequence that is rare in the only chunk that holds it needs no sum.
+        is_alone = is_first & np.append(is_first[1:], True)
+        needed = np.flatnonzero(~is_alone | (counts >= min_count).take(order))
+        order, (starts, sizes) = order.take(needed), runs_from(is_first.take(needed))
         sums = run_sums(counts.take(order), starts)
         kept = np.flatnonzero(sums >= min_count)
         starts, sizes = starts[kept], sizes[kept]
@@ -230,7 +239,7 @@ def _count_sequences(
         yield Mail(shard, sources, [totals, assigned])
         if are_contexts:
             holders = sources.take(rows)
-            yield Mail(shard, -1 - shard, [ordered[starts], sizes])
+            yield Mail(shard, -1 - shard, [keys[order[starts]], sizes])
             yield Mail(-1 - shard, -1 - shard, [holders, np.zeros(len(holders), np.uint8)])
 
     return relay(send(tokens, ask, shards), answer, shards)
@@ -284,20 +293,23 @@ def _divergence_terms(
     Where a sequence occurs, so do its context and the suffixes of both. The chunk thus knows all
     four counts of a term, and no task has to gather the next words of a frequent context.
     """
-    keys = list(chunk.sequences(max_context + 1))
-    of_word = received(_topic(replies, 0))[1][number_groups(chunk.hashes)[0]]
+    keys = chunk.sequences(max_context + 1)
+    order, is_first = group_hashes(chunk.hashes)
+    of_word = _spread(received(_topic(replies, 0))[1], runs_from(is_first)[1], order, len(order))
     counts = [np.broadcast_to(n_train, len(chunk.ids)), of_word.take(chunk.ids)]
     for depth, level in enumerate(keys[1:], 1):
-        ordered, order = sort_hashes(level)
+        order, is_first = group_hashes(level)
         # The first run is that of the places where no sequence fits, such as a begin token.
-        firsts, sizes = (runs[1:] for runs in runs_of(ordered))
-        if not len(firsts):
+        bounds = np.flatnonzero(np.append(is_first, True))[1:]
+        if len(bounds) == 1:
             return
         _, totals, assigned = received(_topic(replies, depth))
         frequent = np.flatnonzero(totals > 0)
-        places = order.take(ranges(firsts[frequent], sizes[frequent]))
-        counts.append(_spread(totals[frequent], sizes[frequent], places, len(level)))
-        ends = order[firsts[assigned > 0]]
+        firsts = bounds.take(frequent)
+        sizes = bounds[1:].take(frequent) - firsts
+        places = order.take(ranges(firsts, sizes))
+        counts.append(_spread(totals.take(frequent), sizes, places, len(level)))
+        ends = order.take(firsts.compress(assigned.take(frequent) > 0))
         if len(ends):
             contexts, by_context = sort_hashes(keys[depth - 1][ends - 1])
             ends, starts = ends[by_context], np.flatnonzero(run_starts(contexts))
@@ -366,9 +378,11 @@ def _topic(replies: pa.Table, number: int) -> pa.Table:
 
 def _tallied(source: int, states: np.ndarray, counts: np.ndarray, shards: int) -> Mail:
     """Each state, how many of its counts are above 0, and their sum, for negative shard numbers."""
-    numbers, firsts = number_groups(states)
-    sums = [np.bincount(numbers, one).astype(np.int64) for one in (counts > 0, counts)]
-    return Mail(source, -1 - states[firsts] % shards, [states[firsts], *sums])
+    order = sort_order(states)
+    states, counts = states.take(order), counts.take(order)
+    starts = np.flatnonzero(run_starts(states))
+    sums = [run_sums(one, starts) for one in (counts > 0, counts)]
+    return Mail(source, -1 - states[starts] % shards, [states[starts], *sums])
 
 
 def _count_followers(pairs: DataFrame, tallies: DataFrame, shards: int) -> DataFrame:
@@ -390,69 +404,99 @@ def _count_followers(pairs: DataFrame, tallies: DataFrame, shards: int) -> DataF
 def _pair_tokens(
     corpus: DataFrame, states: DataFrame, max_context: int, row_type: str, work: Folder
 ) -> list[DataFrame]:
-    """Each chunk as a ``cell`` that ``_Questions`` reads, with its distinct ``states``."""
+    """Each chunk's ``states``, its distinct (state, word) pairs, and in ``cell`` each token's pair.
+
+    A pair is due in its word's turn. Each turn has a column of its own, and reads no other.
+    """
 
     def paired(texts: pa.Table, found: pa.Table) -> pa.Table:
         chunk = Chunk(texts["cell"][0].as_py())
-        longest, size = chunk.longest_states(found, max_context), len(chunk.hashes)
-        deep = np.flatnonzero(longest)
-        numbers, firsts = number_groups(longest[deep], chunk.ids[deep])
-        of_token = chunk.ids.copy()
-        of_token[deep] = size + numbers
-        state = np.append(np.zeros(size, np.int64), longest[deep[firsts]])
-        learns, words = chunk.learns[~chunk.predicted], chunk.ids[deep[firsts]]
-        of_token, lengths = of_token[chunk.predicted], chunk.lengths - 1
+        states, longest = chunk.longest_states(found, max_context)
+        of_token, questions = _distinct_pairs(chunk, longest)
         return pa.table(
             {
                 "target": texts["target"],
-                "cell": [pack(lengths, learns, chunk.hashes, of_token, state, words)],
-                "states": [pack(state[run_starts(state)])],
+                "cell": [pack(chunk.lengths - 1, of_token)],
+                "states": [pack(states)],
                 "rows": texts["rows"],
+                **{f"turn_{turn}": [cell] for turn, cell in enumerate(questions)},
             }
         )
 
-    schema = f"target long, cell binary, states binary, rows array<{row_type}>"
+    turns = ", ".join(f"turn_{turn} binary" for turn in range(TURNS))
+    schema = f"target long, cell binary, states binary, rows array<{row_type}>, {turns}"
     return _per_chunk(_in_turns(corpus), states, paired, schema, work)
 
 
+def _distinct_pairs(chunk: Chunk, longest: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The number of each predicted token's pair, and each turn's cell for ``_Questions``.
+
+    Pairs are numbered by turn, state and word. Every word is also paired with the root.
+    """
+    size, turn_of = len(chunk.hashes), chunk.hashes % TURNS
+    word_bits, state_bits = size.bit_length(), int(longest.max()).bit_length()
+    pair_bits = state_bits + word_bits
+    deep, in_root = np.flatnonzero(longest > 0), turn_of << pair_bits | np.arange(size)
+    in_state = in_root.take(chunk.ids.take(deep)) | longest.take(deep).astype(np.int64) << word_bits
+    codes = np.append(in_root, in_state)
+    order, is_first = group_hashes(codes << (63 - TURNS.bit_length() - pair_bits))
+    codes, numbers = codes.take(order.compress(is_first)), np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    of_token = numbers.take(chunk.ids)
+    of_token[deep] = numbers[size:]
+
+    counted = chunk.learns & chunk.predicted
+    seen = np.bincount(of_token[counted], minlength=len(codes))
+    # The root counts every token, whichever state predicts it.
+    seen[numbers[:size]] = np.bincount(chunk.ids[counted], minlength=size)
+    questions, bounds = [], codes.searchsorted(np.arange(TURNS + 1) << pair_bits)
+    for turn, (start, stop) in enumerate(pairwise(bounds)):
+        state = codes[start:stop] >> word_bits & ((1 << state_bits) - 1)
+        word = numbers.take(codes[start:stop] & ((1 << word_bits) - 1)) - int(start)
+        firsts, sizes = runs_of(state)
+        hashes = chunk.hashes.compress(turn_of == turn).view(Hashes)
+        questions.append(pack(hashes, state[firsts], sizes, word, seen[start:stop]))
+    return of_token[chunk.predicted], questions
+
+
 class _Questions:
-    """The distinct (state, word) pairs whose counts a chunk needs, the root's first."""
+    """The distinct (state, word) pairs that a chunk asks about in a turn, the root's first."""
 
-    def __init__(self, cell: bytes):
-        self.lengths, learns, hashes, self.of_token, self.state, words = unpack(cell)
-        self.learns = np.repeat(learns > 0, self.lengths)
-        self.word = np.append(np.arange(len(hashes)), words)
-        self.starts, self.sizes = runs_of(self.state)
-        self.keys = np.repeat(as_key(scramble(self.state[self.starts])), self.sizes)
+    def __init__(self, cell: bytes, states: np.ndarray):
+        hashes, self.state, self.sizes, self.word, self.seen = unpack(cell)
+        self.n_words = len(hashes)
+        self.keys = self.per_pair(as_key(scramble(states)))
         self.keys ^= hashes.take(self.word)
 
+    def per_pair(self, of_state: np.ndarray) -> np.ndarray:
+        """Given a value for each of the chunk's states, that of each pair's state."""
+        return np.repeat(of_state.take(self.state), self.sizes)
+
 
 def _count_pairs(pairs: DataFrame, turn: int, shards: int) -> DataFrame:
     """Each chunk sends its own counts to the shards, and gets the corpus's in the same order.
 
     A pair is sent once per chunk however often it occurs, so frequent words burden no shard.
     """
+    per_turn = math.ceil(shards / TURNS)
 
-    def ask(source: int, cell: bytes) -> Iterator[Mail]:
-        asked = _Questions(cell)
-        seen = np.bincount(asked.of_token[asked.learns], minlength=len(asked.keys))
-        # The root counts every token, whichever state predicts it.
-        seen[: asked.sizes[0]] = np.bincount(asked.word, seen)
-        is_due = np.arange(shards) % TURNS == turn
-        due = np.flatnonzero(is_due.take(shard_of(asked.keys, shards)))
-        keys, order = sort_hashes(asked.keys[due])
-        due = due[order]
-        yield Mail(source, shard_of(keys, shards), [keys, seen[due], asked.state[due]])
+    def ask(source: int, known: bytes, cell: bytes) -> Iterator[Mail]:
+        (states,) = unpack(known)
+        asked = _Questions(cell, states)
+        keys, order = sort_hashes(asked.keys)
+        columns = [keys.view(Hashes), asked.seen.take(order), asked.per_pair(states).take(order)]
+        yield Mail(source, shard_of(keys, per_turn), columns)
 
     def answer(shard: int, sources, keys, counts, states) -> Iterator[Mail]:
-        ordered, order = sort_hashes(keys)
-        starts, sizes = runs_of(ordered)
+        order, is_first = group_hashes(keys)
+        starts, sizes = runs_from(is_first)
         totals, blank = run_sums(counts.take(order), starts), np.zeros(len(keys), np.uint8)
         # Replies travel with tallies, and so take their shape. A constant column costs no space.
         yield Mail(shard, sources, [blank, blank, _spread(totals, sizes, order, len(keys))])
         yield _tallied(-1 - shard, states[order[starts]], totals, shards)
 
-    return relay(send(pairs.select("target", "cell"), ask, shards), answer, shards)
+    due = pairs.select("target", "states", f"turn_{turn}")
+    return relay(send(due, ask, shards), answer, shards)
 
 
 def _score(
@@ -461,32 +505,40 @@ def _score(
     """Score each chunk's texts from the counts of its pairs and of its states."""
     pairs = _union(parts)
     turns = [store(_count_pairs(pairs, turn, shards), work) for turn in range(TURNS)]
-    answers = _union(turns)
-    followers = store(_count_followers(pairs, answers.where("target < 0"), shards), work)
+    followers = store(_count_followers(pairs, _union(turns).where("target < 0"), shards), work)
 
-    def scores(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        asked = _Questions(texts["cell"][0].as_py())
+    def chances(asked: _Questions, replies: pa.Table, kinds, totals) -> list[np.ndarray]:
         seen = np.empty_like(asked.keys)
-        seen[hash_order(asked.keys)] = received(_topic(replies, 0))[-1]
-        _, states, kinds, totals = received(_topic(replies, 1))
-        index = find(states, asked.state[asked.starts])
-        kinds, totals = (np.repeat(one[index], asked.sizes) for one in (kinds, totals))
-        in_root = seen.take(asked.word)
+        if len(seen):
+            seen[hash_order(asked.keys)] = received(replies)[-1]
+        in_root = seen[: asked.n_words]
         base = (in_root + PSEUDO_COUNT) / (n_train + PSEUDO_COUNT * (kinds[0] + 1))
-        mass = np.maximum(seen - DISCOUNT, 0) + (CONCENTRATION + DISCOUNT * kinds) * base
-        chance = np.where(asked.state, mass / (totals + CONCENTRATION), base)
-        text, question = owners(asked.lengths), asked.of_token
+        chance = np.maximum(seen - DISCOUNT, 0)
+        chance += asked.per_pair(CONCENTRATION + DISCOUNT * kinds) * base.take(asked.word)
+        chance /= asked.per_pair(totals + CONCENTRATION)
+        chance[: asked.n_words] = base
+        return [(in_root > 0).take(asked.word), np.log10(base).take(asked.word), np.log10(chance)]
+
+    def scores(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        lengths, pair = unpack(texts["cell"][0].as_py())
+        (states,) = unpack(texts["states"][0].as_py())
+        _, answered, *tallies = received(_topic(replies, TURNS))
+        index, by_turn = find(answered, states), []
+        for turn in range(TURNS):
+            asked = _Questions(texts[f"turn_{turn}"][0].as_py(), states)
+            by_turn.append(chances(asked, _topic(replies, turn), *(one[index] for one in tallies)))
+        is_known, base, chance = (np.concatenate(one).take(pair) for one in zip(*by_turn))
+        text = owners(lengths)
         return pa.table(
             {
                 "row": texts["rows"][0].values,
-                "n_tokens": asked.lengths,
-                "n_known": run_sums((in_root > 0)[question], offsets_of(asked.lengths)[:-1]),
-                "base_score": np.bincount(text, np.log10(base)[question]),
-                "score": np.bincount(text, np.log10(chance)[question]),
+                "n_tokens": lengths,
+                "n_known": run_sums(is_known, offsets_of(lengths)[:-1]),
+                "base_score": np.bincount(text, base),
+                "score": np.bincount(text, chance),
             }
         )
 
-    replies = _topics(answers.where("target > 0"), followers)
+    replies = _topics(*turns, followers).where("target > 0")
     schema = f"row {row_type}, n_tokens long, n_known long, base_score double, score double"
-    texts = [part.drop("states") for part in parts]
-    return _union(_per_chunk(texts, replies, scores, schema, work))
+    return _union(_per_chunk(parts, replies, scores, schema, work))

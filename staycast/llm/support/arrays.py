@@ -10,6 +10,16 @@ import pyarrow.compute as pc
 
 # So many 64-bit values stay in a core's cache through several passes.
 CACHED_VALUES = 2**14
+REUSED_BYTES = 31 * 2**20
+
+
+def reuse_freed_memory() -> None:
+    """Spare large temporary arrays the page faults of memory that is fresh from the system.
+
+    glibc keeps freed memory up to twice the largest block, of at most 32 MiB, that it has been
+    given back. This block is never touched, so it costs nothing, also with other allocators.
+    """
+    np.empty(REUSED_BYTES, np.uint8)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,7 +108,11 @@ def sort_order(*keys: np.ndarray) -> np.ndarray:
             width, filled = width - taken, filled + taken
     order = rows
     for digit in digits:
-        order = order[np.sort(digit[order] | rows) & ((1 << row_bits) - 1)]
+        places = digit if order is rows else digit.take(order)
+        places |= rows
+        places.sort()
+        places &= (1 << row_bits) - 1
+        order = places if order is rows else order.take(places)
     return order
 
 
@@ -111,28 +125,38 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, order[starts]
 
 
-def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes in ascending order, and the stable order of their rows.
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of rows by their hashes, and true where a new hash starts in that order.
 
-    Row numbers take the place of the last bits in one sort of plain words. Only the few hashes
-    that differ in nothing but those bits are sorted again.
+    Row numbers take the place of the last bits in one sort of plain words. Only neighbours that
+    agree in all other bits are looked up, and the few of them that differ are sorted again.
     """
     row_mask = (1 << len(hashes).bit_length()) - 1
-    order = hashes & ~row_mask
-    order |= np.arange(len(hashes), dtype=np.min_scalar_type(-row_mask))
-    order.sort()
-    order &= row_mask
-    ordered = hashes.take(order)
-    for least in distinct(ordered[1:][ordered[1:] < ordered[:-1]] & ~row_mask):
-        run = slice(ordered.searchsorted(least), ordered.searchsorted(least | row_mask, "right"))
-        within = np.argsort(ordered[run], kind="stable")
-        ordered[run], order[run] = ordered[run][within], order[run][within]
-    return ordered, order
+    marked = hashes & ~row_mask
+    marked |= np.arange(len(hashes), dtype=np.min_scalar_type(-row_mask))
+    marked.sort()
+    order, is_first = np.empty_like(marked), np.ones(len(hashes), bool)
+    changes = np.bitwise_xor(marked[1:], marked[:-1], out=order[1:])
+    np.greater(changes.view(np.uint64), row_mask, out=is_first[1:])
+    np.bitwise_and(marked, row_mask, out=order)
+    ties = np.flatnonzero(~is_first)
+    unequal = ties[hashes.take(order.take(ties)) != hashes.take(order.take(ties - 1))]
+    for least in distinct(marked[unequal] & ~row_mask):
+        run = slice(marked.searchsorted(least), marked.searchsorted(least | row_mask, "right"))
+        order[run] = order[run][np.argsort(hashes[order[run]], kind="stable")]
+        is_first[run] = run_starts(hashes[order[run]])
+    return order, is_first
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the stable order of their rows."""
+    order = hash_order(hashes)
+    return hashes.take(order), order
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """``sort_order`` for one column of hashes."""
-    return sort_hashes(hashes)[1]
+    return group_hashes(hashes)[0]
 
 
 def find_hashes(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -150,7 +174,12 @@ def find_hashes(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
-    bounds = np.flatnonzero(np.append(run_starts(values), True))
+    return runs_from(run_starts(values))
+
+
+def runs_from(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run, given where they start."""
+    bounds = np.flatnonzero(np.append(is_first, True))
     return bounds[:-1], np.diff(bounds)
 
 
@@ -159,7 +188,10 @@ def run_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     before = np.zeros(len(counts) + 1, np.int64)
     before[1:] = counts
     np.cumsum(before, out=before)
-    return np.diff(before.take(starts), append=before[-1])
+    at_starts, total, sums = before.take(starts), before[-1], np.empty(len(starts), np.int64)
+    np.subtract(at_starts[1:], at_starts[:-1], out=sums[:-1])
+    sums[-1:] = total - at_starts[-1:]
+    return sums
 
 
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

@@ -35,8 +35,11 @@ from staycast.llm.support.arrays import (
 
 CELLS = "target long, source long, cell binary"
 ARROW_CELLS = pa.schema({"target": pa.int64(), "source": pa.int64(), "cell": pa.binary()})
-# Before each column: its length, smallest value, bytes per value, and whether it holds steps.
-HEADER = "<IqB?"
+# Before each column: its length, smallest value, bytes per value, whether it holds steps, and
+# whether the last bytes of its values are kept uncompressed.
+HEADER = "<IqB??"
+COMPRESSED_SIZE = "<I"
+NOISE_BYTES = 5
 RAW_BYTES = 255
 DIRECT_PARTIES = 1024
 
@@ -49,61 +52,59 @@ class Mail(NamedTuple):
     columns: Sequence[np.ndarray]
 
 
+class Hashes(np.ndarray):
+    """A view of distinct hashes, whose last bytes ``pack`` does not try to compress."""
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns: as steps if ascending, in the fewest bytes, like bytes together."""
-    parts = []
-    for column in map(np.asarray, columns):
-        if column.dtype == np.uint8:
-            parts += [struct.pack(HEADER, len(column), 0, RAW_BYTES, False), column]
+    parts, noise = [], []
+    for column in columns:
+        values = np.asarray(column)
+        if values.dtype == np.uint8:
+            parts += [struct.pack(HEADER, len(values), 0, RAW_BYTES, False, False), values]
             continue
-        values = np.asarray(column, np.int64)
+        if values.dtype.kind != "i":
+            values = values.astype(np.int64)
         least, ascending = int(values.min()) if len(values) else 0, is_ascending(values)
         steps = values - least
         if ascending:
             np.subtract(values[1:], values[:-1], out=steps[1:])
-        width = (int(steps.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        parts.append(struct.pack(HEADER, len(values), least, width, ascending))
-        steps = steps.view(np.uint64).astype(_unsigned(width), copy=False)
-        for _ in range(width):
+        steps = steps.view(_unsigned(steps.itemsize))
+        width = (int(steps.max(initial=0)).bit_length() + 7) // 8
+        is_noisy = isinstance(column, Hashes) and width >= NOISE_BYTES
+        if is_noisy:
+            noise += [steps.astype(np.uint32), (steps >> 32).astype(np.uint8)]
+            steps >>= 8 * NOISE_BYTES
+            width -= NOISE_BYTES
+        parts.append(struct.pack(HEADER, len(values), least, width, ascending, is_noisy))
+        steps = steps.astype(_unsigned(width), copy=False)
+        for place in range(width):
+            if place:
+                steps >>= 8
             parts.append(steps.astype(np.uint8))
-            steps >>= 8
-    return zstandard.compress(b"".join(parts), 1)
+    compressed = zstandard.compress(b"".join(parts), 1)
+    return b"".join([struct.pack(COMPRESSED_SIZE, len(compressed)), compressed, *noise])
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
     """The columns that were packed: bytes as bytes, and all others as 64-bit integers."""
-    data, position, columns = zstandard.decompress(cell), 0, []
-    while position < len(data):
-        length, least, width, ascending = struct.unpack_from(HEADER, data, position)
-        position += struct.calcsize(HEADER)
-        if width == RAW_BYTES:
-            columns.append(np.frombuffer(data, np.uint8, length, position))
-            position += length
-            continue
-        values = np.zeros(length, _unsigned(width))
-        planes = values.view(np.uint8).reshape(length, values.itemsize).T
-        for plane in planes[:width]:
-            plane[:] = np.frombuffer(data, np.uint8, length, position)
-            position += length
-        values = values.view(np.int64) if values.itemsize == 8 else values.astype(np.int64)
-        if ascending and width:
-            np.cumsum(values, out=values)
-        if least:
-            values += least
-        columns.append(values)
-    return columns
+    return [values.astype(dtype, copy=False) for values, dtype in _narrow_columns(cell)]
 
 
 def received(cells: pa.Table) -> list[np.ndarray]:
     """The records of one or more cells, by source and then as sent: the source, then the rest."""
     sources, packed, parts = cells["source"].to_pylist(), cells["cell"], []
     for row in pc.sort_indices(cells["source"]).to_pylist():
-        source, columns = sources[row], unpack(packed[row].as_py())
+        source, columns = sources[row], list(_narrow_columns(packed[row].as_buffer()))
         # A cell from a hub has several sources, which are its first column.
         if source is not None:
-            columns.insert(0, np.broadcast_to(source, len(columns[0])))
+            columns.insert(0, (np.broadcast_to(source, len(columns[0][0])), np.int64))
         parts.append(columns)
-    columns = list(map(np.concatenate, zip(*parts)))
+    columns = []
+    for pieces in zip(*parts):
+        values, dtypes = zip(*pieces)
+        columns.append(np.concatenate(values, dtype=np.result_type(*set(dtypes))))
     order = sort_order(columns[0]) if cells["source"].null_count else slice(None)
     return [column[order] for column in columns]
 
@@ -149,7 +150,10 @@ def send_joined(
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Spread 63-bit hashes evenly over shards, keeping their order."""
-    return ((keys >> 32) * shards) >> 31
+    numbers = keys >> 32
+    numbers *= shards
+    numbers >>= 31
+    return numbers
 
 
 def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +167,43 @@ def _unsigned(width: int) -> np.dtype:
     return np.min_scalar_type(256**width - 1)
 
 
+def _narrow_columns(cell: bytes | pa.Buffer) -> Iterator[tuple[np.ndarray, type]]:
+    """Each packed column, widened no more than decoding needs, and the type it is handed out in."""
+    start = struct.calcsize(COMPRESSED_SIZE)
+    noise = start + struct.unpack_from(COMPRESSED_SIZE, cell)[0]
+    data, position = zstandard.decompress(memoryview(cell)[start:noise]), 0
+    while position < len(data):
+        length, least, width, ascending, is_noisy = struct.unpack_from(HEADER, data, position)
+        position += struct.calcsize(HEADER)
+        if width == RAW_BYTES:
+            yield np.frombuffer(data, np.uint8, length, position), np.uint8
+            position += length
+            continue
+        planes = np.frombuffer(data, np.uint8, width * length, position).reshape(width, length)
+        position += planes.size
+        if is_noisy:
+            fifth = np.frombuffer(cell, np.uint8, length, noise + 4 * length)
+            values = np.left_shift(_from_bytes([fifth, *planes]), 32, dtype=np.int64)
+            values |= np.frombuffer(cell, np.uint32, length, noise)
+            noise += NOISE_BYTES * length
+        elif width:
+            values = _from_bytes(planes)
+        else:
+            values, ascending = np.zeros(length, np.uint8), False
+        if ascending:
+            values = np.cumsum(values, dtype=np.int64)
+        yield np.add(values, least, dtype=np.int64) if least else values, np.int64
+
+
+def _from_bytes(planes: Sequence[np.ndarray]) -> np.ndarray:
+    """Integers from an array for each of their bytes, the lowest first."""
+    values = planes[-1].astype(_unsigned(len(planes)))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values.view(np.int64) if values.itemsize == 8 else values
+
+
 def _lanes(parties: int) -> int:
     return math.ceil(math.sqrt(parties)) if parties > DIRECT_PARTIES else 0
 

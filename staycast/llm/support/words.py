@@ -14,6 +14,7 @@ import xxhash
 from staycast.llm.support.arrays import (
     as_key,
     bounded_slices,
+    distinct,
     find,
     members,
     number_groups,
@@ -62,14 +63,18 @@ class Words(NamedTuple):
     @classmethod
     def cut(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
         """The maximal runs of bytes that are marked as ``inside`` a word, text by text."""
-        follows = np.concatenate([[False], inside])
-        follows[offsets] = False
-        starts = inside & ~follows[:-1]
-        letters = data[inside]
-        bounds = np.append(np.flatnonzero(starts[inside]), len(letters))
-        coded = binary_array(letters, bounds).dictionary_encode()
-        firsts = np.searchsorted(np.flatnonzero(starts), offsets)
-        return cls(coded.dictionary, coded.indices.to_numpy(), firsts)
+        inner = offsets[(offsets > 0) & (offsets < len(data))]
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        # A run across the end of a text is two words, with an empty gap between them.
+        seams = np.repeat(distinct(inner[inside[inner - 1] & inside[inner]]), 2)
+        edges = np.insert(edges, edges.searchsorted(seams), seams)
+        # Words and gaps alternate. With the gaps as nulls, no byte has to be copied.
+        is_word = np.full(len(edges) // 8 + 1, 0b01010101, np.uint8)
+        buffers = [is_word, np.append(edges, len(data)), np.ascontiguousarray(data)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(edges), [*map(pa.py_buffer, buffers)])
+        coded = runs.dictionary_encode()
+        ids = np.frombuffer(coded.indices.buffers()[1] or b"", np.int32, len(edges))[::2].copy()
+        return cls(coded.dictionary, ids, edges[::2].searchsorted(offsets))
 
     @property
     def counts(self) -> np.ndarray:
@@ -93,7 +98,8 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The runs of ``word_bytes`` in each text, after lower-casing A to Z."""
     data, offsets = utf8(pc.ascii_lower(texts))
-    return Words.cut(data, offsets, word_bytes.take(data))
+    inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
+    return Words.cut(data, offsets, inside)
 
 
 def folded_words(texts: pa.Array) -> Words:

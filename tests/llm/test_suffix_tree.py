@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import suffix_tree
 from staycast.llm.suffix_tree import CONCENTRATION, DISCOUNT, score_with_suffix_tree
-from staycast.llm.support.arrays import find, find_hashes, hash_order
+from staycast.llm.support.arrays import find, find_hashes, group_hashes, hash_order
 from staycast.llm.support.cells import unpack
 from tests.llm.brute_force import tokens
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
@@ -125,6 +126,32 @@ def test_a_frequent_context_is_noted_once_however_many_chunks_hold_it(spark):
     assert [noted[context] for context in contexts[1:]] == [1] * 4
 
 
+def test_equal_hashes_are_grouped_and_nearly_equal_ones_are_not():
+    rng = np.random.default_rng(22)
+    hashes = np.append(rng.integers(4, size=1_000) << 61 | rng.integers(50, size=1_000), [-1, -1])
+    order, is_first = group_hashes(hashes)
+    assert order[is_first].tolist() == np.unique(hashes, return_index=True)[1].tolist()
+
+
+def test_a_turn_holds_only_its_own_pairs_with_their_counts(monkeypatch, texts):
+    monkeypatch.setattr(suffix_tree, "first_serial", lambda: 1)
+    rows = np.arange(120)
+    batch = pa.record_batch({"row": rows, "learns": rows % 4 > 0, "text": texts[:120]})
+    chunk = suffix_tree.Chunk(next(suffix_tree._tokenize([batch]))["cell"][0].as_py())
+    longest, states = np.arange(len(chunk.ids)) % 5 * chunk.predicted, np.arange(5)
+    expected = Counter()
+    for state, word, learns in zip(longest, chunk.hashes[chunk.ids], chunk.learns):
+        for pair in {(0, word), (state, word)}:
+            expected[pair] += int(learns and word != suffix_tree.BEGIN)
+
+    found = []
+    for cell in suffix_tree._distinct_pairs(chunk, longest)[1]:
+        asked = suffix_tree._Questions(cell, states)
+        assert 0 < len(asked.keys) < len(expected)
+        found += zip(zip(asked.per_pair(states), asked.keys[asked.word]), asked.seen)
+    assert sorted(found) == sorted(expected.items())
+
+
 def test_without_contexts_the_root_predicts_every_token(spark, texts):
     rows = score_with_suffix_tree(documents(spark, texts), max_context=0).collect()
     assert all(row.score == row.base_score < 0 for row in rows)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from staycast.llm.support import components
 from staycast.llm.support.arrays import sliding, sort_order
-from staycast.llm.support.cells import Mail, pack, received, send, unpack
+from staycast.llm.support.cells import Hashes, Mail, pack, received, send, unpack
 from staycast.llm.support.frames import sum_over
 from staycast.llm.support.words import NOT_SPACE, PhraseFinder, folded_words, split_words
 from tests.llm.brute_force import smallest_reachable, tokens
@@ -33,6 +33,15 @@ def test_cells_give_back_any_integers(columns):
     assert [column.tolist() for column in unpack(pack(*columns))] == columns
 
 
+@quick
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=20), st.integers(0, 63))
+def test_cells_give_back_hashes_and_narrow_integers(values, shift):
+    wide = np.array(values, np.int64) >> shift
+    columns = [wide.view(Hashes), *(wide.astype(dtype) for dtype in (np.int8, np.int16, np.int32))]
+    columns += [np.sort(column) for column in columns]
+    assert [one.tolist() for one in unpack(pack(*columns))] == [one.tolist() for one in columns]
+
+
 @quick
 @given(st.lists(st.integers(0, 9), min_size=12, max_size=30), st.integers(1, 12))
 def test_sliding_minimum(values, width):
