@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from staycast.session import parallelism
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 2_000, 250_000
 BLOCKS_AT_ONCE = 8
 MAX_BLOCKS_PER_TASK = 8
+# A task holds so many of its blocks at a time.
+BLOCKS_TOGETHER = 4
 # No task, nor the process that runs the job, adds up more than this many bytes of partial sums.
 MAX_SUM_BYTES = 32 * 2**20
 # So few partial sums are not worth a shuffle. More are added up before they leave the executors.
@@ -50,6 +53,17 @@ def block_count(n_rows: int, wanted: int = 0) -> int:
     return BLOCKS_AT_ONCE * math.ceil(n_rows / (BLOCKS_AT_ONCE * MAX_BLOCK_ROWS))
 
 
+def task_count(n_rows: int, n_blocks: int, cores: int, partitions: int) -> int:
+    """How many tasks share the blocks.
+
+    Where the rows fill more than a block per core, each task gets blocks to work on together, and
+    the tasks come in whole waves.
+    """
+    if n_rows > cores * MAX_BLOCK_ROWS:
+        return cores * math.ceil(n_blocks / (cores * BLOCKS_TOGETHER))
+    return max(min(n_blocks, partitions), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
+
+
 class Blocks:
     """Usable rows with draws, dealt into blocks of bounded size and cached until the context ends.
 
@@ -61,10 +75,8 @@ class Blocks:
         self.spark, self.width, self.n_rows = drawn.sparkSession, features.width, n_rows
         self.n_dense = len(features.features(NUMERIC, BINARY))
         self.n_blocks = block_count(n_rows, wanted)
-        self._n_tasks = max(
-            min(self.n_blocks, parallelism(self.spark)),
-            math.ceil(self.n_blocks / MAX_BLOCKS_PER_TASK),
-        )
+        cores = self.spark.sparkContext.defaultParallelism
+        self._n_tasks = task_count(n_rows, self.n_blocks, cores, parallelism(self.spark))
         encoded = features.encode(drawn, "_encoded").select(
             F.pmod(DRAW, F.lit(self.n_blocks)).cast("int").alias("block"),
             DRAW,
@@ -90,9 +102,17 @@ class Blocks:
 
         Partial sums are added in the order of their tasks, so that every run rounds alike.
         """
+        return self.add_up_together(lambda some: map(compute, some), length)
+
+    def add_up_together(
+        self, compute: Callable[[list[Block]], Iterable[np.ndarray]], length: int
+    ) -> np.ndarray:
+        """``add_up`` for a function that takes a few blocks at once and gives a vector for each."""
 
         def first_level(batches):
-            return _add_up(map(compute, _unpack(batches)))
+            blocks = _unpack(batches)
+            groups = iter(lambda: list(islice(blocks, BLOCKS_TOGETHER)), [])
+            return _add_up(chain.from_iterable(map(compute, groups)))
 
         sums, n_sums = self._packed.mapInArrow(first_level, _VECTOR), self._n_tasks
         fan_in = max(MAX_SUM_BYTES // (8 * length), 2)

@@ -1,20 +1,23 @@
-"""Mini-batch updates on one block of rows: the share of an epoch that a Spark task does.
+"""Mini-batch updates on blocks of rows: the share of an epoch that a Spark task does.
 
 A batch is so small that allocating arrays and converting scalars would cost as much as its
-arithmetic. The steps of a block therefore all work in place, in arrays that are set up once.
+arithmetic. The steps of a block therefore all work in place, in arrays that are set up once. Calls
+into NumPy cost as much again, so a task's blocks share them: every array has a leading axis with
+an entry per block. The blocks still learn apart, each exactly as it would alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import pairwise, starmap
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 
 from staycast.model.network import (
+    DENSE_SLOTS,
     LAYER_WIDTHS,
     NORM_AFTER,
     NORM_EPSILON,
@@ -32,7 +35,13 @@ NEGLIGIBLE_WEIGHT, NEGLIGIBLE_MOMENT, FLUSH_EVERY = 1e-12, 1e-30, 32
 
 BATCHES_EXPANDED_AT_ONCE = 16
 ROWS_MASKED_AT_ONCE = 1024
+# From so many rows on, a product gains more from contiguous weights than transposing them costs.
+ROWS_TO_TRANSPOSE_FOR = 64
 CACHE_LINE_BYTES = 64
+# So many weights stay in a core's cache, with their slopes and moments, through a step of Adam.
+CACHED_WEIGHTS = 20 * 2**10
+
+Batch = tuple[np.ndarray, np.ndarray, slice | np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -85,26 +94,64 @@ def descend(
     rng: np.random.Generator,
 ) -> tuple[Learner, float]:
     """Visit every row once, in random order. Returns the new state and the summed row losses."""
-    width, start = learner.network.input_dim, learner.network.values
-    network = Network(width, _zeros(start.dtype, len(start)))
-    network.values[:] = start
-    gradient = Network(width, _zeros(start.dtype, len(start)))
-    adam, loss = _Adam(network, gradient, learner, rule), 0.0
-    masks = _Masks(rule.dropout, rng, len(labels))
-    pass_for = cache(partial(_Pass, network, gradient, pos_weight, masks))
-    for features, targets, slots in batches(inputs, labels, width, rule.batch_size, rng):
-        loss += pass_for(len(targets)).run(features, targets, slots)
+    return descend_together(learner, [(inputs, labels, rng)], rule, pos_weight)[0]
+
+
+def descend_together(
+    learner: Learner,
+    blocks: Sequence[tuple[Inputs, np.ndarray, np.random.Generator]],
+    rule: UpdateRule,
+    pos_weight: float,
+) -> list[tuple[Learner, float]]:
+    """What ``descend`` makes of each block of inputs, labels and a generator of its own.
+
+    The blocks step together for as long as their batches have one shape, and then finish alone.
+    """
+    width, size = learner.network.input_dim, rule.batch_size
+    feeds = [batches(inputs, labels, width, size, rng) for inputs, labels, rng in blocks]
+    masks = [_Masks(rule.dropout, rng, len(labels)) for _, labels, rng in blocks]
+    states = [(learner, 0.0)] * len(blocks)
+    n_alike = min(len(labels) - 2 for _, labels, _ in blocks) // size
+    if len(blocks) > 1 and n_alike > 0 and width <= DENSE_SLOTS:
+        states = _take_steps(states, islice(zip(*feeds), n_alike), masks, rule, pos_weight)
+    return [
+        _take_steps([state], zip(feed), [own], rule, pos_weight)[0]
+        for state, feed, own in zip(states, feeds, masks)
+    ]
+
+
+def _take_steps(
+    states: Sequence[tuple[Learner, float]],
+    steps: Iterable[Sequence[Batch]],
+    masks: Sequence[_Masks],
+    rule: UpdateRule,
+    pos_weight: float,
+) -> list[tuple[Learner, float]]:
+    """Each learner and its summed loss after some steps, which have a batch for each of them."""
+    learners, losses = [learner for learner, _ in states], np.array([loss for _, loss in states])
+    like = learners[0].network
+    networks, gradient = _Stack(like, len(states)), _Stack(like, len(states))
+    networks.values[networks.places] = [learner.network.values for learner in learners]
+    adam = _Adam(networks, gradient, learners, rule)
+    pass_for = cache(partial(_Pass, networks, gradient, pos_weight, masks))
+    for step in steps:
+        features, targets, slots = zip(*step)
+        losses += pass_for(len(targets[0])).run(_stacked(features), _stacked(targets), slots[0])
         adam.step()
         if adam.steps % FLUSH_EVERY == 0:
-            network.values[np.abs(network.values) < NEGLIGIBLE_WEIGHT] = 0
+            networks.values[np.abs(networks.values) < NEGLIGIBLE_WEIGHT] = 0
             for moment in adam.moments:
                 moment[np.abs(moment) < NEGLIGIBLE_MOMENT] = 0
-    return Learner(network, np.stack(adam.moments), adam.steps), loss
+    moments = np.stack([moment[adam.places] for moment in adam.moments], axis=1)
+    return [
+        (Learner(Network(like.input_dim, values), own, adam.steps), loss)
+        for values, own, loss in zip(networks.values[networks.places], moments, losses.tolist())
+    ]
 
 
 def batches(
     inputs: Inputs, labels: np.ndarray, width: int, size: int, rng: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray, slice | np.ndarray]]:
+) -> Iterator[Batch]:
     """Random batches of feature vectors and labels, with the slots that the vectors cover.
 
     A single last row joins the batch before it, since on its own it has no variance to norm by.
@@ -135,8 +182,32 @@ def batch_gradient(
     As in any training pass, the norms use the batch's own statistics and update the running ones.
     ``features`` has a column for each of ``slots``; all other slots are zero.
     """
-    masks = _Masks(dropout, rng, len(labels))
-    return _Pass(network, gradient, pos_weight, masks, len(labels)).run(features, labels, slots)
+    stack, slopes = _Stack(network, 1), _Stack(gradient, 1)
+    stack.values[:] = network.values
+    one = _Pass(stack, slopes, pos_weight, [_Masks(dropout, rng, len(labels))], len(labels))
+    loss = one.run(features[None], labels[None], slots).item()
+    network.values[:], gradient.values[:] = stack.values, slopes.values
+    return loss
+
+
+class _Stack:
+    """Room for ``depth`` networks in one flat vector, with their like tensors next to each other.
+
+    Every tensor is a stack of matrices. ``places`` has a row of indices for each network's values.
+    """
+
+    def __init__(self, like: Network, depth: int):
+        self.like, self.depth, self.n_trained = like, depth, depth * like.n_trained
+        self.values = _zeros(like.values.dtype, depth * like.values.size)
+        cuts = np.cumsum([depth * tensor.size for tensor in like.tensors.values()])[:-1]
+        self.tensors = {
+            name: part.reshape(depth, *np.atleast_2d(tensor).shape)
+            for (name, tensor), part in zip(like.tensors.items(), np.split(self.values, cuts))
+        }
+        numbers = np.split(np.arange(self.values.size), cuts)
+        self.places = np.hstack([part.reshape(depth, -1) for part in numbers])
+
+    layer, running = Network.layer, Network.running
 
 
 class _Masks:
@@ -154,129 +225,159 @@ class _Masks:
             # Sixteen random bits per unit are ample and cheaper than a float each.
             n_words = n_rows * sum(LAYER_WIDTHS[dense] for dense in NORM_AFTER) // 4
             bits = self.rng.bit_generator.random_raw(n_words).view(np.uint16)
-            self.drawn = np.concatenate([self.drawn, bits >= round(self.dropout * 2**16)])
+            more = bits >= round(self.dropout * 2**16)
+            self.drawn = np.concatenate([self.drawn, more]) if len(self.drawn) else more
         kept, self.drawn = self.drawn[:n_units], self.drawn[n_units:]
         return kept
 
 
 class _Pass:
-    """The forward and backward pass for batches of ``n`` rows."""
+    """The forward and backward pass for a batch of ``n`` rows from each block."""
 
     def __init__(
-        self, network: Network, gradient: Network, pos_weight: float, masks: _Masks, n: int
+        self, networks: _Stack, gradient: _Stack, pos_weight: float, masks: Sequence[_Masks], n: int
     ):
-        dtype = network.values.dtype
+        dtype, depth = networks.values.dtype, networks.depth
         # The batch's statistics lie like the running ones, so that all are updated together.
-        observed = Network(network.input_dim, np.zeros_like(network.values))
-        unbias = Network(network.input_dim, np.ones_like(network.values))
+        observed, unbias = _Stack(networks.like, depth), _Stack(networks.like, depth)
+        unbias.values[:] = 1
         for norm in NORM_AFTER.values():
             unbias.running(norm)[1][:] = n / max(n - 1, 1)
         self.running, self.observed, self.unbias = (
-            one.values[network.n_trained :] for one in (network, observed, unbias)
+            one.values[networks.n_trained :] for one in (networks, observed, unbias)
         )
-        self.dense = [_Dense(network, gradient, name, n) for name in LAYER_WIDTHS]
-        self.norms = [_Norm(network, gradient, observed, name, n) for name in NORM_AFTER.values()]
+        # NumPy broadcasts a row more slowly than it repeats it in spare space and works on that.
+        space = _zeros(dtype, depth * n * max(LAYER_WIDTHS.values()))
+        spare = {
+            name: space[: depth * n * size].reshape(depth, n, size)
+            for name, size in LAYER_WIDTHS.items()
+        }
+        self.dense = [_Dense(networks, gradient, name, spare[name]) for name in LAYER_WIDTHS]
+        self.norms = [
+            _Norm(networks, gradient, observed, norm, spare[dense])
+            for dense, norm in NORM_AFTER.items()
+        ]
         self.gates = [*(_Gate(norm.out, masks) for norm in self.norms), _Gate(self.dense[-2].out)]
         self.momentum = np.array(NORM_MOMENTUM, dtype)
         self.by_label = np.array([[1.0, -1.0], [1.0, pos_weight], [1.0, -pos_weight]])
 
-    def run(self, features: np.ndarray, labels: np.ndarray, slots: slice | np.ndarray) -> float:
-        """Do what ``batch_gradient`` describes."""
+    def run(
+        self, features: np.ndarray, labels: np.ndarray, slots: slice | np.ndarray
+    ) -> np.ndarray:
+        """Do for each block what ``batch_gradient`` describes."""
         (dense1, dense2, dense3, dense4), (norm1, norm2) = self.dense, self.norms
-        gate1, gate2, gate3 = self.gates
+        (gate1, gate2, gate3), n = self.gates, labels.shape[1]
         first = gate1.forward(norm1.forward(dense1.forward(features, slots)))
         second = gate2.forward(norm2.forward(dense2.forward(first)))
         third = gate3.forward(dense3.forward(second))
-        if len(labels) > 1:
+        if n > 1:
             self.running += self.momentum * (self.observed * self.unbias - self.running)
 
         sign, row_weight, signed_weight = self.by_label.take(labels, axis=1)
-        miss = sign * (third @ dense4.weight[0] + dense4.bias)
+        miss = sign * (third @ dense4.weight.mT + dense4.bias)[..., 0]
         row_loss, delta = np.logaddexp(0.0, miss), dense4.out
-        delta[:, 0] = signed_weight * np.exp(miss - row_loss) / len(labels)
+        delta[..., 0] = signed_weight * np.exp(miss - row_loss) / n
 
-        delta = gate3.backward(dense4.backward(delta, third))
+        dense4.write_slopes(delta, third)
+        delta = gate3.backward(np.multiply(delta, dense4.weight, third))
         delta = norm2.backward(gate2.backward(dense3.backward(delta, second)))
         delta = norm1.backward(gate1.backward(dense2.backward(delta, first)))
         dense1.write_slopes(delta, features, slots)
-        return float(row_weight.dot(row_loss))
+        return np.vecdot(row_weight, row_loss)
 
 
 class _Dense:
     """A dense layer. On the way back, its input is overwritten by the input's slope."""
 
-    def __init__(self, network: Network, gradient: Network, name: str, n: int):
-        self.weight, self.bias = network.layer(name)
+    def __init__(self, networks: _Stack, gradient: _Stack, name: str, spare: np.ndarray):
+        self.weight, self.bias = networks.layer(name)
         self.weight_slope, self.bias_slope = gradient.layer(name)
-        self.out = _zeros(self.bias.dtype, n, len(self.bias))
-        self.ones = np.ones(n, self.bias.dtype)
+        self.out, self.spare = _zeros(spare.dtype, *spare.shape), spare
+        self.ones = np.ones((1, spare.shape[1]), spare.dtype)
+        # The slope's space is free until the way back.
+        self.transposed = self.weight_slope.reshape(self.weight.mT.shape)
 
     def forward(self, signal: np.ndarray, slots: slice | np.ndarray = slice(None)) -> np.ndarray:
-        np.matmul(signal, self.weight[:, slots].T, self.out)
-        return np.add(self.out, self.bias, self.out)
+        if signal.shape[1] >= ROWS_TO_TRANSPOSE_FOR and isinstance(slots, slice):
+            self.transposed[...] = self.weight.mT
+            np.matmul(signal, self.transposed[:, slots], self.out)
+        else:
+            np.matmul(signal, self.weight[..., slots].mT, self.out)
+        self.spare[...] = self.bias
+        return np.add(self.out, self.spare, self.out)
 
     def write_slopes(
         self, delta: np.ndarray, signal: np.ndarray, slots: slice | np.ndarray = slice(None)
     ) -> None:
-        if signal.shape[1] == self.weight.shape[1]:
-            np.matmul(delta.T, signal, self.weight_slope)
+        if signal.shape[2] == self.weight.shape[2]:
+            np.matmul(delta.mT, signal, self.weight_slope)
         else:
             self.weight_slope[:] = 0
-            self.weight_slope[:, slots] = delta.T @ signal
-        self.ones.dot(delta, self.bias_slope)
+            self.weight_slope[..., slots] = delta.mT @ signal
+        np.matmul(self.ones, delta, self.bias_slope)
 
     def backward(self, delta: np.ndarray, signal: np.ndarray) -> np.ndarray:
         self.write_slopes(delta, signal)
-        return delta.dot(self.weight, signal)
+        return np.matmul(delta, self.weight, signal)
 
 
 class _Norm:
     """A batch norm, which leaves the batch's mean and variance in ``observed``."""
 
-    def __init__(self, network: Network, gradient: Network, observed: Network, name: str, n: int):
-        self.gain, self.shift = network.layer(name)
+    def __init__(
+        self, networks: _Stack, gradient: _Stack, observed: _Stack, name: str, spare: np.ndarray
+    ):
+        self.gain, self.shift = networks.layer(name)
         self.gain_slope, self.shift_slope = gradient.layer(name)
         self.mean, self.variance = observed.running(name)
-        dtype = self.gain.dtype
-        self.out, self.spare = _zeros(dtype, 2, n, len(self.gain))
-        self.ones = np.ones(n, dtype)
+        dtype, n = spare.dtype, spare.shape[1]
+        self.out, self.spare = _zeros(dtype, *spare.shape), spare
+        self.ones = np.ones((1, n), dtype)
         self.n, self.epsilon = np.array(n, dtype), np.array(NORM_EPSILON, dtype)
         self.normal = self.stretch = None
 
     def forward(self, values: np.ndarray) -> np.ndarray:
-        values -= np.divide(self.ones.dot(values), self.n, self.mean)
-        np.divide(self.ones.dot(np.multiply(values, values, self.out)), self.n, self.variance)
-        spread = np.sqrt(self.variance + self.epsilon)
-        values /= spread
+        out, spare = self.out, self.spare
+        spare[...] = np.divide(self.ones @ values, self.n, self.mean)
+        values -= spare
+        np.divide(self.ones @ np.square(values, spare), self.n, self.variance)
+        spare[...] = spread = np.sqrt(self.variance + self.epsilon)
+        values /= spare
         self.normal, self.stretch = values, self.gain / spread
-        return np.add(np.multiply(values, self.gain, self.out), self.shift, self.out)
+        out[...] = self.gain
+        out *= values
+        spare[...] = self.shift
+        return np.add(out, spare, out)
 
     def backward(self, delta: np.ndarray) -> np.ndarray:
-        normal = self.normal
-        self.ones.dot(np.multiply(delta, normal, self.spare), self.gain_slope)
-        self.ones.dot(delta, self.shift_slope)
-        normal *= self.gain_slope / self.n
-        normal += self.shift_slope / self.n
+        normal, spare = self.normal, self.spare
+        np.matmul(self.ones, delta, self.shift_slope)
+        np.matmul(self.ones, np.multiply(delta, normal, spare), self.gain_slope)
+        spare[...] = self.gain_slope / self.n
+        normal *= spare
+        spare[...] = self.shift_slope / self.n
+        normal += spare
         delta -= normal
-        delta *= self.stretch
-        return delta
+        normal[...] = self.stretch
+        return np.multiply(delta, normal, delta)
 
 
 class _Gate:
     """A ReLU, with dropout if it has masks."""
 
-    def __init__(self, like: np.ndarray, masks: _Masks | None = None):
+    def __init__(self, like: np.ndarray, masks: Sequence[_Masks] = ()):
         self.factors, self.is_open = _zeros(like.dtype, *like.shape), _zeros(bool, *like.shape)
-        self.masks, self.zero = masks, np.array(0, like.dtype)
-        self.scale = np.array(1 / (1 - masks.dropout) if masks else 1, like.dtype)
+        self.masked = list(zip(self.is_open.reshape(len(like), -1), masks))
+        self.scale = np.array(1 / (1 - masks[0].dropout) if masks else 1, like.dtype)
+        self.zero = np.array(0, like.dtype)
 
     def forward(self, values: np.ndarray) -> np.ndarray:
         is_open = np.greater(values, self.zero, self.is_open)
-        if self.masks:
-            is_open &= self.masks.take(values.size).reshape(values.shape)
+        for units, masks in self.masked:
+            units &= masks.take(len(units))
         # NumPy turns bytes into floats faster than it does booleans.
         self.factors[...] = is_open.view(np.uint8)
-        if self.masks:
+        if self.masked:
             self.factors *= self.scale
         return np.multiply(values, self.factors, values)
 
@@ -285,32 +386,46 @@ class _Gate:
 
 
 class _Adam:
-    """Adam with weight decay, going on from a learner's moments. A step uses up the gradient."""
-
-    def __init__(self, network: Network, gradient: Network, learner: Learner, rule: UpdateRule):
-        dtype, size = network.values.dtype, network.n_trained
-        self.weights, self.slope = network.values[:size], gradient.values[:size]
-        self.spare, *self.moments = (_zeros(dtype, size) for _ in range(3))
-        for moment, start in zip(self.moments, learner.moments):
-            moment[:] = start
-        self.steps, self.learning_rate = learner.steps, rule.learning_rate
+    """Adam with weight decay, going on from learners' moments. A step uses up the gradient."""
+
+    def __init__(
+        self, networks: _Stack, gradient: _Stack, learners: Sequence[Learner], rule: UpdateRule
+    ):
+        dtype, size = networks.values.dtype, networks.n_trained
+        self.places = networks.places[:, : networks.like.n_trained]
+        self.moments = [_zeros(dtype, size), _zeros(dtype, size)]
+        for number, moment in enumerate(self.moments):
+            moment[self.places] = [learner.moments[number] for learner in learners]
+        vectors = (networks.values[:size], gradient.values[:size], *self.moments)
+        spare = _zeros(dtype, CACHED_WEIGHTS)
+        self.pieces = [
+            (*(vector[start : start + CACHED_WEIGHTS] for vector in vectors), spare[: size - start])
+            for start in range(0, size, CACHED_WEIGHTS)
+        ]
+        self.steps, self.learning_rate = learners[0].steps, rule.learning_rate
         self.decay, self.mean_share, self.square_share = (
             np.array(value, dtype) for value in (rule.weight_decay, 1 - BETA_1, 1 - BETA_2)
         )
+        self.rate, self.guard = np.zeros((), dtype), np.zeros((), dtype)
 
     def step(self) -> None:
-        (mean, square), slope, spare = self.moments, self.slope, self.spare
         self.steps += 1
-        slope += np.multiply(self.weights, self.decay, spare)
-        mean += np.multiply(np.subtract(slope, mean, spare), self.mean_share, spare)
-        slope *= slope
-        slope -= square
-        slope *= self.square_share
-        square += slope
         unbias = (1 - BETA_2**self.steps) ** 0.5
-        rate = self.learning_rate * unbias / (1 - BETA_1**self.steps)
-        np.add(np.sqrt(square, spare), ADAM_EPSILON * unbias, spare)
-        self.weights -= np.divide(np.multiply(mean, rate, slope), spare, slope)
+        self.rate[()] = self.learning_rate * unbias / (1 - BETA_1**self.steps)
+        self.guard[()] = ADAM_EPSILON * unbias
+        for weights, slope, mean, square, spare in self.pieces:
+            slope += np.multiply(weights, self.decay, spare)
+            mean += np.multiply(np.subtract(slope, mean, spare), self.mean_share, spare)
+            np.square(slope, slope)
+            slope -= square
+            slope *= self.square_share
+            square += slope
+            np.add(np.sqrt(square, spare), self.guard, spare)
+            weights -= np.divide(np.multiply(mean, self.rate, slope), spare, slope)
+
+
+def _stacked(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array(arrays) if len(arrays) > 1 else arrays[0][None]
 
 
 def _zeros(dtype: np.dtype | type, *shape: int) -> np.ndarray:

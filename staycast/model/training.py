@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 
 from staycast.model.blocks import Block, Blocks
-from staycast.model.descent import Learner, UpdateRule, descend
+from staycast.model.descent import Learner, UpdateRule, descend_together
 from staycast.model.network import Network
 from staycast.model.validation import Evaluation, evaluate
 from staycast.operators.splits import SEED
@@ -159,12 +159,16 @@ def run_epoch(
 ) -> tuple[Learner, int, float]:
     """Learn from every row once. Returns the new state, the rows seen and their mean loss."""
 
-    def learn(block: Block) -> np.ndarray:
-        rng = np.random.default_rng([*seed, block.number])
-        local, loss = descend(learner, block.inputs, block.labels, rule, pos_weight, rng)
-        return np.append(local.to_vector() * len(block.labels), [len(block.labels), loss])
+    def learn(blocks: Sequence[Block]) -> Iterator[np.ndarray]:
+        seeded = [
+            (block.inputs, block.labels, np.random.default_rng([*seed, block.number]))
+            for block in blocks
+        ]
+        learned = descend_together(learner, seeded, rule, pos_weight)
+        for block, (local, loss) in zip(blocks, learned):
+            yield np.append(local.to_vector() * len(block.labels), [len(block.labels), loss])
 
-    totals = rows.add_up(learn, len(learner.to_vector()) + 2)
+    totals = rows.add_up_together(learn, len(learner.to_vector()) + 2)
     if not np.isfinite(totals).all():
         raise ValueError("The network has diverged: its weights are not all finite")
     n_seen, loss = totals[-2:].tolist()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from staycast.model import descent
 from staycast.model.descent import Learner, UpdateRule, batch_gradient, batches, descend
 from staycast.model.network import Inputs, Network
 from tests.brute_force import forward
@@ -106,6 +107,30 @@ def test_masks_are_the_same_however_many_are_drawn_at_once(monkeypatch):
     assert piecemeal.to_vector().tolist() == at_once.to_vector().tolist()
 
 
+@pytest.mark.parametrize("width", [WIDTH, 600])
+@pytest.mark.parametrize("sizes", [(2177, 2200, 2300, 2176), (129, 130), (300, 1)])
+def test_blocks_that_step_together_learn_exactly_as_they_do_alone(width, sizes):
+    start, rule = Learner.of(Network.fresh(width, 0)), UpdateRule()
+    blocks = [(*some_rows(size), rng(size)) for size in sizes]
+    together = descent.descend_together(start, blocks, rule, 2.0)
+    for size, (learner, loss) in zip(sizes, together, strict=True):
+        alone, own_loss = descend(start, *some_rows(size), rule, 2.0, rng(size))
+        assert (learner.to_vector().tolist(), loss) == (alone.to_vector().tolist(), own_loss)
+
+
+def test_blocks_share_every_pass_but_their_last(monkeypatch):
+    shapes, run = [], descent._Pass.run
+
+    def noting(self, features, labels, slots):
+        shapes.append(labels.shape)
+        return run(self, features, labels, slots)
+
+    monkeypatch.setattr(descent._Pass, "run", noting)
+    blocks = [(*some_rows(650), rng(seed)) for seed in range(3)]
+    descent.descend_together(Learner.of(Network.fresh(WIDTH, 0)), blocks, UpdateRule(), 2.0)
+    assert shapes == [(3, 64)] * 10 + [(1, 10)] * 3
+
+
 def test_it_learns_what_no_linear_model_can():
     inputs, labels = some_rows(6000)
     train = Inputs(inputs.dense[:5000], inputs.hot[:5000])

@@ -13,7 +13,7 @@ from pytest import approx
 from staycast import SUBSCRIBERS
 from staycast.model import training, validation
 from staycast.model.baseline import PENALTY, fit_logistic
-from staycast.model.blocks import MAX_BLOCK_ROWS, block_count
+from staycast.model.blocks import MAX_BLOCK_ROWS, block_count, task_count
 from staycast.model.datasets import Datasets
 from staycast.model.descent import Learner, UpdateRule, descend
 from staycast.model.network import Inputs, Network
@@ -96,6 +96,23 @@ def test_many_tasks_hand_back_one_sum_added_in_their_order(data, setting, monkey
     assert total.tolist() == sum(map(addend, range(12))).tolist()
 
 
+def test_large_tables_give_each_task_a_few_blocks_in_whole_waves():
+    sizes = (3_000, 900_000, 9_000_000, 54_000_000)
+    assert [task_count(n, block_count(n), 12, 200) for n in sizes] == [1, 8, 12, 60]
+
+
+def test_an_epoch_is_the_same_however_many_blocks_step_together(data, monkeypatch):
+    monkeypatch.setattr("staycast.model.blocks.MAX_BLOCK_ROWS", 100)
+    start, rule = Learner.of(Network.fresh(data.features.width, 0)), UpdateRule(batch_size=8)
+    with data.blocks(count=16) as blocks:
+        n_groups = blocks.add_up_together(lambda some: [np.ones(1)], 1)
+        together, *totals = training.run_epoch(blocks, start, rule, 2.0, (0, 1))
+        monkeypatch.setattr("staycast.model.blocks.BLOCKS_TOGETHER", 1)
+        apart, *own_totals = training.run_epoch(blocks, start, rule, 2.0, (0, 1))
+    assert n_groups.tolist() == [4]
+    assert (together.to_vector().tolist(), totals) == (apart.to_vector().tolist(), own_totals)
+
+
 def test_a_search_collects_one_state_per_trial_and_epoch(
     spark, export, output, setting, monkeypatch
 ):
