@@ -12,6 +12,7 @@ import logging
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, wait
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -28,6 +29,9 @@ from staycast.session import background
 
 log = logging.getLogger(__name__)
 
+# A validation has three stages, and each may wait a whole epoch for a free core.
+MAX_EPOCHS_AHEAD = 3
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -190,8 +194,8 @@ def train(
     """Train with validation, rate halving and early stopping, yielding after every epoch.
 
     Given the progress of a stopped run, it goes on exactly as that run would have. Whenever even
-    the worst validation could neither halve the rate nor end the run, the next epoch starts without
-    waiting for it.
+    the worst outcome of the open validations could neither halve the rate nor end the run, the next
+    epoch starts without waiting for them. They then run on the cores that the epochs leave idle.
     """
     progress = start or Progress.starting_from(Network.fresh(rows.width, settings.seed))
     start_no = progress.history[-1].start_no + 1 if progress.epoch_no else 1
@@ -201,19 +205,29 @@ def train(
         return run_epoch(rows, done.learner, rule, pos_weight, (settings.seed, done.epoch_no + 1))
 
     with background(rows.spark) as submit:
-        under_way = None
+        under_way, unsettled = None, deque()
         while not progress.is_finished(settings):
-            learner, n_seen, loss = under_way.result() if under_way else next_epoch(progress)
-            line = Epoch(progress.epoch_no + 1, start_no, n_seen, loss)
-            at_worst = progress.after(line, learner, Evaluation(), settings)
+            at_worst = progress
+            for line, learner, _ in unsettled:
+                at_worst = at_worst.after(line, learner, Evaluation(), settings)
             same_rate = at_worst.learning_rate(settings) == progress.learning_rate(settings)
             is_certain = same_rate and not at_worst.is_finished(settings)
-            under_way = submit(partial(next_epoch, at_worst)) if is_certain else None
-
-            quality = evaluate(val, learner.network, pos_weight)
-            progress = progress.after(line, learner, quality, settings)
-            log.info("%s", progress.history[-1])
-            yield progress
+            if is_certain and not under_way and len(unsettled) <= MAX_EPOCHS_AHEAD:
+                under_way = submit(partial(next_epoch, at_worst))
+
+            oldest = unsettled[0][-1] if unsettled else None
+            wait(filter(None, (under_way, oldest)), return_when=FIRST_COMPLETED)
+            # An epoch's failure is raised only after the epochs before it have been handed over.
+            if oldest and (oldest.done() or under_way.exception()):
+                line, learner, quality = unsettled.popleft()
+                progress = progress.after(line, learner, quality.result(), settings)
+                log.info("%s", progress.history[-1])
+                yield progress
+            else:
+                (learner, n_seen, loss), under_way = under_way.result(), None
+                line = Epoch(at_worst.epoch_no + 1, start_no, n_seen, loss)
+                quality = submit(partial(evaluate, val, learner.network, pos_weight))
+                unsettled.append((line, learner, quality))
 
 
 def train_to_end(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pytest
@@ -179,6 +180,45 @@ def test_scripted_validations_decide_rates_stop_and_best_weights(data, monkeypat
     assert [epoch.learning_rate for epoch in progress.history] == [*rates_used[1:], 2.5e-4]
 
 
+def test_epochs_run_ahead_of_slow_validations_but_none_in_vain(data, monkeypatch):
+    rates_used, fourth_has_begun = [], Event()
+
+    def run_epoch(rows, learner, rule, pos_weight, seed):
+        rates_used.append(rule.learning_rate)
+        if seed[1] == 4:
+            fourth_has_begun.set()
+        return replace(Learner.of(Network(seed[1])), steps=learner.steps + 1), rows.n_rows, 1.0
+
+    def slow_evaluate(rows, network, pos_weight):
+        assert fourth_has_begun.wait(10)
+        return Evaluation(1, 1 / network.input_dim)
+
+    monkeypatch.setattr(training, "run_epoch", run_epoch)
+    monkeypatch.setattr(training, "evaluate", slow_evaluate)
+    with data.blocks() as blocks:
+        steps = list(training.train(blocks, blocks, 1.0, Settings(patience=8)))
+    assert [(step.epoch_no, step.learner.steps) for step in steps] == [(n, n) for n in range(1, 10)]
+    assert [epoch.val_auc for epoch in steps[-1].history] == [1 / n for n in range(1, 10)]
+    assert rates_used == [1e-3] * 7 + [5e-4] * 2
+
+
+def test_epochs_before_a_failed_one_are_still_handed_over(data, monkeypatch):
+    handed_over, has_failed = [], Event()
+
+    def run_epoch(rows, learner, rule, pos_weight, seed):
+        if seed[1] == 3:
+            has_failed.set()
+            raise OSError("The cluster is gone")
+        return learner, rows.n_rows, 1.0
+
+    monkeypatch.setattr(training, "run_epoch", run_epoch)
+    monkeypatch.setattr(training, "evaluate", lambda *_: has_failed.wait(10) and Evaluation())
+    with data.blocks() as blocks, pytest.raises(OSError, match="is gone"):
+        for progress in training.train(blocks, blocks, 1.0, Settings()):
+            handed_over.append(progress.epoch_no)
+    assert handed_over == [1, 2]
+
+
 def test_held_out_rows_and_partitioning_do_not_touch_the_weights(data):
     held_out = F.col("split_name") != "train"
     tampered = data.split.rows.withColumns(
