@@ -183,10 +183,10 @@ def batch_gradient(
     ``features`` has a column for each of ``slots``; all other slots are zero.
     """
     stack, slopes = _Stack(network, 1), _Stack(gradient, 1)
-    stack.values[:] = network.values
+    stack.values[stack.places] = network.values
     one = _Pass(stack, slopes, pos_weight, [_Masks(dropout, rng, len(labels))], len(labels))
     loss = one.run(features[None], labels[None], slots).item()
-    network.values[:], gradient.values[:] = stack.values, slopes.values
+    network.values[:], gradient.values[:] = stack.values[stack.places], slopes.values[stack.places]
     return loss
 
 
@@ -194,18 +194,24 @@ class _Stack:
     """Room for ``depth`` networks in one flat vector, with their like tensors next to each other.
 
     Every tensor is a stack of matrices. ``places`` has a row of indices for each network's values.
+    Only the forward pass reads the first layer's weights, so they lie transposed, as it needs them.
     """
 
     def __init__(self, like: Network, depth: int):
         self.like, self.depth, self.n_trained = like, depth, depth * like.n_trained
         self.values = _zeros(like.values.dtype, depth * like.values.size)
         cuts = np.cumsum([depth * tensor.size for tensor in like.tensors.values()])[:-1]
-        self.tensors = {
-            name: part.reshape(depth, *np.atleast_2d(tensor).shape)
-            for (name, tensor), part in zip(like.tensors.items(), np.split(self.values, cuts))
-        }
-        numbers = np.split(np.arange(self.values.size), cuts)
-        self.places = np.hstack([part.reshape(depth, -1) for part in numbers])
+
+        def views(vector: np.ndarray) -> dict[str, np.ndarray]:
+            tensors = {
+                name: part.reshape(depth, *np.atleast_2d(tensor).shape)
+                for (name, tensor), part in zip(like.tensors.items(), np.split(vector, cuts))
+            }
+            first = tensors["dense1.weight"]
+            return tensors | {"dense1.weight": first.reshape(first.mT.shape).mT}
+
+        self.tensors, numbers = views(self.values), views(np.arange(self.values.size))
+        self.places = np.hstack([part.reshape(depth, -1) for part in numbers.values()])
 
     layer, running = Network.layer, Network.running
 
@@ -294,15 +300,20 @@ class _Dense:
         self.weight_slope, self.bias_slope = gradient.layer(name)
         self.out, self.spare = _zeros(spare.dtype, *spare.shape), spare
         self.ones = np.ones((1, spare.shape[1]), spare.dtype)
-        # The slope's space is free until the way back.
-        self.transposed = self.weight_slope.reshape(self.weight.mT.shape)
+        self.transposed = self.weight.mT
+        if not self.transposed.flags.c_contiguous:
+            # The slope's space is free until the way back.
+            self.transposed = self.weight_slope.reshape(self.transposed.shape)
 
     def forward(self, signal: np.ndarray, slots: slice | np.ndarray = slice(None)) -> np.ndarray:
-        if signal.shape[1] >= ROWS_TO_TRANSPOSE_FOR and isinstance(slots, slice):
+        if not isinstance(slots, slice):
+            np.matmul(signal, self.weight[..., slots].mT, self.out)
+        elif signal.shape[1] < ROWS_TO_TRANSPOSE_FOR:
+            np.matmul(signal, np.ascontiguousarray(self.weight)[..., slots].mT, self.out)
+        else:
+            # NumPy skips the copy for weights that already lie there.
             self.transposed[...] = self.weight.mT
             np.matmul(signal, self.transposed[:, slots], self.out)
-        else:
-            np.matmul(signal, self.weight[..., slots].mT, self.out)
         self.spare[...] = self.bias
         return np.add(self.out, self.spare, self.out)
 

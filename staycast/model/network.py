@@ -135,21 +135,28 @@ class Network:
         Rows pass through in tiles of one fixed shape. Matrix products round differently for other
         shapes, and a row's score must not depend on how many rows came with it.
         """
-        (first_weight, first_bias), *hidden, (last_weight, last_bias) = self._scoring_layers()
+        *hidden, (last_weight, last_bias) = self._scoring_layers()
+        (first_weight, *weights), biases = zip(*hidden)
         logits, is_dense = np.empty(len(inputs)), self.input_dim <= DENSE_SLOTS
-        tile = np.zeros((SCORING_TILE, self.input_dim if is_dense else len(first_bias)))
+        tile = np.zeros((SCORING_TILE, self.input_dim if is_dense else 0))
+        # NumPy is fastest in place and on operands of one shape, so these are set up once.
+        biases = [np.tile(bias, (SCORING_TILE, 1)) for bias in biases]
+        signals, zeros = [np.zeros_like(bias) for bias in biases], np.zeros(biases[0].size)
+        floors = [zeros[: bias.size].reshape(bias.shape) for bias in biases]
         for start in range(0, len(inputs), SCORING_TILE):
             part = slice(start, start + SCORING_TILE)
             if is_dense:
                 rows = inputs.matrix(part, self.input_dim)
+                tile[: len(rows)] = rows
+                np.matmul(tile, first_weight, signals[0])
             else:
                 rows = inputs.times(part, first_weight)
-            tile[: len(rows)] = rows
-            signal = np.maximum((tile @ first_weight if is_dense else tile) + first_bias, 0)
-            for weight, bias in hidden:
-                signal = signal @ weight
-                signal += bias
-                np.maximum(signal, 0, out=signal)
+                signals[0][: len(rows)] = rows
+            for depth, signal in enumerate(signals):
+                signal += biases[depth]
+                np.maximum(signal, floors[depth], out=signal)
+                if depth < len(weights):
+                    np.matmul(signal, weights[depth], signals[depth + 1])
             scores = np.einsum("ij,j->i", signal, last_weight[:, 0]) + last_bias
             logits[start : start + len(rows)] = scores[: len(rows)]
         return logits

@@ -8,7 +8,7 @@ from pytest import approx
 
 from staycast.model import descent
 from staycast.model.descent import Learner, UpdateRule, batch_gradient, batches, descend
-from staycast.model.network import Inputs, Network
+from staycast.model.network import SCORING_TILE, Inputs, Network
 from tests.brute_force import forward
 
 WIDTH = 8
@@ -99,6 +99,17 @@ def test_a_step_allocates_no_array_as_large_as_the_weights(monkeypatch):
     assert len(peaks) == 10 and max(peaks[1:]) < start.network.values.nbytes / 2
 
 
+def test_the_first_weights_are_multiplied_where_they_lie():
+    network, features = Network.fresh(WIDTH, 0), some_rows(64)[0].matrix(slice(None), WIDTH)
+    stack, slopes = descent._Stack(network, 2), descent._Stack(network, 2)
+    stack.values[stack.places] = network.values
+    layer = descent._Dense(stack, slopes, "dense1", np.zeros((2, 64, 128), np.float32))
+    weight, bias = network.layer("dense1")
+    for found in layer.forward(np.array([features] * 2)):
+        assert found == approx(features @ weight.T + bias, abs=1e-6)
+    assert np.shares_memory(layer.transposed, stack.values) and not slopes.values.any()
+
+
 def test_masks_are_the_same_however_many_are_drawn_at_once(monkeypatch):
     start, rows = Learner.of(Network.fresh(WIDTH, 0)), some_rows(1025)
     at_once, _ = descend(start, *rows, UpdateRule(), 2.0, rng())
@@ -151,6 +162,21 @@ def test_scoring_agrees_with_the_layers_and_ignores_the_other_rows():
         assert moved.tolist() == logits[rows].tolist()
 
 
+def test_scoring_a_tile_allocates_no_array_as_large_as_a_layer(monkeypatch):
+    peaks, matrix = [], Inputs.matrix
+
+    def watched(*args):
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        tracemalloc.start()
+        return matrix(*args)
+
+    monkeypatch.setattr(Inputs, "matrix", watched)
+    Network.fresh(WIDTH, 0).logits(some_rows(4 * SCORING_TILE)[0])
+    tracemalloc.stop()
+    assert len(peaks) == 4 and max(peaks) < np.zeros((SCORING_TILE, 32)).nbytes
+
+
 def test_skipping_empty_slots_changes_no_result(monkeypatch):
     inputs, labels = some_rows(200)
     start, rule = Learner.of(Network.fresh(WIDTH + 30, 0)), UpdateRule(learning_rate=0)
