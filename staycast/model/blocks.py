@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -68,7 +69,8 @@ class Blocks:
     """Usable rows with draws, dealt into blocks of bounded size and cached until the context ends.
 
     A row's block and its place there follow from its draw, so Spark rebuilds the very same block
-    when an executor is lost. A block reaches Python as three buffers, not row by row.
+    when an executor is lost. Rows travel to their block as arrays, many at a time, and a block
+    reaches Python as three buffers. Slot numbers take no more bytes than the width calls for.
     """
 
     def __init__(self, drawn: DataFrame, features: FeatureState, n_rows: int, wanted: int = 0):
@@ -84,8 +86,11 @@ class Blocks:
             "_encoded.hot",
             F.col(LABEL).cast("tinyint").alias(LABEL),
         )
+        self._slot_type = np.min_scalar_type(-self.width - 1)
+        pieces = _piece_schema(self._slot_type)
         self._packed = (
-            encoded.repartitionById(self._n_tasks, "block")
+            encoded.mapInArrow(partial(_pieces, pieces), from_arrow_schema(pieces))
+            .repartitionById(self._n_tasks, "block")
             .groupBy("block")
             .applyInArrow(_pack, _PACKED)
             .persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -108,9 +113,10 @@ class Blocks:
         self, compute: Callable[[list[Block]], Iterable[np.ndarray]], length: int
     ) -> np.ndarray:
         """``add_up`` for a function that takes a few blocks at once and gives a vector for each."""
+        slot_type = self._slot_type
 
         def first_level(batches):
-            blocks = _unpack(batches)
+            blocks = _unpack(batches, slot_type)
             groups = iter(lambda: list(islice(blocks, BLOCKS_TOGETHER)), [])
             return _add_up(chain.from_iterable(map(compute, groups)))
 
@@ -129,9 +135,10 @@ class Blocks:
         only_block: int | None = None,
     ) -> DataFrame:
         """The rows that ``compute`` makes from each block, or from just one."""
+        slot_type = self._slot_type
 
         def from_each(batches):
-            for block in _unpack(batches):
+            for block in _unpack(batches, slot_type):
                 yield from compute(block)
 
         packed = self._packed if only_block is None else self._packed.where(f"block = {only_block}")
@@ -150,20 +157,45 @@ def to_inputs(dense: pa.Array, hot: pa.Array) -> Inputs:
     return Inputs(np.nan_to_num(values), slots)
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    order = np.argsort(rows[DRAW].to_numpy())
-    inputs = to_inputs(rows["dense"].combine_chunks(), rows["hot"].combine_chunks())
-    buffers = {"dense": inputs.dense, "hot": inputs.hot, "labels": rows[LABEL].to_numpy()}
-    packed = {name: [values[order].tobytes()] for name, values in buffers.items()}
-    return pa.table({"block": rows["block"][:1], **packed})
+def _piece_schema(slot_type: np.dtype) -> pa.Schema:
+    """Some rows of one block, with each column's values joined into one list."""
+    types = {"draws": np.int64, "dense": np.float32, "hot": slot_type, "labels": np.int8}
+    lists = {name: pa.list_(pa.from_numpy_dtype(dtype)) for name, dtype in types.items()}
+    return pa.schema({"block": pa.int32()} | lists)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def _pieces(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of encoded rows, a piece of every block that it has rows for."""
+    for rows in filter(len, batches):
+        blocks, inputs = rows["block"].to_numpy(), to_inputs(rows["dense"], rows["hot"])
+        order = np.argsort(blocks)
+        numbers, sizes = np.unique(blocks, return_counts=True)
+        offsets = np.append(0, sizes.cumsum())
+        lists = [
+            pa.ListArray.from_arrays(offsets * values[0].size, values.take(order, axis=0).ravel())
+            for values in (rows[DRAW].to_numpy(), inputs.dense, inputs.hot, rows[LABEL].to_numpy())
+        ]
+        yield pa.record_batch([numbers, *lists], schema=schema)
+
+
+def _pack(pieces: pa.Table) -> pa.Table:
+    def joined(name: str) -> np.ndarray:
+        return pieces[name].combine_chunks().flatten().to_numpy()
+
+    order = np.argsort(joined("draws"))
+    packed = {
+        name: [joined(name).reshape(len(order), -1).take(order, axis=0).tobytes()]
+        for name in ("dense", "hot", "labels")
+    }
+    return pa.table({"block": pieces["block"][:1], **packed})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], slot_type: np.dtype) -> Iterator[Block]:
     for batch in batches:
         for number, *buffers in zip(*batch.columns):
             dense, hot, labels = (
-                np.frombuffer(buffer.as_py(), dtype)
-                for buffer, dtype in zip(buffers, (np.float32, np.int32, np.int8))
+                np.frombuffer(buffer.as_buffer(), dtype)
+                for buffer, dtype in zip(buffers, (np.float32, slot_type, np.int8))
             )
             inputs = Inputs(dense.reshape(len(labels), -1), hot.reshape(len(labels), -1))
             yield Block(number.as_py(), inputs, labels)
